@@ -35,11 +35,15 @@ def decimal_mean(total: ColumnOrName, count: ColumnOrName, scale: int) -> Column
     return safe_ratio(as_column(total) * 10**scale, as_column(count) * float(10**scale))
 
 
+def rounded(value: ColumnOrName, places: int, halves: Halves) -> Column:
+    """A number rounded to ``places``, with halves going ``away`` from zero or to the ``even`` neighbour."""
+    return F.bround(value, places) if halves == "even" else F.round(value, places)
+
+
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int, halves: Halves) -> Column:
     """An integer over a non-negative integer, rounded exactly, as a decimal; null where the denominator is zero.
 
-    Halves go ``away`` from zero or to the ``even`` neighbour. All steps use whole numbers, because a quotient held
-    as a double has already lost whether it was an exact half.
+    All steps use whole numbers, because a quotient of limited precision has already lost whether it was a half.
     """
     numerator = as_column(numerator).cast("decimal(38,0)")
     denominator = as_column(denominator).cast("decimal(30,0)")

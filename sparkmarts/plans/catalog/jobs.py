@@ -9,7 +9,7 @@ from sparkmarts.plans.catalog.analyses import mart_drift
 from sparkmarts.plans.catalog.marts import PUBLISHED_MARTS, top_countries_by_titles
 from sparkmarts.plans.catalog.staging import TITLE_CSV, TYPED_COLUMNS, type_titles, valid_titles
 from sparkmarts.plans.publishing import publish_marts, published_tables
-from sparkmarts.sources.datasets import TITLE_FIELDS, schema_of
+from sparkmarts.sources.datasets import TITLE_FIELDS, TITLES_STAGING, schema_of
 from sparkmarts.sources.tables import Database, Table
 from sparkmarts.workspace import Intermediates
 
@@ -48,8 +48,9 @@ def start_master(staging: DataFrame, table: Table) -> None:
 def merge_deliveries(lines: DataFrame, table: Table) -> None:
     """Upsert numbered CSV lines into the master table by ``show_id``; the last valid line for an id wins.
 
-    Readers see the table either wholly before or wholly after the merge.
+    An absent table starts empty. Readers see it either wholly before or wholly after the merge.
     """
+    table.create_if_absent(f"{TITLES_STAGING.schema}, origin string")
     latest = best_per_group(valid_titles(TITLE_CSV.parse(lines)), ["show_id"], ["file_id", "line_no"])
     with Intermediates(table.spark, "title_changes") as steps:
         table.overwrite(upsert(table.read(), steps.materialize(latest.select(*TITLE_FIELDS)), ["show_id"]))

@@ -1,10 +1,12 @@
 """Measurements with the derived columns that dashboards group and filter them by."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.dates import add_days, add_seconds, month_key
-from sparkmarts.functions.numbers import band, rounded_ratio
+from sparkmarts.functions.numbers import band, rounded
 from sparkmarts.sources.datasets import METRIC_SAMPLES
 from sparkmarts.sources.synthetic import MAX_METRIC_VALUE
 
@@ -49,8 +51,6 @@ def histogram_positions(spark: SparkSession, data_dir: str, width: int = 100) ->
 
 def values_in_hundreds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in hundreds to one place, under each of the two rounding rules that the reports use."""
-    rounded = (
-        rounded_ratio("int_val", F.lit(100), 1, halves).cast("double").alias(f"halves_{halves}")
-        for halves in ("away", "even")
-    )
-    return METRIC_SAMPLES.read(spark, data_dir).select("uuid_val", "int_val", *rounded)
+    hundreds = F.col("int_val") * Decimal("0.01")
+    both = (rounded(hundreds, 1, halves).cast("double").alias(f"halves_{halves}") for halves in ("away", "even"))
+    return METRIC_SAMPLES.read(spark, data_dir).select("uuid_val", "int_val", *both)

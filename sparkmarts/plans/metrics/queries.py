@@ -35,10 +35,8 @@ def metrics_month_reload(spark: SparkSession, data_dir: str, month: int = 202511
 def synthetic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate as many measurements as there are real ones, store them by month, and read them back."""
     rows = METRIC_SAMPLES.read(spark, data_dir).count()
-    metrics = random_metrics(spark, rows, as_of=AS_OF)
     table = Database.scratch(spark, "metrics").table("metrics_synthetic", jobs.METRICS_LAYOUT)
-    table.recreate(metrics.schema.toNullable().toDDL())
-    table.append(metrics, rows)
+    table.recreate_from(random_metrics(spark, rows, as_of=AS_OF), rows)
     return table.read_data()
 
 

@@ -75,8 +75,6 @@ def persons_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def synthetic_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate a stand-in register as large as the real one, store it by birth date, and read it back."""
     rows = PERSONS.read(spark, data_dir).count()
-    people = random_persons(spark, rows, as_of=AS_OF)
     table = Database.scratch(spark, "persons").table("persons_synthetic", jobs.BY_BIRTH)
-    table.recreate(people.schema.toNullable().toDDL())
-    table.append(people, rows)
+    table.recreate_from(random_persons(spark, rows, as_of=AS_OF), rows)
     return table.read()

@@ -46,8 +46,10 @@ def start_history(prices: DataFrame, table: Table) -> None:
 def merge_corrections(lines: DataFrame, table: Table) -> None:
     """Upsert numbered CSV lines into the history by company and day; the last line for a day wins.
 
-    Only the years that the lines touch are rewritten. Merging again changes no price, so a run after a stop is safe.
+    An absent table starts empty. Only the years that the lines touch are rewritten. Merging again changes no
+    price, so a run after a stop is safe.
     """
+    table.create_if_absent(f"{STOCK_PRICES.schema}, origin string")
     with Intermediates(table.spark, "price_changes") as steps:
         changes = steps.materialize(latest_days(lines))
         stored, years = table.touched_by(changes)

@@ -1,6 +1,7 @@
 """How a table's rows lie in Parquet files: partitions, sort order and compression."""
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +69,15 @@ class Layout:
     task_rows: int = MAX_TASK_ROWS
     file_rows: int | None = None
 
+    @classmethod
+    def from_json(cls, text: str) -> "Layout":
+        fields = json.loads(text, object_hook=_with_tuples)
+        parts = {"partitioning": Partitioning, "compression": Compression}
+        return cls(**fields | {name: kind(**fields[name]) for name, kind in parts.items() if fields[name]})
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
     @property
     def partition_columns(self) -> list[str]:
         return [self.partitioning.column] if self.partitioning else []
@@ -90,16 +100,21 @@ class Layout:
         return options
 
     def arrange(self, df: DataFrame, rows: int | None = None) -> DataFrame:
-        """Add the partition column and distribute ``df`` over write tasks.
+        """Add the partition column and, for a sorted layout, distribute ``df`` over evenly loaded write tasks.
 
-        A large partition is shared between tasks and small ones share a task. A sorted layout counts ``df`` to
-        choose the number of files; pass an estimate as ``rows`` where counting would be costly.
+        A large partition is then shared between tasks, and small ones share a task. ``df`` is counted to choose
+        their number; pass an estimate as ``rows`` where that would be costly. Other layouts shuffle nothing: each
+        task writes a file per partition, which suits a handful of partitions.
         """
         keyed = self.partitioning.add_to(df) if self.partitioning else df
-        if self.sort_by:
-            tasks = task_count(df.sparkSession, df.count() if rows is None else rows, self.task_rows)
-            return sort_into_ranges(keyed, self.order, tasks)
-        return keyed.hint("rebalance", *self.partition_columns) if self.partitioning else keyed
+        if not self.sort_by:
+            return keyed
+        tasks = task_count(df.sparkSession, df.count() if rows is None else rows, self.task_rows)
+        return sort_into_ranges(keyed, self.order, tasks)
+
+
+def _with_tuples(fields: dict) -> dict:
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()}
 
 
 PLAIN = Layout()

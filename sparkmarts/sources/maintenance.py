@@ -14,6 +14,7 @@ from sparkmarts.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 SINK_LOG = "_spark_metadata"
+MERGED_SUFFIX = "-merged"
 
 _SMALL_FILES_PER_TABLE = 24
 _MAX_SMALL_FILE_ROWS = 100_000
@@ -21,11 +22,15 @@ _MAX_SMALL_FILE_ROWS = 100_000
 
 @dataclass(frozen=True)
 class PartitionFiles:
-    """The data files of one partition. An unpartitioned table counts as partition 0."""
+    """The data files of one partition, and whether it has been compacted. An unpartitioned table is partition 0."""
 
     partition: int
     files: int
     size: int
+    merged: bool
+
+    def files_needed(self, target_bytes: int) -> int:
+        return min(self.files, math.ceil(self.size / target_bytes))
 
 
 def recluster(source: Table, target: Table) -> None:
@@ -54,26 +59,31 @@ def recompress(source: Table, target: Table) -> None:
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[PartitionFiles]:
     """Merge each partition's files into sorted ones of about ``target_bytes``; returns the files found before.
 
-    Partitions that have no more files than they need are left alone, so a run after a stop does only what is
-    left. Partitions that fit one file are merged together in one job, and every larger one in a job of its own.
+    Partitions that fit one file are merged together in one job, and every larger one in a job of its own. Those
+    that an earlier run merged and that have gained no surplus file are skipped, so a run after a stop does only
+    what is left.
 
     A table that a stream fills is rewritten whole and leaves that stream's file log, so compact it only after the
     stream has ended for good.
     """
     streamed = is_stream_sink(table)
     found = partition_files(table)
-    wanted = {part.partition: min(part.files, math.ceil(part.size / target_bytes)) for part in found}
-    if not streamed:
-        wanted = {part.partition: wanted[part.partition] for part in found if wanted[part.partition] < part.files}
+    wanted = {
+        part.partition: part.files_needed(target_bytes)
+        for part in found
+        if not part.merged or part.files > part.files_needed(target_bytes)
+    }
 
     stored, partition, order = table.read(), _partition_of(table), table.layout.order
     if single := [value for value, files in wanted.items() if files == 1]:
-        gathered = stored.where(partition.isin(single)).repartition(4 * len(single) - 3, partition)
-        table.swap_in(gathered.sortWithinPartitions(*order) if order else gathered, single)
+        task_no = (F.array_position(F.lit(single), partition) - 1).cast("int")
+        gathered = stored.where(partition.isin(single)).repartitionById(len(single), task_no)
+        table.swap_in(gathered.sortWithinPartitions(*order) if order else gathered, single, MERGED_SUFFIX)
     for value, files in wanted.items():
         if files > 1:
             rows = stored.where(partition == value)
-            table.swap_in(sort_into_ranges(rows, order, files) if order else rows.repartition(files), [value])
+            spread = sort_into_ranges(rows, order, files) if order else rows.repartition(files)
+            table.swap_in(spread, [value], MERGED_SUFFIX)
     if streamed and table.layout.partitioning:
         table.leave_folder()
     return found
@@ -82,7 +92,10 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Partiti
 def partition_files(table: Table) -> list[PartitionFiles]:
     """The number and size of each partition's non-empty files. No column is read."""
     first_rows = table.read().where(F.col("_metadata.row_index") == 0)
-    sizes = first_rows.groupBy(_partition_of(table).alias("partition")).agg(F.count("*"), F.sum("_metadata.file_size"))
+    merged = F.col("_metadata.file_path").rlike(rf"/{table.name}-\w+{MERGED_SUFFIX}/")
+    sizes = first_rows.groupBy(_partition_of(table).alias("partition")).agg(
+        F.count("*"), F.sum("_metadata.file_size"), F.bool_and(merged)
+    )
     return [PartitionFiles(*row) for row in sorted(sizes.collect())]
 
 

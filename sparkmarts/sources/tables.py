@@ -11,7 +11,8 @@ A table takes one writer at a time.
 import json
 import re
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from sparkmarts.sources.datasets import Dataset, schema_of
 from sparkmarts.sources.layout import PLAIN, Layout
 from sparkmarts.workspace import scratch_folder, unique_stamp
 
+# The table property in which a table keeps its layout, so that maintenance jobs need not be told.
+LAYOUT_PROPERTY = "sparkmarts.layout"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -44,7 +48,7 @@ class Database:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}`{location}")
 
     def folder(self) -> str:
-        return self.spark.catalog.getDatabase(self.name).locationUri.rstrip("/")
+        return unquote(self.spark.catalog.getDatabase(self.name).locationUri).rstrip("/")
 
     def table(self, name: str, layout: Layout = PLAIN) -> "Table":
         return Table(self, name, layout)
@@ -75,6 +79,19 @@ class Table:
         database, _, name = qualified_name.rpartition(".")
         return cls(Database(spark, database or spark.catalog.currentDatabase()), name, layout)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, qualified_name: str) -> "Table":
+        """A table that is in the catalog, with the layout that it was declared with."""
+        table = cls.named(spark, qualified_name)
+        if not table.exists():
+            raise ValueError(f"The catalog has no table {table}")
+        details = table._details()
+        if layout := details.get("table_properties", {}).get(LAYOUT_PROPERTY):
+            return replace(table, layout=Layout.from_json(layout))
+        if details.get("partition_columns"):
+            raise ValueError(f"{table} is partitioned but records no layout that says how")
+        return table
+
     @property
     def spark(self) -> SparkSession:
         return self.database.spark
@@ -106,7 +123,7 @@ class Table:
         self.spark.catalog.refreshTable(str(self))
 
     def location(self) -> str:
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self} AS JSON").first()[0])["location"]
+        return self._details()["location"]
 
     def partitions(self) -> set[int]:
         return {int(row[0].partition("=")[2]) for row in self.spark.sql(f"SHOW PARTITIONS {self}").collect()}
@@ -129,6 +146,11 @@ class Table:
             raise ValueError(f"{self} cannot be recreated from itself")
         self.recreate(other.read_data().schema.toDDL())
 
+    def recreate_from(self, df: DataFrame, rows: int | None = None) -> None:
+        """Recreate the table with the columns and the rows of ``df``, which must not read from this table."""
+        self.recreate(df.schema.toNullable().toDDL())
+        self.append(df, rows)
+
     def create_once(self, df: DataFrame) -> bool:
         """Store ``df`` as this table unless it exists, and say whether it did. An existing table is left as is."""
         if self.exists():
@@ -160,14 +182,17 @@ class Table:
         """
         return self.swap_in(self.layout.arrange(df, rows), partitions)
 
-    def swap_in(self, arranged: DataFrame, partitions: Iterable[int] | None = None) -> str:
-        """Like :meth:`overwrite`, for rows that already have their partition column, tasks and order."""
+    def swap_in(self, arranged: DataFrame, partitions: Iterable[int] | None = None, suffix: str = "") -> str:
+        """Like :meth:`overwrite`, for rows that already have their partition column, tasks and order.
+
+        ``suffix`` ends the new folder's name.
+        """
         exists = self.exists()
         if exists:
             arranged = arranged.to(self.read().schema)
         else:
             self.database.create_if_absent()
-        folder = self._new_folder()
+        folder = self._new_folder() + suffix
         arranged.write.options(**self.layout.writer_options()).parquet(
             folder, partitionBy=self.layout.partition_columns or None
         )
@@ -189,6 +214,9 @@ class Table:
         """A pattern for every folder that was ever made for this table."""
         return f"{self.database.folder()}/{self.name}-*"
 
+    def _details(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self} AS JSON").collect()[0][0])
+
     def _new_folder(self) -> str:
         return self.folders_glob().removesuffix("*") + unique_stamp()
 
@@ -198,7 +226,9 @@ class Table:
             clauses.append(f"OPTIONS ({', '.join(f'{_quoted(key)} = {_quoted(options[key])}' for key in options)})")
         if self.layout.partitioning:
             clauses.append(f"PARTITIONED BY ({self.layout.partitioning.column} int)")
-        self.spark.sql(" ".join([*clauses, f"LOCATION {_quoted(folder)}"]))
+        clauses.append(f"LOCATION {_quoted(folder)}")
+        clauses.append(f"TBLPROPERTIES ('{LAYOUT_PROPERTY}' = {_quoted(self.layout.to_json())})")
+        self.spark.sql(" ".join(clauses))
 
     def _point_partitions_at(self, folder: str, partitions: Iterable[int] | None) -> None:
         column = self.layout.partitioning.column

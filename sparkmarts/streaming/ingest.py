@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparkmarts.filesystem import Folder
 from sparkmarts.functions.dates import load_time_sql
 from sparkmarts.operators.aggregates import row_counts, stack_labelled
-from sparkmarts.sources.datasets import INGEST_ROWS, PAYLOAD_COLUMNS
+from sparkmarts.sources.datasets import INGEST_ROWS, PAYLOAD_COLUMNS, schema_of
 from sparkmarts.sources.layout import MONTH_KEY, Layout, Partitioning
 from sparkmarts.sources.maintenance import TARGET_FILE_BYTES, compact, file_states, live_files
 from sparkmarts.sources.tables import Database, Table, with_defaults
@@ -24,6 +24,7 @@ DATA_COLUMNS = {"dt_create": "timestamp_ntz", **PAYLOAD_COLUMNS}
 # Streams cannot sort, so rows get this order when the table is compacted.
 INGEST_LAYOUT = Layout(sort_by=("dt_create", "int_1"), partitioning=Partitioning.by_month("dt_create"))
 
+MODES = ("direct", "buffered", "distinct")
 SMALL_FEED = "small"
 MAX_BACKLOG_FLUSHES = 16
 
@@ -76,6 +77,23 @@ def ingest_distinct(feed: DataFrame, table: Table, checkpoint: str, trigger: Tri
     return append_to_table(feed.select(*DATA_COLUMNS).distinct(), table, checkpoint, trigger)
 
 
+def ingest_inbox(inbox: Inbox, table: Table, checkpoint: str, mode: str, drain: bool = False) -> StreamingQuery:
+    """Start ingesting an inbox in one of the ``MODES``, creating the table if absent.
+
+    With ``drain``, the stream stores what is waiting and ends.
+    """
+    if mode not in MODES:
+        raise ValueError(f"The mode must be one of {MODES}, not {mode!r}")
+    table.create_if_absent(ingest_schema())
+    schema = schema_of(DATA_COLUMNS)
+    if mode == "buffered":
+        buffer = Buffer().for_backlog(inbox) if drain else Buffer()
+        feed = buffer.over(inbox).rows(schema)
+        return ingest_buffered(feed, table, checkpoint, buffer, UNTIL_DRAINED if drain else buffer.trigger)
+    start = ingest_distinct if mode == "distinct" else ingest_direct
+    return start(inbox.rows(schema), table, checkpoint, UNTIL_DRAINED if drain else ON_ARRIVAL)
+
+
 def side_by_side_targets(database: Database) -> tuple[Table, Table]:
     """The tables for the direct and for the buffered feeds."""
     return ingest_table(database, "small_target"), ingest_table(database, "big_target")

@@ -18,28 +18,21 @@ from sparkmarts.workspace import scratch_folder
 
 def stream_ingest_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the ingest rows to a monthly table delivery by delivery."""
-    table = _new_ingest_table(spark)
-    await_all(ingest.ingest_direct(_stream(spark, data_dir, INGEST_ROWS), table, _checkpoint(spark), UNTIL_DRAINED))
-    return table.read()
+    return _ingested(data_dir, _new_ingest_table(spark), "direct")
 
 
 def stream_ingest_buffered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the ingest rows in large flushes to a monthly table made like the direct one."""
-    template = _new_ingest_table(spark)
-    table = ingest.ingest_table(template.database, "buffered")
-    table.recreate_like(template)
-    inbox = replay(INGEST_ROWS.read(spark, data_dir))
-    buffer = ingest.Buffer().for_backlog(inbox)
-    feed = buffer.over(inbox).rows(INGEST_ROWS.schema)
-    await_all(ingest.ingest_buffered(feed, table, _checkpoint(spark), buffer, UNTIL_DRAINED))
-    return table.read()
+    direct = _new_ingest_table(spark)
+    direct.create_if_absent(ingest.ingest_schema())
+    buffered = ingest.ingest_table(direct.database, "buffered")
+    buffered.recreate_like(direct)
+    return _ingested(data_dir, buffered, "buffered")
 
 
 def stream_ingest_without_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the rows so that batches sent again are stored once."""
-    table = _new_ingest_table(spark)
-    await_all(ingest.ingest_distinct(_stream(spark, data_dir, INGEST_ROWS), table, _checkpoint(spark), UNTIL_DRAINED))
-    return table.read()
+    return _ingested(data_dir, _new_ingest_table(spark), "distinct")
 
 
 def ingest_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +43,14 @@ def ingest_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge an ingest table of many small files, and report each month."""
-    table = ingest.ingest_table(Database.scratch(spark, "ingest"), "ingested")
+    table = _new_ingest_table(spark)
     store_unmerged(INGEST_ROWS.read(spark, data_dir).select(*ingest.DATA_COLUMNS), table)
     return ingest.compact_months(table)
 
 
 def ingest_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds' payloads in one insert, letting the table stamp each row with the load time."""
-    table = ingest.ingest_table(Database.scratch(spark, "ingest"), "ingested")
+    table = _new_ingest_table(spark)
     table.recreate(ingest.ingest_schema(AS_OF))
     table.append(INGEST_ROWS.read(spark, data_dir).select(*datasets.PAYLOAD_COLUMNS))
     return table.read()
@@ -129,6 +122,10 @@ def _checkpoint(spark: SparkSession) -> str:
 
 
 def _new_ingest_table(spark: SparkSession) -> Table:
-    table = ingest.ingest_table(Database.scratch(spark, "ingest"), "ingested")
-    table.recreate(ingest.ingest_schema())
-    return table
+    return ingest.ingest_table(Database.scratch(spark, "ingest"), "ingested")
+
+
+def _ingested(data_dir: str, table: Table, mode: str) -> DataFrame:
+    inbox = replay(INGEST_ROWS.read(table.spark, data_dir))
+    await_all(ingest.ingest_inbox(inbox, table, _checkpoint(table.spark), mode, drain=True))
+    return table.read()

@@ -75,7 +75,11 @@ class CurrentTable:
     def merge(self, changes: DataFrame) -> None:
         """Rewrite the partitions that ``changes`` touch. ``changes`` is read more than once."""
         stored, partitions = self.table.touched_by(changes)
-        folder = self.table.overwrite(replace_by_key(stored, changes, self._keys).where(self._keep), partitions)
+        merged = self.table.layout.arrange(replace_by_key(stored, changes, self._keys).where(self._keep))
+        if partitions:
+            # Otherwise every state partition would leave a file in every table partition, batch after batch.
+            merged = merged.hint("rebalance", *self.table.layout.partition_columns)
+        folder = self.table.swap_in(merged, partitions)
         self._tidy(folder, {0} if partitions is None else set(partitions))
 
     def _tidy(self, new_folder: str, replaced: set[int]) -> None:

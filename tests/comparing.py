@@ -1,6 +1,7 @@
-"""Comparing a Spark result with what DuckDB computes from the same files."""
+"""Comparing Spark results with each other, and with what DuckDB computes from the same files."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -24,10 +25,25 @@ def rows_of(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def rows(df: DataFrame) -> list[tuple]:
+    """The rows of a DataFrame as plain tuples, in its order."""
+    return rows_of(df.toArrow())
+
+
+def assert_same_rows(left: DataFrame, right: DataFrame) -> None:
+    """The same rows equally often, in any order."""
+    assert Counter(rows(left)) == Counter(rows(right.select(*left.columns)))
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same columns, same types and the same rows equally often. Doubles may differ in their last digits."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"
