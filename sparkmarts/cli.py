@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 import sparkmarts
@@ -48,7 +49,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger(sparkmarts.__name__).setLevel(logging.INFO)
     try:
         args.run(spark or build_session(args.master, dict(args.conf)), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"sparkmarts {args.command}: {error}") from error
 
 
@@ -146,8 +147,9 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the size, column sizes and codecs of a table, or of a Parquet folder if the name has a slash."""
     stored = spark.read.parquet(args.table) if "/" in args.table else Table.existing(spark, args.table).read_data()
-    for report in (reports.table_sizes({args.table: stored}), reports.column_sizes(stored), reports.column_codecs(stored)):
-        report.show(len(stored.columns), truncate=False)
+    reports.table_sizes({args.table: stored}).show(truncate=False)
+    for report in (reports.column_sizes, reports.column_codecs):
+        report(stored).show(len(stored.columns), truncate=False)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,6 +1,6 @@
 """Folder-level calls to whichever file system Spark resolves a path to."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -40,3 +40,8 @@ def require_separate(spark: SparkSession, input_path: str, output_path: str) ->
     source, target = (Folder(spark, path).uri.rstrip("/") + "/" for path in (input_path, output_path))
     if source.startswith(target):
         raise ValueError(f"Replacing {output_path} would destroy the input {input_path}")
+
+
+def file_count(df: DataFrame) -> int:
+    """The number of files that ``df`` reads, without fetching their names into Python."""
+    return len(df._jdf.inputFiles())

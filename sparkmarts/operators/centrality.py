@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmarts.operators.joins import HOT_KEY_ROWS, HotKeys, lookup_join
+from sparkmarts.operators.joins import HOT_KEY_ROWS, lookup_join
 from sparkmarts.operators.ordering import task_count
 from sparkmarts.session import tuned_session
-from sparkmarts.workspace import Intermediates, materialize
+from sparkmarts.workspace import Intermediates, cached, materialize
 
 # Scores are written out this often, which bounds both the plan's depth and the work that a lost executor costs.
 ITERATIONS_PER_CHECKPOINT = 5
-EDGES_PER_TASK = 4_000_000
+EDGES_PER_TASK = 2_000_000
+
+# Every step has the same known size, so scores stay partitioned like the edges and the step is compiled only once.
+ITERATION_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
 
 def membership_rank(
@@ -22,66 +25,56 @@ def membership_rank(
     divides what it got among all its members, and ``1 - damping`` of the total is spread evenly instead.
 
     Work grows with the memberships, never with the pairs inside a group. Nodes are numbered once, the edges stay
-    partitioned in the cache, and only partial sums are shuffled. Hubs of ``hub_edges`` edges or more are split.
+    partitioned in the cache, and only partial sums are shuffled. A node with more than ``hub_edges`` edges has
+    them cut into shards of about that size.
     """
     spark = memberships.sparkSession
     with Intermediates(spark, "centrality") as steps:
         pairs = steps.materialize(memberships.select("member", "group").distinct())
         members, groups = (steps.materialize(_numbered(pairs, side)) for side in ("member", "group"))
-        edges = lookup_join(pairs, members, ["member"])
-        edges = lookup_join(edges, groups, ["group"]).drop("member", "group")
-        session = tuned_session(spark, _iteration_settings(task_count(spark, pairs.count(), EDGES_PER_TASK)))
-        edges = steps.materialize(edges, session)
+        member_count, edge_count = members.agg(F.count("*"), F.sum("member_degree")).first()
+        even_share = 1 / (member_count or 1)
+
+        partitions = task_count(spark, edge_count or 0, EDGES_PER_TASK)
+        session = tuned_session(spark, {**ITERATION_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
+        numbered_pairs = lookup_join(lookup_join(pairs, members, ["member"]), groups, ["group"], keys_from=pairs)
+        edges = steps.materialize(numbered_pairs.drop("member", "group"), session)
+        outward, back = _Flow(edges, "member", "group", hub_edges), _Flow(edges, "group", "member", hub_edges)
 
-        even_share = 1 / max(members.count(), 1)
-        scores = edges.select(F.col("member_id").alias("node"), F.lit(even_share).alias("score")).distinct()
         damped = F.col("score") * damping + (1 - damping) * even_share
-        with _Flow(edges, "member", "group", hub_edges) as outward, _Flow(edges, "group", "member", hub_edges) as back:
-            for done in range(1, iterations + 1):
-                scores = back.send(outward.send(scores)).withColumn("score", damped)
-                if done % ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
+        with cached(outward.edges), cached(back.edges):
+            scores = outward.senders.withColumn("score", F.lit(even_share))
+            for done in range(iterations):
+                if done and done % ITERATIONS_PER_CHECKPOINT == 0:
                     scores = steps.materialize(scores)
-            scores = steps.materialize(scores.withColumnRenamed("node", "member_id"), spark)
-        ranked = members.join(scores, "member_id")
-        return materialize(ranked.select("member", F.col("member_edges").alias("groups_cnt"), "score"), "ranks")
+                scores = back.send(outward.send(scores)).withColumn("score", damped)
+            scores = steps.materialize(scores, spark)
+        ranked = members.join(scores, F.col("member_id") == F.col("node"))
+        return materialize(ranked.select("member", F.col("degree").alias("groups_cnt"), "score"), "ranks")
 
 
 def _numbered(pairs: DataFrame, side: str) -> DataFrame:
-    degrees = pairs.groupBy(side).agg(F.count("*").alias(f"{side}_edges"))
+    degrees = pairs.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
     return degrees.withColumn(f"{side}_id", F.monotonically_increasing_id())
 
 
-def _iteration_settings(partitions: int) -> dict[str, str]:
-    """Every step has the same known size: keep scores partitioned like the edges, and compile the step once."""
-    return {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-
-
 class _Flow:
-    """The edges in one direction, cached in the partitioning in which they meet the senders' scores."""
+    """The edges in one direction, in the partitioning in which they meet the senders' scores."""
 
     def __init__(self, edges: DataFrame, sender: str, receiver: str, hub_edges: int) -> None:
-        directed = edges.select(
-            F.col(f"{sender}_id").alias("node"),
-            F.col(f"{receiver}_id").alias("receiver"),
-            F.col(f"{sender}_edges").alias("fan_out"),
-        )
-        self._hubs = HotKeys.find(directed, ["node"], hub_edges)
-        self._edges = self._hubs.scatter(directed, F.hash("receiver")).repartition(*self._hubs.join_columns)
-        self._receiver = F.col("receiver").alias("node")
-        self._received = F.sum(F.col("score") / F.col("fan_out")).alias("score")
-
-    def __enter__(self) -> "_Flow":
-        self._edges.persist()
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        self._edges.unpersist()
+        directed = edges.select(f"{sender}_id", f"{sender}_degree", f"{receiver}_id", f"{receiver}_degree")
+        directed = directed.toDF("node", "degree", "receiver", "receiver_degree")
+        self.senders = directed.select("node", "degree").distinct()
+        self._shards = F.ceil(F.col("degree") / hub_edges)
+        # Sharding costs a further shuffle of the scores in every step, so it is used only where there are hubs.
+        self._has_hubs = not directed.where(F.col("degree") > hub_edges).isEmpty()
+        self._keys = ["node", "shard"] if self._has_hubs else ["node"]
+        sharded = directed.withColumn("shard", F.pmod(F.xxhash64("receiver"), self._shards))
+        self.edges = sharded.select(*self._keys, "receiver", "receiver_degree").repartition(*self._keys)
 
     def send(self, scores: DataFrame) -> DataFrame:
-        """Divide each (``node``, ``score``) among the node's edges and sum what arrives at the other ends."""
-        offers = self._hubs.replicate(scores).hint("shuffle_hash")
-        return self._edges.join(offers, self._hubs.join_columns).groupBy(self._receiver).agg(self._received)
+        """Divide each (``node``, ``degree``, ``score``) among the node's edges, and sum what arrives at their ends."""
+        if self._has_hubs:
+            scores = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
+        arrived = self.edges.join(scores.hint("shuffle_hash"), self._keys).groupBy("receiver")
+        return arrived.agg(F.max("receiver_degree"), F.expr("sum(score / degree)")).toDF("node", "degree", "score")

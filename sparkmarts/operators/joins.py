@@ -1,58 +1,18 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.numbers import percent
+from sparkmarts.session import fits_broadcast, shuffle_partitions
 from sparkmarts.workspace import materialize
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1024
-SALT_VALUES = 1024
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """The commonest values of a join key, by hash, and the salting that spreads their rows over many tasks."""
-
-    keys: tuple[str, ...]
-    hashes: tuple[int, ...]
-
-    @classmethod
-    def find(cls, df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> "HotKeys":
-        """Count the keys of ``df``. One that misses the list holds under 1/``MAX_HOT_KEYS`` of the rows."""
-        counts = df.groupBy(F.xxhash64(*keys).alias("hash")).count()
-        commonest = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-        return cls(tuple(keys), tuple(row.hash for row in commonest.collect()))
-
-    @property
-    def join_columns(self) -> list[str]:
-        return [*self.keys, "_salt"] if self.hashes else list(self.keys)
-
-    def scatter(self, df: DataFrame, spread: Column) -> DataFrame:
-        """Prepare the side with many rows per key: each hot row gets one salt value, chosen by ``spread``."""
-        if not self.hashes:
-            return df
-        return df.withColumn("_salt", F.pmod(spread, self._salt_values()).cast("int"))
-
-    def replicate(self, df: DataFrame) -> DataFrame:
-        """Prepare the side with one row per key, of the same types: each hot row appears under every salt value."""
-        if not self.hashes:
-            return df
-        return df.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salt_values() - 1)))
-
-    def _salt_values(self) -> Column:
-        return F.when(F.xxhash64(*self.keys).isin(*self.hashes), SALT_VALUES).otherwise(1)
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's limit, so that it will broadcast ``df``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+SALTS_PER_PARTITION = 8
 
 
 def lookup_join(
@@ -61,19 +21,27 @@ def lookup_join(
     keys: Sequence[str],
     how: Literal["inner", "left", "left_anti"] = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key.
 
-    A lookup of a checked, small size is broadcast. Otherwise ``rows`` is read once more to find its hot keys,
-    which are salted; pass a table or a materialized frame. The salt is the number of the input partition, which
-    separates even identical rows and, unlike a random salt, comes out the same when a task is run again.
+    A lookup within the session's broadcast limit is left to Spark to broadcast. For a larger one, the keys with at
+    least ``hot_key_rows`` rows are found first, in ``rows`` or in a cheaper frame ``keys_from`` that has the same
+    keys. Their rows are spread by a salt, and their lookup rows repeated for every salt value.
+
+    The salt is the number of the input partition. It separates even identical rows and, unlike a random salt,
+    comes out the same when a task is run again.
     """
-    if fits_broadcast(lookup):
+    hot = [] if fits_broadcast(lookup) else _hot_key_hashes(keys_from or rows, keys, hot_key_rows)
+    if not hot:
         return rows.join(lookup, list(keys), how)
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
-    hot = HotKeys.find(rows, keys, hot_key_rows)
-    return hot.scatter(rows, F.spark_partition_id()).join(hot.replicate(lookup), hot.join_columns, how).drop("_salt")
+    all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salts = F.when(F.xxhash64(*keys).isin(hot), all_salts).otherwise(1)
+    scattered = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_share_of_total(df: DataFrame, keys: Sequence[str], measure: str, share: str = "share_pct") -> DataFrame:
@@ -84,3 +52,10 @@ def with_share_of_total(df: DataFrame, keys: Sequence[str], measure: str, share:
     stored = materialize(df, "share_rows")
     totals = materialize(stored.groupBy(*keys).agg(F.sum(measure).alias("total")), "share_totals")
     return lookup_join(stored, totals, keys).select(*df.columns, "total", percent(measure, "total").alias(share))
+
+
+def _hot_key_hashes(df: DataFrame, keys: Sequence[str], min_rows: int) -> list[int]:
+    """A key that misses this list has fewer than ``min_rows`` rows or less than 1/``MAX_HOT_KEYS`` of them."""
+    counts = df.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    commonest = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return [row.hash for row in commonest.collect()]

@@ -44,12 +44,15 @@ def born_in_regions(
     persons: DataFrame, as_of: datetime | None = None, period: Between = BIRTH_PERIOD, regions: OneOf = BIRTH_REGIONS
 ) -> DataFrame:
     """The cohort counts of people born in ``period``, for each of ``regions`` in order."""
-    return _in_region_order(cohort_counts(persons, (period, regions), as_of), regions)
+    return cohort_counts(persons, (period, regions), as_of).orderBy("region")
 
 
-def married_in_regions(persons: DataFrame, as_of: datetime | None = None, regions: OneOf = MARRIED_REGIONS) -> DataFrame:
+def married_in_regions(
+    persons: DataFrame, as_of: datetime | None = None, regions: OneOf = MARRIED_REGIONS
+) -> DataFrame:
     """The cohort counts of married people, one row per region in order but without the region."""
-    return _in_region_order(cohort_counts(persons, (IS_MARRIED, regions), as_of), regions).drop("region")
+    counts = cohort_counts(persons, (IS_MARRIED, regions), as_of)
+    return (counts.orderBy("region") if len(regions.values) > 1 else counts).drop("region")
 
 
 def standing_questions(persons: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -81,8 +84,3 @@ def _counted(as_of: datetime | None) -> list[Column]:
         F.count_if((gender == MALE) & years.between(*MALE_AGES)).alias("cnt_male"),
         F.count_if((gender == FEMALE) & years.between(*FEMALE_AGES)).alias("cnt_female"),
     ]
-
-
-def _in_region_order(counts: DataFrame, regions: OneOf) -> DataFrame:
-    """There is at most a row per region asked for. Saying so spares the sampling job and shuffle of a full sort."""
-    return counts.orderBy("region").limit(len(regions.values))

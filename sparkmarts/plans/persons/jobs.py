@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sparkmarts.functions.dates import load_time_sql
 from sparkmarts.operators.sampling import stratified_sample
 from sparkmarts.plans.storage.reports import column_codecs, size_comparison, table_sizes
-from sparkmarts.sources.datasets import PERSONS
+from sparkmarts.sources.datasets import PERSONS, UINT64
 from sparkmarts.sources.layout import Compression, Layout
 from sparkmarts.sources.maintenance import recluster, recompress
 from sparkmarts.sources.tables import Database, Table, with_defaults
@@ -18,7 +18,8 @@ log = logging.getLogger(__name__)
 
 BY_BIRTH = Layout(sort_by=("date_birth",))
 BY_REGION = Layout(sort_by=("region", "is_marital", "date_birth"))
-BY_REGION_TUNED = Layout(BY_REGION.sort_by, compression=Compression("zstd", 3, ("date_birth", "dt_create")))
+# Ids hardly ever repeat, so they too are better off without a dictionary.
+BY_REGION_TUNED = Layout(BY_REGION.sort_by, compression=Compression("zstd", 3, ("id", "date_birth", "dt_create")))
 
 
 def register_tables(database: Database) -> dict[str, Table]:
@@ -61,8 +62,10 @@ def latest_state(persons: DataFrame) -> DataFrame:
     Rows loaded at the same time are decided by the greatest region, birth date, gender and marital status.
     """
     version = F.struct("dt_create", "region", "date_birth", "gender", "is_marital")
-    people = persons.distinct().groupBy("id").agg(F.max(version).alias("latest"), F.count("*").alias("versions_cnt"))
-    return people.select("id", "latest.*", "versions_cnt").select(*PERSONS.columns, "versions_cnt")
+    # Decimals of over 18 digits become objects whenever Spark hashes or compares them; text stays in raw memory.
+    versions = persons.withColumn("id", F.col("id").cast("string")).distinct()
+    people = versions.groupBy("id").agg(F.max(version).alias("latest"), F.count("*").alias("versions_cnt"))
+    return people.select(F.col("id").cast(UINT64), "latest.*", "versions_cnt").select(*PERSONS.columns, "versions_cnt")
 
 
 def store_sample(persons: DataFrame, table: Table, one_in: int = 10, seed: int = 42) -> None:

@@ -37,7 +37,7 @@ def cluster_companies(prices: DataFrame, k: int = 4, seed: int = 42) -> DataFram
     if k < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
     for attempt in range(MAX_ATTEMPTS):
-        model = KMeans(k=k, seed=seed + attempt, tol=1e-3, maxIter=500, predictionCol="cluster_no").fit(points)
+        model = KMeans(k=k, seed=seed + attempt, tol=1e-6, maxIter=500, predictionCol="cluster_no").fit(points)
         if all(model.summary.clusterSizes):
             return model.transform(points).drop("features")
     raise RuntimeError(f"k-means left a cluster empty in each of {MAX_ATTEMPTS} attempts")

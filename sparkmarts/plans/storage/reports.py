@@ -51,9 +51,7 @@ def column_sizes(table: DataFrame) -> DataFrame:
     """Values, bytes and compression rate of each column, largest first."""
     measures = ("values_cnt", "compressed_bytes", "uncompressed_bytes")
     sizes = _chunks(table).groupBy("column_name").agg(*(_total(measure).alias(measure) for measure in measures))
-    ranked = sizes.withColumn("compr_rate", compression_rate()).orderBy(F.desc("compressed_bytes"), "column_name")
-    # There is a row per column. Saying so lets Spark order them in one pass instead of sampling them first.
-    return ranked.limit(len(table.columns))
+    return sizes.withColumn("compr_rate", compression_rate()).orderBy(F.desc("compressed_bytes"), "column_name")
 
 
 def column_codecs(table: DataFrame) -> DataFrame:
@@ -71,7 +69,7 @@ def column_codecs(table: DataFrame) -> DataFrame:
         listed(F.collect_set("codec")).alias("codecs"),
         listed(F.flatten(F.collect_set("encodings"))).alias("encodings"),
     )
-    return codecs.orderBy("column_no").limit(len(table.columns))
+    return codecs.orderBy("column_no")
 
 
 def scan_costs(layouts: Mapping[str, DataFrame], filters: Filters) -> DataFrame:

@@ -43,6 +43,7 @@ class CsvFormat:
         Empty lines and lines with an unclosed or stray quote give no row.
         """
         records = with_present(lines.where(F.col("line") != ""), "_fields", self._raw_fields(F.col("line")))
+        records = records.where(~F.element_at("_fields", -1).endswith(self.separator))
         if self.exact_width:
             records = records.where(F.size("_fields") == len(self.columns))
         fields = [
@@ -52,16 +53,16 @@ class CsvFormat:
         return records.select(*(column for column in lines.columns if column != "line"), *fields)
 
     def _raw_fields(self, line: Column) -> Column:
-        """The fields with their quotes still on; null if the line is malformed."""
+        """The fields with their quotes still on. Only in a malformed line does the last one end in a separator."""
         if self.quote is None:
             return split_list(line, self.separator)
         separator, quote, escape = self._escaped_marks()
         # Possessive quantifiers keep matching linear in time and flat on the stack, however long a field is.
         pair = f"{quote}{quote}|{escape}." if escape else f"{quote}{quote}"
         field = f"{quote}(?:[^{quote}{escape}]++|{pair})*+{quote}|[^{quote}{separator}]*+"
+        # From a malformed field on, the last item swallows the rest of the line with the separator added here.
         terminated = F.concat(line, F.lit(self.separator))
-        fields = F.regexp_extract_all(terminated, F.lit(rf"(?s)\G({field}){separator}"), 1)
-        return F.when(terminated.rlike(rf"(?s)\A(?:(?:{field}){separator})++\z"), fields)
+        return F.regexp_extract_all(terminated, F.lit(f"(?s)((?:{field})(?={separator})|.++){separator}?"), 1)
 
     def _unquote(self, field: Column) -> Column:
         if self.quote is None:

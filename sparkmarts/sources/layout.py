@@ -10,6 +10,8 @@ from sparkmarts.operators.ordering import MAX_TASK_ROWS, sort_into_ranges, task_
 
 MONTH_KEY = "month_key"
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -46,6 +48,9 @@ class Compression:
             # The version-2 writer delta-encodes exactly those columns that may not use a dictionary.
             options["parquet.writer.version"] = "v2"
             options |= {f"parquet.enable.dictionary#{column}": "false" for column in self.delta_columns}
+            # Spark cannot skip part of a version-2 page of wide decimals. When pages end by row count alone they
+            # line up across columns, and a filter skips only whole ones.
+            options["parquet.page.size"] = str(_ROW_GROUP_BYTES)
         return options
 
 

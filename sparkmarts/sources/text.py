@@ -4,6 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmarts.filesystem import file_count
 from sparkmarts.functions.columns import ColumnOrName, as_column
 from sparkmarts.workspace import scratch_folder
 
@@ -11,13 +12,19 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a UTF-8 file, folder or glob, in a column ``line``. A missing input is an error."""
+    """The lines of a UTF-8 file, folder or glob, in a column ``line``.
+
+    A missing path is an error, and so is a folder without files: loading that would wipe the table it feeds.
+    """
     try:
-        return spark.read.schema("line string").text(path)
+        lines = spark.read.schema("line string").text(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No input found at {path}") from error
         raise
+    if not file_count(lines):
+        raise FileNotFoundError(f"No input found at {path}: it holds no files")
+    return lines
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from sparkmarts.operators.merge import replace_by_key
 from sparkmarts.session import fallback_settings
 from sparkmarts.sources.maintenance import SINK_LOG
 from sparkmarts.sources.tables import Table
-from sparkmarts.workspace import cached
+from sparkmarts.workspace import Intermediates
 
 Trigger = Mapping[str, object]
 
@@ -25,6 +25,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -95,14 +96,18 @@ class CurrentTable:
 def on_updates(
     aggregate: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Start a streaming aggregate and hand ``apply`` the result rows that each batch changed."""
+    """Start a streaming aggregate and hand ``apply`` the result rows that each batch changed.
+
+    They are written out first. Every read of the batch itself would update the state store again.
+    """
+    spark = aggregate.sparkSession
 
     def process(changes: DataFrame, _batch_id: int) -> None:
-        with cached(changes):
-            apply(changes)
+        with Intermediates(spark, "changes") as steps:
+            apply(steps.materialize(changes, reader=spark))
 
     writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    with fallback_settings(aggregate.sparkSession, STATE_SETTINGS):
+    with fallback_settings(spark, STATE_SETTINGS):
         return writer.foreachBatch(process).start()
 
 

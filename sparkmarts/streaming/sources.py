@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from sparkmarts.filesystem import file_count
 from sparkmarts.sources.synthetic import DEFAULT_SEED, PAYLOAD_KINDS, with_random_columns
 from sparkmarts.sources.text import as_lines
 from sparkmarts.workspace import scratch_folder
@@ -55,5 +56,5 @@ def _deliver(df: DataFrame, file_format: str, deliveries: int) -> Inbox:
     spark = df.sparkSession
     path = scratch_folder(spark, "inbox")
     df.write.option("maxRecordsPerFile", math.ceil(df.count() / deliveries)).save(path, file_format)
-    files = len(spark.read.load(path, file_format, df.schema).inputFiles())
+    files = file_count(spark.read.load(path, file_format, df.schema))
     return Inbox(spark, path, files_per_batch=math.ceil(files / deliveries))

@@ -50,8 +50,9 @@ def test_an_output_that_would_destroy_the_input_is_refused(spark, tmp_path):
 
 @pytest.mark.parametrize("publish", [catalog.publish_catalog, prices.publish_prices])
 def test_a_missing_input_fails_before_anything_is_created(spark, database, tmp_path, publish):
-    with pytest.raises(FileNotFoundError):
-        publish(str(tmp_path / "missing"), database)
+    for folder in (tmp_path / "missing", tmp_path):
+        with pytest.raises(FileNotFoundError):
+            publish(str(folder), database)
     assert not spark.catalog.databaseExists(database.name)
 
 

@@ -10,7 +10,7 @@ from sparkmarts.plans.metrics.jobs import METRICS_LAYOUT
 from sparkmarts.plans.persons import jobs
 from sparkmarts.sources import maintenance
 from sparkmarts.sources.datasets import AS_OF, METRIC_SAMPLES, PERSONS
-from sparkmarts.sources.layout import Compression
+from sparkmarts.sources.layout import Compression, Layout
 from sparkmarts.sources.tables import Table
 from tests.comparing import assert_same_rows
 from tests.files import assert_fully_sorted, chunks_of, files_of, local_path
@@ -64,6 +64,13 @@ def test_a_partitioned_table_is_recompressed_in_order(spark, sample_data, databa
     assert {chunk.compression for chunk in chunks_of(target.read())} == {"GZIP"}
 
 
+def test_wide_decimals_stay_readable_when_a_filter_skips_pages_of_a_delta_encoded_table(spark, database):
+    table = database.table("wide", Layout(compression=Compression("zstd", 1, ("number",))))
+    rows = spark.range(0, 30_000, numPartitions=1)
+    table.overwrite(rows.selectExpr("cast(id AS decimal(20,0)) AS number", "rpad(lpad(id, 5, '0'), 300, 'x') AS text"))
+    assert table.read().where("text > '25000'").agg(F.min("number")).first()[0] == 25_000
+
+
 def test_recompressing_cannot_change_the_order(register):
     base, _, codec = register
     with pytest.raises(ValueError, match="recluster"):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sparkmarts.operators import aggregates, filters, joins, merge, ordering, reshape, windows
 from sparkmarts.operators.sampling import stratified_sample
 from sparkmarts.operators.sketches import frequent_items
+from sparkmarts.session import fits_broadcast
 from tests.building import frame
 from tests.comparing import assert_same_rows, plan_of, rows
 from tests.files import stored_rows
@@ -95,8 +96,8 @@ def test_salting_spreads_a_hot_key(spark, skewed, no_broadcast, fixed_partitions
 
 
 def test_only_a_lookup_of_known_small_size_is_broadcast(spark):
-    assert joins.fits_broadcast(spark.range(1000))
-    assert not joins.fits_broadcast(spark.range(10**9))
+    assert fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(spark.range(10**9))
 
 
 def test_upsert_replaces_all_rows_of_a_key_and_keeps_the_rest(spark, no_broadcast):
