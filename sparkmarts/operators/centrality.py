@@ -9,8 +9,11 @@ from sparkmarts.session import tuned_session
 from sparkmarts.workspace import Intermediates, cached, materialize
 
 # Scores are written out this often, which bounds both the plan's depth and the work that a lost executor costs.
-ITERATIONS_PER_CHECKPOINT = 5
+ITERATIONS_PER_CHECKPOINT = 4
+
 EDGES_PER_TASK = 2_000_000
+# Spark does not treat a single partition as hash-partitioned, and would shuffle the edges again in every step.
+MIN_PARTITIONS = 4
 
 # Every step has the same known size, so scores stay partitioned like the edges and the step is compiled only once.
 ITERATION_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
@@ -35,7 +38,7 @@ def membership_rank(
         member_count, edge_count = members.agg(F.count("*"), F.sum("member_degree")).first()
         even_share = 1 / (member_count or 1)
 
-        partitions = task_count(spark, edge_count or 0, EDGES_PER_TASK)
+        partitions = max(MIN_PARTITIONS, task_count(spark, edge_count or 0, EDGES_PER_TASK))
         session = tuned_session(spark, {**ITERATION_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
         numbered_pairs = lookup_join(lookup_join(pairs, members, ["member"]), groups, ["group"], keys_from=pairs)
         edges = steps.materialize(numbered_pairs.drop("member", "group"), session)

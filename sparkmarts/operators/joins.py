@@ -25,14 +25,18 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key.
 
-    A lookup within the session's broadcast limit is left to Spark to broadcast. For a larger one, the keys with at
+    Where either side is within the session's broadcast limit, the other is not shuffled. Otherwise the keys with at
     least ``hot_key_rows`` rows are found first, in ``rows`` or in a cheaper frame ``keys_from`` that has the same
     keys. Their rows are spread by a salt, and their lookup rows repeated for every salt value.
 
     The salt is the number of the input partition. It separates even identical rows and, unlike a random salt,
     comes out the same when a task is run again.
     """
-    hot = [] if fits_broadcast(lookup) else _hot_key_hashes(keys_from or rows, keys, hot_key_rows)
+    if fits_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
+    if fits_broadcast(rows):
+        return rows.join(narrow_to_keys(lookup, rows, keys), list(keys), how)
+    hot = _hot_key_hashes(rows if keys_from is None else keys_from, keys, hot_key_rows)
     if not hot:
         return rows.join(lookup, list(keys), how)
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
@@ -44,6 +48,12 @@ def lookup_join(
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_to_keys(large: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join, drop the rows of ``large`` that cannot match, if the keys of ``other`` fit a broadcast."""
+    wanted = other.select(*keys)
+    return large.join(wanted, list(keys), "left_semi") if fits_broadcast(wanted) else large
+
+
 def with_share_of_total(df: DataFrame, keys: Sequence[str], measure: str, share: str = "share_pct") -> DataFrame:
     """Add each group's ``total`` and each row's unrounded percentage of it. Rows with a null key are left out.
 

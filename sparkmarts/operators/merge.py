@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.operators.filters import all_of
-from sparkmarts.operators.joins import lookup_join
+from sparkmarts.operators.joins import lookup_join, narrow_to_keys
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -16,7 +16,7 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     'inserted'. Other stored rows stay as they are, repeats and null keys included.
     """
     untouched = lookup_join(stored, changes.select(*keys), keys, "left_anti")
-    known = stored.select(*keys).distinct().withColumn("origin", F.lit("updated"))
+    known = narrow_to_keys(stored.select(*keys), changes, keys).distinct().withColumn("origin", F.lit("updated"))
     delivered = changes.join(known, list(keys), "left").fillna({"origin": "inserted"})
     return untouched.unionByName(delivered).select(*stored.columns)
 

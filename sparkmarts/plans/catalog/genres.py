@@ -2,13 +2,15 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.operators.filters import keep_non_blank
+from sparkmarts.operators.ordering import first_rows
 
-# The model holds a weight per genre and word and goes to every task. The vocabulary is sized to keep it within this.
+# The model goes to every task and holds a weight per genre and word, so it knows only the commonest of each.
+MAX_MODEL_GENRES = 256
 MAX_MODEL_WEIGHTS = 2**22
 SMOOTHING = 0.3
 
@@ -21,13 +23,16 @@ SELECT *, array_append(regexp_extract_all(lower(description), r'[\p{L}\p{M}\p{N}
 """
 
 
-def fit_genre_model(examples: DataFrame) -> PipelineModel:
-    """Learn ``genre`` from ``description``. The model's ``transform`` adds ``predicted_genre``."""
+def fit_genre_model(examples: DataFrame) -> PipelineModel | None:
+    """Learn ``genre`` from ``description``; None without examples. The model adds ``predicted_genre``."""
+    commonest = first_rows(examples.groupBy("genre").count(), [F.desc("count"), "genre"], MAX_MODEL_GENRES)
+    labels = [row.genre for row in commonest.collect()]
+    if not labels:
+        return None
+    genres = StringIndexerModel.from_labels(labels, inputCol="genre", outputCol="label", handleInvalid="skip")
     tokenizer = SQLTransformer(statement=_TOKENIZE)
     tokens = tokenizer.transform(examples)
-    genres = StringIndexer(inputCol="genre", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    labels = genres.labels
-    vocabulary_size = max(1, MAX_MODEL_WEIGHTS // len(labels))
+    vocabulary_size = MAX_MODEL_WEIGHTS // len(labels)
     vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size).fit(tokens)
     bayes = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="")
     classifier = bayes.fit(genres.transform(vectorizer.transform(tokens)))
@@ -41,6 +46,6 @@ def suggest_genres(titles: DataFrame) -> DataFrame:
     described = keep_non_blank(titles, "description").select("show_id", main_genre.alias("genre"), "description")
     is_example = F.isnotnull("genre") & ~F.substring("show_id", -1, 1).isin(*HELD_OUT_ENDINGS)
     examples, others = described.where(is_example), described.where(~is_example)
-    if examples.isEmpty():
-        return examples.select("show_id", "genre", F.col("genre").alias("predicted_genre"))
-    return fit_genre_model(examples).transform(others).select("show_id", "genre", "predicted_genre")
+    model = fit_genre_model(examples)
+    suggested = model.transform(others) if model else examples.withColumn("predicted_genre", F.col("genre"))
+    return suggested.select("show_id", "genre", "predicted_genre")

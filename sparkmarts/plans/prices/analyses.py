@@ -24,9 +24,9 @@ def daily_returns(prices: DataFrame, days: int = 20) -> DataFrame:
     series = (
         closes.agg(F.max("close").alias("close"))
         .withColumn("ticks", close_ticks())
-        .withColumns(
-            {"day_no": F.row_number().over(history), "return_pct": growth_percent("ticks", F.lag("ticks").over(history))}
-        )
+        .withColumn("day_no", F.row_number().over(history))
+        .withColumn("previous_ticks", F.lag("ticks").over(history))
+        .withColumn("return_pct", growth_percent("ticks", "previous_ticks"))
     )
     day_no = F.col("day_no")
     return series.select(

@@ -41,12 +41,12 @@ def fit_duration_model(runs: DataFrame) -> PipelineModel:
 
 
 def flag_slow_statements(log: DataFrame, learn_until: datetime) -> DataFrame:
-    """Learn from the statements that finished before ``learn_until``, and judge all later ones."""
+    """Learn from the statements that finished before ``learn_until``, and score all later ones."""
     is_example = F.col("event_time") < load_time(learn_until)
     examples, later = finished(log).where(is_example), finished(log).where(~is_example)
     if examples.isEmpty():
-        judged = examples.withColumn("expected_ms", F.lit(0.0))
+        scored = examples.withColumn("expected_ms", F.lit(0.0))
     else:
-        judged = fit_duration_model(examples).transform(later)
+        scored = fit_duration_model(examples).transform(later)
     is_slow = F.col(DURATION) > (F.col("expected_ms") + 1) * SLOW_FACTOR
-    return judged.select("query_id", "event_time", DURATION, "expected_ms", is_slow.alias("is_slow"))
+    return scored.select("query_id", "event_time", DURATION, "expected_ms", is_slow.alias("is_slow"))

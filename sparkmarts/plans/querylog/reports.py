@@ -89,8 +89,9 @@ def layout_comparison(log: DataFrame) -> DataFrame:
         F.avg("query_duration_ms").alias("avg_ms"),
         F.avg("read_rows").alias("avg_read_rows"),
     )
-    base_rows = F.max(F.when(F.col("layout") == BASE_LAYOUT, F.col("avg_read_rows")))
-    return means.withColumn("rows_vs_base", safe_ratio("avg_read_rows", base_rows.over(Window.partitionBy("stamp", "q"))))
+    layouts = Window.partitionBy("stamp", "q")
+    base_rows = F.max(F.when(F.col("layout") == BASE_LAYOUT, F.col("avg_read_rows"))).over(layouts)
+    return means.withColumn("rows_vs_base", safe_ratio("avg_read_rows", base_rows))
 
 
 def statement_shape(statement: ColumnOrName) -> Column:

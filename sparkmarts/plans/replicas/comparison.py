@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.operators.aggregates import stack_labelled
+from sparkmarts.operators.repeats import thin_repeats
 
 EVENT = ["contractid", "userid", "ts"]
 
@@ -26,7 +27,7 @@ def shortfalls(copies: DataFrame, max_pivoted_hosts: int = MAX_PIVOTED_HOSTS) ->
 
 
 def copies_agree(copies: DataFrame) -> bool:
-    """Whether all hosts hold the same rows equally often, judged by a checksum that needs no shuffle of the rows."""
+    """Whether all hosts hold the same rows equally often, going by a checksum that needs no shuffle of the rows."""
     checksum = F.sum(F.xxhash64(*EVENT).cast("decimal(20,0)"))
     return copies.groupBy("host").agg(F.count("*"), checksum).drop("host").distinct().count() <= 1
 
@@ -38,7 +39,7 @@ def daily_lag(copy_a: DataFrame, copy_b: DataFrame) -> DataFrame:
     needs no join, so on streams a match may come any time later and the day is simply corrected.
     """
     sides = stack_labelled({"a": copy_a.select(*EVENT), "b": copy_b.select(*EVENT)}, "side")
-    sightings = sides.withColumn("side", F.explode(F.array("side", F.lit("either")))).distinct()
+    sightings = thin_repeats(sides).withColumn("side", F.explode(F.array("side", F.lit("either")))).distinct()
     in_a, in_b, in_either = (F.count_if(F.col("side") == side) for side in ("a", "b", "either"))
     return sightings.groupBy(F.col("ts").cast("date").alias("event_day")).agg(
         (in_a + in_b - in_either).alias("both_cnt"),

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparkmarts.filesystem import Folder
 from sparkmarts.functions.dates import load_time_sql
 from sparkmarts.operators.aggregates import row_counts, stack_labelled
+from sparkmarts.operators.repeats import distinct_by_digest
 from sparkmarts.sources.datasets import INGEST_ROWS, PAYLOAD_COLUMNS, schema_of
 from sparkmarts.sources.layout import MONTH_KEY, Layout, Partitioning
 from sparkmarts.sources.maintenance import TARGET_FILE_BYTES, compact, file_states, live_files
@@ -74,7 +75,7 @@ def ingest_buffered(
 
 def ingest_distinct(feed: DataFrame, table: Table, checkpoint: str, trigger: Trigger = ON_ARRIVAL) -> StreamingQuery:
     """Append only rows that were not seen before, however much later a feed sends them again."""
-    return append_to_table(feed.select(*DATA_COLUMNS).distinct(), table, checkpoint, trigger)
+    return append_to_table(distinct_by_digest(feed.select(*DATA_COLUMNS)), table, checkpoint, trigger)
 
 
 def ingest_inbox(inbox: Inbox, table: Table, checkpoint: str, mode: str, drain: bool = False) -> StreamingQuery:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkmarts.operators.joins import narrow_to_keys
 from sparkmarts.plans.catalog.marts import release_counts
 from sparkmarts.plans.catalog.staging import TITLE_CSV, TYPED_COLUMNS, type_titles
 from sparkmarts.plans.metrics.summaries import hourly_summary
@@ -23,7 +24,9 @@ from sparkmarts.workspace import cached
 HOURLY_LAYOUT = Layout(partitioning=Partitioning.by_month("hour_start"))
 
 
-def follow_word_counts(lines: DataFrame, table: Table, checkpoint: str, trigger: Trigger = ON_ARRIVAL) -> StreamingQuery:
+def follow_word_counts(
+    lines: DataFrame, table: Table, checkpoint: str, trigger: Trigger = ON_ARRIVAL
+) -> StreamingQuery:
     """Keep a count per word of a stream of text lines."""
     return keep_current(count_words(lines), CurrentTable(table, ["word"]), checkpoint, trigger)
 
@@ -53,10 +56,11 @@ def follow_titles(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Append the valid titles of arriving CSV lines to ``typed``, and keep their count by year and type in ``mart``."""
     titles = type_titles(TITLE_CSV.parse(csv_lines))
+    counts = CurrentTable(mart, ["release_year", "type"])
     typed.create_if_absent(schema_of(TYPED_COLUMNS))
     return (
         append_to_table(titles, typed, f"{checkpoint}/typed", trigger),
-        keep_current(release_counts(titles), CurrentTable(mart, ["release_year", "type"]), f"{checkpoint}/mart", trigger),
+        keep_current(release_counts(titles), counts, f"{checkpoint}/mart", trigger),
     )
 
 
@@ -66,7 +70,7 @@ def follow_price_peaks(
     """Keep each company's peak-volume day and latest close as price lines and corrections arrive.
 
     A correction can take a peak away, so a running maximum will not do. The latest row of every day is kept in
-    ``<table>_days``, and the companies that a batch touches are summarised again from there.
+    ``<table>_days``, and the companies of each batch (all of them, after a large one) are summarized again from there.
     """
     latest = latest_days(numbered_lines)
     days = CurrentTable(table.database.table(f"{table.name}_days", HISTORY_LAYOUT), DAY_KEY)
@@ -76,8 +80,7 @@ def follow_price_peaks(
 
     def apply(changes: DataFrame) -> None:
         days.merge(changes)
-        touched = days.table.read().join(changes.select("name").distinct(), "name", "left_semi")
-        with cached(peaks_and_latest(touched)) as summaries:
+        with cached(peaks_and_latest(narrow_to_keys(days.table.read(), changes, ["name"]))) as summaries:
             peaks.merge(summaries)
 
     return on_updates(latest, apply, checkpoint, trigger)

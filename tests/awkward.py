@@ -72,7 +72,7 @@ def _titles() -> list[tuple]:
         *(title(f"y{no}", release_year=text) for no, text in enumerate(years)),
         *(title(f"m{no}", duration=text) for no, text in enumerate(durations)),
         *(title(f"l{no % 4}", country=text, cast_list=text, listed_in=text) for no, text in enumerate(lists)),
-        *(title("kind", type=kind, date_added=f"May 1, {year}") for kind in (None, "", "movie") for year in (2017, 2020)),
+        *(title("k", type=kind, date_added=f"May 1, {year}") for kind in (None, "", "movie") for year in (2017, 2020)),
         *(title("credit", director=name) for name in ("A, B", "A", " A", " ", None) for _ in range(5)),
         *(title(show_id, country="Tieland") for show_id in ("s2", "s10")),
         title("s10", country="Tieland", type=None, rating=None),
@@ -174,8 +174,8 @@ def _ingest_rows() -> list[tuple]:
 
 def _log() -> list[tuple]:
     study = "bench_{}_20251103_101500_{}"
-    statements = ["SELECT 'a 1', 'it''s', t1.2, 3x, 4_, é5 FROM t WHERE x IN (1, 2,\n  3,4)", " \tSELECT\r\n7 ", "'open 8"]
-    statements += ["?, ?, 9", "\fSELECT\v1", "", "IN (" + ", ".join(["1"] * 20000) + ")"]
+    statements = ["SELECT 'a 1', 'it''s', t1.2, 3x, 4_, é5 FROM t WHERE x IN (1, 2,\n  3,4)", "'open 8"]
+    statements += [" \tSELECT\r\n7 ", "?, ?, 9", "\fSELECT\v1", "", "IN (" + ", ".join(["1"] * 20000) + ")"]
     sizes = (0, 999, 1000, 1005, 1015, 1023, 1024, 1152, 1408, 999_999, MIB - 1, 10**15, 2**60, 2**61)
     return [
         *(entry("bench_q1_1", ms=ms, memory=1152, rows=1005, size=ms) for ms in (1, 0, 0, 0, 0, 0)),
@@ -196,10 +196,11 @@ def _log() -> list[tuple]:
 
 def _files() -> list[tuple]:
     ranges = ((1, 3), (3, 5), (3, 5), (6, 6), (9, 7))
+    broken_links = ((1, 1), (2, 3), (3, 2), (4, 2), (5, 6), (6, 999))
     return [
         *(data_file(no, "chain", active=0, into=no + 1) for no in range(100, 140)),
         data_file(140, "chain"),
-        *(data_file(no, "loops", active=0, into=into) for no, into in ((1, 1), (2, 3), (3, 2), (4, 2), (5, 6), (6, 999))),
+        *(data_file(no, "loops", active=0, into=into) for no, into in broken_links),
         data_file(7, "loops", active=2),
         data_file(8, "loops", active=0, into=7),
         *(data_file(10 + no, "ranges", size=0, days=days) for no, days in enumerate(ranges)),
@@ -216,8 +217,8 @@ def _files() -> list[tuple]:
 
 DATASETS = {
     "corpus_lines": numbered(
-        ["a  A a.", "", "a\ta\fb", "x\vy x\xa0y", ' "quoted" back\\slash ', "Innsmouth Innsmouth. innsmouth", "é e\u0301"],
-        ["Innsmouth  Innsmouth", "a  A a.", "🜁 ｚ", " \t ", "\x00 \x85", "w" * 70_000, "many " * 5000],
+        ["a  A a.", "", "a\ta\fb", "x\vy x\xa0y", ' "quoted" back\\slash ', "Innsmouth Innsmouth. innsmouth"],
+        ["Innsmouth  Innsmouth", "é e\u0301", "a  A a.", "🜁 ｚ", " \t ", "\x00 \x85", "w" * 70_000, "many " * 5000],
     ),
     "titles_staging": _titles(),
     "title_csv_lines": _title_lines(),

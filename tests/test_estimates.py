@@ -89,16 +89,18 @@ def test_every_company_lies_nearest_its_own_cluster(spark, data_dir):
 
 @pytest.mark.parametrize(("volumes", "sizes"), [([5] * 3, [3]), ([5] * 200 + [6, 7, 10**15], [1, 1, 1, 200])])
 def test_identical_companies_share_a_cluster(spark, volumes, sizes):
-    days = [price(f"c{no}", date(2024, 1, day), day, volume) for no, volume in enumerate(volumes) for day in range(1, 22)]
+    days = [
+        price(f"c{no}", date(2024, 1, day), day, volume) for no, volume in enumerate(volumes) for day in range(1, 22)
+    ]
     clusters = cluster_companies(frame(spark, STOCK_PRICES.columns, days))
     assert sorted(Counter(row.cluster_no for row in clusters.collect()).values()) == sizes
 
 
 def test_genres_of_held_out_titles_beat_the_commonest_guess(spark, sample_data):
-    judged = [row for row in catalog.genre_from_description(spark, sample_data).collect() if row.genre]
-    assert all(row.show_id.endswith(genres.HELD_OUT_ENDINGS) for row in judged)
-    right = sum(row.genre == row.predicted_genre for row in judged)
-    assert right - max(Counter(row.genre for row in judged).values()) >= 0.3 * len(judged)
+    scored = [row for row in catalog.genre_from_description(spark, sample_data).collect() if row.genre]
+    assert all(row.show_id.endswith(genres.HELD_OUT_ENDINGS) for row in scored)
+    right = sum(row.genre == row.predicted_genre for row in scored)
+    assert right - max(Counter(row.genre for row in scored).values()) >= 0.3 * len(scored)
 
 
 def test_held_out_genres_do_not_reach_the_model(spark):
@@ -111,19 +113,21 @@ def test_held_out_genres_do_not_reach_the_model(spark):
         assert Counter(rows(suggested)) == {("s5", held_out, "Sky"): 9, ("s6", None, "Sea"): 1, ("s7", None, "Sea"): 1}
 
 
-@pytest.mark.parametrize(("examples", "expected"), [([], []), ([title("s1", description="?")], [("s5", "Drama", "Drama")])])
-def test_genres_from_next_to_nothing(spark, examples, expected):
-    assert rows(genres.suggest_genres(frame(spark, TITLES_STAGING.columns, [*examples, title("s5")]))) == expected
+@pytest.mark.parametrize("examples", [0, 1])
+def test_genres_from_next_to_nothing(spark, examples):
+    titles = frame(spark, TITLES_STAGING.columns, [title("s1", description="?")] * examples + [title("s5")])
+    assert rows(genres.suggest_genres(titles)) == [("s5", "Drama", "Drama")] * examples
 
 
 def test_durations_of_later_statements_beat_the_median_guess(spark, sample_data):
-    runs = rows(QUERY_LOG.read(spark, sample_data).where("type = 'QueryFinish'").select("event_time", "query_duration_ms"))
+    finished = QUERY_LOG.read(spark, sample_data).where("type = 'QueryFinish'")
+    runs = rows(finished.select("event_time", "query_duration_ms"))
     median = np.median([duration for moment, duration in runs if moment < DECEMBER])
-    judged = querylog.query_duration_model(spark, sample_data).toPandas()
-    assert len(judged) == sum(moment >= DECEMBER for moment, _ in runs)
-    actual = np.log1p(judged.query_duration_ms)
-    assert np.abs(np.log1p(judged.expected_ms) - actual).mean() <= np.abs(np.log1p(median) - actual).mean() / 2
-    assert judged.is_slow.equals(judged.query_duration_ms > 5 * (judged.expected_ms + 1))
+    scored = querylog.query_duration_model(spark, sample_data).toPandas()
+    assert len(scored) == sum(moment >= DECEMBER for moment, _ in runs)
+    actual = np.log1p(scored.query_duration_ms)
+    assert np.abs(np.log1p(scored.expected_ms) - actual).mean() <= np.abs(np.log1p(median) - actual).mean() / 2
+    assert scored.is_slow.equals(scored.query_duration_ms > 5 * (scored.expected_ms + 1))
 
 
 def test_later_durations_do_not_reach_the_model(spark, sample_data):
@@ -136,6 +140,7 @@ def test_later_durations_do_not_reach_the_model(spark, sample_data):
 
 @pytest.mark.parametrize("durations", [[], [7], [7, 7], [0, 0], [3, 15]])
 def test_durations_from_next_to_nothing(spark, durations):
-    entries = [entry("earlier", ms=ms, rows=5) for ms in durations] + [entry("later", second=60, rows=2**62, size=2**62)]
+    entries = [entry("earlier", ms=ms, rows=5) for ms in durations]
+    log = frame(spark, QUERY_LOG.columns, [*entries, entry("later", second=60, rows=2**62, size=2**62)])
     expected = [(pytest.approx(np.expm1(np.log1p(durations).mean())),)] if durations else []
-    assert rows(flag_slow_statements(frame(spark, QUERY_LOG.columns, entries), DECEMBER).select("expected_ms")) == expected
+    assert rows(flag_slow_statements(log, DECEMBER).select("expected_ms")) == expected

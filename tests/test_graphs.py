@@ -43,7 +43,8 @@ def ranks_by_loop(memberships, iterations):
 
 
 def credits_in(data_dir):
-    return rows_of(run_sql(f"SELECT item, show_id FROM ({duckdb_sql.TITLE_LIST_ITEMS}) WHERE list_name = 'cast_list'", data_dir))
+    sql = f"SELECT item, show_id FROM ({duckdb_sql.TITLE_LIST_ITEMS}) WHERE list_name = 'cast_list'"
+    return rows_of(run_sql(sql, data_dir))
 
 
 def test_chains_end_break_or_circle_as_when_walked(spark, no_broadcast):

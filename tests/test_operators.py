@@ -46,7 +46,8 @@ def test_filters_tell_null_from_blank(spark):
     assert kept(filters.keep_not_null(df, "key")) == [1, 3, 4, 5]
     assert kept(filters.keep_non_blank(df, "key")) == [1, 5]
     assert kept(filters.keep_like(df, "key", ["k_y", "%b"])) == [1, 5]
-    assert kept(df.where(filters.matches_all([filters.Between("value", 1, 4), filters.OneOf("key", ("key", " "))]))) == [1, 4]
+    conditions = [filters.Between("value", 1, 4), filters.OneOf("key", ("key", " ", " a_b"))]
+    assert kept(df.where(filters.matches_all(conditions))) == [1, 4]
 
 
 def test_list_items_repeat_unless_asked_not_to(spark):
@@ -82,7 +83,8 @@ def test_growth_looks_back_to_the_nearest_period_with_a_row(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, no_broadcast, how):
-    facts = frame(spark, KEY_AND_VALUE, [(key, no) for key in ("hot", "unmatched", None) for no in range(50)] + [("a", 1)])
+    common = [(key, no) for key in ("hot", "unmatched", None) for no in range(50)]
+    facts = frame(spark, KEY_AND_VALUE, [*common, ("a", 1)])
     lookup = frame(spark, {"key": "string", "label": "int"}, [("hot", 1), ("a", 2), ("b", 3), (None, 4)])
     salted = joins.lookup_join(facts, lookup, ["key"], how, hot_key_rows=10)
     assert "_salt" in plan_of(salted)
@@ -95,6 +97,13 @@ def test_salting_spreads_a_hot_key(spark, skewed, no_broadcast, fixed_partitions
     assert largest_share(joins.lookup_join(skewed, lookup, ["key"], hot_key_rows=1000)) < 0.25
 
 
+def test_a_large_lookup_is_narrowed_to_the_keys_of_a_few_rows(spark):
+    lookup = spark.range(2_000_000).withColumn("label", -F.col("id"))
+    joined = joins.lookup_join(spark.range(-1, 2), lookup, ["id"], "left")
+    assert "LeftSemi, BuildRight" in plan_of(joined)
+    assert sorted(rows(joined)) == [(-1, None), (0, 0), (1, -1)]
+
+
 def test_only_a_lookup_of_known_small_size_is_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
@@ -147,7 +156,8 @@ def test_a_sample_has_the_exact_size_and_ignores_row_order(spark, margin):
 
 def test_another_seed_draws_another_sample(spark):
     df = spark.range(1000).withColumn("key", F.lit("a"))
-    assert set(rows(stratified_sample(df, ["key"], 10, seed=1))) != set(rows(stratified_sample(df, ["key"], 10, seed=2)))
+    first, second = (set(rows(stratified_sample(df, ["key"], 10, seed))) for seed in (1, 2))
+    assert first != second
 
 
 def test_frequent_items_keep_their_bounds_among_many_rare_ones(spark):

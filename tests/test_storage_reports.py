@@ -28,7 +28,7 @@ def test_sizes_add_up_to_the_footers(spark, sample_data):
     assert size.compressed_bytes + size.index_bytes <= sum(file.stat().st_size for file in files)
 
     columns = reports.column_sizes(stored).collect()
-    assert [column.compressed_bytes for column in columns] == sorted((c.compressed_bytes for c in columns), reverse=True)
+    assert columns == sorted(columns, key=lambda column: -column.compressed_bytes)
     for column in columns:
         own = [chunk for chunk in chunks if chunk.path_in_schema == column.column_name]
         assert column.compressed_bytes == sum(chunk.total_compressed_size for chunk in own)
@@ -38,7 +38,8 @@ def test_sizes_add_up_to_the_footers(spark, sample_data):
 @pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
 def test_every_table_and_column_is_reported(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    counts = {dataset.name: dataset.read(spark, data_dir).count() for dataset in (METRIC_SAMPLES, CONTRACT_COPIES, PERSONS)}
+    stored = (METRIC_SAMPLES, CONTRACT_COPIES, PERSONS)
+    counts = {dataset.name: dataset.read(spark, data_dir).count() for dataset in stored}
     assert dict(rows(queries.table_storage_stats(spark, data_dir).select("table_name", "rows_cnt"))) == counts
     values = queries.column_compression_stats(spark, data_dir).select("column_name", "values_cnt")
     assert dict(rows(values)) == dict.fromkeys(METRIC_SAMPLES.columns, counts["metric_samples"])

@@ -4,11 +4,13 @@ import itertools
 import time
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sparkmarts.operators.repeats import distinct_by_digest, thin_repeats
 from sparkmarts.plans.catalog.marts import release_counts
 from sparkmarts.plans.catalog.staging import TITLE_CSV, type_titles
 from sparkmarts.plans.metrics.summaries import hourly_summary
@@ -16,7 +18,7 @@ from sparkmarts.sources import datasets
 from sparkmarts.sources.datasets import INGEST_ROWS
 from sparkmarts.sources.maintenance import compact, superseded_files
 from sparkmarts.streaming import duckdb_sql, ingest, marts, queries
-from sparkmarts.streaming.sinks import UNTIL_DRAINED, await_all
+from sparkmarts.streaming.sinks import UNTIL_DRAINED, append_to_table, await_all
 from sparkmarts.streaming.sources import Inbox, replay, synthetic_feed
 from tests.awkward import DATASETS, entry
 from tests.building import arrow_table, frame
@@ -79,6 +81,22 @@ def test_ingest_resumes_after_a_crash(deliveries, target, mode):
     assert Counter(rows(target.read_data())) == Counter(set(sent) if mode == "distinct" else sent)
 
 
+def test_copies_of_one_row_are_thinned_before_they_are_shuffled(deliveries, database):
+    deliveries.add_lines(*["hot", "hot", "hot", "other"] * 5000)
+    table = database.table("lines")
+    table.recreate("line string")
+    await_all(append_to_table(thin_repeats(deliveries.inbox.lines()), table, deliveries.checkpoint, UNTIL_DRAINED))
+    assert Counter(rows(table.read())) == {("hot",): 2, ("other",): 2}
+
+
+def test_digests_tell_apart_rows_that_differ_in_any_way(spark):
+    moment = datetime(2025, 1, 1)
+    texts = [("a", "b"), ("ab", ""), ("", "ab"), ("ab", None), (None, "ab"), ('a","y":"b', None)]
+    different = [(*pair, moment + timedelta(microseconds=shift)) for pair in texts for shift in (0, 1)]
+    df = frame(spark, {"x": "string", "y": "string", "at": "timestamp_ntz"}, different * 2)
+    assert Counter(rows(distinct_by_digest(df))) == Counter(different)
+
+
 @pytest.mark.parametrize(("mode", "files"), [("direct", 4), ("buffered", 1)])
 def test_buffering_writes_fewer_files(deliveries, target, mode, files):
     for _ in range(4):
@@ -258,9 +276,10 @@ def test_titles_and_their_mart_survive_a_crash(spark, deliveries, database):
 
 def test_one_failing_stream_stops_the_others(deliveries, tmp_path):
     deliveries.add_lines("a")
+    lines = deliveries.inbox.lines()
     healthy, failing = (
         stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path / str(number))).start()
-        for number, stream in enumerate([deliveries.inbox.lines(), deliveries.inbox.lines().selectExpr("raise_error(line)")])
+        for number, stream in enumerate([lines, lines.selectExpr("raise_error(line)")])
     )
     with pytest.raises(StreamingQueryException):
         await_all(healthy, failing)

@@ -23,6 +23,7 @@ def test_a_run_stops_at_a_failure_and_the_next_doubles_nothing(spark, awkward_da
     assert_matches_sql(steps, STEP_TOTALS, awkward_data)
     [finished] = set(tmp_path.iterdir()) - {stopped}
     assert {folder.name for folder in finished.iterdir()} == {"parameters", *(row.step for row in steps.collect())}
-    assert {sizes.parent.name for sizes in finished.glob("*/sizes")} == {"metrics", "ingest", "persons", "recluster", "recompress"}
+    measured = {sizes.parent.name for sizes in finished.glob("*/sizes")}
+    assert measured == {"metrics", "ingest", "persons", "recluster", "recompress"}
     [parameters] = finished.glob("parameters/*.json")
     assert json.loads(parameters.read_text())["data_dir"] == awkward_data

@@ -89,7 +89,8 @@ def test_recreating_empties_a_table_and_appending_keeps_its_files(spark, databas
 
 
 def test_defaults_fill_omitted_columns_and_pass_to_a_table_made_alike(database):
-    original, copy = database.table("original"), database.table("copy", Layout(partitioning=Partitioning.by_month("at")))
+    original = database.table("original")
+    copy = database.table("copy", Layout(partitioning=Partitioning.by_month("at")))
     original.recreate(with_defaults({"id": "int", "at": "timestamp_ntz"}, at=load_time_sql()))
     copy.recreate_like(original)
     copy.append_row(id=1)
