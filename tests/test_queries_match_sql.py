@@ -1,5 +1,8 @@
 """Every query whose result SQL can state must equal that SQL, on generated data and on hand-made edge cases."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,17 +170,28 @@ SENSITIVE_TO_EMPTY_INPUT = (
     study.run_study,
 )
 
+CASES = [*product(EXPECTED, ["sample_data", "awkward_data"]), *product(SENSITIVE_TO_EMPTY_INPUT, ["empty_data"])]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run a few at a time. That is faster, and shows that queries can share a session."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
 
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
-@pytest.mark.parametrize("query", EXPECTED)
-def test_query_matches_its_sql(spark, request, query, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["data"]): pool.submit(compare, case["query"], request.getfixturevalue(case["data"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", SENSITIVE_TO_EMPTY_INPUT)
-def test_query_matches_its_sql_without_any_rows(spark, empty_data, query):
-    assert_matches_sql(query(spark, empty_data), EXPECTED[query], empty_data)
+@pytest.mark.parametrize(("query", "data"), CASES)
+def test_query_matches_its_sql(comparisons, query, data):
+    comparisons[query, data].result()
 
 
 @pytest.mark.parametrize(
