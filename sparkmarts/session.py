@@ -51,6 +51,11 @@ def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
                 spark.conf.unset(key)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with, whichever setting decides it."""
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()

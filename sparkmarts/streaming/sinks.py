@@ -1,14 +1,15 @@
 """Where streams go: appended to a table exactly once, or merged into a table that is kept current."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmarts.filesystem import Folder
 from sparkmarts.operators.merge import replace_by_key
-from sparkmarts.session import fallback_settings
+from sparkmarts.session import fallback_settings, is_local, shuffle_partitions
 from sparkmarts.sources.maintenance import SINK_LOG
 from sparkmarts.sources.tables import Table
 from sparkmarts.workspace import Intermediates
@@ -46,7 +47,7 @@ def append_to_table(
         rows = rows.withColumn("_file", F.spark_partition_id() % files_per_partition)
         rows = rows.repartition(*layout.partition_columns, "_file").drop("_file")
     writer = rows.writeStream.options(checkpointLocation=checkpoint, **layout.writer_options()).trigger(**trigger)
-    with fallback_settings(stream.sparkSession, STATE_SETTINGS):
+    with _state_settings(stream.sparkSession):
         query = writer.toTable(str(table), format="parquet", partitionBy=layout.partition_columns or None)
     table.refresh()
     return query
@@ -107,7 +108,7 @@ def on_updates(
             apply(steps.materialize(changes, reader=spark))
 
     writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    with fallback_settings(spark, STATE_SETTINGS):
+    with _state_settings(spark):
         return writer.foreachBatch(process).start()
 
 
@@ -127,6 +128,16 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _state_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """What a starting stream takes over unless the session says otherwise: RocksDB, and a state store per core.
+
+    A cluster may still be acquiring executors, so it never gets fewer stores than Spark would give it.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    stores = cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+    return fallback_settings(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(stores)})
+
+
 def _require_matching_logs(table: Table, checkpoint: str) -> None:
     """The file sink pairs one table with one checkpoint. Any other combination would silently hide or skip rows."""
     if _has_entries(table, f"{table.location()}/{SINK_LOG}"):

@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmarts.filesystem import Folder
+from sparkmarts.session import is_local
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -19,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write")
     own_folder = tempfile.mkdtemp(prefix="sparkmarts-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)

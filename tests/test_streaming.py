@@ -274,6 +274,19 @@ def test_titles_and_their_mart_survive_a_crash(spark, deliveries, database):
     assert_same_rows(mart.read(), release_counts(titles))
 
 
+def test_state_is_on_disk_and_in_a_store_per_core_unless_the_session_says_otherwise(
+    spark, deliveries, database, configure
+):
+    configure("spark.sql.shuffle.partitions", 8)
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    deliveries.add_lines("a")
+    table = database.table("counts")
+    await_all(marts.follow_word_counts(deliveries.inbox.lines(), table, deliveries.checkpoint, UNTIL_DRAINED))
+    changelogs = list(local_path(deliveries.checkpoint).glob("state/0/*/1.changelog"))
+    assert len(changelogs) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_one_failing_stream_stops_the_others(deliveries, tmp_path):
     deliveries.add_lines("a")
     lines = deliveries.inbox.lines()
