@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparkmarts.filesystem import Folder
 from sparkmarts.operators.ordering import sort_into_ranges
 from sparkmarts.session import tuned_session
-from sparkmarts.sources.tables import Table
+from sparkmarts.sources.tables import Table, ddl_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 SINK_LOG = "_spark_metadata"
@@ -85,7 +85,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Partiti
             spread = sort_into_ranges(rows, order, files) if order else rows.repartition(files)
             table.swap_in(spread, [value], MERGED_SUFFIX)
     if streamed and table.layout.partitioning:
-        table.leave_folder()
+        # Until the table leaves the folder with the file log, readers go by the log and not by the new partitions.
+        table.set_root()
     return found
 
 
@@ -105,7 +106,8 @@ def is_stream_sink(table: Table) -> bool:
 
 
 def store_unmerged(df: DataFrame, table: Table) -> None:
-    """Fill a new table quickly with small unsorted files, leaving sorting and merging to :func:`compact`."""
+    """Recreate a table as small unsorted files, leaving sorting and merging to :func:`compact`."""
+    table.recreate(ddl_of(df))
     file_rows = min(math.ceil(df.count() / _SMALL_FILES_PER_TABLE), _MAX_SMALL_FILE_ROWS)
     replace(table, layout=table.layout.unmerged(file_rows)).overwrite(df)
 
@@ -116,7 +118,10 @@ def live_files(table: Table) -> DataFrame:
 
 
 def superseded_files(table: Table) -> DataFrame:
-    """The ``path`` of every file that was written for the table and that it no longer reads."""
+    """The ``path`` of every file that was written for the table and that it no longer reads.
+
+    Ask only while nothing writes to the table: the files of an unfinished write look the same.
+    """
     listing = table.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     return _paths_of(listing.load(table.folders_glob())).join(live_files(table), "path", "left_anti")
 

@@ -10,7 +10,7 @@ A table takes one writer at a time.
 
 import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -130,10 +130,9 @@ class Table:
 
     def create_if_absent(self, schema: str) -> None:
         """Declare an empty table from DDL, which may give columns a ``DEFAULT``. Creates the database if needed."""
-        self.database.create_if_absent()
-        folder = self._new_folder()
-        Folder(self.spark, folder).create()
-        self._declare(schema, folder)
+        if not self.exists():
+            self.database.create_if_absent()
+            self._declare(schema, self._new_empty_folder())
 
     def recreate(self, schema: str) -> None:
         """Drop the table if it exists and declare it again, empty."""
@@ -148,7 +147,7 @@ class Table:
 
     def recreate_from(self, df: DataFrame, rows: int | None = None) -> None:
         """Recreate the table with the columns and the rows of ``df``, which must not read from this table."""
-        self.recreate(df.schema.toNullable().toDDL())
+        self.recreate(ddl_of(df))
         self.append(df, rows)
 
     def create_once(self, df: DataFrame) -> bool:
@@ -174,7 +173,7 @@ class Table:
         row = self.spark.sql("SELECT 1").select(*(F.lit(value).alias(name) for name, value in values.items()))
         self.append(row, rows=1)
 
-    def overwrite(self, df: DataFrame, partitions: Iterable[int] | None = None, rows: int | None = None) -> str:
+    def overwrite(self, df: DataFrame, partitions: Collection[int] | None = None, rows: int | None = None) -> str:
         """Replace the whole table, or only the given ``partitions``, with ``df``, which may read from this table.
 
         An absent table is created. An unpartitioned table changes all at once, a partitioned one a partition at a
@@ -182,33 +181,46 @@ class Table:
         """
         return self.swap_in(self.layout.arrange(df, rows), partitions)
 
-    def swap_in(self, arranged: DataFrame, partitions: Iterable[int] | None = None, suffix: str = "") -> str:
+    def swap_in(self, arranged: DataFrame, partitions: Collection[int] | None = None, suffix: str = "") -> str:
         """Like :meth:`overwrite`, for rows that already have their partition column, tasks and order.
 
         ``suffix`` ends the new folder's name.
         """
-        exists = self.exists()
-        if exists:
+        if self.exists():
             arranged = arranged.to(self.read().schema)
         else:
             self.database.create_if_absent()
         folder = self._new_folder() + suffix
-        arranged.write.options(**self.layout.writer_options()).parquet(
-            folder, partitionBy=self.layout.partition_columns or None
-        )
-        if not exists:
-            self._declare(arranged.drop(*self.layout.partition_columns).schema.toNullable().toDDL(), folder)
-        if self.layout.partitioning:
-            self._point_partitions_at(folder, partitions)
-        elif exists:
-            self.spark.sql(f"ALTER TABLE {self} SET LOCATION {_quoted(folder)}")
+        writer = arranged.write.options(**self.layout.writer_options())
+        writer.parquet(folder, partitionBy=self.layout.partition_columns or None)
+
+        if not self.layout.partitioning:
+            self.attach(folder, ddl_of(arranged))
+            return folder
+        written = self._partitions_in(folder)
+        if partitions is not None and (stray := written - set(partitions)):
+            raise ValueError(f"Rows for {self} fall outside the partitions to replace: {sorted(stray)}")
+        self.attach(folder, ddl_of(arranged.drop(*self.layout.partition_columns)))
+        if emptied := sorted(set(self.partitions() if partitions is None else partitions) - written):
+            self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS " + ", ".join(map(self._partition_spec, emptied)))
         return folder
 
-    def leave_folder(self) -> None:
-        """Give a partitioned table a new, empty root, after which only the catalog says where its rows are."""
-        folder = self._new_folder()
-        Folder(self.spark, folder).create()
-        self.spark.sql(f"ALTER TABLE {self} SET LOCATION {_quoted(folder)}")
+    def attach(self, folder: str, schema: str) -> None:
+        """Point the table, or those of its partitions that ``folder`` holds, at files that are already written.
+
+        An absent table is declared with ``schema``.
+        """
+        is_new = not self.exists()
+        if is_new:
+            self._declare(schema, folder)
+        if self.layout.partitioning:
+            self._attach_partitions(folder, set() if is_new else self.partitions())
+        elif not is_new:
+            self.set_root(folder)
+
+    def set_root(self, folder: str | None = None) -> None:
+        """Make ``folder``, or else a new and empty one, the table's own. Partitions stay where they are."""
+        self.spark.sql(f"ALTER TABLE {self} SET LOCATION {_quoted(folder or self._new_empty_folder())}")
 
     def folders_glob(self) -> str:
         """A pattern for every folder that was ever made for this table."""
@@ -220,6 +232,11 @@ class Table:
     def _new_folder(self) -> str:
         return self.folders_glob().removesuffix("*") + unique_stamp()
 
+    def _new_empty_folder(self) -> str:
+        folder = self._new_folder()
+        Folder(self.spark, folder).create()
+        return folder
+
     def _declare(self, schema: str, folder: str) -> None:
         clauses = [f"CREATE TABLE IF NOT EXISTS {self} ({schema}) USING parquet"]
         if options := self.layout.writer_options():
@@ -230,27 +247,28 @@ class Table:
         clauses.append(f"TBLPROPERTIES ('{LAYOUT_PROPERTY}' = {_quoted(self.layout.to_json())})")
         self.spark.sql(" ".join(clauses))
 
-    def _point_partitions_at(self, folder: str, partitions: Iterable[int] | None) -> None:
-        column = self.layout.partitioning.column
-        names = Folder(self.spark, folder).names()
-        written = {int(name.partition("=")[2]) for name in names if name.startswith(f"{column}=")}
-        existing = self.partitions()
-        replaced = existing | written if partitions is None else set(partitions)
-        if written - replaced:
-            raise ValueError(f"Rows for {self} fall outside the partitions to replace: {sorted(written - replaced)}")
-
-        def spec(value: int) -> str:
-            return f"PARTITION ({column} = {value})"
-
-        def place(value: int) -> str:
-            return f"LOCATION {_quoted(f'{folder}/{column}={value}')}"
-
-        for value in sorted(written & existing):
-            self.spark.sql(f"ALTER TABLE {self} {spec(value)} SET {place(value)}")
-        if added := sorted(written - existing):
-            self.spark.sql(f"ALTER TABLE {self} ADD " + " ".join(f"{spec(value)} {place(value)}" for value in added))
-        if emptied := sorted((replaced & existing) - written):
-            self.spark.sql(f"ALTER TABLE {self} DROP " + ", ".join(map(spec, emptied)))
+    def _partitions_in(self, folder: str) -> set[int]:
+        prefix = f"{self.layout.partitioning.column}="
+        return {int(name[len(prefix) :]) for name in Folder(self.spark, folder).names() if name.startswith(prefix)}
+
+    def _partition_spec(self, value: int) -> str:
+        return f"PARTITION ({self.layout.partitioning.column} = {value})"
+
+    def _attach_partitions(self, folder: str, existing: set[int]) -> None:
+        added = []
+        for value in sorted(self._partitions_in(folder)):
+            location = f"LOCATION {_quoted(f'{folder}/{self.layout.partitioning.column}={value}')}"
+            if value in existing:
+                self.spark.sql(f"ALTER TABLE {self} {self._partition_spec(value)} SET {location}")
+            else:
+                added.append(f"{self._partition_spec(value)} {location}")
+        if added:
+            self.spark.sql(f"ALTER TABLE {self} ADD {' '.join(added)}")
+
+
+def ddl_of(df: DataFrame) -> str:
+    """The DDL for a table that can hold the rows of ``df``."""
+    return df.schema.toNullable().toDDL()
 
 
 def with_defaults(columns: Mapping[str, str], **defaults: str) -> str:

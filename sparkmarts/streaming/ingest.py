@@ -17,7 +17,7 @@ from sparkmarts.sources.datasets import INGEST_ROWS, PAYLOAD_COLUMNS, schema_of
 from sparkmarts.sources.layout import MONTH_KEY, Layout, Partitioning
 from sparkmarts.sources.maintenance import TARGET_FILE_BYTES, compact, file_states, live_files
 from sparkmarts.sources.tables import Database, Table, with_defaults
-from sparkmarts.streaming.sinks import ON_ARRIVAL, UNTIL_DRAINED, Trigger, append_to_table, await_all
+from sparkmarts.streaming.sinks import ON_ARRIVAL, UNTIL_DRAINED, Trigger, append_to_table, await_all, open_target
 from sparkmarts.streaming.sources import Inbox
 
 DATA_COLUMNS = {"dt_create": "timestamp_ntz", **PAYLOAD_COLUMNS}
@@ -85,7 +85,7 @@ def ingest_inbox(inbox: Inbox, table: Table, checkpoint: str, mode: str, drain:
     """
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {MODES}, not {mode!r}")
-    table.create_if_absent(ingest_schema())
+    open_target(table, ingest_schema(), checkpoint)
     schema = schema_of(DATA_COLUMNS)
     if mode == "buffered":
         buffer = Buffer().for_backlog(inbox) if drain else Buffer()
@@ -107,30 +107,27 @@ def ingest_side_by_side(inbox: Inbox, database: Database, checkpoint: str) -> Da
     that of a stopped run, the work resumes where it was.
     """
     spark = inbox.spark
-    small, big = side_by_side_targets(database)
-    targets = {table.name: table for table in (small, big)}
-    if not Folder(spark, checkpoint).names():
+    small, big = targets = side_by_side_targets(database)
+    if Folder(spark, checkpoint).names():
+        for table in targets:
+            open_target(table, ingest_schema(), f"{checkpoint}/{table.name}")
+    else:
         small.recreate(ingest_schema())
         big.recreate_like(small)
 
+    # The list of streamed files is written once both streams have ended, so it also marks that they have.
     streamed_files = f"{checkpoint}/streamed_files"
     if not Folder(spark, f"{streamed_files}/_SUCCESS").exists():
-        buffer, is_small = Buffer().for_backlog(inbox), F.col("feed") == SMALL_FEED
-        small_feed = inbox.rows(INGEST_ROWS.schema).where(is_small)
-        other_feeds = buffer.over(inbox).rows(INGEST_ROWS.schema).where(~is_small)
-        await_all(
-            ingest_direct(small_feed, small, f"{checkpoint}/direct", UNTIL_DRAINED),
-            ingest_buffered(other_feeds, big, f"{checkpoint}/buffered", buffer, UNTIL_DRAINED),
-        )
-        written = stack_labelled({name: live_files(table) for name, table in targets.items()}, "table_name")
-        written.coalesce(len(targets)).write.mode("append").parquet(streamed_files)
-
-    before = spark.read.schema("table_name string, path string").parquet(streamed_files)
+        _drain_side_by_side(inbox, small, big, checkpoint)
+        written = stack_labelled({table.name: live_files(table) for table in targets}, "table_name")
+        written.write.mode("append").parquet(streamed_files)
+
+    before = spark.read.schema("table_name string, path string").parquet(streamed_files).distinct()
     states = {}
-    for name, table in targets.items():
+    for table in targets:
         compact(table)
-        states[name] = file_states(before.where(F.col("table_name") == name), live_files(table))
-    rows = row_counts({name: table.read() for name, table in targets.items()})
+        states[table.name] = file_states(before.where(F.col("table_name") == table.name), live_files(table))
+    rows = row_counts({table.name: table.read() for table in targets})
     return rows.join(stack_labelled(states, "table_name"), "table_name")
 
 
@@ -151,3 +148,13 @@ def compact_months(table: Table) -> DataFrame:
     months = table.read().groupBy(MONTH_KEY).agg(*totals, files)
     report = months.join(table.spark.createDataFrame(pa.table(before)), MONTH_KEY)
     return report.withColumn("files_after", F.col("files")).drop("files")
+
+
+def _drain_side_by_side(inbox: Inbox, small: Table, big: Table, checkpoint: str) -> None:
+    buffer, is_small = Buffer().for_backlog(inbox), F.col("feed") == SMALL_FEED
+    small_feed = inbox.rows(INGEST_ROWS.schema).where(is_small)
+    other_feeds = buffer.over(inbox).rows(INGEST_ROWS.schema).where(~is_small)
+    await_all(
+        ingest_direct(small_feed, small, f"{checkpoint}/{small.name}", UNTIL_DRAINED),
+        ingest_buffered(other_feeds, big, f"{checkpoint}/{big.name}", buffer, UNTIL_DRAINED),
+    )

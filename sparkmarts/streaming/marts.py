@@ -17,7 +17,15 @@ from sparkmarts.plans.words.counts import count_words
 from sparkmarts.sources.datasets import schema_of
 from sparkmarts.sources.layout import Layout, Partitioning
 from sparkmarts.sources.tables import Table
-from sparkmarts.streaming.sinks import ON_ARRIVAL, CurrentTable, Trigger, append_to_table, keep_current, on_updates
+from sparkmarts.streaming.sinks import (
+    ON_ARRIVAL,
+    CurrentTable,
+    Trigger,
+    append_to_table,
+    keep_current,
+    on_updates,
+    open_target,
+)
 from sparkmarts.workspace import cached
 
 # Kept by month, the hourly summary has only the months with new measurements rewritten.
@@ -28,27 +36,26 @@ def follow_word_counts(
     lines: DataFrame, table: Table, checkpoint: str, trigger: Trigger = ON_ARRIVAL
 ) -> StreamingQuery:
     """Keep a count per word of a stream of text lines."""
-    return keep_current(count_words(lines), CurrentTable(table, ["word"]), checkpoint, trigger)
+    return keep_current(count_words(lines), table, ["word"], checkpoint, trigger)
 
 
 def follow_hourly_metrics(
     metrics: DataFrame, table: Table, checkpoint: str, trigger: Trigger = ON_ARRIVAL
 ) -> StreamingQuery:
     """Keep a summary per hour and class. A late measurement corrects its own hour."""
-    return keep_current(hourly_summary(metrics), CurrentTable(table, ["hour_start", "str_val"]), checkpoint, trigger)
+    return keep_current(hourly_summary(metrics), table, ["hour_start", "str_val"], checkpoint, trigger)
 
 
 def follow_open_queries(log: DataFrame, table: Table, checkpoint: str, trigger: Trigger = ON_ARRIVAL) -> StreamingQuery:
     """Keep a list of the statement ids whose starts and ends differ in number. An id that balances leaves it."""
-    unbalanced = CurrentTable(table, ["query_id"], keep=F.isnotnull("status"))
-    return keep_current(run_balances(log), unbalanced, checkpoint, trigger)
+    return keep_current(run_balances(log), table, ["query_id"], checkpoint, trigger, keep=F.isnotnull("status"))
 
 
 def follow_copy_lag(
     copy_a: DataFrame, copy_b: DataFrame, table: Table, checkpoint: str, trigger: Trigger = ON_ARRIVAL
 ) -> StreamingQuery:
     """Keep, per day, the number of events that both replicas have and that only one has."""
-    return keep_current(daily_lag(copy_a, copy_b), CurrentTable(table, ["event_day"]), checkpoint, trigger)
+    return keep_current(daily_lag(copy_a, copy_b), table, ["event_day"], checkpoint, trigger)
 
 
 def follow_titles(
@@ -56,11 +63,10 @@ def follow_titles(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Append the valid titles of arriving CSV lines to ``typed``, and keep their count by year and type in ``mart``."""
     titles = type_titles(TITLE_CSV.parse(csv_lines))
-    counts = CurrentTable(mart, ["release_year", "type"])
-    typed.create_if_absent(schema_of(TYPED_COLUMNS))
+    open_target(typed, schema_of(TYPED_COLUMNS), f"{checkpoint}/typed")
     return (
         append_to_table(titles, typed, f"{checkpoint}/typed", trigger),
-        keep_current(release_counts(titles), counts, f"{checkpoint}/mart", trigger),
+        keep_current(release_counts(titles), mart, ["release_year", "type"], f"{checkpoint}/mart", trigger),
     )
 
 
@@ -73,10 +79,8 @@ def follow_price_peaks(
     ``<table>_days``, and the companies of each batch (all of them, after a large one) are summarized again from there.
     """
     latest = latest_days(numbered_lines)
-    days = CurrentTable(table.database.table(f"{table.name}_days", HISTORY_LAYOUT), DAY_KEY)
-    peaks = CurrentTable(table, ["name"])
-    days.open(latest, checkpoint)
-    peaks.open(peaks_and_latest(days.table.read()), checkpoint)
+    days = CurrentTable(table.database.table(f"{table.name}_days", HISTORY_LAYOUT), latest, DAY_KEY, checkpoint)
+    peaks = CurrentTable(table, peaks_and_latest(days.table.read()), ["name"], checkpoint)
 
     def apply(changes: DataFrame) -> None:
         days.merge(changes)

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkmarts.filesystem import Folder
+from sparkmarts.filesystem import Folder, file_count
 from sparkmarts.operators.merge import replace_by_key
 from sparkmarts.session import fallback_settings, is_local, shuffle_partitions
 from sparkmarts.sources.maintenance import SINK_LOG
-from sparkmarts.sources.tables import Table
+from sparkmarts.sources.tables import Table, ddl_of
 from sparkmarts.workspace import Intermediates
 
 Trigger = Mapping[str, object]
@@ -30,6 +30,27 @@ STATE_SETTINGS = {
 }
 
 
+def open_target(table: Table, schema: str, checkpoint: str) -> None:
+    """Make sure that a stream's table exists: empty for a new stream, and with its rows for one that resumes.
+
+    A stream notes its table's folders in its checkpoint, so it can resume even where the catalog has forgotten the
+    table, as Spark's default catalog does when the process ends.
+    """
+    if table.exists():
+        return
+    table.database.create_if_absent()
+    folders = [f"{table.database.folder()}/{name}" for name in _folder_note(table, checkpoint).names()]
+    found = [folder for folder in folders if Folder(table.spark, folder).exists()]
+    if found != folders or (not found and _has_entries(table, f"{checkpoint}/commits")):
+        raise RuntimeError(f"{table} is gone, so the stream cannot resume from {checkpoint}")
+    table.create_if_absent(schema)
+    for folder in folders:
+        if Folder(table.spark, f"{folder}/{SINK_LOG}").exists():
+            table.set_root(folder)
+        else:
+            table.attach(folder, schema)
+
+
 def append_to_table(
     stream: DataFrame, table: Table, checkpoint: str, trigger: Trigger, files_per_partition: int | None = None
 ) -> StreamingQuery:
@@ -39,6 +60,7 @@ def append_to_table(
     this one, see new batches after ``Table.refresh``.
     """
     _require_matching_logs(table, checkpoint)
+    _folder_note(table, checkpoint, table.location()).create()
     layout = table.layout
     rows = stream.select(*table.read_data().columns)
     if layout.partitioning:
@@ -59,21 +81,19 @@ class CurrentTable:
     Changes carry whole new values and not increments, so merging a batch again after a failure does no harm.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], keep: Column | None = None) -> None:
-        """A changed row that fails the condition ``keep`` leaves the table."""
+    def __init__(
+        self, table: Table, like: DataFrame, keys: Sequence[str], checkpoint: str, keep: Column | None = None
+    ) -> None:
+        """Open ``table`` with the columns of ``like``. A changed row that fails the condition ``keep`` leaves it."""
+        if keep is not None and table.layout.partitioning:
+            raise ValueError("Rows can leave only an unpartitioned table")
+        open_target(table, ddl_of(like), checkpoint)
         self.table = table
         self._keys = keys
+        self._checkpoint = checkpoint
         self._keep = F.lit(True) if keep is None else keep
         self._live_parts: dict[str, set[int]] = {}
 
-    def open(self, like: DataFrame, checkpoint: str) -> None:
-        """Create the table with the columns of ``like``, unless the stream is resuming, when it must exist."""
-        if self.table.exists():
-            return
-        if _has_entries(self.table, f"{checkpoint}/commits"):
-            raise RuntimeError(f"{self.table} is gone, so the stream cannot resume from {checkpoint}")
-        self.table.create_if_absent(like.schema.toNullable().toDDL())
-
     def merge(self, changes: DataFrame) -> None:
         """Rewrite the partitions that ``changes`` touch. ``changes`` is read more than once."""
         stored, partitions = self.table.touched_by(changes)
@@ -82,12 +102,14 @@ class CurrentTable:
             # Otherwise every state partition would leave a file in every table partition, batch after batch.
             merged = merged.hint("rebalance", *self.table.layout.partition_columns)
         folder = self.table.swap_in(merged, partitions)
+        _folder_note(self.table, self._checkpoint, folder).create()
         self._tidy(folder, {0} if partitions is None else set(partitions))
 
     def _tidy(self, new_folder: str, replaced: set[int]) -> None:
         """Remove the folders that this object wrote, one merge after the last of their partitions was replaced."""
         for folder, parts in list(self._live_parts.items()):
             if not parts:
+                _folder_note(self.table, self._checkpoint, folder).remove()
                 Folder(self.table.spark, folder).remove()
                 del self._live_parts[folder]
             parts -= replaced
@@ -112,10 +134,16 @@ def on_updates(
         return writer.foreachBatch(process).start()
 
 
-def keep_current(aggregate: DataFrame, target: CurrentTable, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-    """Start a streaming aggregate that updates ``target`` after every batch."""
-    target.open(aggregate, checkpoint)
-    return on_updates(aggregate, target.merge, checkpoint, trigger)
+def keep_current(
+    aggregate: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    checkpoint: str,
+    trigger: Trigger,
+    keep: Column | None = None,
+) -> StreamingQuery:
+    """Start a streaming aggregate by ``keys`` that updates ``table`` after every batch."""
+    return on_updates(aggregate, CurrentTable(table, aggregate, keys, checkpoint, keep).merge, checkpoint, trigger)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -145,9 +173,14 @@ def _require_matching_logs(table: Table, checkpoint: str) -> None:
             raise RuntimeError(f"{table} was filled from another checkpoint than {checkpoint}")
     elif _has_entries(table, f"{checkpoint}/commits"):
         raise RuntimeError(f"{table} was recreated or compacted, so the stream cannot resume from {checkpoint}")
-    elif table.read().inputFiles():
+    elif file_count(table.read()):
         raise RuntimeError(f"{table} already holds files, which a stream's file log would hide")
 
 
+def _folder_note(table: Table, checkpoint: str, folder: str = "") -> Folder:
+    """The empty marker by which a checkpoint remembers a folder of its table; without ``folder``, their parent."""
+    return Folder(table.spark, f"{checkpoint}/table_folders/{table.name}/{folder.rpartition('/')[2]}")
+
+
 def _has_entries(table: Table, log_folder: str) -> bool:
     return any(name[0].isdigit() for name in Folder(table.spark, log_folder).names())

@@ -30,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def unique_stamp() -> str:
     """A name part that sorts by time and that no other run will pick."""
-    return f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
+    return f"{datetime.now(UTC):%Y%m%d_%H%M%S_%f}_{uuid.uuid4().hex[:8]}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

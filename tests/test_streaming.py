@@ -28,6 +28,12 @@ from tests.files import assert_fully_sorted, files_of, local_path
 FEED = DATASETS["ingest_rows"]
 
 
+def forget_tables(database):
+    """Take the tables out of the catalog and leave their files, as the end of a process does."""
+    for table in database.tables():
+        database.spark.sql(f"DROP TABLE {table}")
+
+
 class Deliveries:
     """An inbox that a test drops files into, and the checkpoint of the stream that reads it."""
 
@@ -46,8 +52,10 @@ class Deliveries:
     def add_lines(self, *lines):
         (self.folder / f"{next(self._numbers)}.txt").write_text("\n".join(lines), "utf-8")
 
-    def forget_last_commit(self):
-        """Leave the checkpoint as a crash does that comes after a batch is written and before it is recorded."""
+    def crash(self, forgetting=None):
+        """Act as if the process died after writing a batch and before recording it, ``forgetting`` a database."""
+        if forgetting:
+            forget_tables(forgetting)
         for commits in local_path(self.checkpoint).glob("**/commits"):
             last = max(int(file.name) for file in commits.glob("[0-9]*"))
             for file in (commits / str(last), commits / f".{last}.crc"):
@@ -68,13 +76,14 @@ def drain(deliveries, table, mode="direct"):
     await_all(ingest.ingest_inbox(deliveries.inbox, table, deliveries.checkpoint, mode, drain=True))
 
 
+@pytest.mark.parametrize("catalog_survives", [True, False])
 @pytest.mark.parametrize("mode", ingest.MODES)
-def test_ingest_resumes_after_a_crash(deliveries, target, mode):
+def test_ingest_resumes_after_a_crash(deliveries, target, mode, catalog_survives):
     deliveries.add_rows(INGEST_ROWS, FEED[:2])
     deliveries.add_rows(INGEST_ROWS, FEED[2:5])
     drain(deliveries, target, mode)
     assert target.read().count() == (3 if mode == "distinct" else 5)
-    deliveries.forget_last_commit()
+    deliveries.crash(forgetting=None if catalog_survives else target.database)
     deliveries.add_rows(INGEST_ROWS, FEED[5:])
     drain(deliveries, target, mode)
     sent = [row[2:] for row in FEED]
@@ -158,7 +167,10 @@ def test_files_of_a_failed_task_are_neither_read_nor_merged(deliveries, target):
     assert target.read().count() == len(FEED)
 
 
-def test_side_by_side_ingest_resumes_between_its_two_merges(spark, sample_data, database, tmp_path, monkeypatch):
+@pytest.mark.parametrize("catalog_survives", [True, False])
+def test_side_by_side_ingest_resumes_between_its_two_merges(
+    spark, sample_data, database, tmp_path, monkeypatch, catalog_survives
+):
     def stop_after_one_table(table):
         compact(table)
         raise InterruptedError
@@ -167,11 +179,14 @@ def test_side_by_side_ingest_resumes_between_its_two_merges(spark, sample_data,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ingest, "compact", stop_after_one_table)
         ingest.ingest_side_by_side(inbox, database, str(tmp_path))
+    if not catalog_survives:
+        forget_tables(database)
     report = ingest.ingest_side_by_side(inbox, database, str(tmp_path))
     assert_matches_sql(report.select("table_name", "rows_cnt"), duckdb_sql.ROWS_PER_TARGET, sample_data)
     for name, _, active, inactive in rows(report):
         table = ingest.ingest_table(database, name)
-        assert (active, inactive) == (len(files_of(table.read())), superseded_files(table).count())
+        [sink_log] = local_path(database.folder()).glob(f"{name}-*/_spark_metadata")
+        assert (active, inactive) == (len(files_of(table.read())), len(list(sink_log.parent.glob("*/*.parquet"))))
         assert_fully_sorted(table.read(), "dt_create", "int_1")
 
 
@@ -194,9 +209,11 @@ def test_word_counts_survive_a_crash_and_old_versions_are_tidied(deliveries, dat
         deliveries.add_lines(line)
     assert run() == {"a": 3, "b": 2}
     assert len({local_path(row.path).parent for row in superseded_files(table).collect()}) == 1
-    deliveries.forget_last_commit()
+    deliveries.crash()
     deliveries.add_lines("c a")
     assert run() == {"a": 4, "b": 2, "c": 1}
+    deliveries.crash(forgetting=database)
+    assert run() == {"a": 4, "b": 2, "c": 1}
     with pytest.raises(RuntimeError, match="is gone"):
         marts.follow_word_counts(deliveries.inbox.lines(), replace(table, name="other"), deliveries.checkpoint)
 
@@ -227,7 +244,7 @@ def test_a_statement_leaves_the_list_when_it_balances_and_returns_with_its_histo
 
     assert deliver("QueryFinish") == [(0, 1, "orphan")]
     assert deliver("QueryStart") == []
-    deliveries.forget_last_commit()
+    deliveries.crash()
     assert deliver("QueryStart") == [(2, 1, "open")]
 
 
@@ -243,7 +260,7 @@ def test_a_correction_lowers_a_peak_and_an_outdated_line_does_not_restore_it(del
     first = (1, 1, "2024-12-31,,,,1,50,A"), (1, 2, "2025-01-02,,,,2,90,A"), (1, 3, "2025-01-02,,,,7,7,B")
     assert deliver(*first) == [("A", 2, 90, 2), ("B", 1, 7, 7)]
     assert deliver((3, 1, "2025-01-02,,,,,10,A")) == [("A", 2, 50, 1), ("B", 1, 7, 7)]
-    deliveries.forget_last_commit()
+    deliveries.crash(forgetting=database)
     assert deliver((2, 9, "2025-01-02,,,,3,99,A")) == [("A", 2, 50, 1), ("B", 1, 7, 7)]
 
 
@@ -258,7 +275,7 @@ def test_an_event_is_matched_whenever_its_other_copy_arrives(spark, tmp_path, da
         return rows(table.read().drop("event_day"))
 
     assert deliver(side_b) == [(0, 0, 1)]
-    side_a.forget_last_commit()
+    side_a.crash()
     assert deliver(side_a) == [(1, 0, 0)]
 
 
@@ -268,7 +285,7 @@ def test_titles_and_their_mart_survive_a_crash(spark, deliveries, database):
     for delivered in (lines[:12], lines[12:]):
         deliveries.add_lines(*delivered)
         await_all(*marts.follow_titles(deliveries.inbox.lines(), typed, mart, deliveries.checkpoint, UNTIL_DRAINED))
-        deliveries.forget_last_commit()
+        deliveries.crash()
     titles = type_titles(TITLE_CSV.parse(frame(spark, {"line": "string"}, zip(lines))))
     assert_same_rows(typed.read(), titles)
     assert_same_rows(mart.read(), release_counts(titles))
