@@ -41,19 +41,16 @@ def rounded(value: ColumnOrName, places: int, halves: Halves) -> Column:
 
 
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int, halves: Halves) -> Column:
-    """An integer over a non-negative integer, rounded exactly, as a decimal; null where the denominator is zero.
+    """An integer over a non-negative integer, rounded exactly to at most four places; null over zero.
 
-    All steps use whole numbers, because a quotient of limited precision has already lost whether it was a half.
+    A quotient of limited precision has already lost whether it was a half. So this one is cut off exactly after one
+    more digit, and a 5 is appended if anything was cut, which keeps a value just past a half from passing for one.
     """
-    numerator = as_column(numerator).cast("decimal(38,0)")
-    denominator = as_column(denominator).cast("decimal(30,0)")
-    step = denominator * 2
-    shifted = F.abs(numerator) * (2 * 10**places) + denominator
-    excess = shifted % step
-    if halves == "even":
-        excess = F.when(shifted % (step * 2) == step, step).otherwise(excess)
-    magnitude = (shifted - excess) / (step * 10**places)
-    return F.when(denominator > 0, magnitude * F.signum(numerator).cast("int")).cast(f"decimal(32,{places})")
+    denominator, scale = as_column(denominator), 10 ** (places + 1)
+    scaled = as_column(numerator).cast("decimal(38,0)") * scale
+    rest = F.try_mod(scaled, denominator)
+    digits = F.try_divide(scaled - rest, denominator) + (F.signum(rest) / 2).cast("decimal(1,1)")
+    return rounded(digits / scale, places, halves)
 
 
 def rounded_percent(part: ColumnOrName, whole: ColumnOrName, halves: Halves) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkmarts.functions.columns import ColumnOrName, as_column
+from sparkmarts.functions.columns import ColumnOrName
 from sparkmarts.functions.numbers import rounded_ratio
 
 # Unit suffixes for successive powers of 1024 and of 1000.
@@ -15,19 +15,17 @@ QUANTITY_UNITS = ("", " thousand", " million", " billion", " trillion")
 
 def readable_size(byte_count: ColumnOrName) -> Column:
     """A whole number of bytes in the largest binary unit it reaches, to two places with halves to even."""
-    return _in_largest_unit(as_column(byte_count), 1024, SIZE_UNITS)
+    bits = F.length(F.bin(F.abs(byte_count)))
+    return _in_unit(byte_count, F.floor((bits - 1) / 10), 1024, SIZE_UNITS)
 
 
 def readable_quantity(count: ColumnOrName) -> Column:
     """A whole number in the largest power of a thousand it reaches, to two places with halves to even."""
-    return _in_largest_unit(as_column(count), 1000, QUANTITY_UNITS)
+    digits = F.length(F.abs(count).cast("string"))
+    return _in_unit(count, F.floor((digits - 1) / 3), 1000, QUANTITY_UNITS)
 
 
-def _in_largest_unit(value: Column, base: int, units: Sequence[str]) -> Column:
-    magnitude = F.abs(value)
-    divisor, suffix = F.lit(1), F.lit(units[0])
-    for power, unit in enumerate(units[1:], start=1):
-        reached = magnitude >= base**power
-        divisor = F.when(reached, base**power).otherwise(divisor)
-        suffix = F.when(reached, unit).otherwise(suffix)
-    return F.concat(rounded_ratio(value, divisor, 2, "even").cast("string"), suffix)
+def _in_unit(value: ColumnOrName, power: Column, base: int, units: Sequence[str]) -> Column:
+    power = F.least(power.cast("int"), F.lit(len(units) - 1))
+    number = rounded_ratio(value, F.pow(F.lit(base), power).cast("long"), 2, "even")
+    return F.concat(number.cast("string"), F.get(F.lit(list(units)), power))

@@ -104,7 +104,6 @@ TOP_DIRECTORS_MOVIES = _over(_MARTS["top_directors_movies"])
 NEWEST_TITLE_PER_COUNTRY = _over(_MARTS["newest_title_per_country"])
 MOVIE_DURATION_SEGMENTS = _over(_MARTS["movie_duration_segments"])
 YEARLY_ADDITIONS = _over(_MARTS["yearly_additions_by_type_with_share_and_growth"])
-DELIVERED_TITLES_BY_YEAR = _over(_MARTS["titles_by_type_and_release_year"], TYPED_DELIVERIES)
 STAGED_MARTS_LISTING = _over(_TABLE_LISTING)
 DELIVERED_MARTS_LISTING = _over(_TABLE_LISTING, TYPED_DELIVERIES)
 

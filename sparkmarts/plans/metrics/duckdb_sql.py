@@ -15,12 +15,6 @@ SELECT * FROM ({METRICS_BY_MONTH}) WHERE month_key <> 202511
 UNION ALL SELECT DISTINCT * FROM ({METRICS_BY_MONTH}) WHERE month_key = 202511
 """
 
-HOURLY_SUMMARY = """
-SELECT date_trunc('hour', dt_val) AS hour_start, str_val, count(*) AS rows_cnt, min(int_val) AS min_int_val,
-       max(int_val) AS max_int_val, avg(int_val) AS avg_int_val
-FROM metric_samples GROUP BY ALL
-"""
-
 CALENDAR_PERIODS = f"SELECT uuid_val, dt_val, year(dt_val)::INTEGER AS year, month_key FROM ({METRICS_BY_MONTH})"
 
 LIFETIMES = """

@@ -18,7 +18,7 @@ WHERE regexp_full_match(date, ' *[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} *') AND year(t
   AND trim(name, ' ') <> ''
 """
 
-_LATEST_DAYS = f"SELECT DISTINCT ON (name, date) {_COLUMNS} FROM ({_DELIVERED}) ORDER BY file_id DESC, line_no DESC"
+LATEST_DAYS = f"SELECT DISTINCT ON (name, date) {_COLUMNS} FROM ({_DELIVERED}) ORDER BY file_id DESC, line_no DESC"
 
 PRICES_CSV_STAGING = f"SELECT {_COLUMNS} FROM ({_STAGED})"
 PRICES_CSV_LOAD = f"SELECT {_COLUMNS} FROM ({_DELIVERED})"
@@ -113,19 +113,12 @@ GROUP BY company
 """
 
 PRICES_UPSERT_CORRECTIONS = f"""
-WITH changes AS ({_LATEST_DAYS})
+WITH changes AS ({LATEST_DAYS})
 SELECT {_COLUMNS}, 'kept' AS origin FROM stock_prices ANTI JOIN changes USING (name, date)
 UNION ALL SELECT {_COLUMNS}, 'updated' FROM changes SEMI JOIN stock_prices USING (name, date)
 UNION ALL SELECT {_COLUMNS}, 'inserted' FROM changes ANTI JOIN stock_prices USING (name, date)
 """
 
-PEAKS_AND_LATEST = f"""
-SELECT name, count(*) AS days_cnt, first(date ORDER BY volume DESC, date) FILTER (volume IS NOT NULL) AS peak_date,
-       max(volume) AS peak_volume, max(date) FILTER (close IS NOT NULL) AS last_date,
-       last(close ORDER BY date) FILTER (close IS NOT NULL) AS last_close
-FROM ({_LATEST_DAYS}) GROUP BY name
-"""
-
 TRADING_PROFILES = """
 SELECT name, avg(100 * (high::DOUBLE - low::DOUBLE) / close) AS range_pct, ln(1 + avg(volume)) AS log_volume
 FROM stock_prices WHERE name IS NOT NULL AND close > 0 AND high >= low AND volume >= 0

@@ -73,13 +73,6 @@ FROM (
 GROUP BY shape
 """
 
-UNBALANCED_RUNS = """
-SELECT query_id, count(*) FILTER (type = 'QueryStart') AS starts_cnt, count(*) - starts_cnt AS ends_cnt,
-       CASE WHEN starts_cnt > ends_cnt THEN 'open' ELSE 'orphan' END AS status, max(event_time) AS last_event_time
-FROM query_log WHERE type IN ('QueryStart', 'QueryFinish', 'ExceptionWhileProcessing')
-GROUP BY query_id HAVING starts_cnt <> ends_cnt
-"""
-
 LOG_BY_MONTH = f"SELECT *, {month_key('event_time')} AS month_key FROM query_log"
 
 BENCHMARK_ENTRIES = """

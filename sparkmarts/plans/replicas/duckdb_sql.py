@@ -15,16 +15,6 @@ WITH numbered AS (
 SELECT host, contractid, userid, ts, count(*) AS missing_cnt FROM (FROM due EXCEPT FROM numbered) GROUP BY ALL
 """
 
-DAILY_LAG = """
-SELECT ts::DATE AS event_day, count(*) FILTER (in_a AND in_b) AS both_cnt, count(*) FILTER (NOT in_b) AS only_a_cnt,
-       count(*) FILTER (NOT in_a) AS only_b_cnt
-FROM (
-    SELECT contractid, userid, ts, bool_or(host = 'replica-a') AS in_a, bool_or(host = 'replica-b') AS in_b
-    FROM contract_copies GROUP BY ALL
-)
-WHERE in_a OR in_b GROUP BY ALL
-"""
-
 CONTRACTS_REBUILT = f"""
 SELECT ts, contractid, userid, {month_key("ts")} AS month_key FROM contract_copies WHERE host = 'replica-a'
 """

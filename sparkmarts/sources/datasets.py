@@ -28,8 +28,11 @@ class Dataset:
     def schema(self) -> str:
         return schema_of(self.columns)
 
+    def path(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
 
 def _five(prefix: str, data_type: str) -> dict[str, str]:

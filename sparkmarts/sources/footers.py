@@ -1,16 +1,20 @@
-"""Parquet footers as a DataFrame. Executors read them, one small read per file and none of the data."""
+"""Parquet footers as a DataFrame. Executors read and decode them."""
 
 import re
 import sys
 from collections.abc import Iterator, Mapping
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from sparkmarts.operators.aggregates import stack_labelled
+
 # Tasks receive this module's code with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -48,23 +52,57 @@ def read_footers(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per data file of each named table, with its row groups in ``blocks`` and their columns in ``chunks``.
 
     A table without files still gives one row, in which everything but ``table_name`` is null.
+
+    PyArrow fetches just the footers. On a file system that only Spark can reach, Spark has to read the files whole.
     """
     spark = next(iter(tables.values())).sparkSession
-    files = [{"table_name": name, "path": path} for name, df in tables.items() for path in df.inputFiles() or [None]]
-    listing = spark.createDataFrame(pa.Table.from_pylist(files, pa.schema(list(_FILE)[:2])))
-    return listing.coalesce(len(files) // FILES_PER_TASK + 1).mapInArrow(_describe_files, from_arrow_schema(_FILE))
+    paths = {name: df.inputFiles() for name, df in tables.items()}
+    if all(_is_reachable(path) for files in paths.values() for path in files[:1]):
+        rows = [{"table_name": name, "path": path} for name, files in paths.items() for path in files or [None]]
+        listing = spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(list(_FILE)[:2])))
+        listing = listing.coalesce(len(rows) // FILES_PER_TASK + 1)
+    else:
+        listing = stack_labelled({name: _file_tails(spark, files) for name, files in paths.items()}, "table_name")
+    return listing.mapInArrow(_describe_files, from_arrow_schema(_FILE))
+
+
+def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
+def _is_reachable(uri: str) -> bool:
+    try:
+        filesystem, path = _locate(uri)
+        return filesystem.get_file_info(path).is_file
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _file_tails(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each file's ``tail``. A Parquet file ends with its footer, the footer's length (little-endian) and 'PAR1'."""
+    if not paths:
+        return spark.sql("SELECT CAST(NULL AS STRING) AS path, CAST(NULL AS BINARY) AS tail")
+    length_bytes = F.concat(*(F.substring("content", -place, 1) for place in range(5, 9)))
+    tail_length = F.conv(F.hex(length_bytes), 16, 10).cast("int") + 8
+    files = spark.read.format("binaryFile").load([unquote(path) for path in paths])
+    return files.select("path", F.substring("content", -tail_length, tail_length).alias("tail"))
 
 
 def _describe_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch.to_pylist():
-            described = file | _describe_file(file["path"]) if file["path"] else file
+            described = file | _describe_footer(_read_footer(file)) if file["path"] else file
             yield pa.RecordBatch.from_pylist([described], _FILE)
 
 
-def _describe_file(uri: str) -> dict:
-    filesystem, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    footer = pq.read_metadata(path, filesystem=filesystem)
+def _read_footer(file: dict) -> pq.FileMetaData:
+    if "tail" in file:
+        return pq.read_metadata(pa.BufferReader(file["tail"]))
+    filesystem, path = _locate(file["path"])
+    return pq.read_metadata(path, filesystem=filesystem)
+
+
+def _describe_footer(footer: pq.FileMetaData) -> dict:
     types = {
         field.name: from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()
         for field in footer.schema.to_arrow_schema()

@@ -37,7 +37,7 @@ def stream_ingest_without_retries(spark: SparkSession, data_dir: str) -> DataFra
 
 def ingest_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run direct and buffered ingest at once, and report each table's rows and files."""
-    inbox = replay(INGEST_ROWS.read(spark, data_dir))
+    inbox = replay(spark, data_dir, INGEST_ROWS)
     return ingest.ingest_side_by_side(inbox, Database.scratch(spark, "ingest"), _checkpoint(spark))
 
 
@@ -105,16 +105,14 @@ def stream_max_volume_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_copy_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched and one-sided events per day, kept current while both replicas' events arrive."""
     table = Database.scratch(spark, "contracts").table("copy_lag")
-    copies = datasets.CONTRACT_COPIES.read(spark, data_dir)
-    copy_a, copy_b = (
-        replay(copies.where(F.col("host") == host)).rows(datasets.CONTRACT_COPIES.schema) for host in (HOST_A, HOST_B)
-    )
+    inbox, schema = replay(spark, data_dir, datasets.CONTRACT_COPIES), datasets.CONTRACT_COPIES.schema
+    copy_a, copy_b = (inbox.rows(schema).where(F.col("host") == host) for host in (HOST_A, HOST_B))
     await_all(marts.follow_copy_lag(copy_a, copy_b, table, _checkpoint(spark), UNTIL_DRAINED))
     return table.read()
 
 
 def _stream(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    return replay(dataset.read(spark, data_dir)).rows(dataset.schema)
+    return replay(spark, data_dir, dataset).rows(dataset.schema)
 
 
 def _checkpoint(spark: SparkSession) -> str:
@@ -126,6 +124,6 @@ def _new_ingest_table(spark: SparkSession) -> Table:
 
 
 def _ingested(data_dir: str, table: Table, mode: str) -> DataFrame:
-    inbox = replay(INGEST_ROWS.read(table.spark, data_dir))
+    inbox = replay(table.spark, data_dir, INGEST_ROWS)
     await_all(ingest.ingest_inbox(inbox, table, _checkpoint(table.spark), mode, drain=True))
     return table.read()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from sparkmarts.filesystem import file_count
+from sparkmarts.sources.datasets import Dataset
 from sparkmarts.sources.synthetic import DEFAULT_SEED, PAYLOAD_KINDS, with_random_columns
 from sparkmarts.sources.text import as_lines
 from sparkmarts.workspace import scratch_folder
@@ -36,13 +37,19 @@ class Inbox:
         return self.spark.readStream.schema(schema).options(**{name: limit for name, limit in limits.items() if limit})
 
 
-def replay(df: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> Inbox:
-    """A new inbox in which all rows of ``df`` wait as Parquet files, to backfill a stream in a few deliveries."""
-    return _deliver(df, "parquet", deliveries)
+def replay(spark: SparkSession, data_dir: str, dataset: Dataset, deliveries: int = REPLAY_DELIVERIES) -> Inbox:
+    """An inbox in which all rows of a dataset wait, to backfill a stream in a few deliveries.
+
+    A dataset of enough files is its own inbox. A smaller one is cut into files in a new folder.
+    """
+    stored = dataset.read(spark, data_dir)
+    if (files := file_count(stored)) >= max(deliveries, 2):
+        return Inbox(spark, dataset.path(data_dir), files_per_batch=math.ceil(files / deliveries))
+    return _deliver(stored, "parquet", deliveries)
 
 
 def replay_lines(archive: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> Inbox:
-    """Like :func:`replay` for a table of archived lines, which are delivered as text files."""
+    """A new inbox in which a table of archived lines waits as text files."""
     return _deliver(as_lines(archive, "line"), "text", deliveries)
 
 

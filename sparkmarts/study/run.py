@@ -88,7 +88,7 @@ class _Study:
         return self._save("log/recent", recently_finished(self._read(datasets.QUERY_LOG))).count()
 
     def ingest(self) -> int:
-        inbox = replay(self._read(datasets.INGEST_ROWS))
+        inbox = replay(self.spark, self.data_dir, datasets.INGEST_ROWS)
         self._save("ingest/files", ingest_side_by_side(inbox, self.database, f"{self.folder}/ingest/checkpoint"))
         return self._save_sizes("ingest", *side_by_side_targets(self.database))
 

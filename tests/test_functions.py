@@ -115,3 +115,12 @@ def test_readable_sizes_and_quantities(check):
     check(readable.readable_size, "bigint", sizes | {2**20 - 1: "1024.00 KiB", MAX_LONG: "8.00 EiB"})
     quantities = {50: "50.00", 1005: "1.00 thousand", 20_000: "20.00 thousand", 10**15: "1000.00 trillion"}
     check(readable.readable_quantity, "bigint", quantities)
+
+
+def test_each_unit_starts_exactly_at_its_power(check):
+    for function, base, units in (
+        (readable.readable_size, 1024, readable.SIZE_UNITS),
+        (readable.readable_quantity, 1000, readable.QUANTITY_UNITS),
+    ):
+        check(function, "bigint", {base**power: f"1.00{unit}" for power, unit in enumerate(units)})
+        check(function, "bigint", {base**power - 1: f"{base}.00{units[power - 1]}" for power in range(2, len(units))})

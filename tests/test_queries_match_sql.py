@@ -24,6 +24,7 @@ from sparkmarts.plans.querylog import extracts as querylog_extracts
 from sparkmarts.plans.querylog import queries as querylog
 from sparkmarts.plans.replicas import duckdb_sql as replicas_sql
 from sparkmarts.plans.replicas import queries as replicas
+from sparkmarts.plans.storage import duckdb_sql as storage_sql
 from sparkmarts.plans.storage import queries as storage
 from sparkmarts.plans.words import duckdb_sql as words_sql
 from sparkmarts.plans.words import queries as words
@@ -137,20 +138,20 @@ EXPECTED = {
     inventory.inventory_range_overlap: inventory_sql.RANGE_OVERLAP,
     inventory.file_merge_lineage: inventory_sql.MERGE_LINEAGE,
     inventory.dataset_row_counts: inventory_sql.DATASET_ROW_COUNTS,
-    storage.prices_reclustered: prices_sql.ALL_PRICES,
-    storage.metrics_recompressed: metrics_sql.METRICS_BY_MONTH,
-    storage.register_compacted: persons_sql.ALL_PERSONS,
+    storage.prices_reclustered: storage_sql.PRICES_RECLUSTERED,
+    storage.metrics_recompressed: storage_sql.METRICS_RECOMPRESSED,
+    storage.register_compacted: storage_sql.REGISTER_COMPACTED,
     study.run_study: study_sql.STEP_TOTALS,
     streams.stream_ingest_direct: streams_sql.INGESTED_ROWS,
     streams.stream_ingest_buffered: streams_sql.INGESTED_ROWS,
     streams.stream_ingest_without_retries: streams_sql.DISTINCT_INGESTED_ROWS,
     streams.ingest_bulk_load: streams_sql.BULK_LOADED_ROWS,
-    streams.stream_word_count: words_sql.WORD_COUNT,
-    streams.stream_titles_mart: catalog_sql.DELIVERED_TITLES_BY_YEAR,
-    streams.stream_metrics_hourly: metrics_sql.HOURLY_SUMMARY,
-    streams.stream_open_queries: querylog_sql.UNBALANCED_RUNS,
-    streams.stream_max_volume_day: prices_sql.PEAKS_AND_LATEST,
-    streams.stream_copy_lag: replicas_sql.DAILY_LAG,
+    streams.stream_word_count: streams_sql.FINAL_WORD_COUNTS,
+    streams.stream_titles_mart: streams_sql.DELIVERED_TITLES_BY_YEAR,
+    streams.stream_metrics_hourly: streams_sql.HOURLY_SUMMARY,
+    streams.stream_open_queries: streams_sql.UNBALANCED_RUNS,
+    streams.stream_max_volume_day: streams_sql.PEAKS_AND_LATEST,
+    streams.stream_copy_lag: streams_sql.DAILY_LAG,
 }
 
 # Queries that return fixed rows, loop, or write something that has to be readable although it is empty.

@@ -13,7 +13,7 @@ from sparkmarts.sources.datasets import CONTRACT_COPIES, METRIC_SAMPLES, PERSONS
 from sparkmarts.sources.layout import Layout
 from sparkmarts.sources.tables import import_dataset
 from tests.building import arrow_table
-from tests.comparing import rows
+from tests.comparing import assert_same_rows, plan_of, rows
 from tests.files import chunks_of, files_of
 
 
@@ -35,6 +35,17 @@ def test_sizes_add_up_to_the_footers(spark, sample_data):
         assert column.compr_rate == pytest.approx(column.uncompressed_bytes / column.compressed_bytes, abs=0.005)
 
 
+def test_a_file_system_that_only_spark_knows_gives_the_same_report(spark, configure, tmp_path):
+    configure("fs.viewfs.mounttable.reports.link./data", tmp_path.as_uri())
+    spark.range(0, 1000, numPartitions=3).write.parquet(str(tmp_path / "a table"))
+    mounted, local = (
+        reports.table_sizes({"table": spark.read.parquet(path), "no files": spark.range(0)})
+        for path in ("viewfs://reports/data/a table", str(tmp_path / "a table"))
+    )
+    assert "binaryFile" in plan_of(mounted) and "binaryFile" not in plan_of(local)
+    assert_same_rows(mounted, local)
+
+
 @pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
 def test_every_table_and_column_is_reported(spark, request, data):
     data_dir = request.getfixturevalue(data)

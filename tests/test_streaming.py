@@ -114,6 +114,19 @@ def test_buffering_writes_fewer_files(deliveries, target, mode, files):
     assert len(files_of(target.read())) == files
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_dataset_is_replayed_in_several_deliveries_and_copied_only_if_it_must_be(spark, tmp_path, target, files):
+    folder = tmp_path / "ingest_rows.parquet"
+    folder.mkdir()
+    for number in range(files):
+        pq.write_table(arrow_table(INGEST_ROWS.columns, FEED[number::files]), folder / f"{number}.parquet")
+    inbox = replay(spark, str(tmp_path), INGEST_ROWS)
+    query = ingest.ingest_inbox(inbox, target, str(tmp_path / "checkpoint"), "direct", drain=True)
+    await_all(query)
+    assert (inbox.path == str(folder), len(list(folder.iterdir()))) == (files > 1, files)
+    assert (len(query.recentProgress), target.read().count()) == (3, len(FEED))
+
+
 def test_a_running_buffer_flushes_on_its_timer(deliveries, target):
     query = ingest.ingest_inbox(deliveries.inbox, target, deliveries.checkpoint, "buffered")
     try:
@@ -175,7 +188,7 @@ def test_side_by_side_ingest_resumes_between_its_two_merges(
         compact(table)
         raise InterruptedError
 
-    inbox = replay(INGEST_ROWS.read(spark, sample_data))
+    inbox = replay(spark, sample_data, INGEST_ROWS)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ingest, "compact", stop_after_one_table)
         ingest.ingest_side_by_side(inbox, database, str(tmp_path))
