@@ -20,7 +20,7 @@ from sparkmarts.plans.storage import reports
 from sparkmarts.plans.words.jobs import publish_lookups, publish_word_counts
 from sparkmarts.session import build_session
 from sparkmarts.sources import maintenance, synthetic
-from sparkmarts.sources.datasets import AS_OF
+from sparkmarts.sources.datasets import AS_OF, register_views
 from sparkmarts.sources.layout import Compression, Layout, Partitioning
 from sparkmarts.sources.tables import Database, Table
 from sparkmarts.sources.text import read_numbered_lines
@@ -31,6 +31,8 @@ from sparkmarts.study.run import run_study
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+SHOWN_CHARACTERS = 40
+
 GENERATORS = {
     "metrics": synthetic.random_metrics,
     "persons": synthetic.random_persons,
@@ -70,11 +72,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     queries = ready_made_queries()
     if args.name not in queries:
         raise ValueError(f"there is no query {args.name!r}; see 'sparkmarts list'")
-    result = queries[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _show_or_save(queries[args.name](spark, args.data_dir), args.output)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over the catalog's tables and the datasets of a data folder."""
+    if args.data_dir:
+        register_views(spark, args.data_dir)
+    _show_or_save(spark.sql(args.statement), args.output)
 
 
 def _count_words(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -164,6 +169,13 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     run_study(spark, args.data_dir, args.output, args.database, args.as_of).show()
 
 
+def _show_or_save(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=SHOWN_CHARACTERS)
+
+
 def _show_size(table: Table) -> None:
     reports.table_sizes({table.name: table.read()}).show(truncate=False)
 
@@ -198,7 +210,10 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(name)
         return added
 
-    command(_query, "name", "data_dir").add_argument("--output", help="new folder for the result, as Parquet")
+    sql = command(_sql, "statement")
+    sql.add_argument("data_dir", nargs="?")
+    for reader in (sql, command(_query, "name", "data_dir")):
+        reader.add_argument("--output", help="new folder for the result, as Parquet")
     command(_count_words, "text", "counts")
     command(_look_up, "counts", "word", "output")
     for publish in (command(_publish_catalog, "csv", "database"), command(_publish_prices, "csv", "database")):

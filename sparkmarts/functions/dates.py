@@ -11,6 +11,7 @@ from sparkmarts.functions.text import cast_matching
 
 Precision = Literal["seconds", "milliseconds"]
 
+_MONTH = "(?i:January|February|March|April|May|June|July|August|September|October|November|December)"
 _YEAR = "(?!0000)[0-9]{4}"
 _UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 _CLOCK_SQL = {
@@ -22,7 +23,7 @@ _CLOCK_SQL = {
 def parse_long_date(text: ColumnOrName) -> Column:
     """A real day written like 'March 7, 2019', in any case and between optional spaces; else null."""
     trimmed = F.trim(text)
-    well_formed = trimmed.rlike(rf"\A[A-Za-z]+ [0-9]{{1,2}}, {_YEAR}\z")
+    well_formed = trimmed.rlike(rf"\A{_MONTH} [0-9]{{1,2}}, {_YEAR}\z")
     return F.when(well_formed, F.try_to_date(trimmed, "MMMM d, yyyy"))
 
 

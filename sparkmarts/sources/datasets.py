@@ -5,6 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkmarts.filesystem import Folder
+
 # The ready-made queries take this moment as "now", so that their results can be reproduced.
 AS_OF = datetime(2025, 12, 14)
 
@@ -132,3 +134,10 @@ ALL_DATASETS = (
     QUERY_LOG,
     TABLE_FILES,
 )
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make every dataset that the folder holds available to ``spark.sql`` under its name."""
+    for dataset in ALL_DATASETS:
+        if Folder(spark, dataset.path(data_dir)).exists():
+            dataset.read(spark, data_dir).createOrReplaceTempView(dataset.name)

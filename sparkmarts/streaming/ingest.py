@@ -27,7 +27,8 @@ INGEST_LAYOUT = Layout(sort_by=("dt_create", "int_1"), partitioning=Partitioning
 
 MODES = ("direct", "buffered", "distinct")
 SMALL_FEED = "small"
-MAX_BACKLOG_FLUSHES = 16
+BUFFER_BYTES = 10 * 1024 * 1024
+BACKLOG_FLUSHES = 4
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Buffer:
     """Deliveries wait in their inbox and are written together every ``seconds``, about ``size`` bytes at a time."""
 
     seconds: int = 3
-    size: int = 10 * 1024 * 1024
+    size: int = BUFFER_BYTES
 
     @property
     def trigger(self) -> Trigger:
@@ -48,7 +49,11 @@ class Buffer:
     def for_backlog(self, inbox: Inbox) -> "Buffer":
         """This buffer, enlarged where needed so that what already waits is cleared in a few flushes."""
         backlog = Folder(inbox.spark, inbox.path).total_bytes()
-        return replace(self, size=max(self.size, backlog // MAX_BACKLOG_FLUSHES))
+        return replace(self, size=max(self.size, backlog // BACKLOG_FLUSHES))
+
+    def writers(self, cores: int) -> int:
+        """The tasks that share a month in one flush: one for a usual buffer, and as many as can be busy for more."""
+        return max(math.ceil(self.size / TARGET_FILE_BYTES), min(cores, self.size // BUFFER_BYTES))
 
 
 def ingest_schema(as_of: datetime | None = None) -> str:
@@ -68,8 +73,8 @@ def ingest_direct(feed: DataFrame, table: Table, checkpoint: str, trigger: Trigg
 def ingest_buffered(
     feed: DataFrame, table: Table, checkpoint: str, buffer: Buffer, trigger: Trigger | None = None
 ) -> StreamingQuery:
-    """Append a feed read through ``buffer.over``, writing as few files per month as each flush allows."""
-    files = math.ceil(buffer.size / TARGET_FILE_BYTES)
+    """Append a feed read through ``buffer.over``, writing few files per month in each flush."""
+    files = buffer.writers(table.spark.sparkContext.defaultParallelism)
     return append_to_table(feed, table, checkpoint, trigger or buffer.trigger, files_per_partition=files)
 
 

@@ -29,6 +29,10 @@ def test_queries_are_listed_shown_and_saved(spark, run, awkward_data, tmp_path):
     assert ("replica-a", 5) in rows(spark.read.parquet(str(tmp_path / "out")))
 
 
+def test_sql_sees_the_datasets_of_a_folder(run, awkward_data):
+    assert "18446744073709551615" in run("sql", "SELECT max(id) FROM persons", awkward_data)
+
+
 def test_mistakes_end_with_a_message(run, tmp_path):
     with pytest.raises(SystemExit, match="no query 'nothing'"):
         run("query", "nothing", tmp_path)

@@ -114,6 +114,11 @@ def test_buffering_writes_fewer_files(deliveries, target, mode, files):
     assert len(files_of(target.read())) == files
 
 
+def test_a_large_flush_is_shared_between_writers():
+    writers = [ingest.Buffer(size=mebibytes * 2**20).writers(cores=8) for mebibytes in (1, 10, 35, 500, 12_800)]
+    assert writers == [1, 1, 3, 8, 100]
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_dataset_is_replayed_in_several_deliveries_and_copied_only_if_it_must_be(spark, tmp_path, target, files):
     folder = tmp_path / "ingest_rows.parquet"
