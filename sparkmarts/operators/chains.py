@@ -17,27 +17,26 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Each pass lets every unfinished node adopt the pointer of the node it points at, which doubles the distance
     covered. Chains of length n take about log2(n) passes, and finished nodes are not written again.
     """
-    spark = links.sparkSession
-    finished = F.col("finished")
-    with Intermediates(spark, "chains") as steps:
-        latest = links.select(
-            "node",
-            F.coalesce("successor", "node").alias("last"),
-            F.isnotnull("successor").cast("long").alias("hops"),
-            F.isnull("successor").alias("finished"),
-        )
-        settled = []
-        while True:
+    latest = links.select(
+        "node",
+        F.coalesce("successor", "node").alias("last"),
+        F.isnotnull("successor").cast("long").alias("hops"),
+        F.isnull("successor").alias("finished"),
+    )
+    finished, settled = F.col("finished"), []
+    with Intermediates(links.sparkSession, "chains") as steps:
+        while _can_progress(latest):
+            known = union_all([*settled, latest])
             settled.append(latest.where(finished))
-            pending = latest.where(~finished)
-            newly_finished, unfinished = latest.agg(F.count_if(finished), F.count_if(~finished)).first()
-            # The pending node nearest to an end always finishes, so a pass without progress leaves only circles.
-            if not unfinished or not newly_finished:
-                break
-            latest = steps.materialize(_jump(pending, union_all([*settled[:-1], latest])))
-        endless = pending.select("node")
-        ends = union_all(settled).drop("finished").unionByName(endless, allowMissingColumns=True)
-        return materialize(ends, "chain_ends")
+            latest = steps.materialize(_jump(latest.where(~finished), known))
+        ends = (F.when(finished, F.col(column)).alias(column) for column in ("last", "hops"))
+        return materialize(union_all([*settled, latest]).select("node", *ends), "chain_ends")
+
+
+def _can_progress(latest: DataFrame) -> bool:
+    """The unfinished node nearest to an end always finishes, so a pass that finished none has left only circles."""
+    finished = F.col("finished")
+    return all(latest.agg(F.count_if(finished), F.count_if(~finished)).first())
 
 
 def _jump(pending: DataFrame, known: DataFrame) -> DataFrame:

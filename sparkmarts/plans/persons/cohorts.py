@@ -24,6 +24,7 @@ BIRTH_REGIONS = OneOf("region", ("20", "25", "43", "59"))
 IS_MARRIED = OneOf("is_marital", (MARRIED,))
 MARRIED_REGIONS = OneOf("region", ("80",))
 COHORT_FILTERS = {"q1": (BIRTH_PERIOD, BIRTH_REGIONS), "q2": (IS_MARRIED, MARRIED_REGIONS)}
+COHORT_COLUMNS = ("region", "date_birth", "gender", "is_marital")
 
 # Each age band and the greatest age in it.
 AGE_BANDS = {"unborn": -1, "0-17": 17, "18-19": 19, "20-30": 30, "31-40": 40}

@@ -13,39 +13,37 @@ from sparkmarts.sources.maintenance import recompress
 from sparkmarts.sources.tables import Database, Table
 
 
-def advise_layout(
-    df: DataFrame, orders: Sequence[Layout], compressions: Sequence[Compression], filters: Filters, database: Database
-) -> DataFrame:
-    """Rank every combination of a sorted layout and a compression by the bytes that all ``filters`` must read.
+def advise_layout(candidates: Sequence[Table], filters: Filters, columns: Sequence[str]) -> DataFrame:
+    """Rank stored layouts of one table by the bytes of ``columns`` that all ``filters`` together must read.
 
-    Ties go to the smaller table. Each candidate stays in ``database`` as ``table_name``, so the one that is
-    ``recommended`` can be put to use as it is.
+    Ties go to the smaller table. Each filter's own rows are shown too, since a sort key that helps one filter often
+    hurts another. The candidate that is ``recommended`` can be put to use as it is.
     """
-    candidates = _write_candidates(df, orders, compressions, database)
-    costs = scan_costs({name: table.read() for name, table in candidates.items()}, filters)
+    tables = {table.name: table for table in candidates}
+    costs = scan_costs({name: table.read() for name, table in tables.items()}, filters, columns)
     totals = costs.groupBy(F.col("layout").alias("table_name")).agg(
         F.max("bytes_total").alias("stored_bytes"),
-        F.sum("rows_to_read").alias("rows_to_read"),
         F.sum("bytes_to_read").alias("bytes_to_read"),
+        *(F.sum(F.when(F.col("q") == q, F.col("rows_to_read"))).alias(f"{q}_rows_to_read") for q in filters),
     )
     ranking = sorted(totals.collect(), key=lambda row: (row.bytes_to_read, row.stored_bytes, row.table_name))
     advice = [
         {
             "place": place,
             "recommended": place == 1,
-            "sort_key": ", ".join(candidates[row.table_name].layout.sort_by),
-            "compression": str(candidates[row.table_name].layout.compression),
+            "sort_key": ", ".join(tables[row.table_name].layout.sort_by),
+            "compression": str(tables[row.table_name].layout.compression),
             **row.asDict(),
         }
         for place, row in enumerate(ranking, start=1)
     ]
-    return df.sparkSession.createDataFrame(pa.Table.from_pylist(advice))
+    return costs.sparkSession.createDataFrame(pa.Table.from_pylist(advice))
 
 
-def _write_candidates(
+def write_candidates(
     df: DataFrame, orders: Sequence[Layout], compressions: Sequence[Compression], database: Database
-) -> dict[str, Table]:
-    """Sort once per order; the other compressions of that order are copied from it without a shuffle."""
+) -> list[Table]:
+    """Store ``df`` in every order with every compression. Each order is sorted once and then only copied."""
     candidates = []
     for order_no, order in enumerate(orders, start=1):
         first, *others = (
@@ -56,4 +54,4 @@ def _write_candidates(
         for other in others:
             recompress(first, other)
         candidates += [first, *others]
-    return {table.name: table for table in candidates}
+    return candidates

@@ -5,11 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmarts.plans.metrics.jobs import METRICS_LAYOUT
-from sparkmarts.plans.persons.cohorts import COHORT_FILTERS
+from sparkmarts.plans.persons.cohorts import COHORT_COLUMNS, COHORT_FILTERS
 from sparkmarts.plans.persons.jobs import BY_BIRTH, BY_REGION, BY_REGION_TUNED
 from sparkmarts.plans.replicas.jobs import CONTRACTS_LAYOUT
 from sparkmarts.plans.storage import reports
-from sparkmarts.plans.storage.advice import advise_layout
+from sparkmarts.plans.storage.advice import advise_layout, write_candidates
 from sparkmarts.sources import maintenance
 from sparkmarts.sources.datasets import CONTRACT_COPIES, METRIC_SAMPLES, PERSONS, STOCK_PRICES
 from sparkmarts.sources.layout import Compression, Layout
@@ -19,7 +19,7 @@ from sparkmarts.sources.tables import Database, import_dataset
 FINE_BLOCK_ROWS = 8192
 
 CANDIDATE_SORT_KEYS = (BY_BIRTH.sort_by, BY_REGION.sort_by, ("region", "date_birth"))
-CANDIDATE_COMPRESSIONS = (Compression("snappy"), Compression("zstd", 3))
+CANDIDATE_COMPRESSIONS = (Compression("snappy"), Compression("zstd", 3, delta_columns=("id", "date_birth")))
 
 
 def table_storage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,8 @@ def layout_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate layouts of the register, ranked by what the cohort filters must read."""
     orders = [Layout(sort_by, block_rows=FINE_BLOCK_ROWS) for sort_by in CANDIDATE_SORT_KEYS]
     database = Database.scratch(spark, "layout_advice")
-    return advise_layout(PERSONS.read(spark, data_dir), orders, CANDIDATE_COMPRESSIONS, COHORT_FILTERS, database)
+    candidates = write_candidates(PERSONS.read(spark, data_dir), orders, CANDIDATE_COMPRESSIONS, database)
+    return advise_layout(candidates, COHORT_FILTERS, COHORT_COLUMNS)
 
 
 def prices_reclustered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,20 +72,22 @@ def column_codecs(table: DataFrame) -> DataFrame:
     return codecs.orderBy("column_no")
 
 
-def scan_costs(layouts: Mapping[str, DataFrame], filters: Filters) -> DataFrame:
+def scan_costs(layouts: Mapping[str, DataFrame], filters: Filters, columns: Sequence[str] = ()) -> DataFrame:
     """For each ``layout`` of one table and each filter ``q``: its size, and the blocks that cannot be skipped.
 
-    A block is skipped when its minimum and maximum of some filtered column rule out a match.
+    A block is skipped when its minimum and maximum of some filtered column rule out a match. ``bytes_to_read``
+    counts the other blocks whole, or only their ``columns`` if any are named.
     """
     schema = next(iter(layouts.values())).schema
     blocks = read_footers(layouts).select(F.col("table_name").alias("layout"), F.inline_outer("blocks"))
     needed = {name: all_of(_may_match(part, schema) for part in conditions) for name, conditions in filters.items()}
-    verdicts = blocks.select("layout", "rows_cnt", "compressed_bytes", _per_filter(needed, "needed"))
-    return verdicts.groupBy("layout", "q").agg(
+    wanted_bytes = (_bytes_of(columns) if columns else F.col("compressed_bytes")).alias("wanted_bytes")
+    tested = blocks.select("layout", "rows_cnt", "compressed_bytes", wanted_bytes, _per_filter(needed, "needed"))
+    return tested.groupBy("layout", "q").agg(
         _total("rows_cnt").alias("rows_total"),
         _total("compressed_bytes").alias("bytes_total"),
         _total(F.when(F.col("needed"), F.col("rows_cnt"))).alias("rows_to_read"),
-        _total(F.when(F.col("needed"), F.col("compressed_bytes"))).alias("bytes_to_read"),
+        _total(F.when(F.col("needed"), F.col("wanted_bytes"))).alias("bytes_to_read"),
     )
 
 
@@ -114,6 +116,12 @@ def _per_filter(values: Mapping[str, Column], name: str) -> Column:
     return F.inline(F.array(*(F.struct(F.lit(q).alias("q"), value.alias(name)) for q, value in values.items())))
 
 
+def _bytes_of(columns: Sequence[str]) -> Column:
+    """The compressed size of some columns of a block."""
+    chunks = F.filter("chunks", lambda chunk: chunk["column_name"].isin(*columns))
+    return F.aggregate(chunks["compressed_bytes"], F.lit(0).cast("long"), lambda total, size: total + size)
+
+
 def _may_match(condition: Condition, schema: StructType) -> Column:
     """Whether a block may hold a match. One without statistics may."""
     chunk = F.get(F.filter("chunks", lambda chunk: chunk["column_name"] == condition.column), 0)

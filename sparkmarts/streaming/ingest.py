@@ -70,12 +70,10 @@ def ingest_direct(feed: DataFrame, table: Table, checkpoint: str, trigger: Trigg
     return append_to_table(feed, table, checkpoint, trigger)
 
 
-def ingest_buffered(
-    feed: DataFrame, table: Table, checkpoint: str, buffer: Buffer, trigger: Trigger | None = None
-) -> StreamingQuery:
+def ingest_buffered(feed: DataFrame, table: Table, checkpoint: str, buffer: Buffer, trigger: Trigger) -> StreamingQuery:
     """Append a feed read through ``buffer.over``, writing few files per month in each flush."""
     files = buffer.writers(table.spark.sparkContext.defaultParallelism)
-    return append_to_table(feed, table, checkpoint, trigger or buffer.trigger, files_per_partition=files)
+    return append_to_table(feed, table, checkpoint, trigger, files_per_partition=files)
 
 
 def ingest_distinct(feed: DataFrame, table: Table, checkpoint: str, trigger: Trigger = ON_ARRIVAL) -> StreamingQuery:
@@ -143,16 +141,15 @@ def compact_months(table: Table) -> DataFrame:
         MONTH_KEY: pa.array([month.partition for month in found], pa.int32()),
         "files_before": pa.array([month.files for month in found], pa.int64()),
     }
-    totals = (
+    months = table.read().groupBy(MONTH_KEY).agg(
         F.count("*").alias("rows_cnt"),
         F.sum(F.col("int_1").cast("decimal(38,0)")).alias("int_1_sum"),
         F.min("dt_create").alias("first_create"),
         F.max("dt_create").alias("last_create"),
+        F.count_if(F.col("_metadata.row_index") == 0).alias("files_after"),
     )
-    files = F.count_if(F.col("_metadata.row_index") == 0).alias("files")
-    months = table.read().groupBy(MONTH_KEY).agg(*totals, files)
     report = months.join(table.spark.createDataFrame(pa.table(before)), MONTH_KEY)
-    return report.withColumn("files_after", F.col("files")).drop("files")
+    return report.select(*months.columns[:-1], "files_before", "files_after")
 
 
 def _drain_side_by_side(inbox: Inbox, small: Table, big: Table, checkpoint: str) -> None:

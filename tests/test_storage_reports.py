@@ -106,6 +106,14 @@ def test_advice_recommends_the_candidate_that_reads_least(spark, large_data):
     [best] = [row for row in advice if row.recommended]
     assert best.bytes_to_read == min(row.bytes_to_read for row in advice)
     assert best.sort_key.startswith("region")
+    assert best.q1_rows_to_read > min(row.q1_rows_to_read for row in advice)
+
+
+def test_only_the_named_columns_count_as_read(spark, sample_data):
+    stored = PERSONS.read(spark, sample_data)
+    cost = reports.scan_costs({"stored": stored}, {"everything": []}, ["region", "gender"]).first()
+    named = [chunk for chunk in chunks_of(stored) if chunk.path_in_schema in ("region", "gender")]
+    assert cost.bytes_to_read == sum(chunk.total_compressed_size for chunk in named) < cost.bytes_total
 
 
 def test_merging_leaves_a_live_file_per_month(spark, sample_data):

@@ -22,6 +22,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_root(cluster)
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_and_keeps_it():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert local_path(shared_root(local)).is_dir()
+    assert shared_root(local) == folders[1] == folders[-1]
+
+
 def test_intermediates_go_when_their_block_ends(spark):
     with Intermediates(spark, "test") as steps:
         step = steps.materialize(spark.range(3))
