@@ -56,10 +56,13 @@ class Draws:
 
     def text(self, name: str, max_length: int) -> Column:
         """From none to ``max_length`` printable ASCII characters."""
-        characters = [
-            F.char(self.below(f"{name}.{place}", _PRINTABLE_COUNT) + _FIRST_PRINTABLE) for place in range(max_length)
-        ]
-        return F.left(F.concat(*characters), self.below(f"{name}.length", max_length + 1).cast("int"))
+        places = F.array_repeat(self.bits(name), self.below(f"{name}.length", max_length + 1).cast("int"))
+
+        def character(bits: Column, place: Column) -> Column:
+            return F.char(F.pmod(F.xxhash64(bits, place), F.lit(_PRINTABLE_COUNT)) + _FIRST_PRINTABLE)
+
+        # An expression per character would make the generated code of a wide row too long for the JVM to compile.
+        return F.array_join(F.transform(places, character), "")
 
     def uuid(self, name: str) -> Column:
         """A lower-case version-4 UUID. It holds all 64 bits of one draw, so no two rows share it."""

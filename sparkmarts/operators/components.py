@@ -24,14 +24,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected (``source``, ``target``) edges with one node of its ``component``."""
+    """Label each ``node`` of the undirected (``source``, ``target``) edges with one node of its ``component``.
+
+    The first and largest pass sees each edge only from its source. Where edges form stars, as the members of groups
+    do, make the centres the sources.
+    """
     with Intermediates(edges.sparkSession, "components") as steps:
         levels = []
-        while not levels or not edges.isEmpty():
+        while True:
             choices = steps.materialize(_contract(edges, seed=len(levels)))
             levels.append(choices.where("is_first").select("node", "component"))
-            disputed = choices.where(F.col("root") != F.col("component"))
-            edges = disputed.select(F.col("root").alias("source"), F.col("component").alias("target")).distinct()
+            disputed = choices.where(F.col("root") != F.col("component")).select("root", "component")
+            if disputed.isEmpty():
+                break
+            edges = _both_ways(disputed.distinct().toDF("source", "target"))
 
         labels = levels.pop()
         while levels:
@@ -41,13 +47,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(labels, "component_labels")
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    return edges.select(F.inline(F.array(F.struct("source", "target"), reverse)))
+
+
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """One row per node and task that saw it: the task's ``root``, and the lowest such root as ``component``."""
     node_type = edges.schema["source"].dataType.simpleString()
-    reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    both_ways = edges.select(F.inline(F.array(F.struct("source", "target"), reverse)))
     # Rebalancing keeps a node's edges together, but splits any partition that a hub has made too large.
-    shares = both_ways.hint("rebalance", "source").withColumns(
+    shares = edges.hint("rebalance", "source").withColumns(
         {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
     )
     roots = shares.mapInArrow(_local_roots, f"node {node_type}, root {node_type}, priority bigint")

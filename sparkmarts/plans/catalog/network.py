@@ -21,7 +21,7 @@ def credits(titles: DataFrame) -> DataFrame:
 def collaboration_groups(titles: DataFrame) -> DataFrame:
     """Each person's group: everyone reachable through shared titles, named after its alphabetically first member."""
     edges = credits(titles).select(
-        F.concat(F.lit(_PERSON), "person").alias("source"), F.concat(F.lit(_TITLE), "show_id").alias("target")
+        F.concat(F.lit(_TITLE), "show_id").alias("source"), F.concat(F.lit(_PERSON), "person").alias("target")
     )
     people = (
         connected_components(edges)

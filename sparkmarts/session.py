@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Streams and iterations run the same few hundred generated classes again and again; Spark keeps only 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM only interprets longer methods, which is slower than running a stage without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
