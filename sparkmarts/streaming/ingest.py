@@ -153,10 +153,14 @@ def compact_months(table: Table) -> DataFrame:
 
 
 def _drain_side_by_side(inbox: Inbox, small: Table, big: Table, checkpoint: str) -> None:
-    buffer, is_small = Buffer().for_backlog(inbox), F.col("feed") == SMALL_FEED
+    """Store everything that waits. A stream that is stopped looks like one that has ended, so rows are counted."""
+    delivered = inbox.spark.read.schema(INGEST_ROWS.schema).parquet(inbox.path).count()
+    buffer, is_small = Buffer().for_backlog(inbox), F.col("feed").eqNullSafe(SMALL_FEED)
     small_feed = inbox.rows(INGEST_ROWS.schema).where(is_small)
     other_feeds = buffer.over(inbox).rows(INGEST_ROWS.schema).where(~is_small)
     await_all(
         ingest_direct(small_feed, small, f"{checkpoint}/{small.name}", UNTIL_DRAINED),
         ingest_buffered(other_feeds, big, f"{checkpoint}/{big.name}", buffer, UNTIL_DRAINED),
     )
+    if (stored := small.read().count() + big.read().count()) < delivered:
+        raise RuntimeError(f"The streams stopped after {stored} of {delivered} rows; run again from {checkpoint}")

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state must equal that SQL, on generated data and on hand-made edge cases."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
@@ -32,7 +33,7 @@ from sparkmarts.streaming import duckdb_sql as streams_sql
 from sparkmarts.streaming import queries as streams
 from sparkmarts.study import duckdb_sql as study_sql
 from sparkmarts.study import run as study
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 EXPECTED = {
     words.word_count_job: words_sql.WORD_COUNT,
@@ -179,7 +180,9 @@ def comparisons(spark, request):
     """The selected cases, run a few at a time. That is faster, and shows that queries can share a session."""
 
     def compare(query, data_dir):
-        assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+        result = query(spark, data_dir)
+        assert_matches_sql(result, EXPECTED[query], data_dir)
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)

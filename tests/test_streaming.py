@@ -208,6 +208,21 @@ def test_side_by_side_ingest_resumes_between_its_two_merges(
         assert_fully_sorted(table.read(), "dt_create", "int_1")
 
 
+def test_side_by_side_streams_that_were_stopped_are_not_taken_to_have_ended(
+    spark, sample_data, database, tmp_path, monkeypatch
+):
+    def stop_at_once(*streams):
+        for stream in streams:
+            stream.stop()
+
+    inbox = replay(spark, sample_data, INGEST_ROWS, deliveries=8)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="run again"):
+        patch.setattr(ingest, "await_all", stop_at_once)
+        ingest.ingest_side_by_side(inbox, database, str(tmp_path))
+    report = ingest.ingest_side_by_side(inbox, database, str(tmp_path))
+    assert_matches_sql(report.select("table_name", "rows_cnt"), duckdb_sql.ROWS_PER_TARGET, sample_data)
+
+
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
 def test_compacted_months_keep_their_control_totals(spark, request, data):
     data_dir = request.getfixturevalue(data)
