@@ -18,14 +18,13 @@ def frequent_items(df: DataFrame, column: str, min_share: float) -> DataFrame:
     # A sketch that tracks m values miscounts by at most 3.5 / m of the rows.
     tracked = math.ceil(16 / min_share)
     values = df.select(F.col(column).alias("value")).where(F.isnotnull("value"))
-    # Spark cannot merge zero sketches, so one null row stands in for an empty input.
-    padded = values.unionByName(df.sparkSession.sql("SELECT CAST(NULL AS STRING) AS value"))
-    partial = padded.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
-        F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("value").alias("total")
+    partial = values.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("total")
     )
-    merged = partial.agg(
+    # Spark fails to merge zero sketches. With a grouping key, even a constant, an empty partition merges nothing.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total")
     )
     estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))", "total")
-    frequent = F.isnotnull("item") & (F.col("count") >= F.col("total") * (0.75 * min_share))
-    return estimates.where(frequent).select(F.col("item").alias(column), F.col("count").alias("approx_cnt"))
+    frequent = estimates.where(F.col("count") >= F.col("total") * (0.75 * min_share))
+    return frequent.select(F.col("item").alias(column), F.col("count").alias("approx_cnt"))

@@ -169,5 +169,9 @@ def test_frequent_items_keep_their_bounds_among_many_rare_ones(spark):
     assert all(exact[item] >= threshold / 2 and abs(exact[item] - found[item]) <= threshold / 4 for item in found)
 
 
+def test_frequent_items_survive_empty_partitions(spark, fixed_partitions):
+    assert rows(frequent_items(frame(spark, {"item": "string"}, [("a",), (None,)]), "item", 0.01)) == [("a", 1)]
+
+
 def test_no_items_are_frequent_in_nothing(spark):
     assert frequent_items(frame(spark, {"item": "string"}, []), "item", 0.01).isEmpty()
