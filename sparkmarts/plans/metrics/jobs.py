@@ -7,7 +7,7 @@ from sparkmarts.sources.datasets import METRIC_SAMPLES
 from sparkmarts.sources.layout import MONTH_KEY, Layout, Partitioning
 from sparkmarts.sources.tables import Database, Table
 
-METRICS_LAYOUT = Layout(sort_by=("str_val", "int_val"), partitioning=Partitioning.by_month("dt_val"))
+METRICS_LAYOUT = Layout(("str_val", "int_val"), Partitioning.by_month("dt_val"), task_rows=3_000_000)
 
 
 def metrics_table(database: Database) -> Table:

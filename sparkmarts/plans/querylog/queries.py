@@ -10,7 +10,7 @@ from sparkmarts.sources.layout import Layout, Partitioning
 from sparkmarts.sources.tables import import_dataset
 
 # Nearly every report keeps one type of entry, and many a stretch of time.
-ARCHIVE_LAYOUT = Layout(sort_by=("type", "event_time"), partitioning=Partitioning.by_month("event_time"))
+ARCHIVE_LAYOUT = Layout(("type", "event_time"), Partitioning.by_month("event_time"), task_rows=3_000_000)
 
 
 def log_latest_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ from sparkmarts.sources.tables import Database, import_dataset
 # Rows per block where layouts are compared for how much they let a filter skip.
 FINE_BLOCK_ROWS = 8192
 
+# The register's rows are so narrow that a file of this size already holds millions.
+REGISTER_FILE_BYTES = 32 * 1024 * 1024
+
 CANDIDATE_SORT_KEYS = (BY_BIRTH.sort_by, BY_REGION.sort_by, ("region", "date_birth"))
 CANDIDATE_COMPRESSIONS = (Compression("snappy"), Compression("zstd", 3, delta_columns=("id", "date_birth")))
 
@@ -85,7 +88,7 @@ def register_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a register of small unsorted files into few sorted ones, and read it back."""
     table = Database.scratch(spark, "persons").table("persons", BY_BIRTH)
     maintenance.store_unmerged(PERSONS.read(spark, data_dir), table)
-    maintenance.compact(table)
+    maintenance.compact(table, REGISTER_FILE_BYTES)
     return table.read()
 
 

@@ -63,7 +63,7 @@ class Layout:
         partitioning: the folders that the table is divided into, if any.
         compression: the session's default if None.
         block_rows: the most rows in a Parquet row group, which is the unit that a filter can skip.
-        task_rows: the most rows that one task should sort, and so about the rows of a large sorted file.
+        task_rows: the most rows that one task should sort. Choose about as many as fill a file of 128 MiB.
         file_rows: start a new file after this many rows.
     """
 

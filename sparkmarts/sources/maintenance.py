@@ -13,6 +13,9 @@ from sparkmarts.session import tuned_session
 from sparkmarts.sources.tables import Table, ddl_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Repeated rows compress to almost nothing, so bytes alone would not bound what one task has to sort.
+MAX_FILE_ROWS = 64_000_000
+
 SINK_LOG = "_spark_metadata"
 MERGED_SUFFIX = "-merged"
 
@@ -27,10 +30,11 @@ class PartitionFiles:
     partition: int
     files: int
     size: int
+    rows: int
     merged: bool
 
     def files_needed(self, target_bytes: int) -> int:
-        return min(self.files, math.ceil(self.size / target_bytes))
+        return min(self.files, math.ceil(max(self.size / target_bytes, self.rows / MAX_FILE_ROWS)))
 
 
 def recluster(source: Table, target: Table) -> None:
@@ -91,12 +95,14 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Partiti
 
 
 def partition_files(table: Table) -> list[PartitionFiles]:
-    """The number and size of each partition's non-empty files. No column is read."""
-    first_rows = table.read().where(F.col("_metadata.row_index") == 0)
-    merged = F.col("_metadata.file_path").rlike(rf"/{table.name}-\w+{MERGED_SUFFIX}/")
-    sizes = first_rows.groupBy(_partition_of(table).alias("partition")).agg(
-        F.count("*"), F.sum("_metadata.file_size"), F.bool_and(merged)
-    )
+    """The number, size and rows of each partition's non-empty files. No column is read."""
+
+    def per_file(field: str) -> Column:
+        return F.when(F.col("_metadata.row_index") == 0, F.col(f"_metadata.{field}"))
+
+    size, merged = per_file("file_size"), per_file("file_path").rlike(rf"/{table.name}-\w+{MERGED_SUFFIX}/")
+    partitions = table.read().groupBy(_partition_of(table).alias("partition"))
+    sizes = partitions.agg(F.count(size), F.sum(size), F.count("*"), F.bool_and(merged))
     return [PartitionFiles(*row) for row in sorted(sizes.collect())]
 
 

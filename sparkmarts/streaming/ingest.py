@@ -23,7 +23,7 @@ from sparkmarts.streaming.sources import Inbox
 DATA_COLUMNS = {"dt_create": "timestamp_ntz", **PAYLOAD_COLUMNS}
 
 # Streams cannot sort, so rows get this order when the table is compacted.
-INGEST_LAYOUT = Layout(sort_by=("dt_create", "int_1"), partitioning=Partitioning.by_month("dt_create"))
+INGEST_LAYOUT = Layout(("dt_create", "int_1"), Partitioning.by_month("dt_create"), task_rows=400_000)
 
 MODES = ("direct", "buffered", "distinct")
 SMALL_FEED = "small"

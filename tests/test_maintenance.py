@@ -98,6 +98,14 @@ def test_a_large_month_is_merged_into_files_of_the_target_size(spark, sample_dat
     assert_same_rows(fragmented.read_data(), METRIC_SAMPLES.read(spark, sample_data))
 
 
+def test_rows_that_compress_to_nothing_are_still_shared_between_files(spark, database, monkeypatch):
+    monkeypatch.setattr(maintenance, "MAX_FILE_ROWS", 10_000)
+    table = database.table("copies", Layout(("value",)))
+    maintenance.store_unmerged(spark.range(20_000).select(F.lit("same").alias("value")), table)
+    maintenance.compact(table)
+    assert (len(files_of(table.read())), table.read().count()) == (2, 20_000)
+
+
 def test_a_stopped_compaction_is_finished_by_the_next(spark, sample_data, fragmented, monkeypatch):
     swap_in = Table.swap_in
 
