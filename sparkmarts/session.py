@@ -32,9 +32,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tuned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling session with the same catalog and cluster, so that one job's tuning reaches no other job."""
-    sibling = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
-    for key, value in {**inherited, **settings}.items():
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
         sibling.conf.set(key, value)
     return sibling
 

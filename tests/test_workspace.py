@@ -4,11 +4,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from sparkmarts.session import fallback_settings, tuned_session
+from sparkmarts.operators.centrality import membership_rank
+from sparkmarts.session import build_session, fallback_settings, tuned_session
+from sparkmarts.sources.layout import Compression, Layout
+from sparkmarts.sources.maintenance import recompress
 from sparkmarts.workspace import Intermediates, materialize, shared_root
 from tests.files import files_of, local_path
 
 PARTITIONS, BATCH_ROWS = "spark.sql.shuffle.partitions", "spark.sql.execution.arrow.maxRecordsPerBatch"
+ZONE = "spark.sql.session.timeZone"
 
 
 def test_materialized_rows_lie_in_the_folder_that_the_session_names(spark):
@@ -45,6 +49,20 @@ def test_tuning_inherits_from_the_session_and_does_not_leak_back(spark, configur
     assert spark.conf.get(PARTITIONS) == "8"
 
 
+def test_jobs_that_tune_run_in_a_session_joined_with_another_shared_folder(spark, database, tmp_path):
+    first_folder = spark.conf.get("spark.checkpoint.dir")
+    joined = build_session(settings={"spark.checkpoint.dir": str(tmp_path), ZONE: spark.conf.get(ZONE)})
+    try:
+        assert shared_root(tuned_session(joined, {})) == str(tmp_path)
+        source, target = database.table("plain"), database.table("packed", Layout(compression=Compression("zstd")))
+        source.overwrite(joined.range(10))
+        recompress(source, target)
+        assert target.read().count() == 10
+        assert membership_rank(joined.range(6).selectExpr("id AS member", "id % 2 AS group"), 2).count() == 6
+    finally:
+        build_session(settings={"spark.checkpoint.dir": first_folder, ZONE: spark.conf.get(ZONE)})
+
+
 def test_fallback_settings_yield_to_the_session_and_are_undone(spark):
     with fallback_settings(spark, {PARTITIONS: "3", BATCH_ROWS: "77"}):
         assert (spark.conf.get(PARTITIONS), spark.conf.get(BATCH_ROWS)) == ("8", "77")
