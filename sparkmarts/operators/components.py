@@ -9,6 +9,7 @@ ICDE 2020).
 
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,19 @@ from sparkmarts.workspace import Intermediates, materialize
 # Tasks receive this module's code with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SHARE_EDGES = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, share_edges: int = SHARE_EDGES) -> DataFrame:
     """Label each ``node`` of the undirected (``source``, ``target``) edges with one node of its ``component``.
 
     The first and largest pass sees each edge only from its source. Where edges form stars, as the members of groups
-    do, make the centres the sources.
+    do, make the centres the sources. A task holds about ``share_edges`` edges in memory at a time.
     """
     with Intermediates(edges.sparkSession, "components") as steps:
         levels = []
         while True:
-            choices = steps.materialize(_contract(edges, seed=len(levels)))
+            choices = steps.materialize(_contract(steps.materialize(edges), share_edges, seed=len(levels)))
             levels.append(choices.where("is_first").select("node", "component"))
             disputed = choices.where(F.col("root") != F.col("component")).select("root", "component")
             if disputed.isEmpty():
@@ -52,14 +55,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("source", "target"), reverse)))
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """One row per node and task that saw it: the task's ``root``, and the lowest such root as ``component``."""
+def _contract(edges: DataFrame, share_edges: int, seed: int) -> DataFrame:
+    """One row per node and share that it is in: the share's ``root``, and the lowest such root as ``component``."""
     node_type = edges.schema["source"].dataType.simpleString()
-    # Rebalancing keeps a node's edges together, but splits any partition that a hub has made too large.
-    shares = edges.hint("rebalance", "source").withColumns(
-        {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
-    )
-    roots = shares.mapInArrow(_local_roots, f"node {node_type}, root {node_type}, priority bigint")
+    # Rebalancing keeps a node's edges together, but splits any partition that a hub has made too large. Once the
+    # graph has shrunk to a single share, this pass is the last.
+    dealt = edges.hint("rebalance", "source") if edges.count() > share_edges else edges.coalesce(1)
+    shares = dealt.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
+    schema = f"node {node_type}, root {node_type}, priority bigint"
+    roots = shares.mapInArrow(partial(_roots_by_share, share_edges), schema)
     by_priority = Window.partitionBy("node").orderBy("priority", "root")
     return roots.select(
         "node",
@@ -75,12 +79,19 @@ def _relabel(level: DataFrame, coarser: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("merged_into", "component").alias("component"))
 
 
-def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For one task's edges, give each node the lowest-priority node that those edges connect it to."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
+def _roots_by_share(share_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    share = []
+    for batch in batches:
+        share.append(batch)
+        if sum(map(len, share)) >= share_edges:
+            yield _local_roots(pa.Table.from_batches(share))
+            share = []
+    if share:
+        yield _local_roots(pa.Table.from_batches(share))
+
+
+def _local_roots(edges: pa.Table) -> pa.RecordBatch:
+    """Give each node the lowest-priority node that these edges connect it to."""
     ends = pa.concat_arrays(edges["source"].chunks + edges["target"].chunks).dictionary_encode()
     codes = ends.indices.to_numpy()
     priority = np.empty(len(ends.dictionary), np.int64)
@@ -89,12 +100,12 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_priority = np.argsort(priority)
     place = np.empty_like(by_priority)
     place[by_priority] = np.arange(len(place))
-    roots = by_priority[_lowest_reachable(*np.split(place[codes], 2), len(place))[place]]
-    yield pa.record_batch({"node": ends.dictionary, "root": ends.dictionary.take(roots), "priority": priority[roots]})
+    roots = by_priority[lowest_reachable(*np.split(place[codes], 2), len(place))[place]]
+    return pa.record_batch({"node": ends.dictionary, "root": ends.dictionary.take(roots), "priority": priority[roots]})
 
 
-def _lowest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-    """Vectorised union-find over the nodes 0 to ``size - 1``."""
+def lowest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """Vectorised union-find: the lowest node that each of the nodes 0 to ``size - 1`` is connected to."""
     parent = np.arange(size)
     while len(left):
         np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))

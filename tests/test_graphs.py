@@ -65,12 +65,14 @@ def test_chains_end_break_or_circle_as_when_walked(spark, no_broadcast):
     assert sorted(rows(ends)) == sorted((node, *walk(node)) for node in successors)
 
 
-def test_components_of_long_paths_hubs_and_scattered_edges(spark, configure, no_broadcast):
+@pytest.mark.parametrize("share_edges", [150, 1_000_000])
+def test_components_of_long_paths_hubs_and_scattered_edges(spark, configure, no_broadcast, share_edges):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     generator = random.Random(5)
     edges = [(node, node + 1) for node in range(600)] + [(1000, leaf) for leaf in range(1001, 3000)] + [(9000, 9000)]
     edges += [(generator.randrange(5000, 6000), generator.randrange(5000, 6000)) for _ in range(550)]
-    labels = rows(connected_components(frame(spark, {"source": "bigint", "target": "bigint"}, edges)))
+    labels = rows(connected_components(frame(spark, {"source": "bigint", "target": "bigint"}, edges), share_edges))
     members = defaultdict(set)
     for node, component in labels:
         members[component].add(node)
