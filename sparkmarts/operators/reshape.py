@@ -15,13 +15,18 @@ def derive_columns(df: DataFrame, **expressions: Column) -> DataFrame:
     return df
 
 
-def with_present(df: DataFrame, name: str, expression: Column) -> DataFrame:
-    """Add a costly column and keep the rows where it is not null, evaluating it once per row.
+def with_costly(df: DataFrame, name: str, expression: Column) -> DataFrame:
+    """Add a column that is evaluated once per row, however often later steps use it.
 
     The optimizer copies an ordinary column's expression into every later filter on it. It does not look through
     a generator.
     """
-    return df.withColumn(name, F.explode(F.array(expression))).where(F.isnotnull(name))
+    return df.withColumn(name, F.explode(F.array(expression)))
+
+
+def with_present(df: DataFrame, name: str, expression: Column) -> DataFrame:
+    """Add a costly column and keep the rows where it is not null."""
+    return with_costly(df, name, expression).where(F.isnotnull(name))
 
 
 def explode_list(df: DataFrame, column: str, separator: str = ",", distinct: bool = False) -> DataFrame:

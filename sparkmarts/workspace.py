@@ -74,5 +74,5 @@ class Intermediates:
 
 
 def _write_and_read(df: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return reader.read.schema(df.schema).parquet(path)
