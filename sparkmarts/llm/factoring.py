@@ -30,15 +30,15 @@ class ReferenceBlock:
         return np.append(starts[is_long], crossing), np.append(ends[is_long], crossing + min_words)
 
     def factors(self) -> tuple[np.ndarray, np.ndarray]:
-        """Parse all passages in step. A factor is the longest earlier match at its start, or else one literal word."""
-        factor_end = np.zeros(len(self._index), np.int64)
+        """Parse all passages in step. A factor is the longest earlier match at its start; new words are skipped."""
+        lengths = np.zeros(len(self._index), np.int64)
         at, passage_end = self._index.starts[:-1], self._index.starts[1:] - 1
         while (unfinished := at < passage_end).any():
             at, passage_end = at[unfinished], passage_end[unfinished]
-            factor_end[at] = at + np.maximum(self._match_lengths(at, len(self._index)), 1)
-            at = factor_end[at]
-        starts = np.flatnonzero(factor_end)
-        return starts, factor_end[starts]
+            lengths[at] = self._match_lengths(at, len(self._index))
+            at = at + np.maximum(lengths[at], 1)
+        starts = np.flatnonzero(lengths)
+        return starts, starts + lengths[starts]
 
     def _match_lengths(self, positions: np.ndarray, enough: int) -> np.ndarray:
         lengths = np.zeros(len(positions), np.int64)
