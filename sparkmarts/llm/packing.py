@@ -5,6 +5,7 @@ most ``capacity`` entries however large the corpus is, as *patterns*: lengths th
 sequences there are. Each piece is then numbered within its length, and the number decides which place it takes.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -68,23 +69,24 @@ def choose_patterns(histogram: Mapping[int, int], capacity: int) -> Counter[Patt
 
     From the longest pieces down, the gap that they leave is filled exactly by one, two or three others, as often as
     the stock allows. What finds no exact complement is packed best-fit, longest first.
+
+    Pairs and triples use up short pieces, which a sparse histogram may need more urgently for its residue. Working
+    on a histogram is cheap, so each limit on their size is tried, with even and with uneven splits first.
     """
     if not all(length is not None and 1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
-    stock, patterns = _Stock(histogram, capacity), Counter()
-    for length in sorted(histogram, reverse=True):
-        # A sequence opens with enough pieces of this length that three of its like can close it.
-        for copies in range(max(1, -(-capacity // length) - 3), capacity // length + 1):
-            opening = (length,) * copies
-            while stock.times(opening) and (rest := stock.complement(opening, capacity - sum(opening))) is not None:
-                patterns[opening + rest] += stock.take(opening + rest)
-    return patterns + _best_fit(stock.remaining(), capacity)
+    stocks = (_Stock(histogram, capacity, most, even_first) for most in (3, 2, 1) for even_first in (True, False))
+    return min((_exact_fits(stock) + _best_fit(stock.remaining(), capacity) for stock in stocks), key=Counter.total)
 
 
 class _Stock:
-    """The pieces that are left, with an index from every sum to the number of ways to make it of one, two or three."""
+    """The pieces that are left, with an index from every sum to the number of ways to make it of one, two or three.
 
-    def __init__(self, histogram: Mapping[int, int], capacity: int) -> None:
+    It offers complements of up to ``most`` pieces.
+    """
+
+    def __init__(self, histogram: Mapping[int, int], capacity: int, most: int, even_first: bool) -> None:
+        self.capacity, self._most, self._even_first = capacity, most, even_first
         self._counts = np.zeros(capacity + 1, np.int64)
         self._counts[list(histogram)] = list(histogram.values())
         singles = np.minimum(self._counts, 1)
@@ -95,11 +97,11 @@ class _Stock:
         """How many sequences of a pattern the stock can supply."""
         return int(min(self._counts[length] // copies for length, copies in Counter(pattern).items()))
 
-    def complement(self, opening: Pattern, gap: int) -> Pattern | None:
-        """The fewest lengths, up to three, that sum to ``gap`` and are in stock besides ``opening``."""
-        if gap == 0:
+    def complement(self, opening: Pattern) -> Pattern | None:
+        """The fewest lengths that are in stock besides ``opening`` and exactly fill the gap that it leaves."""
+        if not (gap := self.capacity - sum(opening)):
             return ()
-        candidates = (rest for size in self._ways for rest in self._sums(gap, size))
+        candidates = (rest for size in range(1, self._most + 1) for rest in self._sums(gap, size))
         return next((rest for rest in candidates if self.times(opening + rest)), None)
 
     def take(self, pattern: Pattern) -> int:
@@ -115,13 +117,13 @@ class _Stock:
         return {int(length): int(self._counts[length]) for length in np.flatnonzero(self._counts)}
 
     def _sums(self, total: int, size: int) -> Iterator[Pattern]:
-        """Ways to make ``total`` of ``size`` lengths. Even splits come first: short pieces are the scarce fillers."""
+        """The ways to make ``total`` of ``size`` lengths, of each of which at least one piece is left."""
         if not self._ways[size][total]:
             return
         if size == 1:
             yield (total,)
             return
-        shortest = np.arange(total // size, 0, -1)
+        shortest = np.arange(1, total // size + 1)[:: -1 if self._even_first else 1]
         for length in shortest[(self._ways[1][shortest] > 0) & (self._ways[size - 1][total - shortest] > 0)].tolist():
             yield from ((*others, length) for others in self._sums(total - length, size - 1))
 
@@ -138,6 +140,17 @@ class _Stock:
         singles[length] = 0
 
 
+def _exact_fits(stock: _Stock) -> Counter[Pattern]:
+    patterns = Counter()
+    for length in reversed(stock.remaining()):
+        # A sequence opens with enough pieces of this length that three of its like can close it.
+        for copies in range(max(1, math.ceil(stock.capacity / length) - 3), stock.capacity // length + 1):
+            opening = (length,) * copies
+            while stock.times(opening) and (rest := stock.complement(opening)) is not None:
+                patterns[opening + rest] += stock.take(opening + rest)
+    return patterns
+
+
 def _best_fit(histogram: Mapping[int, int], capacity: int) -> Counter[Pattern]:
     """Best-fit decreasing, on all sequences of one pattern at a time."""
     patterns = Counter()
