@@ -46,8 +46,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(listed_items, 256).alias("items_sha256"),
         "contaminated",
-        F.col("longest_match.words").alias("longest_match_words"),
-        F.col("longest_match.start").alias("longest_match_start"),
     )
 
 
