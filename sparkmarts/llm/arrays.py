@@ -103,6 +103,11 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings_of(values: pa.Array) -> Iterator[str]:
+    """Python strings, one at a time. A null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return ((value.as_py() or b"").decode(errors="replace") for value in values.cast(pa.large_binary()))
+
+
 def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between ascending offsets, as binary values."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sparkmarts.llm.arrays import strings_of
 from sparkmarts.llm.page_tree import BLOCKS, PARAGRAPHS, Element, Run, read_page
 
 # The tags, ARIA roles and words of class names and ids that mark what is not the article.
@@ -45,8 +46,7 @@ def main_text(html: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
-        sources = ((page.as_py() or b"").decode(errors="replace") for page in pages.cast(pa.large_binary()))
-        return pa.array(map(article_text, sources), pa.string())
+        return pa.array(map(article_text, strings_of(pages)), pa.string())
 
     return extract(html)
 

@@ -1,25 +1,28 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
 import json
-import re
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from sparkmarts.llm import arrays
-from sparkmarts.llm.words import WordMemo
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 # How token ids are stored: unsigned 32 bits, little-endian.
 ID_TYPE = np.dtype("<u4")
 
+# How byte-level tokenizers split text before merging, and the bytes that their files spell as themselves.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
 
 def tokenize_into_pieces(
     docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID
@@ -30,59 +33,57 @@ def tokenize_into_pieces(
     one token. Only a document of more than ``capacity`` tokens is cut. Its first piece takes the remainder, and the
     others are full. The file is read here and broadcast, so executors need no copy of it.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = json.loads(Path(tokenizer_file).read_bytes()) | {"truncation": None, "padding": None}
+    tokenize = partial(_tokenize, json.dumps(definition), _plain_byte_bpe(definition), capacity, end_id)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    tokenize = partial(_tokenize, definition, _splits_at_spaces(definition.value), capacity, end_id)
     schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary"
     return docs.select("doc_id", "text").mapInArrow(tokenize, schema)
 
 
-def _splits_at_spaces(definition: str) -> bool:
-    """Whether the tokenizer always starts afresh where white space begins, so that words can be encoded apart."""
-    parts = json.loads(definition)
-    plain_bytes = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    return (
-        parts["normalizer"] is None
-        and plain_bytes.items() <= (parts["pre_tokenizer"] or {}).items()
-        and not any(token["rstrip"] or re.search(r"\s", token["content"]) for token in parts["added_tokens"])
-    )
+def _plain_byte_bpe(definition: dict) -> dict | None:
+    """The arguments that make ``tiktoken`` give a tokenizer's own ids; None unless it is plain byte-level BPE."""
+    model, byte_level = definition["model"], {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    if definition["normalizer"] or not byte_level.items() <= (definition["pre_tokenizer"] or {}).items():
+        return None
+    if model["type"] != "BPE" or model.get("dropout"):
+        return None
+    others = (code for code in range(256) if code not in _VISIBLE_BYTES)
+    byte_of = {chr(code): code for code in _VISIBLE_BYTES} | {chr(256 + no): code for no, code in enumerate(others)}
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    ids = [model["vocab"].get(token) for token in (*byte_of, *merged)]
+    if None in ids or ids[256:] != sorted(set(ids[256:])):
+        return None
+    return {
+        "pat_str": _BYTE_LEVEL_SPLIT,
+        "mergeable_ranks": {bytes(map(byte_of.get, token)): no for token, no in zip((*byte_of, *merged), ids)},
+        "special_tokens": {token["content"]: token["id"] for token in definition["added_tokens"]},
+    }
+
+
+def _encoder(definition: str, plain: dict | None) -> Callable[[str], np.ndarray]:
+    """``tiktoken`` is several times faster. What it declines, such as a special token, is left to ``tokenizers``."""
+    fast = plain and tiktoken.Encoding("plain", **plain)
+    general = cache(lambda: Tokenizer.from_str(definition))
+
+    def encode(text: str) -> np.ndarray:
+        if fast:
+            with suppress(ValueError):
+                return fast.encode_to_numpy(text)
+        return np.array(general().encode(text, add_special_tokens=False).ids, ID_TYPE)
+
+    return encode
 
 
 def _tokenize(
-    definition: Broadcast, by_word: bool, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    definition: str, plain: dict | None, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(definition.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    memo = WordMemo(partial(_encode, tokenizer))
+    encode = _encoder(definition, plain)
     for batch in batches:
         for chunk in arrays.text_chunks(batch["text"]):
-            data, text_offsets = arrays.bytes_of(batch["text"][chunk])
-            is_cut = _space_begins(data) if by_word else np.zeros(len(data) + 1, bool)
-            is_cut[text_offsets] = True
-            cuts = np.flatnonzero(is_cut)
-            encodings, places = memo.look_up(arrays.cut_bytes(data, cuts))
-            id_bytes, word_offsets = arrays.bytes_of(pa.array(encodings, pa.large_binary()).take(places))
-            offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
-            ids = np.insert(id_bytes.view(ID_TYPE), offsets[1:], end_id)
-            yield _pieces(batch["doc_id"][chunk], ids, np.diff(offsets) + 1, capacity)
-
-
-def _space_begins(data: np.ndarray) -> np.ndarray:
-    """Spaces and line feeds after what is surely not white space: visible ASCII, or a character of U+00C0 to U+07FF."""
-    begins = np.zeros(len(data) + 1, bool)
-    begins[1:] = (data > 0x20) & (data < 0x7F)
-    begins[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    begins[:-1] &= (data == ord(" ")) | (data == ord("\n"))
-    return begins
-
-
-def _encode(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast([word.decode(errors="replace") for word in words], add_special_tokens=False)
-    ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-    id_bytes = ids.values.to_numpy().astype(ID_TYPE).view(np.uint8)
-    by_word = arrays.cut_bytes(id_bytes, ids.offsets.to_numpy() * ID_TYPE.itemsize)
-    return by_word.to_numpy(zero_copy_only=False).tolist()
+            encodings = list(map(encode, arrays.strings_of(batch["text"][chunk])))
+            lengths = np.array(list(map(len, encodings)))
+            ids = np.insert(np.concatenate(encodings, dtype=ID_TYPE), np.cumsum(lengths), end_id)
+            yield _pieces(batch["doc_id"][chunk], ids, lengths + 1, capacity)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_lengths: np.ndarray, capacity: int) -> pa.RecordBatch:
