@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from sparkmarts.llm import arrays
 from sparkmarts.llm.columns import SPANS, merged_spans, span_words, spare_name, text_key
 from sparkmarts.llm.factoring import ReferenceBlock
+from sparkmarts.llm.sieve import sieve
 from sparkmarts.llm.suffixes import SuffixArray
 from sparkmarts.llm.words import Words
 from sparkmarts.operators.reshape import with_costly
@@ -96,12 +97,15 @@ def drop_repeated_passages(docs: DataFrame, search: RepeatSearch = RepeatSearch(
 
 
 def _cut(docs: DataFrame, search: RepeatSearch, name: str) -> DataFrame:
-    spans = duplicate_spans(docs, search).select(F.struct("*").alias(name))
-    found = F.col(name)
-    joined = docs.join(spans, (docs["doc_id"] == found["doc_id"]) & (text_key(docs) == found["text_key"]), "left")
+    """The rows with their texts cut, and in the column ``name`` the spans that went, if any."""
+    spans, found = duplicate_spans(docs, search), F.col(name)
+    suspects, untouched = sieve(docs, spans)
+    same_row = (F.col("doc_id") == found["doc_id"]) & (text_key(suspects) == found["text_key"])
+    joined = suspects.join(spans.select(F.struct("*").alias(name)), same_row, "left")
     affected_text = F.when(found.isNotNull(), F.col("text"))
     kept = F.coalesce(F.arrow_udf(_without_spans, "string")(affected_text, found["spans"]), "text")
-    return with_costly(joined, "text", kept).withColumn(name, found["spans"])
+    cut = with_costly(joined, "text", kept).withColumn(name, found["spans"])
+    return cut.union(untouched.withColumn(name, F.lit(None)))
 
 
 def _shared_passages(excerpts: DataFrame, anchor_words: int, min_words: int, steps: Intermediates) -> DataFrame:
@@ -111,8 +115,9 @@ def _shared_passages(excerpts: DataFrame, anchor_words: int, min_words: int, ste
     holders = anchors.groupBy("anchor").agg(F.min("doc_id").alias("home"), F.max("doc_id").alias("last"))
     homes = steps.materialize(holders.where(F.col("home") < F.col("last")).drop("last"))
     claims = anchors.join(homes, "anchor").groupBy(_EXCERPT_KEY)
-    claims = claims.agg(F.sort_array(F.collect_set(F.struct("first", "windows", "home"))).alias("claims"))
-    claimed = excerpts.dropDuplicates(_EXCERPT_KEY).join(claims, _EXCERPT_KEY)
+    in_order = F.sort_array(F.collect_set(F.struct("first", "windows", "home")))
+    claims = steps.materialize(claims.agg(in_order.alias("claims")))
+    claimed = sieve(excerpts, claims)[0].dropDuplicates(_EXCERPT_KEY).join(claims, _EXCERPT_KEY)
     schema = f"{_EXCERPT}, words int, home bigint, text string"
     return steps.materialize(claimed.mapInArrow(partial(_passages, min_words), schema))
 
