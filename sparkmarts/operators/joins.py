@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.numbers import percent
@@ -11,7 +11,6 @@ from sparkmarts.session import fits_broadcast, shuffle_partitions
 from sparkmarts.workspace import materialize
 
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1024
 SALTS_PER_PARTITION = 8
 
 
@@ -36,15 +35,20 @@ def lookup_join(
         return rows.join(lookup, list(keys), how)
     if fits_broadcast(rows):
         return rows.join(narrow_to_keys(lookup, rows, keys), list(keys), how)
-    hot = _hot_key_hashes(rows if keys_from is None else keys_from, keys, hot_key_rows)
-    if not hot:
+    all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    hot = _hot_keys(rows if keys_from is None else keys_from, keys, hot_key_rows, all_salts)
+    if hot.isEmpty():
         return rows.join(lookup, list(keys), how)
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
-    all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salts = F.when(F.xxhash64(*keys).isin(hot), all_salts).otherwise(1)
-    scattered = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        marked = df.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot")
+
+    salts = F.when(F.isnull("_hot"), 1).otherwise(all_salts)
+    scattered = salted(rows, F.spark_partition_id() % salts)
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -64,8 +68,11 @@ def with_share_of_total(df: DataFrame, keys: Sequence[str], measure: str, share:
     return lookup_join(stored, totals, keys).select(*df.columns, "total", percent(measure, "total").alias(share))
 
 
-def _hot_key_hashes(df: DataFrame, keys: Sequence[str], min_rows: int) -> list[int]:
-    """A key that misses this list has fewer than ``min_rows`` rows or less than 1/``MAX_HOT_KEYS`` of them."""
-    counts = df.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    commonest = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.hash for row in commonest.collect()]
+def _hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, shares: int) -> DataFrame:
+    """The hashes of all keys with ``min_rows`` rows and one in ``shares`` of all rows; there cannot be more than that.
+
+    Any other key is a small part of an average task's rows.
+    """
+    counts = df.groupBy(F.xxhash64(*keys).alias("_hot")).count()
+    total = counts.agg(F.sum("count")).scalar()
+    return materialize(counts.where(F.col("count") >= F.greatest(F.lit(min_rows), total / shares)).drop("count"), "hot")

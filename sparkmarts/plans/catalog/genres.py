@@ -1,43 +1,66 @@
-"""Suggesting a title's main genre from its description, with a multinomial naive Bayes model."""
+"""Suggesting a title's main genre from its description, with a multinomial naive Bayes model.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexerModel
-from pyspark.sql import DataFrame
+The model is two tables and is applied by joins, so it knows every genre and every word that it was shown.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmarts.operators.filters import keep_non_blank
+from sparkmarts.operators.joins import lookup_join
 from sparkmarts.operators.ordering import first_rows
+from sparkmarts.workspace import Intermediates, materialize
 
-# The model goes to every task and holds a weight per genre and word, so it knows only the commonest of each.
-MAX_MODEL_GENRES = 256
-MAX_MODEL_WEIGHTS = 2**22
 SMOOTHING = 0.3
 
 # Titles whose id ends in one of these are never learned from, so their predictions measure the model.
 HELD_OUT_ENDINGS = ("0", "5")
 
-# Lower-case runs of letters and digits. The empty token gives even a wordless description something to count.
-_TOKENIZE = r"""
-SELECT *, array_append(regexp_extract_all(lower(description), r'[\p{L}\p{M}\p{N}]+', 0), '') AS tokens FROM __THIS__
-"""
+# Evidence is summed as whole millionths, which give the same total in any order.
+_UNITS = 1_000_000
+
+
+@dataclass(frozen=True)
+class GenreModel:
+    """What was learned from examples.
 
+    Attributes:
+        words: per ``word`` and ``genre`` that occur together, the ``count`` of that.
+        genres: per ``genre``, the logs of its examples (``prior``) and of the probability of an ``unseen`` word.
+        commonest: the genre with the most examples.
+    """
 
-def fit_genre_model(examples: DataFrame) -> PipelineModel | None:
-    """Learn ``genre`` from ``description``; None without examples. The model adds ``predicted_genre``."""
-    commonest = first_rows(examples.groupBy("genre").count(), [F.desc("count"), "genre"], MAX_MODEL_GENRES)
-    labels = [row.genre for row in commonest.collect()]
-    if not labels:
-        return None
-    genres = StringIndexerModel.from_labels(labels, inputCol="genre", outputCol="label", handleInvalid="skip")
-    tokenizer = SQLTransformer(statement=_TOKENIZE)
-    tokens = tokenizer.transform(examples)
-    vocabulary_size = MAX_MODEL_WEIGHTS // len(labels)
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size).fit(tokens)
-    bayes = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="")
-    classifier = bayes.fit(genres.transform(vectorizer.transform(tokens)))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=labels)
-    return PipelineModel([tokenizer, vectorizer, classifier, namer])
+    words: DataFrame
+    genres: DataFrame
+    commonest: str
+
+    @classmethod
+    def fit(cls, examples: DataFrame, steps: Intermediates) -> "GenreModel | None":
+        """Learn ``genre`` from ``description``; None without examples. The tables last as long as ``steps``."""
+        tokens = examples.select("genre", _words().alias("words"))
+        words = steps.materialize(tokens.withColumn("word", F.explode("words")).groupBy("word", "genre").count())
+        vocabulary = max(words.select("word").distinct().count(), 1)
+        unseen = F.log(SMOOTHING / (F.sum(F.size("words")) + SMOOTHING * vocabulary)).alias("unseen")
+        genres = steps.materialize(tokens.groupBy("genre").agg(F.log(F.count("*")).alias("prior"), unseen))
+        commonest = first_rows(genres, [F.desc("prior"), "genre"], 1).first()
+        return commonest and cls(words, genres, commonest.genre)
+
+    def predict(self, titles: DataFrame, steps: Intermediates) -> DataFrame:
+        """Add ``predicted_genre``: the likeliest that shares a word with the description, or else the commonest."""
+        keyed = titles.withColumn("_text", F.unhex(F.md5("description")))
+        tokens = keyed.select("_text", "description").distinct().select("_text", F.explode(_words()).alias("word"))
+        weight = F.round(F.log1p(F.col("count") / SMOOTHING) * _UNITS).cast("bigint")
+        weights = self.words.groupBy("word").agg(F.collect_list(F.struct("genre", weight.alias("weight"))).alias("in"))
+        known = lookup_join(steps.materialize(tokens), steps.materialize(weights), ["word"])
+
+        counted = known.withColumn("length", F.count("*").over(Window.partitionBy("_text")))
+        shared = counted.select("_text", "length", F.inline("in")).groupBy("_text", "length", "genre").sum("weight")
+        score = F.col("prior") + F.col("length") * F.col("unseen") + F.col("sum(weight)") / _UNITS
+        scored = shared.join(self.genres, "genre").groupBy("_text")
+        best = steps.materialize(scored.agg(F.min_by("genre", F.struct(-score, "genre")).alias("predicted_genre")))
+        return lookup_join(keyed, best, ["_text"], "left").fillna({"predicted_genre": self.commonest}).drop("_text")
 
 
 def suggest_genres(titles: DataFrame) -> DataFrame:
@@ -46,6 +69,11 @@ def suggest_genres(titles: DataFrame) -> DataFrame:
     described = keep_non_blank(titles, "description").select("show_id", main_genre.alias("genre"), "description")
     is_example = F.isnotnull("genre") & ~F.substring("show_id", -1, 1).isin(*HELD_OUT_ENDINGS)
     examples, others = described.where(is_example), described.where(~is_example)
-    model = fit_genre_model(examples)
-    suggested = model.transform(others) if model else examples.withColumn("predicted_genre", F.col("genre"))
-    return suggested.select("show_id", "genre", "predicted_genre")
+    with Intermediates(titles.sparkSession, "genre_model") as steps:
+        model = GenreModel.fit(examples, steps)
+        suggested = model.predict(others, steps) if model else examples.withColumn("predicted_genre", F.col("genre"))
+        return materialize(suggested.select("show_id", "genre", "predicted_genre"), "genres")
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -113,6 +113,16 @@ def test_held_out_genres_do_not_reach_the_model(spark):
         assert Counter(rows(suggested)) == {("s5", held_out, "Sky"): 9, ("s6", None, "Sea"): 1, ("s7", None, "Sea"): 1}
 
 
+def test_every_one_of_many_genres_is_learned(spark, no_broadcast):
+    titles = [
+        title(f"s{no}{ending}", listed_in=f"Genre {no}", description=f"a story of word{no}")
+        for no in range(300)
+        for ending in (1, 5)
+    ]
+    suggested = rows(genres.suggest_genres(frame(spark, TITLES_STAGING.columns, titles)))
+    assert sum(genre == predicted for _, genre, predicted in suggested) == len(suggested) == 300
+
+
 @pytest.mark.parametrize("examples", [0, 1])
 def test_genres_from_next_to_nothing(spark, examples):
     titles = frame(spark, TITLES_STAGING.columns, [title("s1", description="?")] * examples + [title("s5")])
