@@ -9,6 +9,8 @@ from sparkmarts.functions.columns import ColumnOrName, as_column
 from sparkmarts.workspace import scratch_folder
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# Serial numbers start at a multiple of this in every task.
+_ROWS_PER_TASK = 2**33
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,14 +39,14 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).select(F.col("_metadata.file_path").alias("file_id"), place.alias("line_no"), "line")
 
 
-def as_lines(df: DataFrame, value: ColumnOrName) -> DataFrame:
-    """``value`` as the single column ``line`` that Spark's text writer takes.
+def as_lines(df: DataFrame, value: ColumnOrName, file_rows: int = _ROWS_PER_TASK) -> DataFrame:
+    """``value`` as the single column ``line``, for Spark's text writer to store in files of ``file_rows`` lines.
 
-    Readers strip U+FEFF from the start of a file, so a line that begins with it gets an empty line in front.
+    Readers strip one U+FEFF from the start of a file, so a file's first line has it twice if it begins with it.
     """
-    line = as_column(value).cast("string")
-    guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
-    return df.select(guarded.alias("line"))
+    rows = df.select(as_column(value).cast("string").alias("line"), F.monotonically_increasing_id().alias("serial"))
+    at_risk = (F.col("serial") % _ROWS_PER_TASK % file_rows == 0) & F.col("line").startswith(_BYTE_ORDER_MARK)
+    return rows.select(F.concat(F.when(at_risk, _BYTE_ORDER_MARK).otherwise(""), "line").alias("line"))
 
 
 def write_lines(df: DataFrame, value: ColumnOrName, path: str) -> None:

@@ -217,6 +217,7 @@ def _files() -> list[tuple]:
 
 DATASETS = {
     "corpus_lines": numbered(
+        ["\ufefffirst in a file", "\ufefflater", "\ufeff\ufefftwice", "\ufeff"] * 2,
         ["a  A a.", "", "a\ta\fb", "x\vy x\xa0y", ' "quoted" back\\slash ', "Innsmouth Innsmouth. innsmouth"],
         ["Innsmouth  Innsmouth", "é e\u0301", "a  A a.", "🜁 ｚ", " \t ", "\x00 \x85", "w" * 70_000, "many " * 5000],
     ),

@@ -69,9 +69,12 @@ def test_count_files_are_unquoted_sorted_and_read_back_exactly(spark, tmp_path,
     assert sorted(rows(read_counts(spark, str(tmp_path)))) == sorted(counts)
 
 
-def test_a_key_may_begin_with_a_byte_order_mark(spark, tmp_path):
-    write_counts(frame(spark, {"word": "string", "cnt": "bigint"}, [("\ufeffa", 1)]), str(tmp_path))
-    assert rows(read_counts(spark, str(tmp_path))) == [("\ufeffa", 1)]
+def test_keys_may_begin_with_a_byte_order_mark(spark, tmp_path):
+    counts = [("\ufeffa", 1), ("\ufeffb", 2)]
+    write_counts(frame(spark, {"word": "string", "cnt": "bigint"}, counts), str(tmp_path))
+    assert rows(read_counts(spark, str(tmp_path))) == counts
+    [part] = tmp_path.glob("part-*")
+    assert part.read_text("utf-8-sig") == "\ufeffa\t1\n\ufeffb\t2\n"
 
 
 def test_writing_lines_replaces_earlier_output(spark, tmp_path):
