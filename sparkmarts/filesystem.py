@@ -1,5 +1,6 @@
 """Folder-level calls to whichever file system Spark resolves a path to."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -7,7 +8,8 @@ class Folder:
     """A path on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     @property
@@ -27,6 +29,33 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a glob."""
+        return sorted(status.getPath().toString() for status in self._files.globStatus(self._child(pattern)) or [])
+
+    def write_note(self, name: str, text: str) -> None:
+        """Add a small file, which appears whole or not at all."""
+        draft = self._child(f".{name}")
+        stream = self._files.create(draft)
+        try:
+            stream.write(bytearray(text, "utf-8"))
+        finally:
+            stream.close()
+        self._rename(draft, self._child(name))
+
+    def read_note(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def move_data_files(self, target: "Folder", prefix: str) -> None:
+        """Move the Parquet files to another folder of the same file system, with ``prefix`` before their names."""
+        for name in self.names():
+            if name.endswith(".parquet"):
+                self._rename(self._child(name), target._child(prefix + name))
+
     def total_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
@@ -34,6 +63,13 @@ class Folder:
         """Delete the folder. Meant only for folders that the running job made itself."""
         self._files.delete(self._path, True)
 
+    def _child(self, name: str) -> JavaObject:
+        return self._jvm.org.apache.hadoop.fs.Path(self._path, name)
+
+    def _rename(self, source: JavaObject, target: JavaObject) -> None:
+        if not self._files.rename(source, target):
+            raise OSError(f"Could not move {source} to {target}")
+
 
 def require_separate(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Refuse an output folder whose replacement would take the input with it."""
@@ -45,3 +81,11 @@ def require_separate(spark: SparkSession, input_path: str, output_path: str) ->
 def file_count(df: DataFrame) -> int:
     """The number of files that ``df`` reads, without fetching their names into Python."""
     return len(df._jdf.inputFiles())
+
+
+def file_listing(df: DataFrame) -> DataFrame:
+    """The ``path`` of every file that ``df`` reads. It is the list that Spark plans the scan with, left in the JVM."""
+    spark = df.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("path")

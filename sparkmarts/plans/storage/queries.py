@@ -10,7 +10,7 @@ from sparkmarts.plans.persons.jobs import BY_BIRTH, BY_REGION, BY_REGION_TUNED
 from sparkmarts.plans.replicas.jobs import CONTRACTS_LAYOUT
 from sparkmarts.plans.storage import reports
 from sparkmarts.plans.storage.advice import advise_layout, write_candidates
-from sparkmarts.sources import maintenance
+from sparkmarts.sources import maintenance, retention
 from sparkmarts.sources.datasets import CONTRACT_COPIES, METRIC_SAMPLES, PERSONS, STOCK_PRICES
 from sparkmarts.sources.layout import Compression, Layout
 from sparkmarts.sources.tables import Database, import_dataset
@@ -92,10 +92,11 @@ def register_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def contracts_file_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a monthly contracts table of small files, and count its live and its superseded files."""
-    table = Database.scratch(spark, "contracts").table("contracts", CONTRACTS_LAYOUT)
-    maintenance.store_unmerged(CONTRACT_COPIES.read(spark, data_dir), table)
-    before = maintenance.live_files(table)
-    maintenance.compact(table)
-    return maintenance.file_states(before, maintenance.live_files(table))
+def merged_file_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge monthly contracts and metrics tables of small files, and count each one's live and superseded files."""
+    database, layouts = Database.scratch(spark, "merges"), {"contracts": CONTRACTS_LAYOUT, "metrics": METRICS_LAYOUT}
+    tables = [database.table(name, layout) for name, layout in layouts.items()]
+    for table, dataset in zip(tables, (CONTRACT_COPIES, METRIC_SAMPLES)):
+        maintenance.store_unmerged(dataset.read(spark, data_dir), table)
+        maintenance.compact(table)
+    return retention.file_states(tables).select("table_name", "active_files", "inactive_files")

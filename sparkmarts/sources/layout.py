@@ -24,6 +24,10 @@ class Partitioning:
     def by_month(cls, time_column: str) -> "Partitioning":
         return cls(MONTH_KEY, f"year({time_column}) * 100 + month({time_column})")
 
+    @classmethod
+    def by_hash(cls, key: str, buckets: int) -> "Partitioning":
+        return cls("bucket", f"pmod(hash({key}), {buckets})")
+
     def add_to(self, df: DataFrame) -> DataFrame:
         return df.withColumn(self.column, F.expr(f"coalesce({self.expression}, 0)"))
 

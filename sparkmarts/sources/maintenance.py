@@ -3,11 +3,9 @@
 import math
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmarts.filesystem import Folder
 from sparkmarts.operators.ordering import sort_into_ranges
 from sparkmarts.session import tuned_session
 from sparkmarts.sources.tables import Table, ddl_of
@@ -16,7 +14,6 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Repeated rows compress to almost nothing, so bytes alone would not bound what one task has to sort.
 MAX_FILE_ROWS = 64_000_000
 
-SINK_LOG = "_spark_metadata"
 MERGED_SUFFIX = "-merged"
 
 _SMALL_FILES_PER_TABLE = 24
@@ -67,10 +64,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Partiti
     that an earlier run merged and that have gained no surplus file are skipped, so a run after a stop does only
     what is left.
 
-    A table that a stream fills is rewritten whole and leaves that stream's file log, so compact it only after the
-    stream has ended for good.
+    Stop a stream that fills the table first. It can resume from its checkpoint afterwards.
     """
-    streamed = is_stream_sink(table)
     found = partition_files(table)
     wanted = {
         part.partition: part.files_needed(target_bytes)
@@ -88,9 +83,6 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Partiti
             rows = stored.where(partition == value)
             spread = sort_into_ranges(rows, order, files) if order else rows.repartition(files)
             table.swap_in(spread, [value], MERGED_SUFFIX)
-    if streamed and table.layout.partitioning:
-        # Until the table leaves the folder with the file log, readers go by the log and not by the new partitions.
-        table.set_root()
     return found
 
 
@@ -100,15 +92,15 @@ def partition_files(table: Table) -> list[PartitionFiles]:
     def per_file(field: str) -> Column:
         return F.when(F.col("_metadata.row_index") == 0, F.col(f"_metadata.{field}"))
 
-    size, merged = per_file("file_size"), per_file("file_path").rlike(rf"/{table.name}-\w+{MERGED_SUFFIX}/")
+    size, merged = per_file("file_size"), is_merged_file(per_file("file_path"))
     partitions = table.read().groupBy(_partition_of(table).alias("partition"))
     sizes = partitions.agg(F.count(size), F.sum(size), F.count("*"), F.bool_and(merged))
     return [PartitionFiles(*row) for row in sorted(sizes.collect())]
 
 
-def is_stream_sink(table: Table) -> bool:
-    """Whether a stream's file log, and not the catalog, decides which files make up the table."""
-    return Folder(table.spark, f"{table.location()}/{SINK_LOG}").exists()
+def is_merged_file(path: Column) -> Column:
+    """Whether :func:`compact` wrote a file. Those that a stream later adds beside it have other names."""
+    return path.rlike(rf"{MERGED_SUFFIX}/(\w+=[^/]+/)?part-[^/]+$")
 
 
 def store_unmerged(df: DataFrame, table: Table) -> None:
@@ -118,30 +110,5 @@ def store_unmerged(df: DataFrame, table: Table) -> None:
     replace(table, layout=table.layout.unmerged(file_rows)).overwrite(df)
 
 
-def live_files(table: Table) -> DataFrame:
-    """The ``path`` of every file that the table reads now."""
-    return _paths_of(table.read())
-
-
-def superseded_files(table: Table) -> DataFrame:
-    """The ``path`` of every file that was written for the table and that it no longer reads.
-
-    Ask only while nothing writes to the table: the files of an unfinished write look the same.
-    """
-    listing = table.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return _paths_of(listing.load(table.folders_glob())).join(live_files(table), "path", "left_anti")
-
-
-def file_states(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row from two lists of paths: ``active_files`` in use now, and ``inactive_files`` in use only before."""
-    files = before.select("path").join(after.select("path", F.lit(True).alias("live")), "path", "full")
-    return files.agg(F.count("live").alias("active_files"), F.count_if(F.isnull("live")).alias("inactive_files"))
-
-
 def _partition_of(table: Table) -> Column:
     return F.col(table.layout.partitioning.column) if table.layout.partitioning else F.lit(0)
-
-
-def _paths_of(df: DataFrame) -> DataFrame:
-    """The file names that Spark has already listed in order to plan a scan of ``df``."""
-    return df.sparkSession.createDataFrame(pa.table({"path": pa.array(df.inputFiles(), pa.string())}))

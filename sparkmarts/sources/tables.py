@@ -4,13 +4,14 @@ Plain Parquet has no transactions, and overwriting a folder in place shows reade
 contents always go to a new folder, ``<database>/<table>-<stamp>``, and become visible when one catalog statement
 points the table or partition at it. A job that stops before that statement has changed nothing.
 
-Nothing here deletes data. The tables are external, and ``maintenance.superseded_files`` lists what they have left.
-A table takes one writer at a time.
+Nothing here deletes data. The tables are external, and a folder that a table leaves gets a mark with the time, by
+which ``retention`` finds it. A table takes one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Collection, Mapping
+import time
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -24,6 +25,11 @@ from sparkmarts.workspace import scratch_folder, unique_stamp
 
 # The table property in which a table keeps its layout, so that maintenance jobs need not be told.
 LAYOUT_PROPERTY = "sparkmarts.layout"
+# The mark in a folder that a table has left, before the microseconds since 1970. Readers skip names with an underscore.
+SUPERSEDED_MARK = "_superseded_"
+
+# The names of the table folders that this process has made. No others may ever be removed.
+OWN_FOLDERS: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -85,10 +91,9 @@ class Table:
         table = cls.named(spark, qualified_name)
         if not table.exists():
             raise ValueError(f"The catalog has no table {table}")
-        details = table._details()
-        if layout := details.get("table_properties", {}).get(LAYOUT_PROPERTY):
+        if layout := table.get_property(LAYOUT_PROPERTY):
             return replace(table, layout=Layout.from_json(layout))
-        if details.get("partition_columns"):
+        if table._details().get("partition_columns"):
             raise ValueError(f"{table} is partitioned but records no layout that says how")
         return table
 
@@ -122,11 +127,30 @@ class Table:
         """Forget the cached file list, after a stream or another session has written."""
         self.spark.catalog.refreshTable(str(self))
 
+    def get_property(self, name: str) -> str | None:
+        return self._details().get("table_properties", {}).get(name)
+
+    def set_property(self, name: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self} SET TBLPROPERTIES ({_quoted(name)} = {_quoted(value)})")
+
     def location(self) -> str:
+        """The table's own folder. A partitioned table has only those partitions there that appends began."""
         return self._details()["location"]
 
+    def folders(self) -> dict[int, str]:
+        """The folder that holds each partition. An unpartitioned table is partition 0."""
+        if not self.layout.partitioning:
+            return {0: self.location()}
+        state = self.spark._jsparkSession.sessionState()
+        name, all_of_them = state.sqlParser().parseTableIdentifier(str(self)), self.spark._jvm.scala.Option.empty()
+        listed, folders = state.catalog().listPartitions(name, all_of_them).iterator(), {}
+        while listed.hasNext():
+            partition = listed.next()
+            folders[int(partition.spec().head()._2())] = unquote(partition.location().toString())
+        return folders
+
     def partitions(self) -> set[int]:
-        return {int(row[0].partition("=")[2]) for row in self.spark.sql(f"SHOW PARTITIONS {self}").collect()}
+        return set(self.folders())
 
     def create_if_absent(self, schema: str) -> None:
         """Declare an empty table from DDL, which may give columns a ``DEFAULT``. Creates the database if needed."""
@@ -134,9 +158,16 @@ class Table:
             self.database.create_if_absent()
             self._declare(schema, self._new_empty_folder())
 
+    def drop(self) -> None:
+        """Take the table out of the catalog if it is there. Its files stay."""
+        if self.exists():
+            if layout := self.get_property(LAYOUT_PROPERTY):
+                self._mark_superseded(replace(self, layout=Layout.from_json(layout)).folders().values())
+            self.spark.sql(f"DROP TABLE {self}")
+
     def recreate(self, schema: str) -> None:
         """Drop the table if it exists and declare it again, empty."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self}")
+        self.drop()
         self.create_if_absent(schema)
 
     def recreate_like(self, other: "Table") -> None:
@@ -161,12 +192,15 @@ class Table:
         """Add rows, matching columns by name; omitted columns take their default. Earlier files stay untouched."""
         # Spark would fill these in only at the very end, too late for a layout that sorts or partitions by them.
         defaults = {
-            field.name: F.expr(field.metadata["CURRENT_DEFAULT"])
-            for field in self.read().schema
-            if "CURRENT_DEFAULT" in field.metadata and field.name not in df.columns
+            field.name: F.expr(field.metadata.get("CURRENT_DEFAULT", "NULL")).cast(field.dataType)
+            for field in self.read_data().schema
+            if field.name.lower() not in map(str.lower, df.columns)
         }
         arranged = self.layout.arrange(df.withColumns(defaults), rows)
-        self.spark.sql(f"INSERT INTO {self} BY NAME SELECT * FROM {{arranged}}", arranged=arranged)
+        # A stream's batches belong to a session of their own, which may remember where the table used to be.
+        df.sparkSession.catalog.refreshTable(str(self))
+        df.sparkSession.sql(f"INSERT INTO {self} BY NAME SELECT * FROM {{arranged}}", arranged=arranged)
+        self.refresh()
 
     def append_row(self, **values: Column | object) -> None:
         """Add one row of literal values or constant expressions."""
@@ -186,51 +220,58 @@ class Table:
 
         ``suffix`` ends the new folder's name.
         """
-        if self.exists():
+        existed = self.exists()
+        if existed:
             arranged = arranged.to(self.read().schema)
         else:
             self.database.create_if_absent()
-        folder = self._new_folder() + suffix
-        writer = arranged.write.options(**self.layout.writer_options())
-        writer.parquet(folder, partitionBy=self.layout.partition_columns or None)
-
-        if not self.layout.partitioning:
-            self.attach(folder, ddl_of(arranged))
-            return folder
-        written = self._partitions_in(folder)
-        if partitions is not None and (stray := written - set(partitions)):
+        folder = self._new_folder(suffix)
+        self.write_files(arranged, folder)
+        written = self._folders_in(folder)
+        if partitions is not None and (stray := written.keys() - set(partitions)):
             raise ValueError(f"Rows for {self} fall outside the partitions to replace: {sorted(stray)}")
-        self.attach(folder, ddl_of(arranged.drop(*self.layout.partition_columns)))
-        if emptied := sorted(set(self.partitions() if partitions is None else partitions) - written):
-            self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS " + ", ".join(map(self._partition_spec, emptied)))
-        return folder
 
-    def attach(self, folder: str, schema: str) -> None:
-        """Point the table, or those of its partitions that ``folder`` holds, at files that are already written.
+        if not existed:
+            self.attach(ddl_of(arranged.drop(*self.layout.partition_columns)), folder)
+        elif self.layout.partitioning:
+            self._replace_partitions(self.partitions() if partitions is None else partitions, written)
+        else:
+            self._mark_superseded([self.location()])
+            self._set_root(folder)
+        return folder
 
-        An absent table is declared with ``schema``.
-        """
-        is_new = not self.exists()
-        if is_new:
-            self._declare(schema, folder)
-        if self.layout.partitioning:
-            self._attach_partitions(folder, set() if is_new else self.partitions())
-        elif not is_new:
-            self.set_root(folder)
+    def drop_partitions(self, partitions: Collection[int]) -> None:
+        """Take partitions out of the table. No file is read or written."""
+        self._replace_partitions(partitions, {})
 
-    def set_root(self, folder: str | None = None) -> None:
-        """Make ``folder``, or else a new and empty one, the table's own. Partitions stay where they are."""
-        self.spark.sql(f"ALTER TABLE {self} SET LOCATION {_quoted(folder or self._new_empty_folder())}")
+    def write_files(self, arranged: DataFrame, folder: str) -> None:
+        """Write rows that have their partition column to a new folder, in the table's format."""
+        writer = arranged.write.options(**self.layout.writer_options())
+        writer.parquet(folder, partitionBy=self.layout.partition_columns or None)
 
-    def folders_glob(self) -> str:
-        """A pattern for every folder that was ever made for this table."""
-        return f"{self.database.folder()}/{self.name}-*"
+    def adopt(self, folder: str, prefix: str) -> None:
+        """Append what :meth:`write_files` left in ``folder`` by moving it in. A second call moves the rest."""
+        staged, targets = self._folders_in(folder), self.folders()
+        added = {value: self._partition_folder(self.location(), value) for value in staged.keys() - targets.keys()}
+        for target in added.values():
+            Folder(self.spark, target).create()
+        self._add_partitions(added)
+        for value, source in staged.items():
+            Folder(self.spark, source).move_data_files(Folder(self.spark, (targets | added)[value]), prefix)
+        self.refresh()
+
+    def attach(self, schema: str, root: str, partitions: Mapping[int, str] | None = None) -> None:
+        """Declare the absent table over files that exist: those in ``root``, and ``partitions`` that lie elsewhere."""
+        self._declare(schema, root)
+        if self.layout.partitioning:
+            self._add_partitions({**self._folders_in(root), **(partitions or {})})
 
     def _details(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self} AS JSON").collect()[0][0])
 
-    def _new_folder(self) -> str:
-        return self.folders_glob().removesuffix("*") + unique_stamp()
+    def _new_folder(self, suffix: str = "") -> str:
+        OWN_FOLDERS.add(name := f"{self.name}-{unique_stamp()}{suffix}")
+        return f"{self.database.folder()}/{name}"
 
     def _new_empty_folder(self) -> str:
         folder = self._new_folder()
@@ -247,24 +288,43 @@ class Table:
         clauses.append(f"TBLPROPERTIES ('{LAYOUT_PROPERTY}' = {_quoted(self.layout.to_json())})")
         self.spark.sql(" ".join(clauses))
 
-    def _partitions_in(self, folder: str) -> set[int]:
-        prefix = f"{self.layout.partitioning.column}="
-        return {int(name[len(prefix) :]) for name in Folder(self.spark, folder).names() if name.startswith(prefix)}
+    def _set_root(self, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self} SET LOCATION {_quoted(folder)}")
+
+    def _partition_folder(self, parent: str, value: int | str) -> str:
+        return f"{parent}/{self.layout.partitioning.column}={value}"
+
+    def _folders_in(self, folder: str) -> dict[int, str]:
+        if not self.layout.partitioning:
+            return {0: folder}
+        values = (name.partition("=")[2] for name in Folder(self.spark, folder).names() if "=" in name)
+        return {int(value): self._partition_folder(folder, value) for value in values}
 
     def _partition_spec(self, value: int) -> str:
         return f"PARTITION ({self.layout.partitioning.column} = {value})"
 
-    def _attach_partitions(self, folder: str, existing: set[int]) -> None:
-        added = []
-        for value in sorted(self._partitions_in(folder)):
-            location = f"LOCATION {_quoted(f'{folder}/{self.layout.partitioning.column}={value}')}"
-            if value in existing:
-                self.spark.sql(f"ALTER TABLE {self} {self._partition_spec(value)} SET {location}")
-            else:
-                added.append(f"{self._partition_spec(value)} {location}")
-        if added:
+    def _add_partitions(self, folders: Mapping[int, str]) -> None:
+        if folders:
+            added = (f"{self._partition_spec(value)} LOCATION {_quoted(folder)}" for value, folder in folders.items())
             self.spark.sql(f"ALTER TABLE {self} ADD {' '.join(added)}")
 
+    def _replace_partitions(self, replaced: Collection[int], written: Mapping[int, str]) -> None:
+        left = {value: folder for value, folder in self.folders().items() if value in replaced}
+        if left and self.location() in {folder.rpartition("/")[0] for folder in left.values()}:
+            # An append begins a partition under the root, where it would find the old files and bring them back.
+            self._set_root(self._new_empty_folder())
+        self._mark_superseded(left.values())
+        for value in sorted(left.keys() & written.keys()):
+            self.spark.sql(f"ALTER TABLE {self} {self._partition_spec(value)} SET LOCATION {_quoted(written[value])}")
+        self._add_partitions({value: folder for value, folder in written.items() if value not in left})
+        if emptied := sorted(left.keys() - written.keys()):
+            self.spark.sql(f"ALTER TABLE {self} DROP " + ", ".join(map(self._partition_spec, emptied)))
+
+    def _mark_superseded(self, folders: Iterable[str]) -> None:
+        """Called just before the table leaves them. A mark means nothing while the table still reads its folder."""
+        for folder in folders:
+            Folder(self.spark, f"{folder}/{SUPERSEDED_MARK}{time.time_ns() // 1000}").create()
+
 
 def ddl_of(df: DataFrame) -> str:
     """The DDL for a table that can hold the rows of ``df``."""

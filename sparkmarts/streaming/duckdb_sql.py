@@ -9,6 +9,8 @@ INGESTED_ROWS = f"SELECT * EXCLUDE (batch_id, feed), {month_key('dt_create')} AS
 
 DISTINCT_INGESTED_ROWS = f"SELECT DISTINCT * FROM ({INGESTED_ROWS})"
 
+ROWS_AROUND_A_MERGE = f"SELECT *, dt_create < TIMESTAMP '2025-11-20' AS merged FROM ({INGESTED_ROWS})"
+
 BULK_LOADED_ROWS = f"SELECT * REPLACE (TIMESTAMP '2025-12-14' AS dt_create, 202512 AS month_key) FROM ({INGESTED_ROWS})"
 
 MONTHLY_CONTROL_TOTALS = f"""

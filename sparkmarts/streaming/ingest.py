@@ -11,24 +11,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkmarts.filesystem import Folder
 from sparkmarts.functions.dates import load_time_sql
-from sparkmarts.operators.aggregates import row_counts, stack_labelled
 from sparkmarts.operators.repeats import distinct_by_digest
 from sparkmarts.sources.datasets import INGEST_ROWS, PAYLOAD_COLUMNS, schema_of
 from sparkmarts.sources.layout import MONTH_KEY, Layout, Partitioning
-from sparkmarts.sources.maintenance import TARGET_FILE_BYTES, compact, file_states, live_files
+from sparkmarts.sources.maintenance import TARGET_FILE_BYTES, compact
+from sparkmarts.sources.retention import file_states
 from sparkmarts.sources.tables import Database, Table, with_defaults
 from sparkmarts.streaming.sinks import ON_ARRIVAL, UNTIL_DRAINED, Trigger, append_to_table, await_all, open_target
 from sparkmarts.streaming.sources import Inbox
 
 DATA_COLUMNS = {"dt_create": "timestamp_ntz", **PAYLOAD_COLUMNS}
 
-# Streams cannot sort, so rows get this order when the table is compacted.
+# Streams do not sort, so rows get this order when the table is compacted.
 INGEST_LAYOUT = Layout(("dt_create", "int_1"), Partitioning.by_month("dt_create"), task_rows=400_000)
 
 MODES = ("direct", "buffered", "distinct")
 SMALL_FEED = "small"
 BUFFER_BYTES = 10 * 1024 * 1024
-BACKLOG_FLUSHES = 4
 
 
 @dataclass(frozen=True)
@@ -46,11 +45,6 @@ class Buffer:
         """The inbox, read a bufferful at a time."""
         return replace(inbox, files_per_batch=None, bytes_per_batch=self.size)
 
-    def for_backlog(self, inbox: Inbox) -> "Buffer":
-        """This buffer, enlarged where needed so that what already waits is cleared in a few flushes."""
-        backlog = Folder(inbox.spark, inbox.path).total_bytes()
-        return replace(self, size=max(self.size, backlog // BACKLOG_FLUSHES))
-
     def writers(self, cores: int) -> int:
         """The tasks that share a month in one flush: one for a usual buffer, and as many as can be busy for more."""
         return max(math.ceil(self.size / TARGET_FILE_BYTES), min(cores, self.size // BUFFER_BYTES))
@@ -81,17 +75,19 @@ def ingest_distinct(feed: DataFrame, table: Table, checkpoint: str, trigger: Tri
     return append_to_table(distinct_by_digest(feed.select(*DATA_COLUMNS)), table, checkpoint, trigger)
 
 
-def ingest_inbox(inbox: Inbox, table: Table, checkpoint: str, mode: str, drain: bool = False) -> StreamingQuery:
+def ingest_inbox(
+    inbox: Inbox, table: Table, checkpoint: str, mode: str, drain: bool = False, buffer: Buffer = Buffer()
+) -> StreamingQuery:
     """Start ingesting an inbox in one of the ``MODES``, creating the table if absent.
 
-    With ``drain``, the stream stores what is waiting and ends.
+    With ``drain``, the stream stores what is waiting and ends. The buffered mode keeps to ``buffer`` however much is
+    waiting, so choose a larger one for a large backlog.
     """
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {MODES}, not {mode!r}")
     open_target(table, ingest_schema(), checkpoint)
     schema = schema_of(DATA_COLUMNS)
     if mode == "buffered":
-        buffer = Buffer().for_backlog(inbox) if drain else Buffer()
         feed = buffer.over(inbox).rows(schema)
         return ingest_buffered(feed, table, checkpoint, buffer, UNTIL_DRAINED if drain else buffer.trigger)
     start = ingest_distinct if mode == "distinct" else ingest_direct
@@ -103,35 +99,24 @@ def side_by_side_targets(database: Database) -> tuple[Table, Table]:
     return ingest_table(database, "small_target"), ingest_table(database, "big_target")
 
 
-def ingest_side_by_side(inbox: Inbox, database: Database, checkpoint: str) -> DataFrame:
+def ingest_side_by_side(inbox: Inbox, database: Database, checkpoint: str, buffer: Buffer = Buffer()) -> DataFrame:
     """Ingest the small feed directly and all others through a buffer, at the same time, then merge both tables.
 
     Returns each table's rows and its live and superseded files. A new ``checkpoint`` recreates the tables; with
     that of a stopped run, the work resumes where it was.
     """
-    spark = inbox.spark
     small, big = targets = side_by_side_targets(database)
-    if Folder(spark, checkpoint).names():
+    if Folder(inbox.spark, checkpoint).names():
         for table in targets:
             open_target(table, ingest_schema(), f"{checkpoint}/{table.name}")
     else:
         small.recreate(ingest_schema())
         big.recreate_like(small)
 
-    # The list of streamed files is written once both streams have ended, so it also marks that they have.
-    streamed_files = f"{checkpoint}/streamed_files"
-    if not Folder(spark, f"{streamed_files}/_SUCCESS").exists():
-        _drain_side_by_side(inbox, small, big, checkpoint)
-        written = stack_labelled({table.name: live_files(table) for table in targets}, "table_name")
-        written.write.mode("append").parquet(streamed_files)
-
-    before = spark.read.schema("table_name string, path string").parquet(streamed_files).distinct()
-    states = {}
+    _drain_side_by_side(inbox, small, big, checkpoint, buffer)
     for table in targets:
         compact(table)
-        states[table.name] = file_states(before.where(F.col("table_name") == table.name), live_files(table))
-    rows = row_counts({table.name: table.read() for table in targets})
-    return rows.join(stack_labelled(states, "table_name"), "table_name")
+    return file_states(targets).selectExpr("table_name", "active_rows AS rows_cnt", "active_files", "inactive_files")
 
 
 def compact_months(table: Table) -> DataFrame:
@@ -152,10 +137,10 @@ def compact_months(table: Table) -> DataFrame:
     return report.select(*months.columns[:-1], "files_before", "files_after")
 
 
-def _drain_side_by_side(inbox: Inbox, small: Table, big: Table, checkpoint: str) -> None:
+def _drain_side_by_side(inbox: Inbox, small: Table, big: Table, checkpoint: str, buffer: Buffer) -> None:
     """Store everything that waits. A stream that is stopped looks like one that has ended, so rows are counted."""
     delivered = inbox.spark.read.schema(INGEST_ROWS.schema).parquet(inbox.path).count()
-    buffer, is_small = Buffer().for_backlog(inbox), F.col("feed").eqNullSafe(SMALL_FEED)
+    is_small = F.col("feed").eqNullSafe(SMALL_FEED)
     small_feed = inbox.rows(INGEST_ROWS.schema).where(is_small)
     other_feeds = buffer.over(inbox).rows(INGEST_ROWS.schema).where(~is_small)
     await_all(

@@ -9,8 +9,7 @@ from sparkmarts.plans.catalog.marts import release_counts
 from sparkmarts.plans.catalog.staging import TITLE_CSV, TYPED_COLUMNS, type_titles
 from sparkmarts.plans.metrics.summaries import hourly_summary
 from sparkmarts.plans.prices.analyses import peaks_and_latest
-from sparkmarts.plans.prices.jobs import HISTORY_LAYOUT
-from sparkmarts.plans.prices.staging import DAY_KEY, latest_days
+from sparkmarts.plans.prices.staging import DAY_KEY, PRICE_CSV, type_prices
 from sparkmarts.plans.querylog.reports import run_balances
 from sparkmarts.plans.replicas.comparison import daily_lag
 from sparkmarts.plans.words.counts import count_words
@@ -18,25 +17,28 @@ from sparkmarts.sources.datasets import schema_of
 from sparkmarts.sources.layout import Layout, Partitioning
 from sparkmarts.sources.tables import Table
 from sparkmarts.streaming.sinks import (
+    FOLD_EVERY,
     ON_ARRIVAL,
-    CurrentTable,
+    Appender,
+    ChangeLog,
     Trigger,
-    append_to_table,
+    for_each_batch,
     keep_current,
-    on_updates,
     open_target,
 )
-from sparkmarts.workspace import cached
+from sparkmarts.workspace import Intermediates, cached
 
 # Kept by month, the hourly summary has only the months with new measurements rewritten.
 HOURLY_LAYOUT = Layout(partitioning=Partitioning.by_month("hour_start"))
 
 
 def follow_word_counts(
-    lines: DataFrame, table: Table, checkpoint: str, trigger: Trigger = ON_ARRIVAL
+    lines: DataFrame, table: Table, checkpoint: str, trigger: Trigger = ON_ARRIVAL, fold_every: int = FOLD_EVERY
 ) -> StreamingQuery:
     """Keep a count per word of a stream of text lines."""
-    return keep_current(count_words(lines), table, ["word"], checkpoint, trigger)
+    counts = count_words(lines)
+    stored = ChangeLog(table, counts, ["word"], checkpoint, fold_every=fold_every)
+    return for_each_batch(counts, stored.record, checkpoint, trigger)
 
 
 def follow_hourly_metrics(
@@ -46,9 +48,13 @@ def follow_hourly_metrics(
     return keep_current(hourly_summary(metrics), table, ["hour_start", "str_val"], checkpoint, trigger)
 
 
-def follow_open_queries(log: DataFrame, table: Table, checkpoint: str, trigger: Trigger = ON_ARRIVAL) -> StreamingQuery:
+def follow_open_queries(
+    log: DataFrame, table: Table, checkpoint: str, trigger: Trigger = ON_ARRIVAL, fold_every: int = FOLD_EVERY
+) -> StreamingQuery:
     """Keep a list of the statement ids whose starts and ends differ in number. An id that balances leaves it."""
-    return keep_current(run_balances(log), table, ["query_id"], checkpoint, trigger, keep=F.isnotnull("status"))
+    balances = run_balances(log)
+    stored = ChangeLog(table, balances, ["query_id"], checkpoint, keep="status IS NOT NULL", fold_every=fold_every)
+    return for_each_batch(balances, stored.record, checkpoint, trigger)
 
 
 def follow_copy_lag(
@@ -60,31 +66,51 @@ def follow_copy_lag(
 
 def follow_titles(
     csv_lines: DataFrame, typed: Table, mart: Table, checkpoint: str, trigger: Trigger = ON_ARRIVAL
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append the valid titles of arriving CSV lines to ``typed``, and keep their count by year and type in ``mart``."""
-    titles = type_titles(TITLE_CSV.parse(csv_lines))
-    open_target(typed, schema_of(TYPED_COLUMNS), f"{checkpoint}/typed")
-    return (
-        append_to_table(titles, typed, f"{checkpoint}/typed", trigger),
-        keep_current(release_counts(titles), mart, ["release_year", "type"], f"{checkpoint}/mart", trigger),
-    )
+) -> StreamingQuery:
+    """Append the valid titles of arriving CSV lines to ``typed``, and keep their count by year and type in ``mart``.
+
+    Each delivery is parsed once and feeds both.
+    """
+    titles, keys = type_titles(TITLE_CSV.parse(csv_lines)), ["release_year", "type"]
+    open_target(typed, schema_of(TYPED_COLUMNS), checkpoint)
+    append, counts = Appender(typed, checkpoint), ChangeLog(mart, release_counts(titles), keys, checkpoint)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            append(batch, batch_id)
+            stored = counts.latest(counts.log.read()).withColumnRenamed("titles_cnt", "so_far")
+            # A count that this very batch wrote before a stop includes it already.
+            due = release_counts(batch).join(stored, keys, "left").where(~F.col("batch_id").eqNullSafe(batch_id))
+            counts.record(due.selectExpr(*keys, "titles_cnt + coalesce(so_far, 0) AS titles_cnt"), batch_id)
+
+    return for_each_batch(titles, apply, checkpoint, trigger)
 
 
 def follow_price_peaks(
-    numbered_lines: DataFrame, table: Table, checkpoint: str, trigger: Trigger = ON_ARRIVAL
+    numbered_lines: DataFrame,
+    table: Table,
+    checkpoint: str,
+    trigger: Trigger = ON_ARRIVAL,
+    fold_every: int = FOLD_EVERY,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Keep each company's peak-volume day and latest close as price lines and corrections arrive.
 
-    A correction can take a peak away, so a running maximum will not do. The latest row of every day is kept in
-    ``<table>_days``, and the companies of each batch (all of them, after a large one) are summarized again from there.
+    A correction can take a peak away, so a running maximum will not do. The lines are kept in ``<table>_days``, in
+    ``buckets`` partitions by company, and each batch's companies are summarized again from their buckets alone. The
+    stream itself has no state.
     """
-    latest = latest_days(numbered_lines)
-    days = CurrentTable(table.database.table(f"{table.name}_days", HISTORY_LAYOUT), latest, DAY_KEY, checkpoint)
-    peaks = CurrentTable(table, peaks_and_latest(days.table.read()), ["name"], checkpoint)
-
-    def apply(changes: DataFrame) -> None:
-        days.merge(changes)
-        with cached(peaks_and_latest(narrow_to_keys(days.table.read(), changes, ["name"]))) as summaries:
-            peaks.merge(summaries)
-
-    return on_updates(latest, apply, checkpoint, trigger)
+    order = ("file_id", "line_no")
+    prices = type_prices(PRICE_CSV.parse(numbered_lines)).select(*DAY_KEY, "close", "volume", *order)
+    by_company = table.database.table(f"{table.name}_days", Layout(("name",), Partitioning.by_hash("name", buckets)))
+    days = ChangeLog(by_company, prices, DAY_KEY, checkpoint, version=order, fold_every=fold_every)
+    peaks = ChangeLog(table, peaks_and_latest(prices), ["name"], checkpoint, fold_every=fold_every)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with Intermediates(table.spark, "prices") as steps:
+            delivered = steps.materialize(batch, reader=table.spark)
+            days.record(delivered, batch_id)
+            history = narrow_to_keys(days.log.touched_by(delivered)[0], delivered, ["name"])
+            peaks.record(peaks_and_latest(days.latest(history)), batch_id)
+
+    return for_each_batch(prices, apply, checkpoint, trigger)

@@ -1,5 +1,7 @@
 """Replay the datasets through the streaming jobs and read back the tables that result."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,12 @@ from sparkmarts.plans.catalog.jobs import TYPED_TABLE
 from sparkmarts.plans.replicas.jobs import HOST_A, HOST_B
 from sparkmarts.sources import datasets
 from sparkmarts.sources.datasets import AS_OF, INGEST_ROWS, Dataset
-from sparkmarts.sources.maintenance import store_unmerged
+from sparkmarts.sources.maintenance import compact, is_merged_file, store_unmerged
 from sparkmarts.sources.synthetic import PAYLOAD_KINDS, random_rows
 from sparkmarts.sources.tables import Database, Table
 from sparkmarts.streaming import ingest, marts
 from sparkmarts.streaming.sinks import UNTIL_DRAINED, await_all
-from sparkmarts.streaming.sources import replay, replay_lines
+from sparkmarts.streaming.sources import Pace, replay, replay_lines
 from sparkmarts.workspace import scratch_folder
 
 
@@ -48,6 +50,23 @@ def ingest_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.compact_months(table)
 
 
+def ingest_compact_resume(
+    spark: SparkSession, data_dir: str, merge_day: date = date(2025, 11, 20), buffer: ingest.Buffer = ingest.Buffer()
+) -> DataFrame:
+    """Ingest the rows made before a day, merge the table's files, and resume the same stream with the other rows."""
+    table, inbox_path, checkpoint = _new_ingest_table(spark), scratch_folder(spark, "inbox"), _checkpoint(spark)
+    rows, is_early = INGEST_ROWS.read(spark, data_dir), (F.col("dt_create").cast("date") < merge_day).eqNullSafe(True)
+
+    def deliver(arrivals: DataFrame) -> None:
+        inbox = Pace().send(arrivals, inbox_path)
+        await_all(ingest.ingest_inbox(inbox, table, checkpoint, "buffered", drain=True, buffer=buffer))
+
+    deliver(rows.where(is_early))
+    compact(table)
+    deliver(rows.where(~is_early))
+    return table.read().withColumn("merged", is_merged_file(F.col("_metadata.file_path")))
+
+
 def ingest_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds' payloads in one insert, letting the table stamp each row with the load time."""
     table = _new_ingest_table(spark)
@@ -74,7 +93,7 @@ def stream_titles_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database.scratch(spark, "catalog")
     mart = database.table("titles_by_type_and_release_year")
     lines = replay_lines(datasets.TITLE_CSV_LINES.read(spark, data_dir)).lines()
-    await_all(*marts.follow_titles(lines, database.table(TYPED_TABLE), mart, _checkpoint(spark), UNTIL_DRAINED))
+    await_all(marts.follow_titles(lines, database.table(TYPED_TABLE), mart, _checkpoint(spark), UNTIL_DRAINED))
     return mart.read()
 
 

@@ -1,18 +1,21 @@
 """Where streams go: appended to a table exactly once, or merged into a table that is kept current."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkmarts.filesystem import Folder, file_count
+from sparkmarts.filesystem import Folder
+from sparkmarts.operators.aggregates import best_per_group
 from sparkmarts.operators.merge import replace_by_key
 from sparkmarts.session import fallback_settings, is_local, shuffle_partitions
-from sparkmarts.sources.maintenance import SINK_LOG
+from sparkmarts.sources.retention import remove_own_superseded
 from sparkmarts.sources.tables import Table, ddl_of
-from sparkmarts.workspace import Intermediates
+from sparkmarts.workspace import Intermediates, unique_stamp
 
 Trigger = Mapping[str, object]
 
@@ -29,6 +32,11 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+FOLD_EVERY = 100
+# The table property that names the one stream which may append to a table.
+_STREAM_PROPERTY = "sparkmarts.stream"
+_STAGED_MARK = "_staged"
+
 
 def open_target(table: Table, schema: str, checkpoint: str) -> None:
     """Make sure that a stream's table exists: empty for a new stream, and with its rows for one that resumes.
@@ -38,112 +46,156 @@ def open_target(table: Table, schema: str, checkpoint: str) -> None:
     """
     if table.exists():
         return
-    table.database.create_if_absent()
-    folders = [f"{table.database.folder()}/{name}" for name in _folder_note(table, checkpoint).names()]
-    found = [folder for folder in folders if Folder(table.spark, folder).exists()]
-    if found != folders or (not found and _has_entries(table, f"{checkpoint}/commits")):
+    note = _FolderNotes(table, checkpoint).latest()
+    if not note and not _has_commits(table.spark, checkpoint):
+        table.create_if_absent(schema)
+    elif note and all(Folder(table.spark, folder).exists() for folder in (note["root"], *note["folders"].values())):
+        table.database.create_if_absent()
+        table.attach(schema, note["root"], {int(value): folder for value, folder in note["folders"].items()})
+        table.set_property(_STREAM_PROPERTY, _stream_id(table.spark, checkpoint))
+    else:
         raise RuntimeError(f"{table} is gone, so the stream cannot resume from {checkpoint}")
-    table.create_if_absent(schema)
-    for folder in folders:
-        if Folder(table.spark, f"{folder}/{SINK_LOG}").exists():
-            table.set_root(folder)
+
+
+class Appender:
+    """Appends the batches of one stream to an ordinary table, each exactly once.
+
+    A batch is written to a staging folder and marked complete, and its files are then moved into the table. After a
+    stop, the same batch moves only the files that are left. So the table needs no file log of its own, and can be
+    appended to, overwritten or compacted whenever the stream is not running.
+    """
+
+    def __init__(self, table: Table, checkpoint: str, files_per_partition: int | None = None) -> None:
+        """``files_per_partition`` gathers each batch into at most that many files per table partition."""
+        stream, owner = _stream_id(table.spark, checkpoint), table.get_property(_STREAM_PROPERTY)
+        if owner not in (None, stream):
+            raise RuntimeError(f"{table} was filled from another checkpoint than {checkpoint}")
+        if owner is None and _has_commits(table.spark, checkpoint):
+            raise RuntimeError(f"{table} was recreated, so the stream cannot resume from {checkpoint}")
+        table.set_property(_STREAM_PROPERTY, stream)
+        _FolderNotes(table, checkpoint).update()
+        self._table = table
+        self._columns = table.read_data().columns
+        self._files = files_per_partition
+        self._staging = f"{table.database.folder()}/{table.name}.staging/{stream}"
+        self._last_written: Folder | None = None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, attempts = self._table.spark, f"{self._staging}/{batch_id}"
+        if self._last_written:
+            # The stream has recorded the previous batch, so its emptied staging folder proves nothing any more.
+            self._last_written.remove()
+        self._last_written = None if Folder(spark, attempts).exists() else Folder(spark, attempts)
+        if marks := Folder(spark, attempts).find(f"*/{_STAGED_MARK}"):
+            staged = marks[0].removesuffix(f"/{_STAGED_MARK}")
+            # A stateful stream has to see the batch again all the same.
+            batch.write.format("noop").mode("append").save()
         else:
-            table.attach(folder, schema)
+            self._table.write_files(self._arranged(batch), staged := f"{attempts}/{unique_stamp()}")
+            Folder(spark, f"{staged}/{_STAGED_MARK}").create()
+        self._table.adopt(staged, prefix=f"batch-{batch_id}-")
+
+    def _arranged(self, batch: DataFrame) -> DataFrame:
+        layout, rows = self._table.layout, batch.select(*self._columns)
+        if layout.partitioning:
+            rows = layout.partitioning.add_to(rows)
+        if self._files:
+            rows = rows.withColumn("_file", F.spark_partition_id() % self._files)
+            rows = rows.repartition(shuffle_partitions(rows.sparkSession), *layout.partition_columns, "_file")
+        return rows.drop("_file")
 
 
 def append_to_table(
     stream: DataFrame, table: Table, checkpoint: str, trigger: Trigger, files_per_partition: int | None = None
 ) -> StreamingQuery:
-    """Start appending a stream to an existing table through Spark's file sink, which commits each batch atomically.
-
-    ``files_per_partition`` gathers each batch into at most that many files per table partition. Other sessions, and
-    this one, see new batches after ``Table.refresh``.
-    """
-    _require_matching_logs(table, checkpoint)
-    _folder_note(table, checkpoint, table.location()).create()
-    layout = table.layout
-    rows = stream.select(*table.read_data().columns)
-    if layout.partitioning:
-        rows = layout.partitioning.add_to(rows)
-    if files_per_partition:
-        rows = rows.withColumn("_file", F.spark_partition_id() % files_per_partition)
-        rows = rows.repartition(*layout.partition_columns, "_file").drop("_file")
-    writer = rows.writeStream.options(checkpointLocation=checkpoint, **layout.writer_options()).trigger(**trigger)
-    with _state_settings(stream.sparkSession):
-        query = writer.toTable(str(table), format="parquet", partitionBy=layout.partition_columns or None)
-    table.refresh()
-    return query
+    """Start appending a stream to an existing table. Other sessions see new batches after ``Table.refresh``."""
+    return for_each_batch(stream, Appender(table, checkpoint, files_per_partition), checkpoint, trigger)
 
 
 class CurrentTable:
-    """A table with one row per key, into which a stream merges the rows that each batch changed.
+    """A table with one row per key, of which each batch rewrites the partitions that it changed.
 
-    Changes carry whole new values and not increments, so merging a batch again after a failure does no harm.
+    That suits a mart that is small, or whose changes fall into few partitions. Changes carry whole new values and
+    not increments, so merging a batch again after a failure does no harm.
     """
 
-    def __init__(
-        self, table: Table, like: DataFrame, keys: Sequence[str], checkpoint: str, keep: Column | None = None
-    ) -> None:
-        """Open ``table`` with the columns of ``like``. A changed row that fails the condition ``keep`` leaves it."""
-        if keep is not None and table.layout.partitioning:
-            raise ValueError("Rows can leave only an unpartitioned table")
+    def __init__(self, table: Table, like: DataFrame, keys: Sequence[str], checkpoint: str) -> None:
+        """Open ``table`` with the columns of ``like``."""
         open_target(table, ddl_of(like), checkpoint)
-        self.table = table
+        self._table = table
         self._keys = keys
-        self._checkpoint = checkpoint
-        self._keep = F.lit(True) if keep is None else keep
-        self._live_parts: dict[str, set[int]] = {}
-
-    def merge(self, changes: DataFrame) -> None:
-        """Rewrite the partitions that ``changes`` touch. ``changes`` is read more than once."""
-        stored, partitions = self.table.touched_by(changes)
-        merged = self.table.layout.arrange(replace_by_key(stored, changes, self._keys).where(self._keep))
-        if partitions:
-            # Otherwise every state partition would leave a file in every table partition, batch after batch.
-            merged = merged.hint("rebalance", *self.table.layout.partition_columns)
-        folder = self.table.swap_in(merged, partitions)
-        _folder_note(self.table, self._checkpoint, folder).create()
-        self._tidy(folder, {0} if partitions is None else set(partitions))
-
-    def _tidy(self, new_folder: str, replaced: set[int]) -> None:
-        """Remove the folders that this object wrote, one merge after the last of their partitions was replaced."""
-        for folder, parts in list(self._live_parts.items()):
-            if not parts:
-                _folder_note(self.table, self._checkpoint, folder).remove()
-                Folder(self.table.spark, folder).remove()
-                del self._live_parts[folder]
-            parts -= replaced
-        self._live_parts[new_folder] = replaced
-
-
-def on_updates(
-    aggregate: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, trigger: Trigger
-) -> StreamingQuery:
-    """Start a streaming aggregate and hand ``apply`` the result rows that each batch changed.
-
-    They are written out first. Every read of the batch itself would update the state store again.
+        self._notes = _FolderNotes(table, checkpoint)
+
+    def merge(self, batch: DataFrame, _batch_id: int) -> None:
+        """The batch is written out first, since every read of it would update the state store again."""
+        table, began = self._table, datetime.now(UTC)
+        with Intermediates(table.spark, "changes") as steps:
+            changes = steps.materialize(batch, reader=table.spark)
+            stored, partitions = table.touched_by(changes)
+            merged = table.layout.arrange(replace_by_key(stored, changes, self._keys))
+            if partitions:
+                # Otherwise every state partition would leave a file in every table partition, batch after batch.
+                merged = merged.hint("rebalance", *table.layout.partition_columns)
+            table.swap_in(merged, partitions)
+        self._notes.update()
+        remove_own_superseded(table, began)
+
+
+class ChangeLog:
+    """A mart with one row per key, of which a batch writes nothing but the rows that it changed.
+
+    The changes are appended to the table ``<mart>_log``, and the mart is a view of each key's row with the greatest
+    ``version``. Appending a batch again thus changes nothing. Every ``fold_every`` batches, outdated rows are
+    dropped from the log.
     """
-    spark = aggregate.sparkSession
 
-    def process(changes: DataFrame, _batch_id: int) -> None:
-        with Intermediates(spark, "changes") as steps:
-            apply(steps.materialize(changes, reader=spark))
-
-    writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    with _state_settings(spark):
-        return writer.foreachBatch(process).start()
+    def __init__(
+        self,
+        mart: Table,
+        like: DataFrame,
+        keys: Sequence[str],
+        checkpoint: str,
+        version: Sequence[str] = ("batch_id",),
+        keep: str = "true",
+        fold_every: int = FOLD_EVERY,
+    ) -> None:
+        """Open ``mart`` with the columns of ``like``. A key whose row fails the SQL condition ``keep`` is not shown."""
+        self.log = mart.database.table(f"{mart.name}_log", mart.layout)
+        open_target(self.log, f"{ddl_of(like)}, batch_id bigint", checkpoint)
+        self._notes = _FolderNotes(self.log, checkpoint)
+        self._notes.update()
+        self._keys, self._version, self._keep, self._fold_every = keys, version, keep, fold_every
+        columns, merit, key = (", ".join(f"`{name}`" for name in names) for names in (like.columns, version, keys))
+        latest = f"SELECT max_by(struct({columns}), struct({merit})) AS latest FROM {self.log} GROUP BY {key}"
+        mart.spark.sql(f"CREATE OR REPLACE VIEW {mart} AS SELECT * FROM (SELECT latest.* FROM ({latest})) WHERE {keep}")
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """Of some rows of the log, the current one of each key."""
+        return best_per_group(rows, self._keys, self._version)
+
+    def record(self, changes: DataFrame, batch_id: int) -> None:
+        self.log.append(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if (batch_id + 1) % self._fold_every == 0:
+            began = datetime.now(UTC)
+            self.log.overwrite(self.latest(self.log.read_data()).where(self._keep))
+            self._notes.update()
+            remove_own_superseded(self.log, began)
+
+
+def for_each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger
+) -> StreamingQuery:
+    """Start a stream and hand ``apply`` each batch's new rows, or the rows of an aggregate that it changed."""
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
+    with _state_settings(stream.sparkSession):
+        return writer.foreachBatch(apply).start()
 
 
 def keep_current(
-    aggregate: DataFrame,
-    table: Table,
-    keys: Sequence[str],
-    checkpoint: str,
-    trigger: Trigger,
-    keep: Column | None = None,
+    aggregate: DataFrame, table: Table, keys: Sequence[str], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Start a streaming aggregate by ``keys`` that updates ``table`` after every batch."""
-    return on_updates(aggregate, CurrentTable(table, aggregate, keys, checkpoint, keep).merge, checkpoint, trigger)
+    """Start a streaming aggregate by ``keys`` that updates a :class:`CurrentTable` after every batch."""
+    return for_each_batch(aggregate, CurrentTable(table, aggregate, keys, checkpoint).merge, checkpoint, trigger)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -166,21 +218,34 @@ def _state_settings(spark: SparkSession) -> AbstractContextManager[None]:
     return fallback_settings(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(stores)})
 
 
-def _require_matching_logs(table: Table, checkpoint: str) -> None:
-    """The file sink pairs one table with one checkpoint. Any other combination would silently hide or skip rows."""
-    if _has_entries(table, f"{table.location()}/{SINK_LOG}"):
-        if not _has_entries(table, f"{checkpoint}/offsets"):
-            raise RuntimeError(f"{table} was filled from another checkpoint than {checkpoint}")
-    elif _has_entries(table, f"{checkpoint}/commits"):
-        raise RuntimeError(f"{table} was recreated or compacted, so the stream cannot resume from {checkpoint}")
-    elif file_count(table.read()):
-        raise RuntimeError(f"{table} already holds files, which a stream's file log would hide")
+class _FolderNotes:
+    """Where a stream's table lies, as its checkpoint remembers it."""
+
+    def __init__(self, table: Table, checkpoint: str) -> None:
+        self._table = table
+        self._path = f"{checkpoint}/table_folders/{table.name}"
+        self._own_note: str | None = None
+
+    def latest(self) -> dict | None:
+        notes = Folder(self._table.spark, self._path)
+        names = [name for name in notes.names() if not name.startswith(".")]
+        return json.loads(notes.read_note(names[-1])) if names else None
+
+    def update(self) -> None:
+        table, name = self._table, unique_stamp()
+        note = {"root": table.location(), "folders": table.folders()}
+        Folder(table.spark, self._path).write_note(name, json.dumps(note))
+        if self._own_note:
+            Folder(table.spark, f"{self._path}/{self._own_note}").remove()
+        self._own_note = name
 
 
-def _folder_note(table: Table, checkpoint: str, folder: str = "") -> Folder:
-    """The empty marker by which a checkpoint remembers a folder of its table; without ``folder``, their parent."""
-    return Folder(table.spark, f"{checkpoint}/table_folders/{table.name}/{folder.rpartition('/')[2]}")
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """A name that a checkpoint gets once, and that a new checkpoint in the same place does not inherit."""
+    names = Folder(spark, f"{checkpoint}/stream_id").names() or [unique_stamp()]
+    Folder(spark, f"{checkpoint}/stream_id/{names[0]}").create()
+    return names[0]
 
 
-def _has_entries(table: Table, log_folder: str) -> bool:
-    return any(name[0].isdigit() for name in Folder(table.spark, log_folder).names())
+def _has_commits(spark: SparkSession, checkpoint: str) -> bool:
+    return any(name[0].isdigit() for name in Folder(spark, f"{checkpoint}/commits").names())

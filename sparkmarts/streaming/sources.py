@@ -1,4 +1,4 @@
-"""Where streams come from: a watched folder, a stored table replayed as deliveries, or a generated feed."""
+"""Where streams come from: a watched folder, or a stored table replayed as deliveries."""
 
 import math
 from dataclasses import dataclass
@@ -6,14 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from sparkmarts.filesystem import file_count
+from sparkmarts.filesystem import Folder, file_count
 from sparkmarts.sources.datasets import Dataset
-from sparkmarts.sources.synthetic import DEFAULT_SEED, PAYLOAD_KINDS, with_random_columns
 from sparkmarts.sources.text import as_lines
 from sparkmarts.workspace import scratch_folder
 
-REPLAY_DELIVERIES = 3
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -37,31 +34,45 @@ class Inbox:
         return self.spark.readStream.schema(schema).options(**{name: limit for name, limit in limits.items() if limit})
 
 
-def replay(spark: SparkSession, data_dir: str, dataset: Dataset, deliveries: int = REPLAY_DELIVERIES) -> Inbox:
-    """An inbox in which all rows of a dataset wait, to backfill a stream in a few deliveries.
+@dataclass(frozen=True)
+class Pace:
+    """How stored rows are replayed: in deliveries of about ``size`` bytes at most, and ``at_least`` that many."""
 
-    A dataset of enough files is its own inbox. A smaller one is cut into files in a new folder.
-    """
-    stored = dataset.read(spark, data_dir)
-    if (files := file_count(stored)) >= max(deliveries, 2):
-        return Inbox(spark, dataset.path(data_dir), files_per_batch=math.ceil(files / deliveries))
-    return _deliver(stored, "parquet", deliveries)
+    size: int = 1024**3
+    at_least: int = 3
 
+    def of_folder(self, spark: SparkSession, path: str) -> Inbox:
+        """The inbox that delivers the files of a folder."""
+        files = file_count(spark.read.format("binaryFile").load(path))
+        count = max(self.at_least, math.ceil(Folder(spark, path).total_bytes() / self.size))
+        return Inbox(spark, path, files_per_batch=math.ceil(files / count))
 
-def replay_lines(archive: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> Inbox:
-    """A new inbox in which a table of archived lines waits as text files."""
-    return _deliver(as_lines(archive, "line"), "text", deliveries)
+    def send(self, df: DataFrame, path: str) -> Inbox:
+        """Add rows to a folder as Parquet files, and return its inbox."""
+        df.write.mode("append").option("maxRecordsPerFile", self._file_rows(df)).parquet(path)
+        return self.of_folder(df.sparkSession, path)
+
+    def send_lines(self, archive: DataFrame, path: str) -> Inbox:
+        """Add a table of archived lines to a folder as text files, and return its inbox."""
+        rows = self._file_rows(archive)
+        as_lines(archive, "line", rows).write.mode("append").option("maxRecordsPerFile", rows).text(path)
+        return self.of_folder(archive.sparkSession, path)
 
+    def _file_rows(self, df: DataFrame) -> int:
+        return max(1, math.ceil(df.count() / self.at_least))
 
-def synthetic_feed(spark: SparkSession, rows_per_batch: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """An endless stream of random ingest rows stamped with the clock, for load tests."""
-    numbers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
-    return with_random_columns(numbers.selectExpr("value AS row_no"), PAYLOAD_KINDS, seed).drop("row_no")
 
+def replay(spark: SparkSession, data_dir: str, dataset: Dataset, pace: Pace = Pace()) -> Inbox:
+    """An inbox in which all rows of a dataset wait, to backfill a stream.
 
-def _deliver(df: DataFrame, file_format: str, deliveries: int) -> Inbox:
-    spark = df.sparkSession
-    path = scratch_folder(spark, "inbox")
-    df.write.option("maxRecordsPerFile", math.ceil(df.count() / deliveries)).save(path, file_format)
-    files = file_count(spark.read.load(path, file_format, df.schema))
-    return Inbox(spark, path, files_per_batch=math.ceil(files / deliveries))
+    A stream takes whole files, so a dataset of too few files is first cut into more, in a new folder.
+    """
+    stored = dataset.read(spark, data_dir)
+    if file_count(stored) >= max(pace.at_least, 2):
+        return pace.of_folder(spark, dataset.path(data_dir))
+    return pace.send(stored, scratch_folder(spark, "inbox"))
+
+
+def replay_lines(archive: DataFrame, pace: Pace = Pace()) -> Inbox:
+    """A new inbox in which a table of archived lines waits as text files."""
+    return pace.send_lines(archive, scratch_folder(archive.sparkSession, "inbox"))

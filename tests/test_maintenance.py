@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkmarts.plans.metrics.jobs import METRICS_LAYOUT
 from sparkmarts.plans.persons import jobs
-from sparkmarts.sources import maintenance
+from sparkmarts.sources import maintenance, retention
 from sparkmarts.sources.datasets import AS_OF, METRIC_SAMPLES, PERSONS
 from sparkmarts.sources.layout import Compression, Layout
 from sparkmarts.sources.tables import Table
@@ -84,7 +84,7 @@ def test_compaction_leaves_one_sorted_file_per_small_month_and_deletes_nothing(s
     assert set(files_per_folder(fragmented).values()) == {1}
     assert_fully_sorted(fragmented.read(), "str_val", "int_val")
     assert_same_rows(fragmented.read_data(), METRIC_SAMPLES.read(spark, sample_data))
-    superseded = {local_path(row.path) for row in maintenance.superseded_files(fragmented).collect()}
+    superseded = {local_path(row.path) for row in retention.superseded_files(fragmented).collect()}
     assert superseded == set(before) - set(files_of(fragmented.read()))
     assert all(file.exists() for file in before)
 

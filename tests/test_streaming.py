@@ -3,6 +3,7 @@
 import itertools
 import time
 from collections import Counter
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -10,16 +11,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sparkmarts.filesystem import Folder
 from sparkmarts.operators.repeats import distinct_by_digest, thin_repeats
 from sparkmarts.plans.catalog.marts import release_counts
 from sparkmarts.plans.catalog.staging import TITLE_CSV, type_titles
 from sparkmarts.plans.metrics.summaries import hourly_summary
 from sparkmarts.sources import datasets
 from sparkmarts.sources.datasets import INGEST_ROWS
-from sparkmarts.sources.maintenance import compact, superseded_files
+from sparkmarts.sources.maintenance import compact
+from sparkmarts.sources.retention import superseded_folders
+from sparkmarts.sources.synthetic import PAYLOAD_KINDS, with_random_columns
+from sparkmarts.sources.tables import Table
 from sparkmarts.streaming import duckdb_sql, ingest, marts, queries
 from sparkmarts.streaming.sinks import UNTIL_DRAINED, append_to_table, await_all
-from sparkmarts.streaming.sources import Inbox, replay, synthetic_feed
+from sparkmarts.streaming.sources import Inbox, Pace, replay
 from tests.awkward import DATASETS, entry
 from tests.building import arrow_table, frame
 from tests.comparing import assert_matches_sql, assert_same_rows, rows
@@ -30,8 +35,14 @@ FEED = DATASETS["ingest_rows"]
 
 def forget_tables(database):
     """Take the tables out of the catalog and leave their files, as the end of a process does."""
-    for table in database.tables():
-        database.spark.sql(f"DROP TABLE {table}")
+    for table in database.spark.catalog.listTables(database.name):
+        database.spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {database.table(table.name)}")
+
+
+def synthetic_feed(spark, rows_per_batch):
+    """An endless stream of random ingest rows stamped with the clock."""
+    numbers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
+    return with_random_columns(numbers.selectExpr("value AS row_no"), PAYLOAD_KINDS).drop("row_no")
 
 
 class Deliveries:
@@ -72,6 +83,20 @@ def target(database):
     return ingest.ingest_table(database, "target")
 
 
+@contextmanager
+def stopping_after(monkeypatch, owner, method):
+    """Expect the block's stream to fail, because it is interrupted as soon as a method has run once."""
+    original = getattr(owner, method)
+
+    def run_and_stop(*arguments):
+        original(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(owner, method, run_and_stop)
+        yield
+
+
 def drain(deliveries, table, mode="direct"):
     await_all(ingest.ingest_inbox(deliveries.inbox, table, deliveries.checkpoint, mode, drain=True))
 
@@ -166,25 +191,73 @@ def test_a_table_and_a_checkpoint_that_do_not_belong_together_are_refused(delive
     drain(deliveries, target)
     with pytest.raises(RuntimeError, match="another checkpoint"):
         ingest.ingest_inbox(deliveries.inbox, target, str(tmp_path / "other"), "direct")
-    compact(target)
+    assert target.read().count() == len(FEED)
+    target.recreate(ingest.ingest_schema())
     with pytest.raises(RuntimeError, match="cannot resume"):
         drain(deliveries, target)
-    with pytest.raises(RuntimeError, match="would hide"):
-        ingest.ingest_inbox(deliveries.inbox, target, str(tmp_path / "other"), "direct")
-    assert target.read().count() == len(FEED)
 
 
-def test_files_of_a_failed_task_are_neither_read_nor_merged(deliveries, target):
+def test_files_of_a_failed_attempt_are_neither_read_nor_merged(deliveries, target, monkeypatch):
     deliveries.add_rows(INGEST_ROWS, FEED)
+    with stopping_after(monkeypatch, Table, "write_files"):
+        drain(deliveries, target)
+    assert target.read().isEmpty()
     drain(deliveries, target)
-    for file in files_of(target.read()):
-        file.with_name(f"uncommitted-{file.name}").write_bytes(file.read_bytes())
-    target.refresh()
     assert target.read().count() == len(FEED)
     compact(target)
     assert target.read().count() == len(FEED)
 
 
+@pytest.mark.parametrize("mode", ingest.MODES)
+def test_a_half_published_batch_is_finished_even_after_a_merge(deliveries, target, monkeypatch, mode):
+    sent = list(dict.fromkeys(row[2:] for row in FEED))
+    deliveries.add_rows(INGEST_ROWS, [(1, "big", *row) for row in sent])
+    with stopping_after(monkeypatch, Folder, "move_data_files"):
+        drain(deliveries, target, mode)
+    target.refresh()
+    assert 0 < sum(month.rows for month in compact(target)) < len(sent)
+    drain(deliveries, target, mode)
+    assert Counter(rows(target.read_data())) == Counter(sent)
+
+
+@pytest.mark.parametrize("catalog_survives", [True, False])
+def test_ingest_goes_on_after_every_merge(deliveries, target, catalog_survives):
+    for times in (1, 2, 3):
+        deliveries.add_rows(INGEST_ROWS, FEED)
+        drain(deliveries, target, "buffered")
+        assert Counter(rows(target.read_data())) == Counter(row[2:] for row in FEED * times)
+        compact(target)
+        assert_fully_sorted(target.read(), "dt_create", "int_1")
+        assert len(files_of(target.read())) == len(target.partitions())
+        deliveries.crash(forgetting=None if catalog_survives or times == 1 else target.database)
+
+
+def test_rows_appended_to_a_streamed_table_stay(spark, deliveries, target):
+    for _ in range(2):
+        deliveries.add_rows(INGEST_ROWS, FEED)
+        drain(deliveries, target)
+        target.append(frame(spark, INGEST_ROWS.columns, FEED).select(*ingest.DATA_COLUMNS))
+        target.append_row(str_1="by hand")
+    assert target.read().count() == 4 * len(FEED) + 2
+    compact(target)
+    assert target.read().count() == 4 * len(FEED) + 2
+
+
+def test_a_backlog_is_flushed_a_bufferful_at_a_time(deliveries, target):
+    for _ in range(40):
+        deliveries.add_rows(INGEST_ROWS, FEED[:1])
+    buffer = ingest.Buffer(size=2 * (deliveries.folder / "0.parquet").stat().st_size)
+    query = ingest.ingest_inbox(deliveries.inbox, target, deliveries.checkpoint, "buffered", drain=True, buffer=buffer)
+    await_all(query)
+    assert (len(query.recentProgress), len(files_of(target.read())), target.read().count()) == (20, 20, 40)
+
+
+def test_a_replay_keeps_to_its_delivery_size(spark, deliveries):
+    for _ in range(40):
+        deliveries.add_lines("ten bytes!")
+    assert Pace(size=20).of_folder(spark, deliveries.inbox.path).files_per_batch == 2
+
+
 @pytest.mark.parametrize("catalog_survives", [True, False])
 def test_side_by_side_ingest_resumes_between_its_two_merges(
     spark, sample_data, database, tmp_path, monkeypatch, catalog_survives
@@ -203,8 +276,8 @@ def test_side_by_side_ingest_resumes_between_its_two_merges(
     assert_matches_sql(report.select("table_name", "rows_cnt"), duckdb_sql.ROWS_PER_TARGET, sample_data)
     for name, _, active, inactive in rows(report):
         table = ingest.ingest_table(database, name)
-        [sink_log] = local_path(database.folder()).glob(f"{name}-*/_spark_metadata")
-        assert (active, inactive) == (len(files_of(table.read())), len(list(sink_log.parent.glob("*/*.parquet"))))
+        streamed = list(local_path(database.folder()).glob(f"{name}-*/*/batch-*.parquet"))
+        assert (active, inactive) == (len(files_of(table.read())), len(streamed))
         assert_fully_sorted(table.read(), "dt_create", "int_1")
 
 
@@ -215,7 +288,7 @@ def test_side_by_side_streams_that_were_stopped_are_not_taken_to_have_ended(
         for stream in streams:
             stream.stop()
 
-    inbox = replay(spark, sample_data, INGEST_ROWS, deliveries=8)
+    inbox = replay(spark, sample_data, INGEST_ROWS, Pace(at_least=8))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="run again"):
         patch.setattr(ingest, "await_all", stop_at_once)
         ingest.ingest_side_by_side(inbox, database, str(tmp_path))
@@ -231,17 +304,19 @@ def test_compacted_months_keep_their_control_totals(spark, request, data):
     assert all(before >= after == 1 for before, after in rows(report.select("files_before", "files_after")))
 
 
-def test_word_counts_survive_a_crash_and_old_versions_are_tidied(deliveries, database):
+@pytest.mark.parametrize("fold_every", [1, 3])
+def test_word_counts_survive_a_crash_and_old_versions_are_tidied(deliveries, database, fold_every):
     table = database.table("counts")
 
     def run():
-        await_all(marts.follow_word_counts(deliveries.inbox.lines(), table, deliveries.checkpoint, UNTIL_DRAINED))
+        lines = deliveries.inbox.lines()
+        await_all(marts.follow_word_counts(lines, table, deliveries.checkpoint, UNTIL_DRAINED, fold_every))
         return dict(rows(table.read()))
 
     for line in ("a b", "a", "", "b a"):
         deliveries.add_lines(line)
     assert run() == {"a": 3, "b": 2}
-    assert len({local_path(row.path).parent for row in superseded_files(table).collect()}) == 1
+    assert len(superseded_folders(database.table("counts_log"))) == 1
     deliveries.crash()
     deliveries.add_lines("c a")
     assert run() == {"a": 4, "b": 2, "c": 1}
@@ -251,6 +326,27 @@ def test_word_counts_survive_a_crash_and_old_versions_are_tidied(deliveries, dat
         marts.follow_word_counts(deliveries.inbox.lines(), replace(table, name="other"), deliveries.checkpoint)
 
 
+LARGE_MARTS = {
+    marts.follow_word_counts: (datasets.CORPUS_LINES, lambda no: (1, no, f"word{no}")),
+    marts.follow_open_queries: (datasets.QUERY_LOG, lambda no: entry(f"id{no}", "QueryStart")),
+    marts.follow_price_peaks: (datasets.PRICE_CSV_LINES, lambda no: (1, no, f"2025-01-02,,,,1,5,company{no}")),
+}
+
+
+@pytest.mark.parametrize("follow", LARGE_MARTS)
+def test_a_delivery_of_one_row_writes_about_one_row(deliveries, database, follow):
+    (dataset, make_row), table = LARGE_MARTS[follow], database.table("mart")
+
+    def deliver(numbers):
+        deliveries.add_rows(dataset, map(make_row, numbers))
+        await_all(follow(deliveries.inbox.rows(dataset.schema), table, deliveries.checkpoint, UNTIL_DRAINED))
+        return set(local_path(database.folder()).rglob("*.parquet"))
+
+    before, after = deliver(range(2000)), deliver([7])
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) <= 2
+    assert table.read().count() == 2000
+
+
 def test_a_late_measurement_rewrites_only_its_month(spark, deliveries, database):
     table, measurements = database.table("hourly", marts.HOURLY_LAYOUT), DATASETS["metric_samples"]
 
@@ -266,13 +362,14 @@ def test_a_late_measurement_rewrites_only_its_month(spark, deliveries, database)
     assert_same_rows(table.read_data(), hourly_summary(everything))
 
 
-def test_a_statement_leaves_the_list_when_it_balances_and_returns_with_its_history(deliveries, database):
+@pytest.mark.parametrize("fold_every", [1, 100])
+def test_a_statement_leaves_the_list_when_it_balances_and_returns_with_its_history(deliveries, database, fold_every):
     table = database.table("open")
 
     def deliver(kind):
         deliveries.add_rows(datasets.QUERY_LOG, [entry("id", kind)])
         stream = deliveries.inbox.rows(datasets.QUERY_LOG.schema)
-        await_all(marts.follow_open_queries(stream, table, deliveries.checkpoint, UNTIL_DRAINED))
+        await_all(marts.follow_open_queries(stream, table, deliveries.checkpoint, UNTIL_DRAINED, fold_every))
         return rows(table.read().select("starts_cnt", "ends_cnt", "status"))
 
     assert deliver("QueryFinish") == [(0, 1, "orphan")]
@@ -281,13 +378,14 @@ def test_a_statement_leaves_the_list_when_it_balances_and_returns_with_its_histo
     assert deliver("QueryStart") == [(2, 1, "open")]
 
 
-def test_a_correction_lowers_a_peak_and_an_outdated_line_does_not_restore_it(deliveries, database):
+@pytest.mark.parametrize("fold_every", [1, 100])
+def test_a_correction_lowers_a_peak_and_an_outdated_line_does_not_restore_it(deliveries, database, fold_every):
     table = database.table("peaks")
 
     def deliver(*lines):
         deliveries.add_rows(datasets.PRICE_CSV_LINES, lines)
         stream = deliveries.inbox.rows(datasets.PRICE_CSV_LINES.schema)
-        await_all(marts.follow_price_peaks(stream, table, deliveries.checkpoint, UNTIL_DRAINED))
+        await_all(marts.follow_price_peaks(stream, table, deliveries.checkpoint, UNTIL_DRAINED, fold_every))
         return sorted(rows(table.read().select("name", "days_cnt", "peak_volume", "last_close")))
 
     first = (1, 1, "2024-12-31,,,,1,50,A"), (1, 2, "2025-01-02,,,,2,90,A"), (1, 3, "2025-01-02,,,,7,7,B")
@@ -317,7 +415,7 @@ def test_titles_and_their_mart_survive_a_crash(spark, deliveries, database):
     lines = [line for _, _, line in DATASETS["title_csv_lines"]]
     for delivered in (lines[:12], lines[12:]):
         deliveries.add_lines(*delivered)
-        await_all(*marts.follow_titles(deliveries.inbox.lines(), typed, mart, deliveries.checkpoint, UNTIL_DRAINED))
+        await_all(marts.follow_titles(deliveries.inbox.lines(), typed, mart, deliveries.checkpoint, UNTIL_DRAINED))
         deliveries.crash()
     titles = type_titles(TITLE_CSV.parse(frame(spark, {"line": "string"}, zip(lines))))
     assert_same_rows(typed.read(), titles)

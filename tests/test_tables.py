@@ -69,6 +69,17 @@ def test_replacing_partitions_adds_empties_and_leaves_others_alone(spark, databa
     assert untouched and set(untouched) < set(files_of(table.read()))
 
 
+@pytest.mark.parametrize("partitions", [None, [0, 1]], ids=["whole", "partial"])
+@pytest.mark.parametrize("fill", [Table.recreate_from, Table.overwrite])
+def test_an_append_does_not_bring_overwritten_rows_back(spark, database, fill, partitions):
+    table = database.table("t", BY_TENS)
+    fill(table, spark.range(5, 25, 10))
+    for late in (7, 8):
+        table.overwrite(spark.range(16, 17), partitions)
+        table.append_row(id=late)
+        assert ids(table) == [late, 16]
+
+
 def test_rows_outside_the_partitions_to_replace_are_refused(spark, database):
     table = database.table("t", BY_TENS)
     table.overwrite(spark.range(20))
