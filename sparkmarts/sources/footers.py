@@ -1,24 +1,29 @@
 """Parquet footers as a DataFrame. Executors read and decode them."""
 
+import json
 import re
 import sys
 from collections.abc import Iterator, Mapping
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from sparkmarts.filesystem import file_count, file_listing
 from sparkmarts.operators.aggregates import stack_labelled
 
 # Tasks receive this module's code with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILES_PER_TASK = 64
+# A JSON object from folders as Spark names them to PyArrow's URIs for them, which may carry options:
+# {"viewfs://lake/marts": "s3://bucket/marts?region=eu-west-1"}
+MOUNTS_SETTING = "spark.sparkmarts.footers.mounts"
 
 # One column of one row group. Its minimum and maximum are text, and null where the writer recorded none.
 _CHUNK = pa.struct(
@@ -53,53 +58,34 @@ def read_footers(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     A table without files still gives one row, in which everything but ``table_name`` is null.
 
-    PyArrow fetches just the footers. On a file system that only Spark can reach, Spark has to read the files whole.
+    PyArrow fetches just the footers, never a data page. If it cannot reach a file, the job fails and says so. The
+    setting ``MOUNTS_SETTING`` can then tell it the way.
     """
     spark = next(iter(tables.values())).sparkSession
-    paths = {name: df.inputFiles() for name, df in tables.items()}
-    if all(_is_reachable(path) for files in paths.values() for path in files[:1]):
-        rows = [{"table_name": name, "path": path} for name, files in paths.items() for path in files or [None]]
-        listing = spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(list(_FILE)[:2])))
-        listing = listing.coalesce(len(rows) // FILES_PER_TASK + 1)
-    else:
-        listing = stack_labelled({name: _file_tails(spark, files) for name, files in paths.items()}, "table_name")
-    return listing.mapInArrow(_describe_files, from_arrow_schema(_FILE))
+    counts = {name: file_count(df) for name, df in tables.items()}
+    no_file = spark.sql("SELECT CAST(NULL AS STRING) AS path")
+    paths = {name: file_listing(df) if counts[name] else no_file for name, df in tables.items()}
+    listing = stack_labelled(paths, "table_name")
+    describe = partial(_describe_files, json.loads(spark.conf.get(MOUNTS_SETTING, "{}")))
+    return listing.coalesce(sum(counts.values()) // FILES_PER_TASK + 1).mapInArrow(describe, from_arrow_schema(_FILE))
 
 
-def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
-def _is_reachable(uri: str) -> bool:
-    try:
-        filesystem, path = _locate(uri)
-        return filesystem.get_file_info(path).is_file
-    except (OSError, pa.ArrowException):
-        return False
-
-
-def _file_tails(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each file's ``tail``. A Parquet file ends with its footer, the footer's length (little-endian) and 'PAR1'."""
-    if not paths:
-        return spark.sql("SELECT CAST(NULL AS STRING) AS path, CAST(NULL AS BINARY) AS tail")
-    length_bytes = F.concat(*(F.substring("content", -place, 1) for place in range(5, 9)))
-    tail_length = F.conv(F.hex(length_bytes), 16, 10).cast("int") + 8
-    files = spark.read.format("binaryFile").load([unquote(path) for path in paths])
-    return files.select("path", F.substring("content", -tail_length, tail_length).alias("tail"))
-
-
-def _describe_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe_files(mounts: Mapping[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch.to_pylist():
-            described = file | _describe_footer(_read_footer(file)) if file["path"] else file
+            described = file | _describe_footer(_read_footer(file["path"], mounts)) if file["path"] else file
             yield pa.RecordBatch.from_pylist([described], _FILE)
 
 
-def _read_footer(file: dict) -> pq.FileMetaData:
-    if "tail" in file:
-        return pq.read_metadata(pa.BufferReader(file["tail"]))
-    filesystem, path = _locate(file["path"])
-    return pq.read_metadata(path, filesystem=filesystem)
+def _read_footer(uri: str, mounts: Mapping[str, str]) -> pq.FileMetaData:
+    mount = max(filter(uri.startswith, mounts), key=len, default=uri)
+    try:
+        filesystem, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", mounts.get(mount, uri)))
+        file = filesystem.open_input_file(path + unquote(uri.removeprefix(mount)))
+    except (OSError, pa.ArrowException) as error:
+        raise OSError(f"PyArrow cannot open {uri}; map its folder to a URI that it can in {MOUNTS_SETTING}") from error
+    with file:
+        return pq.read_metadata(file)
 
 
 def _describe_footer(footer: pq.FileMetaData) -> dict:

@@ -1,5 +1,6 @@
 """Storage reports against the Parquet files they describe."""
 
+import json
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from sparkmarts.plans.metrics.jobs import METRICS_LAYOUT
 from sparkmarts.plans.persons.cohorts import COHORT_FILTERS
 from sparkmarts.plans.storage import queries, reports
 from sparkmarts.sources.datasets import CONTRACT_COPIES, METRIC_SAMPLES, PERSONS
+from sparkmarts.sources.footers import MOUNTS_SETTING
 from sparkmarts.sources.layout import Layout
 from sparkmarts.sources.tables import import_dataset
 from tests.building import arrow_table
@@ -35,15 +37,19 @@ def test_sizes_add_up_to_the_footers(spark, sample_data):
         assert column.compr_rate == pytest.approx(column.uncompressed_bytes / column.compressed_bytes, abs=0.005)
 
 
-def test_a_file_system_that_only_spark_knows_gives_the_same_report(spark, configure, tmp_path):
+def test_a_file_system_that_only_spark_knows_is_an_error_until_it_is_mapped(spark, configure, tmp_path):
     configure("fs.viewfs.mounttable.reports.link./data", tmp_path.as_uri())
     spark.range(0, 1000, numPartitions=3).write.parquet(str(tmp_path / "a table"))
-    mounted, local = (
-        reports.table_sizes({"table": spark.read.parquet(path), "no files": spark.range(0)})
-        for path in ("viewfs://reports/data/a table", str(tmp_path / "a table"))
-    )
-    assert "binaryFile" in plan_of(mounted) and "binaryFile" not in plan_of(local)
-    assert_same_rows(mounted, local)
+
+    def report(path):
+        return reports.table_sizes({"table": spark.read.parquet(path), "no files": spark.range(0)})
+
+    with pytest.raises(Exception, match=f"cannot open viewfs://reports/data/.*{MOUNTS_SETTING}"):
+        report("viewfs://reports/data/a table").collect()
+    configure(MOUNTS_SETTING, json.dumps({"viewfs://reports/data": tmp_path.as_uri()}))
+    mounted = report("viewfs://reports/data/a table")
+    assert "content" not in plan_of(mounted) and "FileScan" not in plan_of(mounted)
+    assert_same_rows(mounted, report(str(tmp_path / "a table")))
 
 
 @pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
@@ -118,5 +124,5 @@ def test_only_the_named_columns_count_as_read(spark, sample_data):
 
 def test_merging_leaves_a_live_file_per_month(spark, sample_data):
     months = CONTRACT_COPIES.read(spark, sample_data).selectExpr("trunc(ts, 'month')").distinct().count()
-    states = queries.contracts_file_states(spark, sample_data).first()
+    states = queries.merged_file_states(spark, sample_data).where("table_name = 'contracts'").first()
     assert states.active_files == months < states.inactive_files
