@@ -13,13 +13,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 import sparkmarts
-from sparkmarts.plans.catalog.jobs import merge_deliveries, publish_catalog
+from sparkmarts.plans.catalog.jobs import merge_deliveries, publish_catalog, refresh_catalog
+from sparkmarts.plans.deliveries import quarantine
+from sparkmarts.plans.metrics import history
 from sparkmarts.plans.prices.jobs import HISTORY_LAYOUT, merge_corrections, publish_prices
 from sparkmarts.plans.publishing import PREVIEW_ROWS
 from sparkmarts.plans.storage import reports
 from sparkmarts.plans.words.jobs import publish_lookups, publish_word_counts
 from sparkmarts.session import build_session
-from sparkmarts.sources import maintenance, synthetic
+from sparkmarts.sources import maintenance, retention, synthetic
 from sparkmarts.sources.datasets import AS_OF, register_views
 from sparkmarts.sources.layout import Compression, Layout, Partitioning
 from sparkmarts.sources.tables import Database, Table
@@ -58,10 +60,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def ready_made_queries() -> dict[str, Query]:
     """Every function of the form ``(spark, data_dir) -> DataFrame`` in a ``queries`` or ``extracts`` module."""
     found = {}
-    for module in pkgutil.walk_packages(sparkmarts.__path__, "sparkmarts."):
-        if module.name.endswith((".queries", ".extracts")):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                is_own = function.__module__ == module.name and not name.startswith("_")
+    for package in (sparkmarts.plans, sparkmarts.streaming, sparkmarts.study):
+        names = (module.name for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."))
+        for module in (name for name in names if name.endswith((".queries", ".extracts"))):
+            for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction):
+                is_own = function.__module__ == module and not name.startswith("_")
                 if is_own and inspect.signature(function).return_annotation is DataFrame:
                     found[name] = function
     return found
@@ -120,6 +123,25 @@ def _merge_prices(spark: SparkSession, args: argparse.Namespace) -> None:
     merge_corrections(read_numbered_lines(spark, args.csv), Table.named(spark, args.table, HISTORY_LAYOUT))
 
 
+def _refresh_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge catalogue CSV files into a database's table 'titles', replace its marts, and show what changed."""
+    refresh_catalog(read_numbered_lines(spark, args.csv), Database(spark, args.database)).show(truncate=False)
+
+
+def _load_checked(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load catalogue and price CSV files, keep rejected lines in a quarantine table, and count them by reason."""
+    paths = {quarantine.TITLES: args.titles, quarantine.PRICES: args.prices}
+    deliveries = {feed: read_numbered_lines(spark, path) for feed, path in paths.items()}
+    rejected = quarantine.load_checked(deliveries, Database(spark, args.database)).read()
+    rejected.groupBy("feed", "reason").count().orderBy("feed", "reason").show()
+
+
+def _expire_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Summarize a metrics table's months before a given one into a history table, and drop them."""
+    summarized = Table.named(spark, args.history, history.HISTORY_LAYOUT)
+    print(*history.expire_months(Table.existing(spark, args.table), summarized, args.keep_from))
+
+
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recreate a table with reproducible synthetic rows."""
     table = Table.named(spark, args.table, _layout(args))
@@ -149,6 +171,13 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_size(table)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a table's live and superseded files, rows and bytes; or save the list of the superseded files."""
+    table = Table.existing(spark, args.table)
+    listed = retention.superseded_files(table, args.before) if args.output else retention.file_states([table])
+    _show_or_save(listed, args.output)
+
+
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the size, column sizes and codecs of a table, or of a Parquet folder if the name has a slash."""
     stored = spark.read.parquet(args.table) if "/" in args.table else Table.existing(spark, args.table).read_data()
@@ -160,7 +189,8 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the Parquet files that arrive in a folder into a monthly table."""
     table = Table.named(spark, args.table, ingest.INGEST_LAYOUT)
-    await_all(ingest.ingest_inbox(Inbox(spark, args.inbox), table, args.checkpoint, args.mode, args.drain))
+    buffer = ingest.Buffer(args.flush_seconds, args.flush_bytes)
+    await_all(ingest.ingest_inbox(Inbox(spark, args.inbox), table, args.checkpoint, args.mode, args.drain, buffer))
     _show_size(table)
 
 
@@ -221,6 +251,9 @@ def _parser() -> argparse.ArgumentParser:
         publish.add_argument("--preview", action="store_true", help="show a few rows of every table")
     command(_merge_titles, "csv", "table")
     command(_merge_prices, "csv", "table")
+    command(_refresh_catalog, "csv", "database")
+    command(_load_checked, "titles", "prices", "database")
+    command(_expire_metrics, "table", "history").add_argument("--keep-from", type=int, required=True, metavar="YYYYMM")
 
     generate = command(_generate, "table")
     generate.add_argument("--kind", choices=GENERATORS, required=True)
@@ -237,10 +270,15 @@ def _parser() -> argparse.ArgumentParser:
         writer.add_argument("--delta", nargs="+", default=[], metavar="COLUMN", help="columns to delta-encode")
     command(_compact, "table")
     command(_inspect, "table")
+    superseded = command(_superseded, "table")
+    superseded.add_argument("--output", help="new folder for the list, as Parquet")
+    superseded.add_argument("--before", type=datetime.fromisoformat, help="list only files superseded before then")
 
     stream = command(_ingest, "inbox", "table", "checkpoint")
     stream.add_argument("--mode", choices=ingest.MODES, default="direct")
     stream.add_argument("--drain", action="store_true", help="stop once the waiting files are stored")
+    stream.add_argument("--flush-seconds", type=int, default=ingest.Buffer.seconds, help="the buffer's interval")
+    stream.add_argument("--flush-bytes", type=int, default=ingest.Buffer.size, help="the buffer's size")
     study = command(_study, "data_dir")
     study.add_argument("--output", help="where to make the run folder; by default in the shared working folder")
     study.add_argument("--database", help="where to recreate the tables; by default inside the run folder")

@@ -66,8 +66,10 @@ def best_per_group(df: DataFrame, keys: Sequence[str], merit: Sequence[Column |
     return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*").select(*df.columns)
 
 
-def total_saving(before: DataFrame, after: DataFrame, measure: str) -> DataFrame:
-    """One row with the sum of an integer measure in two tables and the percentage by which it fell."""
-    total = F.coalesce(F.sum(F.col(measure).cast("decimal(20,0)")), F.lit(0))
-    totals = before.agg(total.alias("before_total")).withColumn("after_total", after.agg(total).scalar())
-    return totals.withColumn("saved_pct", saved_percent("before_total", "after_total"))
+def total_saving(df: DataFrame, before: Column, after: Column, measure: str) -> DataFrame:
+    """One row with the sum of an integer measure under two conditions, and the percentage by which it fell."""
+    totals = (
+        F.coalesce(F.sum(F.when(condition, F.col(measure).cast("decimal(20,0)"))), F.lit(0)).alias(name)
+        for name, condition in (("before_total", before), ("after_total", after))
+    )
+    return df.agg(*totals).withColumn("saved_pct", saved_percent("before_total", "after_total"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmarts.operators.aggregates import stack_labelled
 from sparkmarts.operators.filters import all_of
 from sparkmarts.operators.joins import lookup_join, narrow_to_keys
 
@@ -25,3 +26,17 @@ def replace_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -
     """Replace or add rows where both sides have one row per key. Null is a key like any other."""
     same_key = all_of(stored[key].eqNullSafe(changes[key]) for key in keys)
     return stored.join(changes, same_key, "left_anti").unionByName(changes)
+
+
+def count_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row on two versions of a table with one row per key: their sizes, and the keys added, removed and changed."""
+    sides = stack_labelled({"old": before, "new": after}, "_side")
+    versions = (F.max(F.when(F.col("_side") == side, F.struct(*before.columns))).alias(side) for side in ("old", "new"))
+    old, new = F.col("old"), F.col("new")
+    return sides.groupBy(F.struct(*keys)).agg(*versions).agg(
+        F.count(old).alias("rows_before"),
+        F.count(new).alias("rows_after"),
+        F.count_if(old.isNull()).alias("added_cnt"),
+        F.count_if(new.isNull()).alias("removed_cnt"),
+        F.count_if(old != new).alias("changed_cnt"),
+    )

@@ -8,43 +8,54 @@ from pyspark.sql import functions as F
 from sparkmarts.functions.draws import Draws
 from sparkmarts.operators.joins import lookup_join
 from sparkmarts.operators.reshape import repeat_rows
-from sparkmarts.workspace import materialize
+from sparkmarts.workspace import Intermediates, materialize
 
 
-def stratified_sample(df: DataFrame, strata: Sequence[str], one_in: int, seed: int, margin: float = 8.0) -> DataFrame:
+def stratified_sample(
+    df: DataFrame, strata: Sequence[str], one_in: int, seed: int, margin: float = 8.0, row_key: Column | None = None
+) -> DataFrame:
     """A uniform sample without replacement of one row in ``one_in`` from each stratum, rounded up.
 
     Every row draws a number and the lowest draws win. Draws far below the expected cut-off win outright and those
     far above it lose, so only about the square root of a stratum is ever sorted. "Far" is ``margin`` standard
     deviations; should that misjudge any stratum, the margin is widened and the choice made again.
 
-    Draws depend on the seed and the rows' values, not on their order or on how they are stored. Identical rows
-    draw separately. Rows with a null in ``strata`` belong to no stratum.
+    Draws depend on the seed and on ``row_key``, such as :func:`place_in_file`. Without one they depend on the rows'
+    values and not on how they are stored, at the price of a shuffle of all rows to tell identical ones apart. Rows
+    with a null in ``strata`` belong to no stratum.
     """
     size = F.count("*")
     quota = F.expr(f"(count(*) + {one_in - 1}) div {one_in}")
-    quotas = materialize(df.groupBy(*strata).agg(size.alias("_size"), quota.alias("_quota")).dropna(), "quotas")
-    drawn = lookup_join(_with_draws(df, seed), quotas, strata)
-    while True:
-        slack = (F.sqrt("_quota") + margin) * margin
-        expected_place = F.col("_draw") * F.col("_size")
-        shortlist = drawn.where(expected_place < F.col("_quota") + slack)
-        shortlist = shortlist.select(*df.columns, "_draw", (expected_place < F.col("_quota") - slack).alias("_sure"))
-        shortlist = materialize(shortlist, "shortlist")
-        places = materialize(_open_places(shortlist, quotas, strata), "places")
-        if places.where(~F.col("_open").between(0, F.col("_waiting"))).isEmpty():
-            break
-        margin = 2 * margin + 1
-
-    by_draw = F.row_number().over(Window.partitionBy(*strata).orderBy("_draw", *df.columns))
-    waiting = shortlist.where(~F.col("_sure")).withColumn("_place", by_draw)
-    admitted = waiting.join(places, list(strata)).where(F.col("_place") <= F.col("_open"))
-    return shortlist.where("_sure").select(*df.columns).unionByName(admitted.select(*df.columns))
-
-
-def _with_draws(df: DataFrame, seed: int) -> DataFrame:
+    with Intermediates(df.sparkSession, "sampling") as steps:
+        quotas = steps.materialize(df.groupBy(*strata).agg(size.alias("_size"), quota.alias("_quota")).dropna())
+        drawn = lookup_join(_with_draws(df, seed, row_key), quotas, strata)
+        while True:
+            slack = (F.sqrt("_quota") + margin) * margin
+            expected_place = F.col("_draw") * F.col("_size")
+            is_sure = (expected_place < F.col("_quota") - slack).alias("_sure")
+            shortlist = drawn.where(expected_place < F.col("_quota") + slack).select(*df.columns, "_draw", is_sure)
+            shortlist = steps.materialize(shortlist)
+            places = steps.materialize(_open_places(shortlist, quotas, strata))
+            if places.where(~F.col("_open").between(0, F.col("_waiting"))).isEmpty():
+                break
+            margin = 2 * margin + 1
+
+        by_draw = F.row_number().over(Window.partitionBy(*strata).orderBy("_draw", *df.columns))
+        waiting = shortlist.where(~F.col("_sure")).withColumn("_place", by_draw)
+        admitted = waiting.join(places, list(strata)).where(F.col("_place") <= F.col("_open"))
+        return materialize(shortlist.where("_sure").select(*df.columns).union(admitted.select(*df.columns)), "sample")
+
+
+def place_in_file() -> Column:
+    """What tells apart the rows of a Parquet table that is read directly, wherever its folder lies."""
+    return F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+
+
+def _with_draws(df: DataFrame, seed: int, row_key: Column | None) -> DataFrame:
+    if row_key is not None:
+        return df.withColumn("_draw", Draws(row_key, seed).fraction("sample"))
     copies = repeat_rows(df.groupBy(*df.columns).agg(F.count("*").alias("_copies")), "_copies", "_copy_no")
-    return copies.select(*df.columns, Draws(_identity(df.columns), seed).fraction("sample").alias("_draw"))
+    return _with_draws(copies, seed, _identity(df.columns)).drop("_copies", "_copy_no")
 
 
 def _identity(columns: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ _AMOUNT = "try_cast(regexp_extract(duration, '[0-9]+') AS INTEGER)"
 _UNIT = "upper(regexp_extract(duration, '[A-Za-z]+'))"
 
 _CSV_FIELD = r'(?:"(?:[^"\\]|\\.|"")*"|[^",]*)'
-_DELIVERED = rf"""
+DELIVERED_RECORDS = rf"""
 SELECT file_id, line_no, {", ".join(f"coalesce(fields[{no}], '') AS {name}" for no, name in enumerate(TITLE_FIELDS, 1))}
 FROM (
     SELECT file_id, line_no, list_transform(
@@ -25,7 +25,7 @@ FROM (
 )
 """
 
-TITLES_CSV_STAGING = f"SELECT {_FIELD_LIST} FROM ({_DELIVERED})"
+TITLES_CSV_STAGING = f"SELECT {_FIELD_LIST} FROM ({DELIVERED_RECORDS})"
 
 
 def _typed(staging: str) -> str:
@@ -180,7 +180,7 @@ USING (country)
 TITLES_UPSERT_DELIVERY = f"""
 WITH stored AS (SELECT * FROM titles_staging WHERE {_IS_VALID}),
      changes AS (
-         SELECT DISTINCT ON (show_id) {_FIELD_LIST} FROM ({_DELIVERED}) WHERE {_IS_VALID}
+         SELECT DISTINCT ON (show_id) {_FIELD_LIST} FROM ({DELIVERED_RECORDS}) WHERE {_IS_VALID}
          ORDER BY file_id DESC, line_no DESC
      )
 SELECT *, 'kept' AS origin FROM stored ANTI JOIN changes USING (show_id)
@@ -188,6 +188,21 @@ UNION ALL SELECT *, 'updated' FROM changes SEMI JOIN stored USING (show_id)
 UNION ALL SELECT *, 'inserted' FROM changes ANTI JOIN stored USING (show_id)
 """
 
+_MART_KEYS = ("release_year, type", "country", "director", "country", "segment", "year_added, type")
+MART_CHANGES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, count(earlier) AS rows_before, count(later) AS rows_after,
+           count(*) - rows_before AS added_cnt, count(*) - rows_after AS removed_cnt,
+           count(*) FILTER (earlier <> later) AS changed_cnt
+    FROM (SELECT {keys}, mart::VARCHAR AS earlier FROM ({_over(query)}) AS mart)
+    FULL JOIN (
+        SELECT {keys}, mart::VARCHAR AS later
+        FROM ({_over(query, _typed(f"({TITLES_UPSERT_DELIVERY})"))}) AS mart
+    ) USING ({keys})
+    """
+    for (name, query), keys in zip(_MARTS.items(), _MART_KEYS, strict=True)
+)
+
 STAGED_RECORDS = "SELECT * FROM titles_staging WHERE show_id <> 'show_id'"
 
 NORMALIZED_LABELS = """

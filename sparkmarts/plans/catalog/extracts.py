@@ -11,8 +11,8 @@ from sparkmarts.operators.joins import with_share_of_total
 from sparkmarts.operators.ordering import first_rows
 from sparkmarts.operators.reshape import explode_list
 from sparkmarts.operators.windows import with_growth
-from sparkmarts.plans.catalog.marts import timed_movies
-from sparkmarts.plans.catalog.queries import titles_by_type_and_release_year, typed_titles
+from sparkmarts.plans.catalog.marts import release_counts, timed_movies
+from sparkmarts.plans.catalog.queries import typed_titles
 from sparkmarts.plans.publishing import PREVIEW_ROWS
 from sparkmarts.sources.datasets import TITLES_STAGING
 
@@ -102,7 +102,7 @@ def yearly_addition_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each type's number of releases changed from one year with releases to the next."""
-    releases = titles_by_type_and_release_year(spark, data_dir)
+    releases = release_counts(typed_titles(spark, data_dir))
     return with_growth(releases, ["type"], ["release_year"], "titles_cnt", "prev_cnt").where(F.col("prev_cnt") > 0)
 
 

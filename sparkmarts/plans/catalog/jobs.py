@@ -8,11 +8,12 @@ from sparkmarts.operators.merge import upsert
 from sparkmarts.plans.catalog.analyses import mart_drift
 from sparkmarts.plans.catalog.marts import PUBLISHED_MARTS, top_countries_by_titles
 from sparkmarts.plans.catalog.staging import TITLE_CSV, TYPED_COLUMNS, type_titles, valid_titles
-from sparkmarts.plans.publishing import publish_marts, published_tables
+from sparkmarts.plans.publishing import publish_marts, published_tables, refresh_marts
 from sparkmarts.sources.datasets import TITLE_FIELDS, TITLES_STAGING, schema_of
 from sparkmarts.sources.tables import Database, Table
 from sparkmarts.workspace import Intermediates
 
+MASTER_TABLE = "titles"
 TYPED_TABLE = "titles_typed"
 
 
@@ -54,3 +55,13 @@ def merge_deliveries(lines: DataFrame, table: Table) -> None:
     latest = best_per_group(valid_titles(TITLE_CSV.parse(lines)), ["show_id"], ["file_id", "line_no"])
     with Intermediates(table.spark, "title_changes") as steps:
         table.overwrite(upsert(table.read(), steps.materialize(latest.select(*TITLE_FIELDS)), ["show_id"]))
+
+
+def refresh_catalog(lines: DataFrame, database: Database) -> DataFrame:
+    """Merge numbered CSV lines into a database's master table, and bring its typed table and marts up to date.
+
+    Returns what changed in each mart. Every step replaces one table at once, so a run after a stop finishes the work.
+    """
+    master = Table.existing(database.spark, f"{database.name}.{MASTER_TABLE}")
+    merge_deliveries(lines, master)
+    return refresh_marts(load_titles(master.read(), database), PUBLISHED_MARTS)

@@ -7,7 +7,7 @@ from sparkmarts.functions.numbers import band, rounded_percent
 from sparkmarts.operators.aggregates import summarize
 from sparkmarts.operators.filters import keep_non_blank, keep_not_null
 from sparkmarts.operators.ordering import first_rows
-from sparkmarts.operators.reshape import explode_list
+from sparkmarts.operators.reshape import explode_list, with_present
 from sparkmarts.operators.windows import with_growth
 
 
@@ -22,6 +22,11 @@ def timed_movies(titles: DataFrame, max_minutes: int = 299) -> DataFrame:
     return titles.where(in_minutes & F.col("duration_value").between(1, max_minutes))
 
 
+def dated(titles: DataFrame) -> DataFrame:
+    """Titles with a day on which they were added. Where that is still to be parsed, it is parsed once."""
+    return with_present(titles, "date_added_dt", F.col("date_added_dt"))
+
+
 def release_counts(titles: DataFrame) -> DataFrame:
     """How many titles of each type came out in each year, for a table or a stream."""
     known = keep_not_null(titles, "release_year", "type")
@@ -48,7 +53,7 @@ def top_directors_movies(titles: DataFrame, min_movies: int = 5, k: int = 50) ->
 def newest_title_per_country(titles: DataFrame) -> DataFrame:
     """Each country's most recently added title. Ties go to the smallest ``show_id`` as text, then to the rest."""
     shown = ["show_id", "type", "title", "date_added_dt", "release_year", "rating"]
-    candidates = keep_not_null(titles, "date_added_dt").select(
+    candidates = dated(titles).select(
         "country", F.struct((-F.unix_date("date_added_dt")).alias("age"), *shown).alias("candidate")
     )
     newest = explode_list(candidates, "country").groupBy("country").agg(F.min("candidate").alias("newest"))
@@ -72,7 +77,7 @@ def yearly_additions_by_type_with_share_and_growth(titles: DataFrame) -> DataFra
     """
     added, total, previous = F.col("titles_added_cnt"), F.col("total_titles_added_cnt"), F.col("prev_year_cnt")
     counts = (
-        keep_not_null(titles, "date_added_dt", "type")
+        dated(keep_not_null(titles, "type"))
         .groupBy(F.year("date_added_dt").alias("year_added"), "type")
         .agg(F.count("*").alias("titles_added_cnt"))
         .withColumn("total_titles_added_cnt", F.sum(added).over(Window.partitionBy("year_added")))
@@ -93,11 +98,12 @@ def yearly_additions_by_type_with_share_and_growth(titles: DataFrame) -> DataFra
     )
 
 
-PUBLISHED_MARTS = (
-    titles_by_type_and_release_year,
-    top_countries_by_titles,
-    top_directors_movies,
-    newest_title_per_country,
-    movie_duration_segments,
-    yearly_additions_by_type_with_share_and_growth,
-)
+# Each mart, and the columns that identify one of its rows.
+PUBLISHED_MARTS = {
+    titles_by_type_and_release_year: ("release_year", "type"),
+    top_countries_by_titles: ("country",),
+    top_directors_movies: ("director",),
+    newest_title_per_country: ("country",),
+    movie_duration_segments: ("segment",),
+    yearly_additions_by_type_with_share_and_growth: ("year_added", "type"),
+}

@@ -120,9 +120,10 @@ def staged_marts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def directors_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the directors mart unless it exists, and read the snapshot."""
+    """Store the directors mart, offer the deliveries' version of it too, and read the snapshot, which is the first."""
     snapshot = Database.scratch(spark, "catalog").table("top_directors_movies")
     snapshot.create_once(top_directors_movies(spark, data_dir))
+    snapshot.create_once(marts.top_directors_movies(_delivered_titles(spark, data_dir)))
     return snapshot.read()
 
 
@@ -130,18 +131,30 @@ def stale_mart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the country mart, append the deliveries, publish again, and show how far the snapshot has drifted."""
     typed = _typed_table(spark, data_dir)
     publish_marts(typed, [marts.top_countries_by_titles])
-    typed.append(type_titles(TITLE_CSV.parse(TITLE_CSV_LINES.read(spark, data_dir))))
+    typed.append(_delivered_titles(spark, data_dir))
     publish_marts(typed, [marts.top_countries_by_titles])
     return jobs.audit_country_mart(typed.database)
 
 
 def titles_upsert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into the stored catalogue and read it back, with each row's origin."""
-    master = Database.scratch(spark, "catalog").table("titles")
+    master = Database.scratch(spark, "catalog").table(jobs.MASTER_TABLE)
     jobs.start_master(TITLES_STAGING.read(spark, data_dir), master)
     jobs.merge_deliveries(TITLE_CSV_LINES.read(spark, data_dir), master)
     return master.read()
 
 
+def catalog_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the six marts, refresh them from the deliveries, and count the rows that changed in each."""
+    typed = _typed_table(spark, data_dir)
+    jobs.start_master(TITLES_STAGING.read(spark, data_dir), typed.database.table(jobs.MASTER_TABLE))
+    publish_marts(typed, marts.PUBLISHED_MARTS)
+    return jobs.refresh_catalog(TITLE_CSV_LINES.read(spark, data_dir), typed.database)
+
+
+def _delivered_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return type_titles(TITLE_CSV.parse(TITLE_CSV_LINES.read(spark, data_dir)))
+
+
 def _typed_table(spark: SparkSession, data_dir: str) -> Table:
     return jobs.load_titles(TITLES_STAGING.read(spark, data_dir), Database.scratch(spark, "catalog"))

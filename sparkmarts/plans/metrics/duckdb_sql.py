@@ -39,3 +39,9 @@ SELECT uuid_val, int_val, {half_away("int_val", "10")} / 10 AS halves_away,
        {half_even("int_val", "10")} / 10 AS halves_even
 FROM metric_samples
 """
+
+DAYS_BY_TIER = """
+SELECT dt_val::DATE AS sample_day, str_val, if(dt_val < DATE '2025-12-01', 'history', 'raw') AS tier,
+       count(*) AS rows_cnt, sum(int_val)::BIGINT AS sum_int_val, count(DISTINCT int_val) AS uniq_int_val
+FROM metric_samples GROUP BY ALL
+"""

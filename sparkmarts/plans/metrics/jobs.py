@@ -1,10 +1,13 @@
 """Loading and repairing the monthly metrics table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.sources.datasets import METRIC_SAMPLES
 from sparkmarts.sources.layout import MONTH_KEY, Layout, Partitioning
+from sparkmarts.sources.synthetic import DEFAULT_SEED, random_metrics
 from sparkmarts.sources.tables import Database, Table
 
 METRICS_LAYOUT = Layout(("str_val", "int_val"), Partitioning.by_month("dt_val"), task_rows=3_000_000)
@@ -20,6 +23,13 @@ def load_metrics(metrics: DataFrame, table: Table) -> None:
     table.append(metrics.select(*METRIC_SAMPLES.columns))
 
 
+def generate_metrics(table: Table, rows: int, seed: int = DEFAULT_SEED, as_of: datetime | None = None) -> None:
+    """Drop and recreate the table, and fill it with reproducible synthetic measurements."""
+    arranged = random_metrics(table.spark, rows, seed, as_of, table.layout)
+    table.drop()
+    table.swap_in(arranged)
+
+
 def deduplicate_month(table: Table, month: int) -> None:
     """Replace one month, such as 202511, with its distinct rows. No other month is read or written."""
     rows = table.read().where(F.col(MONTH_KEY) == month).drop(MONTH_KEY)

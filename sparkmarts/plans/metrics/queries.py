@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmarts.plans.metrics import jobs, summaries
+from sparkmarts.plans.metrics import history, jobs, summaries
 from sparkmarts.sources.datasets import AS_OF, METRIC_SAMPLES
-from sparkmarts.sources.synthetic import random_metrics
 from sparkmarts.sources.tables import Database, Table
 
 
@@ -32,11 +31,19 @@ def metrics_month_reload(spark: SparkSession, data_dir: str, month: int = 202511
     return table.read()
 
 
+def metrics_retention_rollup(spark: SparkSession, data_dir: str, first_kept_month: int = 202512) -> DataFrame:
+    """Expire the metrics table's old months into a daily history, and report every day from the two tables."""
+    raw = _loaded_table(spark, data_dir)
+    summarized = history.history_table(raw.database)
+    history.expire_months(raw, summarized, first_kept_month)
+    return history.daily_report(raw, summarized)
+
+
 def synthetic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate as many measurements as there are real ones, store them by month, and read them back."""
     rows = METRIC_SAMPLES.read(spark, data_dir).count()
     table = Database.scratch(spark, "metrics").table("metrics_synthetic", jobs.METRICS_LAYOUT)
-    table.recreate_from(random_metrics(spark, rows, as_of=AS_OF), rows)
+    jobs.generate_metrics(table, rows, as_of=AS_OF)
     return table.read_data()
 
 

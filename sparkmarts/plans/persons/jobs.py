@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.dates import load_time_sql
-from sparkmarts.operators.sampling import stratified_sample
+from sparkmarts.operators.sampling import place_in_file, stratified_sample
 from sparkmarts.plans.storage.reports import column_codecs, size_comparison, table_sizes
 from sparkmarts.sources.datasets import PERSONS, UINT64
 from sparkmarts.sources.layout import Compression, Layout
@@ -69,8 +69,11 @@ def latest_state(persons: DataFrame) -> DataFrame:
 
 
 def store_sample(persons: DataFrame, table: Table, one_in: int = 10, seed: int = 42) -> None:
-    """Replace ``table`` with a reproducible sample of one row in ``one_in`` from every region, rounded up."""
-    table.overwrite(stratified_sample(persons, ["region"], one_in, seed))
+    """Replace ``table`` with a reproducible sample of one row in ``one_in`` from every region, rounded up.
+
+    ``persons`` is read from Parquet files, and rows draw by their place there, so the register is never shuffled.
+    """
+    table.overwrite(stratified_sample(persons, ["region"], one_in, seed, row_key=place_in_file()))
 
 
 def _reported(table: Table, report: DataFrame) -> list[Row]:

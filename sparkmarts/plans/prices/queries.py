@@ -72,9 +72,8 @@ def prices_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prices_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the typed table's contents with the whole price history and read it back."""
-    table = Database.scratch(spark, "prices").table(jobs.TYPED_TABLE)
-    table.create_if_absent(STOCK_PRICES.schema)
+    """Load the deliveries into the typed table, replace them with the whole price history, and read that back."""
+    table = jobs.load_prices(_csv_folder(spark, data_dir), Database.scratch(spark, "prices"))
     table.overwrite(STOCK_PRICES.read(spark, data_dir))
     return table.read()
 

@@ -1,10 +1,11 @@
-"""Publishing marts as snapshot tables, and looking at what has been published."""
+"""Publishing marts as snapshot tables, refreshing them, and looking at what has been published."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 
-from sparkmarts.operators.aggregates import row_counts
+from sparkmarts.operators.aggregates import row_counts, stack_labelled
+from sparkmarts.operators.merge import count_changes
 from sparkmarts.sources.tables import Database, Table
 
 Mart = Callable[[DataFrame], DataFrame]
@@ -15,13 +16,27 @@ PREVIEW_ROWS = 10
 def publish_marts(source: Table, marts: Iterable[Mart]) -> list[str]:
     """Store each mart of ``source`` beside it under the mart's name; returns the names of those created.
 
-    A mart is a snapshot: one that exists is never refreshed. The first failure stops the run, and since a mart
+    A mart is a snapshot: one that exists is left as it is. The first failure stops the run, and since a mart
     appears only when complete, the next run builds exactly the missing ones.
     """
     rows = source.read()
     return [mart.__name__ for mart in marts if source.database.table(mart.__name__).create_once(mart(rows))]
 
 
+def refresh_marts(source: Table, marts: Mapping[Mart, Sequence[str]]) -> DataFrame:
+    """Replace each mart with what ``source`` gives now, and count what changed in it, matching rows by its keys.
+
+    A mart that was missing counts as having been empty.
+    """
+    changes = {}
+    for mart, keys in marts.items():
+        table, fresh = source.database.table(mart.__name__), mart(source.read())
+        before = table.read() if table.exists() else fresh.limit(0)
+        table.overwrite(fresh)
+        changes[table.name] = count_changes(before, table.read(), keys)
+    return stack_labelled(changes, "table_name")
+
+
 def published_tables(database: Database) -> DataFrame:
     """``table_name`` and ``rows_cnt`` of every table in the database."""
     return row_counts({table.name: table.read() for table in database.tables()})

@@ -36,7 +36,7 @@ def layout_benchmark_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def reclustering_read_saving(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes that all logged studies read from the base and the reclustered layout, and the percentage saved."""
     runs, layout = reports.study_runs(QUERY_LOG.read(spark, data_dir)), F.col("layout")
-    return total_saving(runs.where(layout == reports.BASE_LAYOUT), runs.where(layout == "opt"), "read_bytes")
+    return total_saving(runs, layout == reports.BASE_LAYOUT, layout == "opt", "read_bytes")
 
 
 def query_shape_costs(spark: SparkSession, data_dir: str) -> DataFrame:

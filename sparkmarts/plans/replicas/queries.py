@@ -27,8 +27,11 @@ def rebuild_contracts(spark: SparkSession, data_dir: str) -> Table:
 
 
 def contracts_rebuilt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the contracts table and read it back."""
-    return rebuild_contracts(spark, data_dir).read()
+    """Load the contracts table from the second replica, recreate it from the first, and read it back."""
+    table, copies = jobs.contracts_table(Database.scratch(spark, "contracts")), CONTRACT_COPIES.read(spark, data_dir)
+    for host in (jobs.HOST_B, jobs.HOST_A):
+        jobs.load_contracts(copies.where(F.col("host") == host), table)
+    return table.read()
 
 
 def stamped_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.text import split_list
-from sparkmarts.operators.reshape import with_present
+from sparkmarts.operators.reshape import with_costly
 from sparkmarts.sources.text import read_lines
 
 
@@ -42,15 +42,21 @@ class CsvFormat:
 
         Empty lines and lines with an unclosed or stray quote give no row.
         """
-        records = with_present(lines.where(F.col("line") != ""), "_fields", self._raw_fields(F.col("line")))
-        records = records.where(~F.element_at("_fields", -1).endswith(self.separator))
-        if self.exact_width:
-            records = records.where(F.size("_fields") == len(self.columns))
+        return self.examine(lines).where(F.isnull("defect")).drop("line", "defect")
+
+    def examine(self, lines: DataFrame) -> DataFrame:
+        """Add to every ``line`` its fields and its ``defect``: 'empty', 'bad_quotes', 'field_count', or null."""
+        records = with_costly(lines, "_fields", self._raw_fields(F.col("line")))
+        defect = (
+            F.when(F.coalesce("line", F.lit("")) == "", "empty")
+            .when(F.element_at("_fields", -1).endswith(self.separator), "bad_quotes")
+            .when(F.lit(self.exact_width) & (F.size("_fields") != len(self.columns)), "field_count")
+        )
         fields = [
             F.coalesce(self._unquote(F.get("_fields", place)), F.lit("")).alias(name)
             for place, name in enumerate(self.columns)
         ]
-        return records.select(*(column for column in lines.columns if column != "line"), *fields)
+        return records.select(*lines.columns, *fields, defect.alias("defect"))
 
     def _raw_fields(self, line: Column) -> Column:
         """The fields with their quotes still on. Only in a malformed line does the last one end in a separator."""

@@ -11,6 +11,8 @@ from sparkmarts.functions.draws import Draws
 from sparkmarts.functions.numbers import band
 from sparkmarts.operators.ordering import task_count
 from sparkmarts.operators.reshape import derive_columns
+from sparkmarts.sources.datasets import METRIC_SAMPLES
+from sparkmarts.sources.layout import PLAIN, Layout
 
 DEFAULT_SEED = 42
 
@@ -42,17 +44,24 @@ PAYLOAD_KINDS = {
 }
 
 
-def random_metrics(spark: SparkSession, n: int, seed: int = DEFAULT_SEED, as_of: datetime | None = None) -> DataFrame:
-    """``n`` measurements of the 50 days up to ``as_of``, whose value, time and class all follow from one ``draw``."""
+def random_metrics(
+    spark: SparkSession, n: int, seed: int = DEFAULT_SEED, as_of: datetime | None = None, layout: Layout = PLAIN
+) -> DataFrame:
+    """``n`` measurements of the 50 days up to ``as_of``, whose value, time and class all follow from one ``draw``.
+
+    They come arranged for ``layout``. The UUID, which is most of a row, is made only after the sort, so it can be no
+    part of the layout.
+    """
     draws, draw = Draws(F.col("row_no"), seed), F.col("draw")
-    return _row_numbers(spark, n).withColumn("draw", draws.uint32("draw")).select(
-        "row_no",
-        "draw",
-        (draw % MAX_METRIC_VALUE + 1).cast("int").alias("int_val"),
-        draws.uuid("uuid_val").alias("uuid_val"),
-        add_seconds(load_time(as_of), -F.floor(draw / 1000)).alias("dt_val"),
-        band(draw / METRIC_CLASS_DIVISOR, METRIC_CLASS_BOUNDS, LAST_METRIC_CLASS).alias("str_val"),
+    measured = derive_columns(
+        _row_numbers(spark, n),
+        draw=draws.uint32("draw"),
+        int_val=(draw % MAX_METRIC_VALUE + 1).cast("int"),
+        dt_val=add_seconds(load_time(as_of), -F.floor(draw / 1000)),
+        str_val=band(draw / METRIC_CLASS_DIVISOR, METRIC_CLASS_BOUNDS, LAST_METRIC_CLASS),
     )
+    identified = layout.arrange(measured, n).withColumn("uuid_val", draws.uuid("uuid_val"))
+    return identified.select("row_no", "draw", *METRIC_SAMPLES.columns, *layout.partition_columns)
 
 
 def random_persons(spark: SparkSession, n: int, seed: int = DEFAULT_SEED, as_of: datetime | None = None) -> DataFrame:

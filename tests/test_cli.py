@@ -56,6 +56,28 @@ def test_publishing_and_merging_csv_files(spark, run, database, tmp_path):
     assert rows(database.table("prices").read().select("volume")) == [(6,)]
 
 
+def test_refreshing_marts_and_quarantining_lines(run, database, tmp_path):
+    (tmp_path / "1.csv").write_text('s1,Movie,First,,,,,2020\n"unclosed\n')
+    with pytest.raises(SystemExit, match="no table"):
+        run("refresh-catalog", tmp_path, database.name)
+    run("merge-titles", tmp_path, f"{database.name}.titles")
+    (tmp_path / "2.csv").write_text("s2,Movie,Second,,,,,2020\n")
+    for _ in range(2):
+        assert "changed_cnt" in run("refresh-catalog", tmp_path / "2.csv", database.name)
+        assert rows(database.table("titles_by_type_and_release_year").read()) == [(2020, "Movie", 2)]
+        assert "bad_quotes" in run("load-checked", tmp_path, tmp_path, database.name)
+        assert database.table("quarantine").read().count() == 4
+
+
+def test_expiring_months_and_listing_what_they_leave(spark, run, database, tmp_path):
+    raw = f"{database.name}.raw"
+    run("generate", raw, "--kind", "metrics", "--rows", 500, "--month-of", "dt_val", "--as-of", "2025-12-14")
+    assert run("expire-metrics", raw, f"{database.name}.history", "--keep-from", 202512) == "202510 202511\n"
+    assert "inactive_bytes" in run("superseded", raw)
+    run("superseded", raw, "--output", tmp_path / "list")
+    assert spark.read.parquet(str(tmp_path / "list")).count() == 2
+
+
 def test_generating_and_rewriting_tables(spark, run, database):
     base, opt, codec = (f"{database.name}.{name}" for name in ("base", "opt", "codec"))
     run("generate", base, "--kind", "metrics", "--rows", 500, "--month-of", "dt_val")
@@ -70,5 +92,6 @@ def test_generating_and_rewriting_tables(spark, run, database):
 def test_draining_an_inbox(run, database, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table(INGEST_ROWS.columns, DATASETS["ingest_rows"]), tmp_path / "inbox" / "1.parquet")
-    run("ingest", tmp_path / "inbox", f"{database.name}.feed", tmp_path / "checkpoint", "--mode", "buffered", "--drain")
+    options = ["--mode", "buffered", "--flush-bytes", 1000, "--flush-seconds", 1, "--drain"]
+    run("ingest", tmp_path / "inbox", f"{database.name}.feed", tmp_path / "checkpoint", *options)
     assert database.table("feed").read().count() == len(DATASETS["ingest_rows"])

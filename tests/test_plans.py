@@ -8,11 +8,16 @@ from sparkmarts.plans.catalog import extracts as catalog_extracts
 from sparkmarts.plans.catalog import queries as catalog
 from sparkmarts.plans.inventory import queries as inventory
 from sparkmarts.plans.metrics import queries as metrics
+from sparkmarts.plans.metrics.jobs import METRICS_LAYOUT
 from sparkmarts.plans.persons import queries as persons
+from sparkmarts.plans.persons.jobs import store_sample
 from sparkmarts.plans.prices import queries as prices
 from sparkmarts.plans.querylog import queries as querylog
 from sparkmarts.plans.replicas import queries as replicas
 from sparkmarts.plans.words import queries as words
+from sparkmarts.sources.datasets import PERSONS
+from sparkmarts.sources.synthetic import random_metrics
+from sparkmarts.workspace import Intermediates
 from tests.comparing import plan_of
 
 # Reports that read their table once, and the columns that they need from it.
@@ -63,6 +68,30 @@ def test_one_pruned_scan_is_aggregated_before_any_shuffle(spark, sample_data, qu
     assert not re.search("Python|Arrow|Join|Cartesian", plan)
 
 
+@pytest.mark.parametrize(
+    "query", [catalog.newest_title_per_country, catalog.yearly_additions_by_type_with_share_and_growth]
+)
+def test_dates_are_parsed_once(spark, sample_data, query):
+    assert sum("date_added#" in step for step in plan_of(query(spark, sample_data)).splitlines()[:-1]) == 1
+
+
+def test_a_saving_takes_one_scan(spark, sample_data):
+    assert plan_of(querylog.reclustering_read_saving(spark, sample_data)).count("FileScan") == 1
+
+
+def test_generated_uuids_are_not_shuffled(spark):
+    after, _, before = plan_of(random_metrics(spark, 500_000, layout=METRICS_LAYOUT)).partition("Exchange")
+    assert "uuid_val" in after and before and "uuid_val" not in before
+
+
+def test_a_stored_sample_shuffles_only_counts_and_its_shortlist(spark, sample_data, database, monkeypatch):
+    plans, materialize = [], Intermediates.materialize
+    monkeypatch.setattr(Intermediates, "materialize", lambda own, df: plans.append(plan_of(df)) or materialize(own, df))
+    store_sample(PERSONS.read(spark, sample_data), database.table("sample"))
+    [whole_rows] = [plan for plan in plans if "persons.parquet" in plan and "date_birth" in plan]
+    assert "Exchange" not in whole_rows.replace("BroadcastExchange", "")
+
+
 def test_cohort_filters_reach_the_scan(spark, sample_data):
     by_region = plan_of(persons.cohort_by_region(spark, sample_data)).partition("PushedFilters")[2]
     assert "GreaterThanOrEqual(date_birth,2000-01-01)" in by_region and "In(region, [20,25,43,59])" in by_region

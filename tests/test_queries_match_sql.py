@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from sparkmarts.plans.catalog import duckdb_sql as catalog_sql
 from sparkmarts.plans.catalog import extracts as catalog_extracts
 from sparkmarts.plans.catalog import queries as catalog
+from sparkmarts.plans.deliveries import duckdb_sql as deliveries_sql
+from sparkmarts.plans.deliveries import queries as deliveries
 from sparkmarts.plans.inventory import duckdb_sql as inventory_sql
 from sparkmarts.plans.inventory import queries as inventory
 from sparkmarts.plans.metrics import duckdb_sql as metrics_sql
@@ -62,6 +64,8 @@ EXPECTED = {
     catalog.country_coproduction_pairs: catalog_sql.COUNTRY_COPRODUCTION_PAIRS,
     catalog.titles_upsert_delivery: catalog_sql.TITLES_UPSERT_DELIVERY,
     catalog.stale_mart_audit: catalog_sql.STALE_MART_AUDIT,
+    catalog.catalog_marts_refresh: catalog_sql.MART_CHANGES,
+    deliveries.csv_delivery_quarantine: deliveries_sql.REJECTED_LINES,
     catalog.typed_titles: catalog_sql.TYPED_TITLES,
     catalog.staged_marts_publish: catalog_sql.STAGED_MARTS_LISTING,
     catalog.directors_snapshot: catalog_sql.TOP_DIRECTORS_MOVIES,
@@ -110,6 +114,7 @@ EXPECTED = {
     metrics.metrics_summary: metrics_sql.METRICS_SUMMARY,
     metrics.metrics_table_load: metrics_sql.METRICS_BY_MONTH,
     metrics.metrics_month_reload: metrics_sql.METRICS_MONTH_RELOAD,
+    metrics.metrics_retention_rollup: metrics_sql.DAYS_BY_TIER,
     metrics_extracts.calendar_periods: metrics_sql.CALENDAR_PERIODS,
     metrics_extracts.lifetimes: metrics_sql.LIFETIMES,
     metrics_extracts.value_levels: metrics_sql.VALUE_LEVELS,
@@ -145,6 +150,7 @@ EXPECTED = {
     study.run_study: study_sql.STEP_TOTALS,
     streams.stream_ingest_direct: streams_sql.INGESTED_ROWS,
     streams.stream_ingest_buffered: streams_sql.INGESTED_ROWS,
+    streams.ingest_compact_resume: streams_sql.ROWS_AROUND_A_MERGE,
     streams.stream_ingest_without_retries: streams_sql.DISTINCT_INGESTED_ROWS,
     streams.ingest_bulk_load: streams_sql.BULK_LOADED_ROWS,
     streams.stream_word_count: streams_sql.FINAL_WORD_COUNTS,
@@ -168,6 +174,11 @@ SENSITIVE_TO_EMPTY_INPUT = (
     querylog.query_log_averages,
     inventory.file_merge_lineage,
     inventory.dataset_row_counts,
+    catalog.catalog_marts_refresh,
+    deliveries.csv_delivery_quarantine,
+    metrics.metrics_retention_rollup,
+    streams.ingest_compact_resume,
+    streams.stream_max_volume_day,
     streams.stream_metrics_hourly,
     study.run_study,
 )
