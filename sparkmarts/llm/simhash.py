@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from sparkmarts.llm import arrays
 from sparkmarts.llm.columns import integer_array, spare_name, text_key
 from sparkmarts.llm.groups import with_group_leader
+from sparkmarts.llm.sieve import sieve
 from sparkmarts.llm.words import Words
 from sparkmarts.session import shuffle_partitions
 from sparkmarts.workspace import Intermediates, materialize
@@ -94,9 +95,13 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
     """Exactly one row, unchanged, of each of the :func:`near_duplicate_groups`: one with the group's least id."""
     key = spare_name(docs, "key")
     with Intermediates(docs.sparkSession, "simhash") as steps:
-        _, nodes = _grouped_fingerprints(docs, method, steps)
-        leaders = materialize(nodes.where("first = leader").select(F.col("first").alias(key)), "leaders")
-    return docs.withColumn(key, _row_key(docs)).dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
+        rows, nodes = _grouped_fingerprints(docs, method, steps)
+        in_question = rows.join(nodes.where("first != leader OR copies > 1"), "node")
+        fates = materialize(in_question.selectExpr("doc_id", "key", "key = leader AS stays").distinct(), "fates")
+    suspects, unique = sieve(docs, fates)
+    losers = fates.where("NOT stays").select(F.col("key").alias(key))
+    keyed = suspects.withColumn(key, _row_key(suspects))
+    return unique.unionByName(keyed.dropDuplicates([key]).join(losers, key, "left_anti").drop(key))
 
 
 def _row_key(docs: DataFrame) -> Column:
@@ -107,7 +112,7 @@ def _grouped_fingerprints(docs: DataFrame, method: SimHash, steps: Intermediates
     """Each row's fingerprint, and each distinct fingerprint with the keys of its first row and of its group's."""
     node = fingerprint("text", method).alias("node")
     rows = steps.materialize(docs.select("doc_id", _row_key(docs).alias("key"), node))
-    nodes = steps.materialize(rows.groupBy("node").agg(F.min("key").alias("first")))
+    nodes = steps.materialize(rows.groupBy("node").agg(F.min("key").alias("first"), F.count("*").alias("copies")))
     return rows, with_group_leader(nodes, close_fingerprints(nodes, method), steps)
 
 
