@@ -61,7 +61,9 @@ def _contract(edges: DataFrame, share_edges: int, seed: int) -> DataFrame:
     # Rebalancing keeps a node's edges together, but splits any partition that a hub has made too large. Once the
     # graph has shrunk to a single share, this pass is the last.
     dealt = edges.hint("rebalance", "source") if edges.count() > share_edges else edges.coalesce(1)
-    shares = dealt.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
+    # Sorted edges fall into the same shares when a task is run again.
+    in_order = dealt.sortWithinPartitions("source", "target")
+    shares = in_order.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
     schema = f"node {node_type}, root {node_type}, priority bigint"
     roots = shares.mapInArrow(partial(_roots_by_share, share_edges), schema)
     by_priority = Window.partitionBy("node").orderBy("priority", "root")
