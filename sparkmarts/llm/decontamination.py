@@ -1,13 +1,14 @@
 """Finding benchmark text in training documents with suffix arrays.
 
 Each task cuts its documents into shards, builds a suffix array over each shard's words, and binary-searches every
-suffix of every benchmark item in it, a word at a time. That gives the longest verbatim match at every place of the
-shard. The corpus is read once and never shuffled.
+suffix of every benchmark item in it. That gives every place where an item's words recur, and the longest verbatim match
+in each document. The corpus is read once and never shuffled.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from sparkmarts.llm import arrays
 from sparkmarts.llm.columns import SPANS, merged_spans, span_words, spare_name
-from sparkmarts.llm.suffixes import SuffixArray
+from sparkmarts.llm.suffixes import SuffixArray, SuffixSearch
 from sparkmarts.llm.words import NOT_ALPHANUMERIC, Words
 from sparkmarts.operators.reshape import with_costly
 from sparkmarts.workspace import materialize
 
+_PAIRS_AT_ONCE = 500_000
+
 
 @dataclass(frozen=True)
 class OverlapSearch:
@@ -37,7 +40,7 @@ class OverlapSearch:
     window: int = 13
     one_in: int = 20
     shard_bytes: int = arrays.CHUNK_BYTES
-    block_bytes: int = 8 * 1024 * 1024
+    block_bytes: int = 4 * 1024 * 1024
 
 
 def with_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, search: OverlapSearch = OverlapSearch()) -> DataFrame:
@@ -110,9 +113,9 @@ def _findings(block: DataFrame, search: OverlapSearch) -> Column:
 
     @F.arrow_udf(f"n_words bigint, spans {SPANS}, item_ids array<{id_type}>, longest struct<words:int,start:int>")
     def search_shards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        items = _Items(shared.value, search.window)
+        item_ids, items = shared.value["item_id"].combine_chunks(), _words(shared.value["text"].combine_chunks())
         for texts in batches:
-            yield arrays.by_chunks(lambda shard: _search_shard(shard, items), texts, search.shard_bytes)
+            yield arrays.by_chunks(partial(_search_shard, item_ids, items, search.window), texts, search.shard_bytes)
 
     return search_shards("text")
 
@@ -121,64 +124,55 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts), NOT_ALPHANUMERIC)
 
 
-class _Items:
-    """A block of the benchmark. For each suffix: its ``item``, its ``length``, and the words that a match ``needs``."""
-
-    def __init__(self, block: pa.Table, window: int) -> None:
-        words = _words(block["text"].combine_chunks())
-        self.ids = block["item_id"].combine_chunks()
-        self.words = words.values.dictionary_encode()
-        self.item = arrays.owners(words.offsets)
-        self.length = words.offsets[self.item + 1] - np.arange(len(self.item))
-        self.needs = np.minimum(words.counts, window)[self.item]
-
-
-def _search_shard(texts: pa.Array, items: _Items) -> pa.Array:
+def _search_shard(item_ids: pa.Array, items: Words, window: int, texts: pa.Array) -> pa.Array:
     words = _words(texts)
     shard = SuffixArray(words)
-    longest, (texts_hit, items_found) = _match_suffixes(shard, items)
-
-    places = np.flatnonzero(longest)
-    starts, ends = arrays.true_runs(arrays.covered(places, places + longest[places], len(shard)))
+    search = SuffixSearch(shard, items)
+    needed = np.minimum(items.counts, window)[search.query_at]
+    suffixes = np.flatnonzero(search.lengths >= needed)
+    lengths, found = search.anywhere(suffixes, needed[suffixes])
+    counts = lengths == needed[suffixes]
+
+    # Many suffixes may begin with the same window, whose occurrences are listed only once.
+    (low, high, width), window_of = np.unique(np.vstack([found, lengths])[:, counts], axis=1, return_inverse=True)
+    places, windows = shard.order[arrays.ranges(low, high - low)], np.repeat(np.arange(len(low)), high - low)
+    starts, ends = arrays.true_runs(arrays.covered(places, places + width[windows], len(shard)))
     base = shard.starts[shard.text_at[starts]]
     spans = arrays.records(start=(starts - base).astype(np.int32), end=(ends - base).astype(np.int32))
 
-    by_merit = places[np.lexsort((-longest[places], shard.text_at[places]))]
-    best = shard.starts[:-1].copy()
-    winners = by_merit[arrays.changes(shard.text_at[by_merit])]
-    best[shard.text_at[winners]] = winners
+    longest, matching_items = np.zeros(len(shard), np.int32), [np.zeros((2, 0), np.int64)]
+    for holders, some in _holders(suffixes[counts], window_of, *_distinct_pairs(windows, shard.text_at[places])):
+        matching_items.append(_distinct_pairs(holders, search.query_at[some]))
+        _note_longest(longest, search, holders, some)
+    holders, matching = _distinct_pairs(*np.hstack(matching_items))
+    most = np.maximum.reduceat(longest, shard.starts[:-1])
+    at_most = np.flatnonzero(longest == most[shard.text_at])
+    earliest = at_most[np.searchsorted(at_most, shard.starts[:-1])] - shard.starts[:-1]
     return arrays.records(
         n_words=words.counts,
         spans=arrays.lists_by_row(shard.text_at[starts], spans, len(texts)),
-        item_ids=arrays.lists_by_row(texts_hit, items.ids.take(items_found), len(texts)),
-        longest=arrays.records(words=longest[best], start=(best - shard.starts[:-1]).astype(np.int32)),
+        item_ids=arrays.lists_by_row(holders, item_ids.take(matching), len(texts)),
+        longest=arrays.records(words=most, start=earliest.astype(np.int32)),
     )
 
 
-def _match_suffixes(shard: SuffixArray, items: _Items) -> tuple[np.ndarray, np.ndarray]:
-    """The length of the longest match that counts at each position, and the sorted (text, item) pairs that match."""
-    symbols = shard.symbols_of(items.words.dictionary)[items.words.indices.to_numpy()]
-    suffixes = np.flatnonzero(items.length >= items.needs)
-    low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(shard))
-    longest, pairs, depth = np.zeros(len(shard), np.int32), [np.zeros((2, 0), np.int64)], 0
-    while len(suffixes):
-        low, high = shard.narrow(low, high, depth, symbols[suffixes + depth])
-        depth += 1
-        occurs = low < high
-        if (counts := occurs & (items.needs[suffixes] <= depth)).any():
-            # Equal prefixes have the same range, and different ones disjoint ranges.
-            first, last = np.unique(low[counts]), np.unique(high[counts])
-            longest[shard.order[arrays.ranges(first, last - first)]] = depth
-        if (new := occurs & (items.needs[suffixes] == depth)).any():
-            pairs += _texts_by_item(shard, low[new], high[new], items.item[suffixes[new]])
-        goes_on = occurs & (items.length[suffixes] > depth)
-        suffixes, low, high = suffixes[goes_on], low[goes_on], high[goes_on]
-    return longest, np.unique(np.hstack(pairs), axis=1)
-
-
-def _texts_by_item(shard: SuffixArray, low: np.ndarray, high: np.ndarray, item: np.ndarray) -> Iterator[np.ndarray]:
-    low, high, item = np.unique([low, high, item], axis=1)
-    for part in arrays.slices(high - low, len(shard)):
-        sizes = (high - low)[part]
-        texts = shard.text_at[shard.order[arrays.ranges(low[part], sizes)]]
-        yield np.array(np.divmod(np.unique(texts << 32 | np.repeat(item[part], sizes)), 1 << 32))
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.array(np.divmod(np.unique(first << 32 | second), 1 << 32))
+
+
+def _holders(
+    suffixes: np.ndarray, window_of: np.ndarray, windows: np.ndarray, texts: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each suffix with each text that has its first window, a bounded number of pairs at a time."""
+    first, stop = np.searchsorted(windows, [window_of, window_of + 1])
+    for part in arrays.slices(sizes := stop - first, _PAIRS_AT_ONCE):
+        yield texts[arrays.ranges(first[part], sizes[part])], np.repeat(suffixes[part], sizes[part])
+
+
+def _note_longest(longest: np.ndarray, search: SuffixSearch, texts: np.ndarray, suffixes: np.ndarray) -> None:
+    """Raise ``longest`` to the length of each text's longest matches, at the positions where they start."""
+    lengths, found = search.within(texts, suffixes)
+    most = np.zeros(texts.max() + 1, np.int64)
+    np.maximum.at(most, texts, lengths)
+    low, high, lengths = np.unique(np.vstack([found, lengths])[:, lengths == most[texts]], axis=1)
+    np.maximum.at(longest, search.order_by_text[arrays.ranges(low, high - low)], np.repeat(lengths, high - low))

@@ -33,14 +33,10 @@ class SuffixArray:
     def __len__(self) -> int:
         return len(self.symbols)
 
-    def symbols_of(self, words: pa.Array) -> np.ndarray:
-        """The symbol of each word; -1 for one that the block lacks."""
-        return pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy()
-
-    def narrow(self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of ranges of ``order`` whose suffixes share ``depth`` symbols, the parts that go on with ``wanted``."""
-        first = self._first_at_least(low, high, depth, wanted)
-        return first, self._first_at_least(first, high, depth, wanted + 1)
+    def ranges_of(self, words: pa.Array) -> np.ndarray:
+        """For each word, where the suffixes that begin with it start and end in ``order``, as two rows."""
+        symbols = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy()
+        return np.searchsorted(self.symbols[self.order], [symbols, symbols + 1])
 
     def common_length(self, left: np.ndarray, right: np.ndarray, enough: int) -> np.ndarray:
         """How many words agree from each pair of different positions. Counting may stop once it reaches ``enough``."""
@@ -55,17 +51,64 @@ class SuffixArray:
             pairs, width = pairs[~ended & (lengths[pairs] < enough)], 2 * width
         return lengths
 
-    def _first_at_least(self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
-        """Binary searches, all in step."""
-        low, high = low.copy(), high.copy()
+
+class SuffixSearch:
+    """Binary searches in a suffix array for all suffixes of some other texts, the *queries*.
+
+    The range of a phrase is found within that of its first part, by the ranks of what follows. So the ranges of all
+    phrases of 1, 2, 4 and more words are found by doubling, and a match of any length takes logarithmically many
+    searches, however repetitive the texts are.
+    """
+
+    def __init__(self, index: SuffixArray, queries: Words) -> None:
+        self._index = index
+        # The suffix array of each text alone, from the place where that text starts.
+        self.order_by_text = index.order[np.sort(index.text_at << 32 | index.rank) & 0xFFFFFFFF]
+        self.query_at = owners(queries.offsets)
+        self.lengths = queries.offsets[self.query_at + 1] - np.arange(len(self.query_at))
+        self._phrases: dict[int, np.ndarray] = {}
+        width, found = 1, index.ranges_of(queries.values)
+        while (occurs := found[0] < found[1]).any():
+            self._phrases[width] = found
+            some = np.flatnonzero(occurs & np.roll(occurs, -width) & (self.lengths >= 2 * width))
+            doubled, depth = np.zeros_like(found), np.full(len(some), width)
+            doubled[:, some] = self._narrow(index.order, found[:, some], depth, found[:, some + width])
+            width, found = 2 * width, doubled
+
+    def anywhere(self, suffixes: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many words of each query suffix occur together, up to ``most``, and their range in ``order``."""
+        everywhere = np.tile([[0], [len(self._index)]], len(suffixes))
+        return self._longest(self._index.order, everywhere, suffixes, most)
+
+    def within(self, texts: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The longest match of each query suffix in the text beside it, and its range in ``order_by_text``."""
+        whole_texts = self._index.starts[[texts, texts + 1]]
+        return self._longest(self.order_by_text, whole_texts, suffixes, self.lengths[suffixes])
+
+    def _longest(
+        self, order: np.ndarray, found: np.ndarray, suffixes: np.ndarray, most: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        depth = np.zeros(len(suffixes), np.int64)
+        for width, phrases in reversed(self._phrases.items()):
+            some = np.flatnonzero(depth + width <= most)
+            some = some[np.less(*phrases[:, suffixes[some] + depth[some]])]
+            narrowed = self._narrow(order, found[:, some], depth[some], phrases[:, suffixes[some] + depth[some]])
+            occurs = narrowed[0] < narrowed[1]
+            found[:, some[occurs]] = narrowed[:, occurs]
+            depth[some[occurs]] += width
+        return depth, found
+
+    def _narrow(self, order: np.ndarray, found: np.ndarray, depth: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """Of ranges whose suffixes share ``depth`` words, the parts that go on with a suffix in the range ``rest``."""
+        (low, high), depth, wanted = np.tile(found, 2), np.tile(depth, 2), rest.ravel()
         searching = np.flatnonzero(low < high)
         while len(searching):
             middle = (low[searching] + high[searching]) // 2
-            too_small = self.symbols[self.order[middle] + depth] < wanted[searching]
+            too_small = self._index.rank[order[middle] + depth[searching]] < wanted[searching]
             low[searching[too_small]] = middle[too_small] + 1
             high[searching[~too_small]] = middle[~too_small]
             searching = searching[low[searching] < high[searching]]
-        return low
+        return low.reshape(2, -1)
 
 
 def _sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,12 @@ def empty_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_corpus(tmp_path_factory.mktemp("empty_corpus"))
 
 
-@pytest.fixture(params=["sample_data", "odd_corpus", "empty_corpus"])
+@pytest.fixture(scope="session")
+def blank_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_corpus(tmp_path_factory.mktemp("blank_corpus"), **dict.fromkeys(ODD_TABLES, [(1,), (None,)]))
+
+
+@pytest.fixture(params=["sample_data", "odd_corpus", "blank_corpus", "empty_corpus"])
 def corpus(request: pytest.FixtureRequest) -> str:
-    """Each of an ordinary, an odd and an empty data folder."""
+    """Each of an ordinary, an odd, an all-null and an empty data folder."""
     return request.getfixturevalue(request.param)

@@ -48,3 +48,10 @@ def test_a_document_goes_from_one_hit_word_in_twenty_and_nothing_is_shuffled(spa
 def test_an_empty_benchmark_leaves_everything(spark):
     docs = corpus_frame(spark, "documents", [(1, "some words")])
     assert rows(decontaminate(docs, corpus_frame(spark, "benchmark", []))) == rows(docs)
+
+
+@pytest.mark.parametrize("text", [numbered_words("a", 100_000), "again " * 100_000], ids=["varied", "repetitive"])
+def test_a_very_long_item_is_matched_whole(spark, text):
+    docs = corpus_frame(spark, "documents", [(1, f"x {text} y")])
+    overlap = with_benchmark_overlap(docs, corpus_frame(spark, "benchmark", [(1, text)]))
+    assert rows(overlap.select("n_hit", "longest_match")) == [(100_000, {"words": 100_000, "start": 1})]
