@@ -21,7 +21,7 @@ def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about ``limit`` bytes in each."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
+    return slices(_byte_lengths(texts) + 1, limit)
 
 
 def by_chunks(compute: Callable[[pa.Array], pa.Array], texts: pa.Array, limit: int = CHUNK_BYTES) -> pa.Array:
@@ -115,5 +115,9 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _row_bytes(batch: pa.RecordBatch) -> np.ndarray:
-    texts = [pc.binary_length(column).fill_null(0).to_numpy() for column in batch.columns if column.type == pa.string()]
-    return sum(texts, np.full(len(batch), 8 * batch.num_columns))
+    texts = (column for column in batch.columns if column.type in (pa.string(), pa.large_string()))
+    return sum(map(_byte_lengths, texts), np.full(len(batch), 8 * batch.num_columns))
+
+
+def _byte_lengths(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy()

@@ -26,7 +26,8 @@ class ReferenceBlock:
         first = np.maximum(starts, ends - min_words)[:-1] + 1
         last = np.minimum(ends[:-1] - 1, ends[1:] - min_words)
         crossing = ranges(first, np.maximum(last - first + 1, 0) * (ends[:-1] == starts[1:]))
-        crossing = crossing[self._match_lengths(crossing, min_words) >= min_words]
+        parts = np.array_split(crossing, 1 + len(crossing) * min_words // len(self._index))
+        crossing = np.concatenate([some[self._match_lengths(some, min_words) >= min_words] for some in parts])
         return np.append(starts[is_long], crossing), np.append(ends[is_long], crossing + min_words)
 
     def factors(self) -> tuple[np.ndarray, np.ndarray]:
