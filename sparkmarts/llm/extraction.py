@@ -6,6 +6,7 @@ links. The best container is the article, together with those of its siblings th
 """
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -32,12 +33,14 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Containers that are pieces of an article, never a whole one.
-_PIECES = frozenset("blockquote dl figure ol table tbody thead tr ul".split())
+# Elements that are pieces of an article, never a whole one.
+_PIECES = PARAGRAPHS | frozenset("blockquote dl figure ol table tbody thead tr ul".split())
 
 _SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_CONTENT_BONUS = 25
-_SIBLING_SHARE = 0.2
+# What a container's score is multiplied by in an article element, or else if its name speaks of content.
+_ARTICLE_WEIGHT, _NAMED_WEIGHT = 4, 1.5
+# The share of the best score that a sibling needs if it is built like the best container, and if it is not.
+_ALIKE_SHARE, _UNLIKE_SHARE = 0.2, 0.75
 _MENU_LINK_DENSITY = 0.7
 
 
@@ -112,10 +115,13 @@ def _furniture(elements: list[Element], runs: list[Run]) -> list[bool]:
         _totals(elements, [(number, 1) for number, element in enumerate(elements) if element.tag == tag])
         for tag in ("main", "h1", "p")
     )
-    marks = [False]
+    marks, article = [False], _enclosing(elements, "article")
     for number, element in enumerate(elements[1:], 1):
         words = _name_words(element)
         marked = element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES
+        # An article within one that has a title of its own is a reader's comment on it.
+        outer = article[element.parent]
+        marked |= article[number] == number and outer > 0 and titles[outer] > titles[number]
         holds_the_page = titles[number] and paragraphs[number] and 2 * length[number] > length[0]
         may_wrap = element.tag == "form" or not (marked or words & _COMMENT_WORDS)
         wraps = mains[number] or (may_wrap and holds_the_page)
@@ -129,56 +135,73 @@ class _ScoredTree:
         self._length = _totals(elements, [(block.element, len(block.text)) for block in blocks])
         links = _totals(elements, [(block.element, block.link_length) for block in blocks])
         self._link_density = [linked / (length or 1) for linked, length in zip(links, self._length)]
-        self._points_below = _totals(elements, [(block.element, block.points) for block in blocks])
-        self._points: dict[int, float] = {}
-        for block in blocks:
-            container, points = self._container(block.element), block.points
-            for share in _SHARE_BY_LEVEL:
-                self._points[container] = self._points.get(container, 0) + share * points
-                if not container:
-                    break
-                container = self._container(elements[container].parent)
+        self._article, self._main = _enclosing(elements, "article"), _enclosing(elements, "main")
+        self._scores = {number: points * self._weight(number) for number, points in self._points(blocks).items()}
 
     def article(self) -> list[bool]:
-        """Whether each element belongs to the article."""
-        best, is_declared = self._widened(max(self._points, key=self._score))
-        kept = [best == 0]
+        """Whether each element belongs to the article. A page that marks its main part is believed."""
+        best = max(self._scores, key=lambda number: (self._main[number] > 0, self._scores[number]))
+        chosen = {self._article[best]} if self._article[best] else self._with_siblings(best)
+        kept = [0 in chosen]
         for number, element in enumerate(self._elements[1:], 1):
-            is_sibling = best > 0 and not is_declared and element.parent == self._elements[best].parent
-            chosen = number == best or (is_sibling and self._continues(number, best))
-            kept.append((chosen or kept[element.parent]) and not self._is_menu(number))
+            kept.append((number in chosen or kept[element.parent]) and not self._is_menu(number))
         return kept
 
+    def _points(self, blocks: list[_Block]) -> Counter[int]:
+        """What each container receives. Paragraphs right beside the page's title count twice in their own."""
+        titled = {self._container(block.element) for block in blocks if self._elements[block.element].tag == "h1"}
+        points = Counter()
+        for block in blocks:
+            container, earned = self._container(block.element), block.points
+            points[container] += earned * (container in titled)
+            for share in _SHARE_BY_LEVEL:
+                points[container] += share * earned
+                if not container:
+                    break
+                container = self._container(self._elements[container].parent)
+        return points
+
     def _container(self, number: int) -> int:
-        while self._elements[number].tag in PARAGRAPHS or self._elements[number].tag in _PIECES:
+        while self._elements[number].tag in _PIECES:
             number = self._elements[number].parent
         return number
 
-    def _score(self, number: int) -> float:
-        element = self._elements[number]
-        is_named = _is_declared(element) or bool(_name_words(element) & _CONTENT_WORDS)
-        points = self._points[number] + is_named * min(_CONTENT_BONUS, 2 * self._points_below[number])
-        return points * (1 - self._link_density[number])
-
-    def _widened(self, best: int) -> tuple[int, bool]:
-        """The element around ``best`` that the page declares to be its article, or else the widest with its text."""
-        around = best
-        while around and not _is_declared(self._elements[around]):
-            around = self._elements[around].parent
-        while best and self._length[self._elements[best].parent] == self._length[best]:
-            best = self._elements[best].parent
-        return (around, True) if around else (best, False)
-
-    def _continues(self, sibling: int, best: int) -> bool:
-        prose_share = 1 - self._link_density[sibling]
-        if self._elements[sibling].tag in PARAGRAPHS or self._elements[sibling].tag in _PIECES:
-            return prose_share > 0.5
-        return self._points_below[sibling] * prose_share >= _SIBLING_SHARE * self._points_below[best]
+    def _weight(self, number: int) -> float:
+        by_name = _NAMED_WEIGHT if _name_words(self._elements[number]) & _CONTENT_WORDS else 1
+        return (_ARTICLE_WEIGHT if self._article[number] else by_name) * (1 - self._link_density[number])
+
+    def _with_siblings(self, best: int) -> set[int]:
+        """The outermost wrapper of ``best``, and those of its siblings that go on with the article."""
+        outer = best
+        while outer and self._length[self._elements[outer].parent] == self._length[outer]:
+            outer = self._elements[outer].parent
+        if not outer:
+            return {0}
+        # The innermost container that has all of an element's text stands for it.
+        core = list(range(len(self._elements)))
+        for number, element in reversed(list(enumerate(self._elements))[1:]):
+            if self._length[number] == self._length[element.parent] and element.tag not in _PIECES:
+                core[element.parent] = core[number]
+        parent = self._elements[outer].parent
+        siblings = (number for number, element in enumerate(self._elements) if number and element.parent == parent)
+        return {outer} | {number for number in siblings if self._continues(core[number], best)}
+
+    def _continues(self, number: int, best: int) -> bool:
+        element, model = self._elements[number], self._elements[best]
+        if element.tag in _PIECES:
+            return self._link_density[number] < 0.5
+        is_alike = element.tag == model.tag and element.attributes.get("class") == model.attributes.get("class")
+        needed = (_ALIKE_SHARE if is_alike else _UNLIKE_SHARE) * self._scores[best]
+        return self._scores.get(number, 0) >= needed or (is_alike and element.tag == "section")
 
     def _is_menu(self, number: int) -> bool:
         is_box = self._elements[number].tag in ("div", "section", "table", "ul", "ol")
         return is_box and self._link_density[number] > _MENU_LINK_DENSITY
 
 
-def _is_declared(element: Element) -> bool:
-    return element.tag in ("article", "main") or element.attributes.get("role") in ("article", "main")
+def _enclosing(elements: list[Element], kind: str) -> list[int]:
+    """For each element, the nearest one around it, or itself, with a tag or role; 0 if there is none."""
+    found = [0]
+    for number, element in enumerate(elements[1:], 1):
+        found.append(number if kind in (element.tag, element.attributes.get("role")) else found[element.parent])
+    return found

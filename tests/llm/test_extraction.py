@@ -16,6 +16,7 @@ FIRST = "The river rose overnight, and by morning the lower town, with its mills
 SECOND = "Nobody was hurt, the mayor said, though the bridge will stay closed until the engineers have seen it."
 STORY, STORY_TEXT = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p>", f"Flood\n{FIRST}\n{SECOND}"
 CHATTER = "<p>Well, well, well, I never, ever, thought so, and I have lived here, on and off, for many years.</p>" * 6
+REMARK = "<div><div>A reader wrote</div><p>We saw it from the hill, and it was quite a sight to see.</div>"
 LINKS = "<ul>" + "<li><a href='/'>Another story that you might like to read, or not</a></li>" * 8 + "</ul>"
 SOUP = [" ", *"< > </ <! <![ <? --> & &#x ; p a li td div main svg script br = ' , é 9".split()]
 
@@ -24,6 +25,9 @@ LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{CHATTER}</aside><footer>c",
     "named boxes": f"<div id='topMenu'>Home</div><div class='post'>{STORY}</div><div class='left-sidebar'>{CHATTER}",
     "nameless boxes": f"<div>{LINKS}</div><div><div>{STORY}</div></div><div>© 2020 Made Up</div>",
+    "nameless comments": f"<main><div class=a1>{STORY}</div><div class=b2>{REMARK * 5}</div></main><div>{CHATTER}",
+    "nameless sidebar": f"<div><div class=c3><h3>About</h3><p>{SECOND}</div><div class=a1>{STORY}</div></div>",
+    "nested comments": f"<article>{STORY}<article>{CHATTER}</article></article>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>© 2020 Made Up</table>",
     "longer comments": f"<div>{STORY}</div><section id='comments'><article>{CHATTER}</article></section>",
     "furniture inside": f"""<article><div class='share'>Share</div><h1>Flood</h1><p>{FIRST}<span class='ad'>Buy</span>
