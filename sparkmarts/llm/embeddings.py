@@ -4,8 +4,9 @@ Each distinct vector is scaled to length one and rounded to int8 codes, and the
 kept as its error. If x = x' + e and y = y' + f, then |x·y - x'·y'| <= |e| + (1 + |e|)|f|. So the product of two tiles
 of codes settles nearly every pair; only those within their bound of the threshold are recomputed in double precision.
 
-The result is exact, and the arithmetic grows with the square of the number of distinct vectors. A pair never becomes
-a row: two tiles yield, for each vector, a count of links and one edge of a spanning forest.
+A pair never becomes a row: two tiles yield, for each vector, a count of links and one edge of a spanning forest. By
+default every tile meets every other, which is exact and grows with the square of the number of distinct vectors.
+Beyond some millions of them, choose :class:`Buckets`.
 """
 
 import math
@@ -24,7 +25,8 @@ from sparkmarts.workspace import Intermediates, materialize
 
 TILE_VALUES = 2**19
 
-_TILE_PAIRS_PER_TASK = 64
+_BUCKET = ["dimensions", "table", "bucket"]
+_TILES_PER_TASK = 128
 _PRODUCTS_AT_ONCE = 2**20
 _CODE_LIMIT = 127
 # Sums of integers are exact in single precision up to here.
@@ -33,7 +35,39 @@ _EXACT_IN_FLOAT32 = 2**24
 _ROUNDING_SLACK = 1e-5
 
 
-def similar_vector_groups(vectors: DataFrame, threshold: float = 0.9, tile_values: int = TILE_VALUES) -> DataFrame:
+@dataclass(frozen=True)
+class Buckets:
+    """Which vectors are compared: those on the same sides of ``planes`` random hyperplanes, in any of several tables.
+
+    Without planes that is all of them. Each plane halves the buckets, and there are as many tables as it takes to
+    find a pair at the threshold with the probability ``recall``. Closer pairs are likelier, and none is ever invented.
+    """
+
+    planes: int = 0
+    recall: float = 0.99
+    seed: int = 42
+
+    def signatures(self, vector: Column, threshold: float) -> Column:
+        """A vector's bucket in each table."""
+        same_bucket = (1 - math.acos(threshold) / math.pi) ** self.planes
+        tables = 1 if same_bucket == 1 else math.ceil(math.log1p(-self.recall) / math.log1p(-same_bucket))
+
+        @F.arrow_udf("array<bigint>")
+        def sides(vectors: pa.Array) -> pa.Array:
+            lengths, found = vectors.value_lengths().to_numpy(), np.zeros((len(vectors), tables), np.int64)
+            for length in np.unique(lengths):
+                matrix = _in_range(vectors.filter(lengths == length).flatten().to_numpy().reshape(-1, length))
+                all_normals = np.random.default_rng(self.seed).normal(size=(tables, length, self.planes))
+                for table, normals in enumerate(all_normals):
+                    found[lengths == length, table] = (matrix @ normals > 0) @ (1 << np.arange(self.planes))
+            return pa.array(list(found))
+
+        return sides(vector) if self.planes else F.array(F.lit(0).cast("bigint"))
+
+
+def similar_vector_groups(
+    vectors: DataFrame, threshold: float = 0.9, buckets: Buckets = Buckets(), tile_values: int = TILE_VALUES
+) -> DataFrame:
     """Link the rows whose ``embedding``s have a cosine of ``threshold`` or more, and return for each row:
 
     * ``vec_id`` and ``n_links``, the number of other rows that it is linked to. Repeated rows link to each other.
@@ -49,11 +83,12 @@ def similar_vector_groups(vectors: DataFrame, threshold: float = 0.9, tile_value
     usable = rows.where("usable")
     with Intermediates(vectors.sparkSession, "embeddings") as steps:
         distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-        nodes = steps.materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+        labels = {"node": F.monotonically_increasing_id(), "buckets": buckets.signatures(F.col("vector"), threshold)}
+        nodes = steps.materialize(distinct.withColumns(labels))
         found = steps.materialize(_compare_tiles(steps.materialize(_tiles(nodes, tile_values, steps)), threshold))
 
         forest = found.where(F.col("node") != F.col("root")).selectExpr("root AS source", "node AS target").distinct()
-        counted = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        counted = nodes.drop("buckets").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         linked = usable.join(with_group_leader(counted, forest, steps), "vector").select(
             "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "leader"
         )
@@ -68,25 +103,27 @@ def _is_usable(vector: Column) -> Column:
 
 
 def _tiles(nodes: DataFrame, tile_values: int, steps: Intermediates) -> DataFrame:
-    """One row per tile of quantised vectors. Vectors are dealt by hash, so similar ones crowd no tile."""
-    sized = nodes.withColumn("dimensions", F.size("vector"))
-    tile_counts = sized.groupBy("dimensions").agg(F.ceil(F.sum("dimensions") / tile_values).alias("tiles"))
-    dealt = sized.join(steps.materialize(tile_counts), "dimensions")
-    tiles = dealt.withColumn("tile", F.pmod(F.xxhash64("vector"), "tiles")).groupBy("dimensions", "tiles", "tile")
+    """One row per tile of quantised vectors. A bucket is dealt into tiles by hash, so similar vectors crowd none."""
+    members = nodes.select("*", F.size("vector").alias("dimensions"), F.posexplode("buckets").alias("table", "bucket"))
+    tile_counts = members.groupBy(_BUCKET).agg(F.ceil(F.sum("dimensions") / tile_values).alias("tiles"))
+    dealt = members.join(steps.materialize(tile_counts), _BUCKET).withColumns(
+        {"tile": F.pmod(F.xxhash64("vector"), "tiles"), "buckets": F.slice("buckets", 1, F.col("table"))}
+    )
     schema = (
-        "dimensions int, tiles bigint, tile bigint, nodes array<bigint>, copies array<bigint>, "
-        f"values {nodes.schema['vector'].dataType.simpleString()}, codes binary, scales array<double>, "
-        "errors array<double>"
+        "dimensions int, table int, bucket bigint, tiles bigint, tile bigint, nodes array<bigint>, "
+        "copies array<bigint>, earlier_buckets array<bigint>, codes binary, scales array<double>, "
+        f"errors array<double>, values {nodes.schema['vector'].dataType.simpleString()}"
     )
-    return tiles.applyInArrow(_quantise_tile, schema)
+    return dealt.groupBy(*_BUCKET, "tiles", "tile").applyInArrow(_quantise_tile, schema)
 
 
 def _compare_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
-    """For each pair of tiles and each linked ``node`` in them: its ``links`` there, and the ``root`` of its tree."""
-    tasks = max(shuffle_partitions(tiles.sparkSession), math.comb(tiles.count() + 1, 2) // _TILE_PAIRS_PER_TASK)
+    """For each pair of a bucket's tiles and each linked ``node``: its ``links`` there, and the ``root`` of its tree."""
+    sent_tiles = tiles.agg(F.sum("tiles")).first()[0] or 0
+    tasks = max(shuffle_partitions(tiles.sparkSession), sent_tiles // _TILES_PER_TASK)
     sent = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     paired = sent.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-    pairs = paired.repartition(tasks, "dimensions", "low", "high").groupBy("dimensions", "low", "high")
+    pairs = paired.repartition(tasks, *_BUCKET, "low", "high").groupBy(*_BUCKET, "low", "high")
     return pairs.applyInArrow(lambda pair: _link_tiles(pair, threshold), "node bigint, links bigint, root bigint")
 
 
@@ -108,9 +145,10 @@ def _in_range(vectors: np.ndarray) -> np.ndarray:
 def _quantise_tile(members: pa.Table) -> pa.Table:
     values = members["vector"].combine_chunks().flatten().to_numpy()
     codes, scales, errors = quantise(values.reshape(len(members), -1))
-    keys = {name: members[name][:1] for name in ("dimensions", "tiles", "tile")}
+    keys = {name: members[name][:1] for name in (*_BUCKET, "tiles", "tile")}
     fields = {"nodes": members["node"].to_numpy(), "copies": members["copies"].to_numpy(), "values": values}
     fields |= {"codes": codes.tobytes(), "scales": scales, "errors": errors}
+    fields["earlier_buckets"] = members["buckets"].combine_chunks().flatten().to_numpy()
     return pa.table(keys | {name: [value] for name, value in fields.items()})
 
 
@@ -118,6 +156,7 @@ def _quantise_tile(members: pa.Table) -> pa.Table:
 class _Tile:
     nodes: np.ndarray
     copies: np.ndarray
+    earlier_buckets: np.ndarray
     vectors: np.ndarray
     squares: np.ndarray
     codes: np.ndarray
@@ -131,6 +170,7 @@ class _Tile:
         # NumPy multiplies only floats quickly, so the codes are held in the narrowest type that keeps sums exact.
         exact = np.float32 if vectors.shape[1] * _CODE_LIMIT**2 <= _EXACT_IN_FLOAT32 else np.float64
         codes = np.frombuffer(table["codes"][row].as_buffer(), np.int8).reshape(vectors.shape).astype(exact)
+        lists["earlier_buckets"] = table["earlier_buckets"][row].values.to_numpy().reshape(len(vectors), -1).T
         return cls(vectors=vectors, squares=np.einsum("ij,ij->i", vectors, vectors), codes=codes, **lists)
 
 
@@ -167,7 +207,12 @@ def _similar_pairs(left: _Tile, right: _Tile, threshold: float) -> Iterator[tupl
         for some in np.array_split(doubtful, 1 + len(doubtful) * left.vectors.shape[1] // _PRODUCTS_AT_ONCE):
             dots = np.einsum("ij,ij->i", left.vectors[rows[some]], right.vectors[columns[some]])
             linked[some] = dots / np.sqrt(left.squares[rows[some]] * right.squares[columns[some]]) >= threshold
-        yield rows[linked], columns[linked]
+        rows, columns = rows[linked], columns[linked]
+        # A pair counts in the first table that brings it together.
+        for left_buckets, right_buckets in zip(left.earlier_buckets, right.earlier_buckets):
+            unmet = left_buckets[rows] != right_buckets[columns]
+            rows, columns = rows[unmet], columns[unmet]
+        yield rows, columns
 
 
 def _bound(left_error: np.ndarray, right_error: np.ndarray) -> np.ndarray:

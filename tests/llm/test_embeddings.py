@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from sparkmarts.llm import queries
-from sparkmarts.llm.embeddings import quantise, similar_vector_groups
+from sparkmarts.llm.embeddings import Buckets, quantise, similar_vector_groups
 from tests.comparing import rows
 from tests.llm import by_hand
 from tests.llm.corpora import corpus_frame, read_rows
@@ -53,6 +53,16 @@ def test_a_cosine_equal_to_the_threshold_links_and_empty_tiles_count_nothing_twi
     assert sorted(rows(groups.drop("kept"))) == [(0, 1, 0), (1, 1, 0), (2, 2, 2), (3, 2, 2), (4, 2, 2), (5, 0, 5)]
 
 
+def test_buckets_reach_their_recall_and_count_no_pair_twice(spark):
+    generator = np.random.default_rng(3)
+    vectors = np.repeat(generator.normal(size=(100, 32)), 6, axis=0) + generator.normal(0, 0.32, (600, 32))
+    table = corpus_frame(spark, "embeddings", enumerate([*map(list, vectors), [1, 0], [1, 0.1]]))
+    exact = {key: links for key, links, *_ in groups_by_hand(rows(table.select("vec_id", "embedding")))}
+    found = dict(rows(similar_vector_groups(table, 0.9, Buckets(4, 0.95), 600).select("vec_id", "n_links")))
+    assert found.keys() == exact.keys() and all(found[key] <= exact[key] for key in exact)
+    assert sum(found.values()) >= 0.95 * sum(exact.values()) > 1000
+
+
 def test_the_error_bound_holds_for_every_pair():
     vectors = np.random.default_rng(1).standard_cauchy((300, 32))
     codes, scales, errors = quantise(vectors)
