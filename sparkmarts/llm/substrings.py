@@ -114,10 +114,12 @@ def _shared_passages(excerpts: DataFrame, anchor_words: int, min_words: int, ste
     anchors = steps.materialize(excerpts.mapInArrow(find, f"{_EXCERPT}, first int, windows int, anchor bigint"))
     holders = anchors.groupBy("anchor").agg(F.min("doc_id").alias("home"), F.max("doc_id").alias("last"))
     homes = steps.materialize(holders.where(F.col("home") < F.col("last")).drop("last"))
-    claims = anchors.join(homes, "anchor").groupBy(_EXCERPT_KEY)
+    # As one string, the key lets dropping repeated rows and joining share a single shuffle of the texts.
+    key = F.concat_ws(" ", *_EXCERPT_KEY).alias("key")
     in_order = F.sort_array(F.collect_set(F.struct("first", "windows", "home")))
-    claims = steps.materialize(claims.agg(in_order.alias("claims")))
-    claimed = sieve(excerpts, claims)[0].dropDuplicates(_EXCERPT_KEY).join(claims, _EXCERPT_KEY)
+    claims = steps.materialize(anchors.join(homes, "anchor").groupBy("doc_id", key).agg(in_order.alias("claims")))
+    suspects, _ = sieve(excerpts, claims)
+    claimed = suspects.select("*", key).dropDuplicates(["key"]).join(claims.drop("doc_id"), "key")
     schema = f"{_EXCERPT}, words int, home bigint, text string"
     return steps.materialize(claimed.mapInArrow(partial(_passages, min_words), schema))
 
