@@ -30,7 +30,7 @@ MAX_MODEL_BYTES = 256 * 1024 * 1024
 # A run without white space is scored in stretches of this many bytes; no piece spans two of them.
 STRETCH_BYTES = 256
 
-_LATTICE_CELLS = 1_000_000
+_LATTICE_BYTES = 32 * 1024
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class LanguageModel:
 
     def lattices(self, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
         """Lattices over runs of ``words``, each small enough to be scored in all languages at once."""
-        for chunk in arrays.text_chunks(words, _LATTICE_CELLS // len(self.languages)):
+        for chunk in arrays.text_chunks(words, _LATTICE_BYTES):
             yield chunk, Lattice(words[chunk], self.vocabulary)
 
 
@@ -160,17 +160,17 @@ def _expect(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator
     yield pa.record_batch({"cell": cells, "expected": expected.ravel()[cells]})
 
 
-def _score_words(model: LanguageModel, words: list[bytes]) -> list[bytes]:
-    lattices = model.lattices(pa.array(words, pa.binary()))
-    scores = np.concatenate([lattice.log_likelihoods(model.log_probabilities) for _, lattice in lattices])
-    return scores.astype(np.float32).view(f"V{4 * len(model.languages)}").ravel().tolist()
+def _score_words(model: LanguageModel, words: pa.Array) -> np.ndarray:
+    scores = np.zeros((len(words), len(model.languages)), np.float32)
+    for chunk, lattice in model.lattices(words):
+        scores[chunk] = lattice.log_likelihoods(model.log_probabilities)
+    return scores
 
 
 def _identify(model: LanguageModel, memo: WordMemo, texts: pa.Array) -> pa.Array:
     words, offsets = _spaced_words(texts)
-    answers, places = memo.look_up(words)
-    by_language = np.frombuffer(b"".join(answers), np.float32).reshape(-1, len(model.languages)).T
-    evidence = np.column_stack([arrays.run_sums(scores.astype(float)[places], offsets) for scores in by_language])
+    by_word, places = memo.look_up(words)
+    evidence = np.column_stack([arrays.run_sums(scores[places].astype(float), offsets) for scores in by_word.T])
     evidence += model.log_priors
     posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
     best, legible = pa.array(model.languages).take(evidence.argmax(axis=1)), _has_letter(texts)

@@ -11,8 +11,7 @@ from sparkmarts.llm.arrays import bytes_of, cut_bytes
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
-MEMO_BYTES = 96 * 1024 * 1024
-_MEMO_ENTRY_BYTES = 120
+MEMO_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -57,27 +56,21 @@ class Words:
 
 
 class WordMemo:
-    """A costly function of words whose answers a task keeps, up to ``limit`` bytes of them.
+    """A costly function from words to rows of numbers, of which a task keeps about ``limit`` bytes.
 
     Frequent words turn up early, so once the memo is full, later ones are simply computed each time.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], limit: int = MEMO_BYTES) -> None:
-        self._compute = compute
-        self._room = limit
-        self._known: dict[bytes, bytes] = {}
-
-    def look_up(self, words: pa.Array) -> tuple[list[bytes], np.ndarray]:
-        """The answer for each distinct word, and for each of ``words`` the place of its answer."""
-        encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        answers = list(map(self._known.get, distinct))
-        places = [place for place, answer in enumerate(answers) if answer is None]
-        unknown = distinct[places].tolist()
-        computed = self._compute(unknown) if unknown else []
-        for place, answer in zip(places, computed):
-            answers[place] = answer
-        if self._room > 0:
-            self._known.update(zip(unknown, computed))
-            self._room -= sum(map(len, unknown)) + sum(map(len, computed)) + _MEMO_ENTRY_BYTES * len(unknown)
-        return answers, encoded.indices.to_numpy()
+    def __init__(self, compute: Callable[[pa.Array], np.ndarray], limit: int = MEMO_BYTES) -> None:
+        self._compute, self._limit = compute, limit
+        self._words = pa.array([], pa.binary())
+        self._answers = compute(self._words)
+
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of answers, and for each of ``words`` the number of its row."""
+        known = len(self._words)
+        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        answers = np.concatenate([self._answers, self._compute(encoded.dictionary[known:])])
+        if self._words.nbytes + self._answers.nbytes < self._limit:
+            self._words, self._answers = encoded.dictionary, answers
+        return answers, encoded.indices.to_numpy()[known:]

@@ -72,12 +72,12 @@ def test_recut_batches_split_no_group_and_exceed_the_limit_only_for_one(keys, ba
 def test_a_full_memo_still_answers():
     asked = []
 
-    def shout(words):
-        asked.extend(words)
-        return [word.upper() for word in words]
+    def measure(words):
+        asked.extend(words.to_pylist())
+        return np.array(list(map(len, words.to_pylist())))
 
-    memo = WordMemo(shout, limit=1)
-    for words in ([b"a", b"a"], [b"b", b"a"], [b"b"]):
+    memo = WordMemo(measure, limit=10)
+    for words in ([b"a", b"a"], [b"bb", b"a"], [b"bb"]):
         answers, places = memo.look_up(pa.array(words))
-        assert [answers[place] for place in places] == [word.upper() for word in words]
-    assert asked == [b"a", b"b", b"b"]
+        assert answers[places].tolist() == list(map(len, words))
+    assert asked == [b"a", b"bb", b"bb"]
