@@ -67,7 +67,7 @@ def test_notices_headers_and_whole_files_are_told_apart(spark):
         "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
         "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
         "(c) 2020 Made Up. All rights reserved. Released under the MIT License.": [ALL_RIGHTS_RESERVED, "MIT"],
-        "The driver was released under the terms of a provisional license.": [],
+        "The pilot was released under the terms of a provisional license.": [],
     }
     docs = corpus_frame(spark, "documents", enumerate(expected))
     assert [row[3] for row in sorted(rows(scan_licenses(docs)))] == list(expected.values())

@@ -1,13 +1,9 @@
 """The corpus queries whose results SQL can state, against DuckDB."""
 
-from collections import Counter
-
-import duckdb
 import pytest
 
 from sparkmarts.llm import duckdb_sql, queries
-from tests.comparing import rows_of
-from tests.llm.corpora import SCHEMAS
+from tests.comparing import assert_matches_sql
 
 EXPECTED = {
     queries.benchmark_overlap: duckdb_sql.BENCHMARK_OVERLAP,
@@ -18,10 +14,4 @@ EXPECTED = {
 
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_sql(spark, corpus, query):
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{corpus}/{name}.parquet')")
-        expected = connection.sql(EXPECTED[query]).to_arrow_table()
-    actual = query(spark, corpus).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
-    assert Counter(rows_of(actual)) == Counter(rows_of(expected))
+    assert_matches_sql(query(spark, corpus), EXPECTED[query], corpus)
