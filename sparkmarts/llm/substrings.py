@@ -57,7 +57,7 @@ class RepeatSearch:
 
 
 def duplicate_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """The ``spans`` of words, half-open and in order, that lie in a window which a smaller ``doc_id`` also has.
+    """The ``spans`` of words, half-open and in order, that lie in a window which a smaller integer ``doc_id`` has.
 
     Words are separated by ASCII white space and compared exactly. There is a row for each (``doc_id``,
     ``text_key``) with any such span. Repeats within a document or between rows of one id do not count, and a row
@@ -90,9 +90,16 @@ def cut_duplicate_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch())
     return cut.withColumns({"removed_spans": removed, "n_removed": span_words(removed)}).drop(spans)
 
 
-def drop_repeated_passages(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """Like :func:`cut_duplicate_spans`, but no column is added, and a row that loses all its words is dropped."""
+def drop_repeated_passages(
+    docs: DataFrame, search: RepeatSearch = RepeatSearch(), length_column: str | None = None
+) -> DataFrame:
+    """Like :func:`cut_duplicate_spans`, but no column is added, and a row that loses all its words is dropped.
+
+    Where a text was cut, the existing ``length_column`` gets its new number of characters.
+    """
     cut = _cut(docs, search, spans := spare_name(docs, "spans"))
+    if length_column:
+        cut = cut.withColumn(length_column, F.when(F.isnull(spans), cut[length_column]).otherwise(F.length("text")))
     return cut.where(F.isnull(spans) | F.col("text").rlike(r"\S")).drop(spans)
 
 
