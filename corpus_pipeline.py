@@ -31,7 +31,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that a smaller id has, drop documents that this empties, and recount."""
-    return drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return drop_repeated_passages(docs, length_column="n_chars")
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
