@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmarts.llm.columns import spare_name
+from sparkmarts.llm.columns import integer_array, spare_name
 from sparkmarts.llm.tokens import SEQUENCE_TOKENS
 from sparkmarts.session import shuffle_partitions
 from sparkmarts.workspace import materialize
 
 Pattern = tuple[int, ...]
 
-_SALTS_PER_PARTITION = 8
+_GROUPS_PER_PARTITION = 8
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -30,19 +30,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     Every ``length`` must lie between 1 and ``capacity``. Repeated rows each get a place of their own. Rows of one
     length are taken in the order of their hashes, so a task that is run again places them as before.
     """
-    spark, stored = pieces.sparkSession, materialize(pieces, "pieces")
-    # A length that most pieces have, as the full one does, is numbered in many salted groups.
-    salts = F.lit(_SALTS_PER_PARTITION * shuffle_partitions(spark))
-    rows = stored.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("hash"))
-    rows = rows.withColumn("salt", F.pmod("hash", salts))
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    groups = materialize(rows.groupBy("length", "salt").count().withColumn("earlier", earlier), "piece_counts")
-
-    histogram = dict(groups.groupBy("length").sum("count").limit(capacity + 1).collect())
+    spark = pieces.sparkSession
+    rows = materialize(pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("hash")), "pieces")
+    histogram = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
     places = spark.createDataFrame(_places(choose_patterns(histogram, capacity)))
 
+    # Each length is numbered in as many salted groups as its share of the rows calls for. That makes at most
+    # ``capacity`` groups more than asked for, whatever the size of the corpus.
+    group_rows = max(1, sum(histogram.values()) / (_GROUPS_PER_PARTITION * shuffle_partitions(spark)))
+    salts = integer_array(math.ceil(histogram.get(length, 1) / group_rows) for length in range(capacity + 1))
+    rows = rows.withColumn("salt", F.pmod("hash", salts[F.col("length").cast("int")]))
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
+    groups = rows.groupBy("length", "salt").count().withColumn("earlier", earlier)
+
     number = F.col("earlier") + F.row_number().over(Window.partitionBy("length", "salt").orderBy("hash")) - 1
-    numbered = rows.join(groups, ["length", "salt"]).select("row", "length", number.alias("number"))
+    numbered = rows.join(F.broadcast(groups), ["length", "salt"]).select("row", "length", number.alias("number"))
     placed = numbered.join(F.broadcast(places), "length").where("number >= first_number AND number < next_number")
     place = F.struct(
         F.expr("first_sequence + (number - first_number) DIV copies").alias("sequence_id"),
