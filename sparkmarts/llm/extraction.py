@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sparkmarts.llm.arrays import strings_of
-from sparkmarts.llm.page_tree import BLOCKS, PARAGRAPHS, Element, Run, read_page
+from sparkmarts.llm.page_tree import BLOCKS, HEADINGS, PARAGRAPHS, Element, Run, read_page
 
 # The tags, ARIA roles and words of class names and ids that mark what is not the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -32,7 +32,7 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
 # Words that mark the article, and first words of class names that describe an element without saying what it is.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_BETWEEN_WORDS = re.compile(r"\d*(?:[-_:]+|$)|(?<=[a-z])(?=[A-Z])")
 # Elements that are pieces of an article, never a whole one.
 _PIECES = PARAGRAPHS | frozenset("blockquote dl figure ol table tbody thead tr ul".split())
 
@@ -94,8 +94,8 @@ def _blocks(elements: list[Element], runs: list[Run]) -> list[_Block]:
 
 def _name_words(element: Element) -> set[str]:
     names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
-    spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return {word for words in spelled if words and words[0] not in _DESCRIBING_WORDS for word in words}
+    spelled = ([word.lower() for word in _BETWEEN_WORDS.split(name)] for name in names)
+    return {word for words in spelled if words[0] not in _DESCRIBING_WORDS for word in words}
 
 
 def _totals(elements: list[Element], amounts: list[tuple[int, float]]) -> list[float]:
@@ -109,23 +109,27 @@ def _totals(elements: list[Element], amounts: list[tuple[int, float]]) -> list[f
 
 
 def _furniture(elements: list[Element], runs: list[Run]) -> list[bool]:
-    """Whether each element is or lies in furniture. A form or layout box that wraps the article itself is not."""
+    """Whether each element is or lies in furniture.
+
+    A form, layout box or unclosed element that wraps the article is not, nor is the title in an article's header.
+    """
     length = _totals(elements, [(run.element, len(run.text.strip())) for run in runs])
-    mains, titles, paragraphs = (
+    mains, articles, titles, paragraphs = (
         _totals(elements, [(number, 1) for number, element in enumerate(elements) if element.tag == tag])
-        for tag in ("main", "h1", "p")
+        for tag in ("main", "article", "h1", "p")
     )
     marks, article = [False], _enclosing(elements, "article")
     for number, element in enumerate(elements[1:], 1):
-        words = _name_words(element)
-        marked = element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES
-        # An article within one that has a title of its own is a reader's comment on it.
-        outer = article[element.parent]
-        marked |= article[number] == number and outer > 0 and titles[outer] > titles[number]
+        # A heading is named after what it says, which may be anything.
+        words, outer = set() if element.tag in HEADINGS else _name_words(element), article[element.parent]
+        by_kind = element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES
+        is_nested = article[number] == number and outer and titles[outer] > titles[number]
+        is_comment = is_nested or words & _COMMENT_WORDS
         holds_the_page = titles[number] and paragraphs[number] and 2 * length[number] > length[0]
-        may_wrap = element.tag == "form" or not (marked or words & _COMMENT_WORDS)
+        may_wrap = not is_comment and (not by_kind or element.tag == "form" or articles[number])
         wraps = mains[number] or (may_wrap and holds_the_page)
-        marks.append(marks[element.parent] or bool((marked or words & _FURNITURE_WORDS) and not wraps))
+        is_marked = bool(by_kind or is_comment or words & _FURNITURE_WORDS) and not wraps
+        marks.append(marks[outer] if element.tag == "h1" and outer else marks[element.parent] or is_marked)
     return marks
 
 

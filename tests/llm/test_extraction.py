@@ -28,6 +28,8 @@ LAYOUTS = {
     "nameless comments": f"<main><div class=a1>{STORY}</div><div class=b2>{REMARK * 5}</div></main><div>{CHATTER}",
     "nameless sidebar": f"<div><div class=c3><h3>About</h3><p>{SECOND}</div><div class=a1>{STORY}</div></div>",
     "nested comments": f"<article>{STORY}<article>{CHATTER}</article></article>",
+    "own header": f"<article><header><h1 id='menu-of-woes'>Flood</h1>By me</header><p>{FIRST}<p class=c3ad9>{SECOND}",
+    "unclosed menu": f"<nav><a href=/>Home</a><article>{STORY}</article>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>© 2020 Made Up</table>",
     "longer comments": f"<div>{STORY}</div><section id='comments'><article>{CHATTER}</article></section>",
     "furniture inside": f"""<article><div class='share'>Share</div><h1>Flood</h1><p>{FIRST}<span class='ad'>Buy</span>
