@@ -5,9 +5,21 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few chunks of text at a time, unless the session has chosen a size itself.
+
+    Its default is 64 MiB, of which both the JVM and each worker hold several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+
 
 def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of items that weigh at most ``limit`` together. A heavier item is a run of its own."""

@@ -81,6 +81,7 @@ def _is_contaminated(findings: Column, search: OverlapSearch) -> Column:
 
 
 def _with_findings(docs: DataFrame, benchmark: DataFrame, search: OverlapSearch, name: str) -> DataFrame:
+    arrays.prefer_small_batches(docs.sparkSession)
     items = benchmark.select("item_id", "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     block_count = math.ceil(size / search.block_bytes)

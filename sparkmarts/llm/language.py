@@ -60,7 +60,7 @@ def train_language_model(
 
     ``smoothing`` is added to each piece's expected count. Without any such row the model knows no language.
     """
-    spark = labelled.sparkSession
+    arrays.prefer_small_batches(spark := labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), "text").dropna()
     with Intermediates(spark, "language") as steps:
         counted = rows.mapInArrow(_count_words, "lang string, word binary, count bigint")
@@ -101,6 +101,7 @@ def keep_identified(
 def _with_guess(docs: DataFrame, model: LanguageModel, name: str) -> DataFrame:
     if not model.languages:
         return docs.withColumn(name, F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")))
+    arrays.prefer_small_batches(docs.sparkSession)
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -110,6 +110,7 @@ def _row_key(docs: DataFrame) -> Column:
 
 def _grouped_fingerprints(docs: DataFrame, method: SimHash, steps: Intermediates) -> tuple[DataFrame, DataFrame]:
     """Each row's fingerprint, and each distinct fingerprint with the keys of its first row and of its group's."""
+    arrays.prefer_small_batches(docs.sparkSession)
     node = fingerprint("text", method).alias("node")
     rows = steps.materialize(docs.select("doc_id", _row_key(docs).alias("key"), node))
     nodes = steps.materialize(rows.groupBy("node").agg(F.min("key").alias("first"), F.count("*").alias("copies")))

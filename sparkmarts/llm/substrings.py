@@ -63,6 +63,7 @@ def duplicate_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
     ``text_key``) with any such span. Repeats within a document or between rows of one id do not count, and a row
     with a null id is neither earlier nor later than any other.
     """
+    arrays.prefer_small_batches(docs.sparkSession)
     excerpts = docs.select(
         F.col("doc_id").cast("bigint"), text_key(docs).alias("text_key"), F.lit(0).alias("start"), "text"
     ).dropna()

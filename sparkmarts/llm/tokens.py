@@ -33,6 +33,7 @@ def tokenize_into_pieces(
     one token. Only a document of more than ``capacity`` tokens is cut. Its first piece takes the remainder, and the
     others are full. The file is read here and broadcast, so executors need no copy of it.
     """
+    arrays.prefer_small_batches(docs.sparkSession)
     definition = json.loads(Path(tokenizer_file).read_bytes()) | {"truncation": None, "padding": None}
     tokenize = partial(_tokenize, json.dumps(definition), _plain_byte_bpe(definition), capacity, end_id)
     id_type = docs.schema["doc_id"].dataType.simpleString()
