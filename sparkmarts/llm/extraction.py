@@ -6,6 +6,7 @@ links. The best container is the article, together with those of its siblings th
 """
 
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass
 from itertools import groupby
@@ -32,7 +33,7 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
 # Words that mark the article, and first words of class names that describe an element without saying what it is.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
-_BETWEEN_WORDS = re.compile(r"\d*(?:[-_:]+|$)|(?<=[a-z])(?=[A-Z])")
+_BETWEEN_WORDS = re.compile(r"[-_:]|(?<=[a-z])(?=[A-Z])")
 # Elements that are pieces of an article, never a whole one.
 _PIECES = PARAGRAPHS | frozenset("blockquote dl figure ol table tbody thead tr ul".split())
 
@@ -94,7 +95,7 @@ def _blocks(elements: list[Element], runs: list[Run]) -> list[_Block]:
 
 def _name_words(element: Element) -> set[str]:
     names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
-    spelled = ([word.lower() for word in _BETWEEN_WORDS.split(name)] for name in names)
+    spelled = ([word.lower().rstrip(string.digits) for word in _BETWEEN_WORDS.split(name)] for name in names)
     return {word for words in spelled if words[0] not in _DESCRIBING_WORDS for word in words}
 
 

@@ -52,7 +52,8 @@ class Run:
 def read_page(html: str) -> tuple[list[Element], list[Run]]:
     """The elements of a page, and all the text that a reader would see, with character references decoded."""
     reader = _PageReader()
-    reader.feed(html)
+    # Python refuses to convert thousands of digits. Eight are enough to be beyond any character.
+    reader.feed(re.sub(r"&#([0-9]{9,})", lambda number: "&#0" + number[1].lstrip("0")[:8], html))
     reader.close()
     return reader.elements, reader.runs
 

@@ -55,12 +55,17 @@ def test_nothing_of_the_article_is_dropped():
     assert article_text(f"<div>{blocks}{marked_up}</div>") == "Hi.\nHi.\na\nb\nx y\nA link\n1\n2\n<A> &amp; unbroken! é"
 
 
+def test_references_of_thousands_of_digits_are_decoded():
+    assert article_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\N{REPLACEMENT CHARACTER}"
+
+
 def test_a_page_that_is_all_furniture_has_no_text():
     assert article_text(f"{LINKS}<div class='ad'>Buy, buy, buy</div><article> </article><footer>c</footer>") == ""
 
 
 def test_a_very_long_page_is_read_whole():
     assert article_text(f"<p><b>{FIRST}" * 20_000) == "\n".join([FIRST] * 20_000)
+    assert article_text(f"<p class={'1' * 200_000}x>{FIRST}") == FIRST
 
 
 @settings(deadline=None, max_examples=300)
