@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from sparkmarts.plans.storage.reports import Filters, scan_costs
 from sparkmarts.sources.layout import Compression, Layout
 from sparkmarts.sources.maintenance import recompress
+from sparkmarts.sources.retention import remove_own_superseded
 from sparkmarts.sources.tables import Database, Table
 
 
@@ -40,17 +42,26 @@ def advise_layout(candidates: Sequence[Table], filters: Filters, columns: Sequen
     return costs.sparkSession.createDataFrame(pa.Table.from_pylist(advice))
 
 
+def discard_losers(candidates: Sequence[Table], advice: DataFrame) -> None:
+    """Drop the candidates that were not recommended, and delete the files that this process wrote for them."""
+    winner = advice.where("recommended").first().table_name
+    for table in candidates:
+        if table.name != winner:
+            table.drop()
+            remove_own_superseded(table, datetime.now(UTC))
+
+
 def write_candidates(
     df: DataFrame, orders: Sequence[Layout], compressions: Sequence[Compression], database: Database
 ) -> list[Table]:
     """Store ``df`` in every order with every compression. Each order is sorted once and then only copied."""
-    candidates = []
+    candidates, rows = [], df.count()
     for order_no, order in enumerate(orders, start=1):
         first, *others = (
             database.table(f"order_{order_no}_codec_{codec_no}", replace(order, compression=compression))
             for codec_no, compression in enumerate(compressions, start=1)
         )
-        first.overwrite(df)
+        first.overwrite(df, rows=rows)
         for other in others:
             recompress(first, other)
         candidates += [first, *others]

@@ -9,7 +9,7 @@ from sparkmarts.plans.persons.cohorts import COHORT_COLUMNS, COHORT_FILTERS
 from sparkmarts.plans.persons.jobs import BY_BIRTH, BY_REGION, BY_REGION_TUNED
 from sparkmarts.plans.replicas.jobs import CONTRACTS_LAYOUT
 from sparkmarts.plans.storage import reports
-from sparkmarts.plans.storage.advice import advise_layout, write_candidates
+from sparkmarts.plans.storage.advice import advise_layout, discard_losers, write_candidates
 from sparkmarts.sources import maintenance, retention
 from sparkmarts.sources.datasets import CONTRACT_COPIES, METRIC_SAMPLES, PERSONS, STOCK_PRICES
 from sparkmarts.sources.layout import Compression, Layout
@@ -60,11 +60,13 @@ def layout_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate layouts of the register, ranked by what the cohort filters must read."""
+    """Candidate layouts of the register, ranked by what the cohort filters must read. Only the best is kept."""
     orders = [Layout(sort_by, block_rows=FINE_BLOCK_ROWS) for sort_by in CANDIDATE_SORT_KEYS]
     database = Database.scratch(spark, "layout_advice")
     candidates = write_candidates(PERSONS.read(spark, data_dir), orders, CANDIDATE_COMPRESSIONS, database)
-    return advise_layout(candidates, COHORT_FILTERS, COHORT_COLUMNS)
+    advice = advise_layout(candidates, COHORT_FILTERS, COHORT_COLUMNS)
+    discard_losers(candidates, advice)
+    return advice
 
 
 def prices_reclustered(spark: SparkSession, data_dir: str) -> DataFrame:

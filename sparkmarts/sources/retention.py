@@ -29,7 +29,7 @@ def superseded_folders(table: Table, before: datetime | None = None) -> list[str
         for mark in database.find(f"{versions}/{SUPERSEDED_MARK}*"):
             folder, _, microseconds = mark.rpartition(f"/{SUPERSEDED_MARK}")
             left_at[folder] = _EPOCH + timedelta(microseconds=int(microseconds))
-    live = {_version_and_partition(folder) for folder in table.folders().values()}
+    live = {_version_and_partition(folder) for folder in table.folders().values()} if table.exists() else set()
     in_time = (folder for folder, moment in left_at.items() if before is None or moment < before.astimezone(UTC))
     return [folder for folder in in_time if _version_and_partition(folder) not in live]
 
@@ -69,11 +69,12 @@ def remove_own_superseded(table: Table, cutoff: datetime) -> None:
 
     What earlier processes wrote is never deleted. :func:`superseded_files` lists it for the storage's own tools.
     """
+    root = table.location() if table.exists() else ""
     for folder in _removable(table, cutoff):
         Folder(table.spark, folder).remove()
         version, partition = _version_and_partition(folder)
         remains = Folder(table.spark, folder.removesuffix(partition))
-        if not table.location().endswith(version) and not any("=" in name for name in remains.names()):
+        if not root.endswith(version) and not any("=" in name for name in remains.names()):
             remains.remove()
             OWN_FOLDERS.discard(version)
 

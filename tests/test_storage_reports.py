@@ -10,6 +10,7 @@ from sparkmarts.operators.filters import OneOf
 from sparkmarts.plans.metrics.jobs import METRICS_LAYOUT
 from sparkmarts.plans.persons.cohorts import COHORT_FILTERS
 from sparkmarts.plans.storage import queries, reports
+from sparkmarts.plans.storage.advice import advise_layout, discard_losers, write_candidates
 from sparkmarts.sources.datasets import CONTRACT_COPIES, METRIC_SAMPLES, PERSONS
 from sparkmarts.sources.footers import MOUNTS_SETTING
 from sparkmarts.sources.layout import Layout
@@ -115,6 +116,15 @@ def test_advice_recommends_the_candidate_that_reads_least(spark, large_data):
     assert best.q1_rows_to_read > min(row.q1_rows_to_read for row in advice)
 
 
+def test_only_the_recommended_candidate_stays_on_storage(spark, sample_data, database):
+    orders = [Layout(("region",)), Layout(("id",))]
+    candidates = write_candidates(PERSONS.read(spark, sample_data), orders, queries.CANDIDATE_COMPRESSIONS, database)
+    discard_losers(candidates, advice := advise_layout(candidates, COHORT_FILTERS, ["region"]))
+    [winner] = database.tables()
+    assert winner.name == advice.first().table_name
+    assert sorted(local_path(database.folder()).rglob("*.parquet")) == files_of(winner.read())
+
+
 def test_only_the_named_columns_count_as_read(spark, sample_data):
     stored = PERSONS.read(spark, sample_data)
     cost = reports.scan_costs({"stored": stored}, {"everything": []}, ["region", "gender"]).first()
