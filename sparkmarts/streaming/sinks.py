@@ -67,12 +67,7 @@ class Appender:
 
     def __init__(self, table: Table, checkpoint: str, files_per_partition: int | None = None) -> None:
         """``files_per_partition`` gathers each batch into at most that many files per table partition."""
-        stream, owner = _stream_id(table.spark, checkpoint), table.get_property(_STREAM_PROPERTY)
-        if owner not in (None, stream):
-            raise RuntimeError(f"{table} was filled from another checkpoint than {checkpoint}")
-        if owner is None and _has_commits(table.spark, checkpoint):
-            raise RuntimeError(f"{table} was recreated, so the stream cannot resume from {checkpoint}")
-        table.set_property(_STREAM_PROPERTY, stream)
+        stream = _claim(table, checkpoint)
         _FolderNotes(table, checkpoint).update()
         self._table = table
         self._columns = table.read_data().columns
@@ -162,6 +157,7 @@ class ChangeLog:
         """Open ``mart`` with the columns of ``like``. A key whose row fails the SQL condition ``keep`` is not shown."""
         self.log = mart.database.table(f"{mart.name}_log", mart.layout)
         open_target(self.log, f"{ddl_of(like)}, batch_id bigint", checkpoint)
+        _claim(self.log, checkpoint)
         self._notes = _FolderNotes(self.log, checkpoint)
         self._notes.update()
         self._keys, self._version, self._keep, self._fold_every = keys, version, keep, fold_every
@@ -240,6 +236,17 @@ class _FolderNotes:
         self._own_note = name
 
 
+def _claim(table: Table, checkpoint: str) -> str:
+    """Pair a table with one checkpoint, and return the stream's name. Any other pair would double or skip rows."""
+    stream, owner = _stream_id(table.spark, checkpoint), table.get_property(_STREAM_PROPERTY)
+    if owner not in (None, stream):
+        raise RuntimeError(f"{table} was filled from another checkpoint than {checkpoint}")
+    if owner is None and _has_commits(table.spark, checkpoint):
+        raise RuntimeError(f"{table} was recreated, so the stream cannot resume from {checkpoint}")
+    table.set_property(_STREAM_PROPERTY, stream)
+    return stream
+
+
 def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     """A name that a checkpoint gets once, and that a new checkpoint in the same place does not inherit."""
     names = Folder(spark, f"{checkpoint}/stream_id").names() or [unique_stamp()]

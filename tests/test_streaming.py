@@ -322,6 +322,8 @@ def test_word_counts_survive_a_crash_and_old_versions_are_tidied(deliveries, dat
     assert run() == {"a": 4, "b": 2, "c": 1}
     deliveries.crash(forgetting=database)
     assert run() == {"a": 4, "b": 2, "c": 1}
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        marts.follow_word_counts(deliveries.inbox.lines(), table, f"{deliveries.checkpoint}-new")
     with pytest.raises(RuntimeError, match="is gone"):
         marts.follow_word_counts(deliveries.inbox.lines(), replace(table, name="other"), deliveries.checkpoint)
 
