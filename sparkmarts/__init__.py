@@ -8,4 +8,5 @@ Each layer builds only on those listed before it:
 * ``plans``: the batch marts, reports and jobs, one package per subject.
 * ``streaming``: ingest, and marts that follow arriving files.
 * ``study``: the storage study, which runs batch and streaming jobs together.
+* ``llm``: optional operators that prepare a text corpus for training.
 """
