@@ -17,7 +17,7 @@ from sparkmarts.sources.layout import Layout
 from sparkmarts.sources.tables import import_dataset
 from tests.building import arrow_table
 from tests.comparing import assert_same_rows, plan_of, rows
-from tests.files import chunks_of, files_of
+from tests.files import chunks_of, files_of, local_path
 
 
 def test_sizes_add_up_to_the_footers(spark, sample_data):

@@ -35,8 +35,9 @@ FEED = DATASETS["ingest_rows"]
 
 def forget_tables(database):
     """Take the tables out of the catalog and leave their files, as the end of a process does."""
-    for table in database.spark.catalog.listTables(database.name):
-        database.spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {database.table(table.name)}")
+    for table in database.tables():
+        is_view = database.spark.catalog.getTable(str(table)).tableType == "VIEW"
+        database.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {table}")
 
 
 def synthetic_feed(spark, rows_per_batch):
