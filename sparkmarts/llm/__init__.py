@@ -1,10 +1,13 @@
 """Preparing text for training language models: extract, filter, deduplicate, decontaminate, pack and shard it.
 
-Nothing else in the library imports this package. Its operators share three conventions:
+Nothing else in the library imports this package. Its operators share these conventions:
 
-* A null text is an empty text, and a repeated row is treated as often as it occurs.
-* An operator that adds columns keeps all others, and replaces those that have the name of a result column.
-* Python tasks work through bounded chunks, so their memory depends on the longest document and not on the corpus.
+* A null text is an empty text, a repeated row is treated as often as it occurs, and an empty table gives no row.
+* Columns that an operator does not name change no result. One that adds columns keeps the others, and replaces those
+  that have the name of a result column.
+* Every text is read whole. Python tasks work through bounded chunks, so their memory depends on the longest document
+  and not on the corpus.
+* An input may be read more than once, so store one that is costly to compute or not reproducible.
 """
 
 import sys

@@ -47,6 +47,10 @@ class Buckets:
     recall: float = 0.99
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if not (0 <= self.planes < 64 and 0 < self.recall < 1):
+            raise ValueError("Buckets take 0 to 63 planes and a recall strictly between 0 and 1")
+
     def signatures(self, vector: Column, threshold: float) -> Column:
         """A vector's bucket in each table."""
         same_bucket = (1 - math.acos(threshold) / math.pi) ** self.planes

@@ -46,7 +46,7 @@ _MENU_LINK_DENSITY = 0.7
 
 
 def main_text(html: Column | str) -> Column:
-    """The :func:`article_text` of a column of pages. Pages are independent, so nothing is shuffled."""
+    """The :func:`article_text` of each whole page; empty, and never null, for a null page. Nothing is shuffled."""
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
@@ -59,7 +59,7 @@ def article_text(html: str) -> str:
     """A page's article without menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments.
 
     Blocks come in page order, one per line, with their white space made single spaces. Repeated blocks are kept. A
-    page that is null, empty or all furniture gives an empty text.
+    page that is empty or all furniture gives an empty text. Of containers with equal scores the first wins.
     """
     elements, runs = read_page(html)
     furniture = _furniture(elements, runs)

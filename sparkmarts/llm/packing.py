@@ -27,8 +27,8 @@ _GROUPS_PER_PARTITION = 8
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give each row a ``sequence_id`` (from 0) and an ``offset`` there, so that sequences are gapless and fit.
 
-    Every ``length`` must lie between 1 and ``capacity``. Repeated rows each get a place of their own. Rows of one
-    length are taken in the order of their hashes, so a task that is run again places them as before.
+    A ``length`` that is null or not from 1 to ``capacity`` is an error. Repeated rows each get a place of their own.
+    Rows of one length are taken in the order of their hashes, so a task that is run again places them as before.
     """
     spark = pieces.sparkSession
     rows = materialize(pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("hash")), "pieces")
