@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes what the one before it kept. All but the last return the columns that they were given.
+Each stage takes what the one before it kept. All but the last return the columns that they were given, whatever
+those are called. Texts of any length are read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +20,41 @@ from sparkmarts.workspace import Intermediates, materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or are not more likely in one language than in all the others.
 
-    The languages are learned from the documents that have a ``lang``. Those without one are judged like the rest.
+    The languages are learned from the documents that have a ``lang``. Those without one are judged like the rest,
+    and repeated rows alike. If no document has a ``lang``, nothing can be identified and nothing stays.
     """
     return keep_identified(docs, train_language_model(docs, read_vocabulary(vocabulary_file(LANGUAGE_VOCABULARY))))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of documents with close SimHash fingerprints."""
+    """Keep one row, that with the least id, of each group of documents with close SimHash fingerprints.
+
+    Repeated rows are in one group, and so are all null and empty texts. A null id comes after every other.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that a smaller id has, drop documents that this empties, and recount."""
+    """Cut passages of 50 words or more that a smaller id has, drop documents that this empties, and recount.
+
+    Rows of one id take nothing from each other. A row with a null id or a null or empty text stays as it is.
+    """
     return drop_repeated_passages(docs, length_column="n_chars")
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of whose words a twentieth or more lie in 13-word passages of the folder's benchmark."""
+    """Drop documents of whose words a twentieth or more lie in 13-word passages of the folder's benchmark.
+
+    A null or empty text has no words and stays. Repeated rows share their fate, and ids play no part.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 1,024 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 1,024 tokens.
+
+    A null or empty text is one end token. Repeated rows are each packed, and a null id is carried along.
+    """
     pieces = tokenize_into_pieces(docs, vocabulary_file(TOKENIZER))
     return pack_pieces(pieces).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
