@@ -2,11 +2,11 @@
 
 Each task cuts its documents into shards, builds a suffix array over each shard's words, and binary-searches every
 suffix of every benchmark item in it. That gives every place where an item's words recur, and the longest verbatim match
-in each document. The corpus is read once and never shuffled.
+in each document. For a benchmark of one block, the corpus is read once and never shuffled.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.llm import arrays
-from sparkmarts.llm.columns import SPANS, merged_spans, span_words, spare_name
+from sparkmarts.llm.columns import SPANS, merged_spans, span_words, spare_name, text_key
+from sparkmarts.llm.sieve import sieve
 from sparkmarts.llm.suffixes import SuffixArray, SuffixSearch
 from sparkmarts.llm.words import NOT_ALPHANUMERIC, Words
+from sparkmarts.operators.aggregates import union_all
 from sparkmarts.operators.reshape import with_costly
-from sparkmarts.workspace import materialize
+from sparkmarts.workspace import Intermediates, materialize
 
 _PAIRS_AT_ONCE = 500_000
 
@@ -87,12 +89,25 @@ def _with_findings(docs: DataFrame, benchmark: DataFrame, search: OverlapSearch,
     block_count = math.ceil(size / search.block_bytes)
     first, *others = (items.where(F.pmod(F.xxhash64("*"), F.lit(block_count)) == no) for no in range(block_count))
 
-    searched = with_costly(docs, name, _findings(first, search))
-    more = spare_name(searched, "more")
-    for block in others:
-        searched = with_costly(materialize(searched, "benchmark_pass"), more, _findings(block, search))
-        searched = searched.withColumn(name, _combined(F.col(name), F.col(more))).drop(more)
-    return searched
+    in_first = _findings(first, search)
+    if not others:
+        return with_costly(docs, name, in_first)
+
+    hits, more = _hits(docs, others, search), spare_name(docs, "more")
+    suspects, rest = (with_costly(part, name, in_first) for part in sieve(docs, hits))
+    same_row = F.col("doc_id").eqNullSafe(F.col(more)["doc_id"]) & (F.xxhash64("text") == F.col(more)["text_key"])
+    joined = suspects.join(hits.select(F.struct("*").alias(more)), same_row, "left")
+    in_all = F.coalesce(F.aggregate(F.col(more)["findings"], F.col(name), _combined), name)
+    return joined.withColumn(name, in_all).drop(more).union(rest)
+
+
+def _hits(docs: DataFrame, blocks: Sequence[DataFrame], search: OverlapSearch) -> DataFrame:
+    """The ``findings`` of each block in the documents where it has any. Only one block is broadcast at a time."""
+    texts = docs.select("doc_id", text_key(docs).alias("text_key"), "text")
+    with Intermediates(docs.sparkSession, "benchmark") as steps:
+        passes = (with_costly(texts, "found", _findings(block, search)).drop("text") for block in blocks)
+        hits = union_all([steps.materialize(searched.where(F.size("found.spans") > 0)) for searched in passes])
+        return materialize(hits.groupBy("doc_id", "text_key").agg(F.collect_set("found").alias("findings")), "hits")
 
 
 def _combined(earlier: Column, later: Column) -> Column:
