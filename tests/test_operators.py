@@ -97,6 +97,11 @@ def test_salting_spreads_a_hot_key(spark, skewed, no_broadcast, fixed_partitions
     assert largest_share(joins.lookup_join(skewed, lookup, ["key"], hot_key_rows=1000)) < 0.25
 
 
+def test_every_one_of_many_hot_keys_is_found(spark):
+    facts = spark.range(30_000).selectExpr("id % 3000 AS key")
+    assert joins._hot_keys(facts, ["key"], min_rows=10, shares=8000).count() == 3000
+
+
 def test_a_large_lookup_is_narrowed_to_the_keys_of_a_few_rows(spark):
     lookup = spark.range(2_000_000).withColumn("label", -F.col("id"))
     joined = joins.lookup_join(spark.range(-1, 2), lookup, ["id"], "left")
