@@ -71,12 +71,12 @@ def remove_own_superseded(table: Table, cutoff: datetime) -> None:
     """
     root = table.location() if table.exists() else ""
     for folder in _removable(table, cutoff):
-        Folder(table.spark, folder).remove()
         version, partition = _version_and_partition(folder)
-        remains = Folder(table.spark, folder.removesuffix(partition))
+        Folder(table.spark, f"{OWN_FOLDERS[version]}/{partition}").remove()
+        remains = Folder(table.spark, OWN_FOLDERS[version])
         if not root.endswith(version) and not any("=" in name for name in remains.names()):
             remains.remove()
-            OWN_FOLDERS.discard(version)
+            del OWN_FOLDERS[version]
 
 
 def _removable(table: Table, cutoff: datetime) -> list[str]:

@@ -28,8 +28,8 @@ LAYOUT_PROPERTY = "sparkmarts.layout"
 # The mark in a folder that a table has left, before the microseconds since 1970. Readers skip names with an underscore.
 SUPERSEDED_MARK = "_superseded_"
 
-# The names of the table folders that this process has made. No others may ever be removed.
-OWN_FOLDERS: set[str] = set()
+# The path of every table folder that this process has made, by its name. No others may ever be removed.
+OWN_FOLDERS: dict[str, str] = {}
 
 
 @dataclass(frozen=True)
@@ -139,8 +139,8 @@ class Table:
 
     def folders(self) -> dict[int, str]:
         """The folder that holds each partition. An unpartitioned table is partition 0."""
-        if not self.layout.partitioning:
-            return {0: self.location()}
+        if not self.layout.partitioning and "partition_columns" not in (details := self._details()):
+            return {0: details["location"]}
         state = self.spark._jsparkSession.sessionState()
         name, all_of_them = state.sqlParser().parseTableIdentifier(str(self)), self.spark._jvm.scala.Option.empty()
         listed, folders = state.catalog().listPartitions(name, all_of_them).iterator(), {}
@@ -270,8 +270,9 @@ class Table:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self} AS JSON").collect()[0][0])
 
     def _new_folder(self, suffix: str = "") -> str:
-        OWN_FOLDERS.add(name := f"{self.name}-{unique_stamp()}{suffix}")
-        return f"{self.database.folder()}/{name}"
+        name = f"{self.name}-{unique_stamp()}{suffix}"
+        OWN_FOLDERS[name] = f"{self.database.folder()}/{name}"
+        return OWN_FOLDERS[name]
 
     def _new_empty_folder(self) -> str:
         folder = self._new_folder()

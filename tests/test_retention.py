@@ -66,7 +66,7 @@ def test_cleanup_spares_later_unfinished_and_foreign_files(spark, database, tmp_
     table.drop_partitions([1])
 
     before = stored_files(table) | stored_files(neighbour)
-    retention.delete_superseded([table], cutoff)
+    retention.delete_superseded([database.table(table.name)], cutoff)
     assert stored_files(table) | stored_files(neighbour) == before - doomed
     table.append_row(id=11)
     assert ids(table) == [0, 11, *range(20, 30)]
@@ -76,7 +76,7 @@ def test_what_an_earlier_process_wrote_is_listed_but_never_deleted(spark, databa
     table = database.table("t")
     table.overwrite(spark.range(3))
     earlier = set(files_of(table.read()))
-    tables.OWN_FOLDERS.discard(local_path(table.location()).name)
+    del tables.OWN_FOLDERS[local_path(table.location()).name]
     table.overwrite(spark.range(5))
     report = retention.delete_superseded([table], datetime.now(UTC)).first()
     assert (report.deleted_files, report.retained_rows) == (0, 3)
