@@ -99,8 +99,8 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
         in_question = rows.join(nodes.where("first != leader OR copies > 1"), "node")
         fates = materialize(in_question.selectExpr("doc_id", "key", "key = leader AS stays").distinct(), "fates")
     suspects, unique = sieve(docs, fates)
-    losers = fates.where("NOT stays").select(F.col("key").alias(key))
-    keyed = suspects.withColumn(key, _row_key(suspects))
+    losers = fates.where("NOT stays").select(F.col("key").cast("string").alias(key))
+    keyed = suspects.withColumn(key, _row_key(suspects).cast("string"))
     return unique.unionByName(keyed.dropDuplicates([key]).join(losers, key, "left_anti").drop(key))
 
 
