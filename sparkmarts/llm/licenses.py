@@ -1,14 +1,15 @@
 """Finding licence statements by the Dice coefficient over word bigrams, with Spark's own functions only.
 
-A licence may be a whole file or one sentence of a long text. So every sentence, line and paragraph is compared with
-the templates, and the whole text too. Sets of a and b bigrams that share s have the coefficient 2s / (a + b). That
-reaches a threshold t only if b lies between a·t / (2 - t) and a·(2 - t) / t, so only such templates are candidates.
+A licence may be a whole file or one sentence of a long text, and may be wrapped in any way. So a text is cut into
+pieces at the ends of lines and sentences, and every run of consecutive pieces is a passage to compare with the
+templates. Sets of a and b bigrams that share s have the coefficient 2s / (a + b). That reaches a threshold t only if b
+lies between a·t / (2 - t) and a·(2 - t) / t, so only such templates are candidates.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmarts.llm.columns import text_key
@@ -19,8 +20,8 @@ from sparkmarts.workspace import materialize
 # The templates' bigrams are broadcast, so more template text than this is refused.
 MAX_TEMPLATE_CHARACTERS = 8_000_000
 
-# What ends a paragraph, a line and a sentence. A line of nothing but comment marks counts as empty.
-_BREAKS = (r"\n[ \t\r#*/;-]*\n", r"\n", r"\n|(?<=[.!?])\s")
+# What ends a line or a sentence.
+_BREAK = r"\n|(?<=[.!?])\s"
 _TOLERANCE = 1e-9
 
 
@@ -31,8 +32,10 @@ def scan_licenses(
 
     ``templates`` are (licence, text) pairs. Texts are compared in lower case, as runs of letters and digits, with
     "licence" read as "license". A passage counts for the licence that it is closest to, if that reaches
-    ``threshold``; where licences tie, the first in alphabetical order is taken. ``licenses`` is sorted. A row
-    without a match, as any of fewer than two words is, has a null licence and coefficient and an empty list.
+    ``threshold``; where licences tie, the first in alphabetical order is taken. Of passages that overlap, the closest
+    match counts, unless the template of another has all of its template and more, as BSD-3-Clause has the conditions
+    of BSD-2-Clause. ``licenses`` is sorted. A row without a match, as any of fewer than two words is, has a null
+    licence and coefficient and an empty list.
     """
     matches = license_matches(docs, templates, threshold).groupBy("doc_id", "text_key")
     found = matches.agg(_closest().alias("best"), F.sort_array(F.collect_set("license")).alias("licenses"))
@@ -46,70 +49,173 @@ def scan_licenses(
 def license_matches(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """One row per matching passage of each distinct (``doc_id``, ``text_key``), with its ``license`` and ``dice``."""
+    """One row per counted passage of each distinct (``doc_id``, ``text_key``), with its ``license`` and ``dice``."""
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates may hold at most {MAX_TEMPLATE_CHARACTERS} characters")
-    known = _template_bigrams(docs.sparkSession, templates, threshold)
-    key_words = known.select(F.explode("key_words")).distinct().collect()
-    largest = known.agg(F.max("most")).first()[0]
+    ratio = threshold / (2 - threshold)
+    known = _template_bigrams(docs.sparkSession, templates, ratio)
+    listed = sorted(known.select("template", "wording", "keys").collect())
+    wordings = [set(row.wording) for row in listed]
+    keys = sorted({key for row in listed for key in row["keys"]})
+    largest = known.agg(F.max("most")).first()[0] or 0
+
+    passages = _passages(_blocks(docs, keys, largest), sorted(set().union(*wordings)), largest, ratio)
+    sizes = known.select("template", F.explode(F.sequence("fewest", "most")).alias("size"))
+    paired = passages.join(F.broadcast(sizes), "size").join(
+        F.broadcast(known.select("template", "license", "wording")), "template"
+    )
+    dice = 2 * F.size(F.array_intersect("bigrams", "wording")) / (F.col("size") + F.size("wording"))
+    scored = with_costly(paired, "dice", dice).where(F.col("dice") >= threshold)
+    best = F.min_by(F.struct("license", "dice", "template"), F.struct(-F.col("dice"), "license", "template"))
+    # Passages with the same start and size have the same bigrams, so the shortest stands for them all.
+    closest = scored.groupBy("doc_id", "text_key", "start", "size").agg(F.min("end").alias("end"), best.alias("best"))
+    return _settle_overlaps(closest.select("doc_id", "text_key", "start", "end", "best.*"), wordings)
 
-    def has_key_word(text: str) -> Column:
-        return F.exists(_words(F.col(text)), lambda word: word.isin([row[0] for row in key_words]))
 
-    candidates = docs.select("doc_id", text_key(docs).alias("text_key"), "text").where(has_key_word("text"))
-    cuts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _BREAKS)))
-    passages = candidates.select("doc_id", "text_key", F.posexplode(cuts).alias("passage", "text"))
-    passages = _with_bigrams(passages.where(has_key_word("text"))).where(F.col("size") <= largest)
+def _blocks(docs: DataFrame, keys: list[str], largest: int) -> DataFrame:
+    """The blocks of each text in which a match may end. A ``trail`` lists bigrams backwards from the block's last.
 
-    index = known.withColumnRenamed("size", "template_size").withColumn("bigram", F.explode("bigrams"))
-    shared = passages.withColumn("bigram", F.explode("bigrams")).drop("bigrams").join(
-        F.broadcast(index.drop("bigrams", "key_words")), "bigram"
-    )
-    scored = (
-        shared.where(F.col("size").between(F.col("fewest"), F.col("most")))
-        .groupBy("doc_id", "text_key", "passage", "template", "license")
-        .agg((2 * F.count_distinct("bigram") / F.max(F.col("size") + F.col("template_size"))).alias("dice"))
-        .where(F.col("dice") >= threshold)
+    ``starts`` has the piece in which each begins, and ``ends``, for the block's own, the piece that it closes, if any.
+    Of all the text before the block, the trail has the latest distinct bigrams, one more than the ``largest`` match.
+    So a passage can reach back any distance, without a text that repeats itself being read again for every piece.
+    """
+
+    def has_key(bigrams: Column) -> Column:
+        return F.exists(bigrams, lambda bigram: bigram.isin(keys))
+
+    def entry(bigram: Column, place: Column) -> Column:
+        start, end, following = (F.get("piece_of", place + step) for step in range(3))
+        closed = F.when(~end.eqNullSafe(following), end)
+        return F.struct(bigram.alias("bigram"), start.alias("start"), closed.alias("end"))
+
+    def latest(entries: Column) -> Column:
+        def first_of_each(bigrams: Column) -> Column:
+            distinct = F.slice(F.array_distinct(bigrams), 1, largest + 1)
+            return F.transform(distinct, lambda bigram: F.get(entries, _place(bigrams, bigram)))
+
+        return _once(entries["bigram"], first_of_each)
+
+    def advance(pasts: Column, block: Column) -> Column:
+        return F.concat(pasts, F.array(_once(F.concat(block, F.element_at(pasts, -1)), latest)))
+
+    texts = docs.select("doc_id", text_key(docs).alias("text_key"), "text")
+    texts = with_costly(texts, "words", _words(F.col("text"))).where(has_key(_bigrams(F.col("words"))))
+    texts = with_costly(texts, "pieces", F.transform(F.split("text", _BREAK), _words))
+    numbers = F.transform(F.filter("pieces", lambda words: F.size(words) > 0), _numbered)
+    texts = with_costly(texts, "piece_of", F.flatten(numbers))
+    texts = with_costly(texts, "entries", F.transform(_bigrams(F.col("words")), entry))
+
+    length = F.greatest(F.sqrt(F.size("entries")).cast("int"), F.lit(largest + 1))
+    firsts = F.sequence(F.lit(1), F.size("entries"), length)
+    texts = with_costly(texts, "blocks", F.transform(firsts, lambda at: F.reverse(F.slice("entries", at, length))))
+    pasts = F.aggregate(F.slice("blocks", 1, F.size("blocks") - 1), F.array(F.slice("entries", 1, 0)), advance)
+    paired = F.zip_with("blocks", pasts, lambda own, past: F.struct(own.alias("own"), F.concat(own, past).alias("all")))
+    blocks = texts.select("doc_id", "text_key", F.inline(paired)).where(has_key(F.col("all.bigram")))
+    columns = {"trail": "all.bigram", "starts": "all.start", "ends": "own.end"}
+    return blocks.select("doc_id", "text_key", *(F.col(field).alias(name) for name, field in columns.items()))
+
+
+def _passages(blocks: DataFrame, known: list[str], largest: int, ratio: float) -> DataFrame:
+    """The passages from piece ``start`` to piece ``end`` that may match, with their ``bigrams`` and their ``size``.
+
+    A passage has a prefix of the distinct bigrams that lead back from its end; of those with the same prefix, the
+    shortest is taken. A match shares at least ``ratio`` of its bigrams with its template, so as many are ``known``.
+    """
+
+    def start_of(size: Column) -> Column:
+        return F.get("starts", F.col("place") + _place(F.col("behind"), F.get("recent", size - 1)))
+
+    def may_match(size: Column) -> Column:
+        needed = F.greatest(F.ceil(size * ratio - _TOLERANCE).cast("int"), F.lit(1))
+        is_whole = ~start_of(size).eqNullSafe(start_of(size + 1))
+        return (F.get("known_at", needed - 1) < size) & is_whole
+
+    ends = blocks.select("*", F.posexplode("ends").alias("place", "end")).where(F.isnotnull("end"))
+    ends = with_costly(ends, "behind", F.slice("trail", F.col("place") + 1, F.size("trail")))
+    ends = with_costly(ends, "recent", F.slice(F.array_distinct("behind"), 1, largest + 1))
+    places = F.transform("recent", lambda bigram, place: F.when(bigram.isin(known), place).otherwise(-1))
+    ends = with_costly(ends, "known_at", F.array_remove(places, -1))
+    most = F.least(F.ceil(F.size("known_at") / ratio), F.size("recent"), F.lit(largest)).cast("int")
+    sized = ends.withColumn("size", F.explode(F.filter(F.sequence(F.lit(0), most), may_match)))
+    start, bigrams = start_of(F.col("size")), F.slice("recent", 1, F.col("size"))
+    return sized.select("doc_id", "text_key", start.alias("start"), "end", bigrams.alias("bigrams"), "size")
+
+
+def _settle_overlaps(matches: DataFrame, wordings: list[set[str]]) -> DataFrame:
+    """The ``license`` and ``dice`` of the matches that count, so that no part of a licence passes for another one.
+
+    Matches are taken closest first, then shortest first. One that overlaps some already taken is left out, unless its
+    template extends all of theirs. Then it replaces those of them that are of other licences.
+    """
+    parts = [[number for number, part in enumerate(wordings) if part < whole] for whole in wordings]
+    extended = F.get(F.from_json(F.lit(json.dumps(parts)), "array<array<int>>"), F.col("template"))
+
+    def take(taken: Column, match: Column) -> Column:
+        def is_apart(other: Column) -> Column:
+            return (other["end"] < match["start"]) | (match["end"] < other["start"])
+
+        fits = F.forall(taken, lambda other: is_apart(other) | F.array_contains(match["extends"], other["template"]))
+        staying = F.filter(taken, lambda other: is_apart(other) | (other["license"] == match["license"]))
+        return F.when(fits, F.concat(staying, F.array(match))).otherwise(taken)
+
+    in_order = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    chained = matches.withColumn("is_first", F.col("start") > reached).withColumn(
+        "chain", F.count_if("is_first").over(in_order)
     )
-    closest = scored.groupBy("doc_id", "text_key", "passage").agg(_closest().alias("best"))
-    return closest.select("doc_id", "text_key", "best.license", "best.dice")
+    rank = F.struct((-F.col("dice")).alias("distance"), (F.col("end") - F.col("start")).alias("length"))
+    ranked = F.struct(rank.alias("rank"), "start", "end", "license", "dice", "template", extended.alias("extends"))
+    chains = chained.groupBy("doc_id", "text_key", "chain").agg(F.sort_array(F.collect_list(ranked)).alias("matches"))
+    counted = F.aggregate("matches", F.slice("matches", 1, 0), take)
+    return chains.select("doc_id", "text_key", F.inline(counted)).select("doc_id", "text_key", "license", "dice")
 
 
 def _closest() -> Column:
     return F.min_by(F.struct("license", "dice"), F.struct(-F.col("dice"), "license"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _place(bigrams: Column, bigram: Column) -> Column:
+    return F.array_position(bigrams, bigram).cast("int") - 1
+
+
+def _numbered(words: Column, piece: Column) -> Column:
+    return F.array_repeat(piece, F.size(words))
+
+
 def _words(text: Column) -> Column:
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return F.array_remove(F.split(spelled, r"[^\p{L}\p{N}]+"), "")
 
 
-def _with_bigrams(df: DataFrame) -> DataFrame:
-    """Replace ``text`` by its distinct ``bigrams`` and their number, ``size``."""
-    pairs = F.greatest(F.size("words") - 1, F.lit(0))
-    bigrams = F.zip_with(F.slice("words", 1, pairs), F.slice("words", 2, pairs), lambda a, b: F.concat_ws(" ", a, b))
-    worded = with_costly(df, "words", _words(F.col("text"))).drop("text")
-    return with_costly(worded, "bigrams", F.array_distinct(bigrams)).drop("words").withColumn("size", F.size("bigrams"))
+def _bigrams(words: Column) -> Column:
+    pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.concat_ws(" ", a, b))
 
 
-def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
-    """Each template's bigrams, the ``fewest`` and ``most`` that a matching passage has, and its ``key_words``.
+def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]], ratio: float) -> DataFrame:
+    """Each template's bigrams, its ``wording``; the ``fewest`` and ``most`` that a match has; and its ``keys``.
 
-    A match shares at least ``fewest`` bigrams, so it cannot miss all of any ``size - fewest + 1`` of them. The longest
-    words of the bigrams with the longest words are thus words of which every match has one.
+    A match shares at least ``fewest`` bigrams, so it cannot miss all of any ``size - fewest + 1`` of them. So many of
+    the bigrams with the longest words are thus keys of which every match has one.
     """
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     rows = spark.sql("SELECT 1").select(F.posexplode(listed).alias("template", "pair"))
-    ratio = threshold / (2 - threshold)
-    bounded = _with_bigrams(rows.selectExpr("template", "pair[0] AS license", "pair[1] AS text")).withColumns(
-        {"fewest": F.ceil(F.col("size") * ratio - _TOLERANCE), "most": F.floor(F.col("size") / ratio + _TOLERANCE)}
+    worded = with_costly(rows.withColumn("license", F.col("pair")[0]), "words", _words(F.col("pair")[1]))
+    size = F.size("wording")
+    bounded = with_costly(worded, "wording", F.array_distinct(_bigrams(F.col("words")))).withColumns(
+        {"fewest": F.ceil(size * ratio - _TOLERANCE), "most": F.floor(size / ratio + _TOLERANCE)}
     )
-    longest_first = F.sort_array(F.transform("bigrams", _longer_word), asc=False)["word"]
-    needed = (F.col("size") - F.col("fewest") + 1).cast("int")
-    return bounded.withColumn("key_words", F.slice(longest_first, 1, needed))
+    longest_first = F.sort_array(F.transform("wording", _by_longer_word), asc=False)["bigram"]
+    return bounded.withColumn("keys", F.slice(longest_first, 1, (size - F.col("fewest") + 1).cast("int")))
 
 
-def _longer_word(bigram: Column) -> Column:
-    return F.array_max(F.transform(F.split(bigram, " "), lambda word: F.struct(F.length(word), word.alias("word"))))
+def _by_longer_word(bigram: Column) -> Column:
+    longer = F.array_max(F.transform(F.split(bigram, " "), lambda word: F.length(word)))
+    return F.struct(longer.alias("length"), bigram.alias("bigram"))

@@ -3,7 +3,8 @@
 import random
 import re
 import textwrap
-from collections import Counter
+from collections import Counter, namedtuple
+from itertools import pairwise
 
 import pytest
 
@@ -13,24 +14,44 @@ from sparkmarts.llm.licenses import license_matches, scan_licenses
 from tests.comparing import plan_of, rows
 from tests.llm.corpora import corpus_frame, random_text, read_rows
 
+# A made-up copyright holder.
+HOLDER = "Made Up Widgets Ltd"
 
-def bigrams(text):
-    words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
-    return set(zip(words, words[1:]))
+Match = namedtuple("Match", "score length start end name pairs")
+
+
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+
+
+def matches_by_hand(text, known, threshold):
+    all_known = set().union(*(pairs for _, pairs in known))
+    too_large = 2 * max(len(pairs) for _, pairs in known) / threshold
+    pieces = [words for piece in re.split(r"\n|(?<=[.!?])\s", text) if (words := words_of(piece))]
+    for start in range(len(pieces)):
+        own, shared, last = set(), set(), []
+        for end in range(start, len(pieces)):
+            added, last = set(pairwise(last + pieces[end])), pieces[end][-1:]
+            own |= added
+            shared |= added & all_known
+            if len(own) > too_large:
+                break
+            if own and 2 * len(shared) >= threshold * len(own):
+                scores = ((-2 * len(own & pairs) / (len(own) + len(pairs)), name, pairs) for name, pairs in known)
+                score, name, pairs = min(scores, key=lambda scored: scored[:2])
+                if -score >= threshold:
+                    yield Match(score, end - start, start, end, name, pairs)
 
 
 def scan_by_hand(docs, templates=TEMPLATES, threshold=0.8):
-    known = [(name, bigrams(text)) for name, text in templates]
-    all_known, expected = set().union(*(pairs for _, pairs in known)), Counter()
+    known, expected = [(name, set(pairwise(words_of(text)))) for name, text in templates], Counter()
     for key, text in docs:
-        breaks = (r"\Z", r"\n[ \t\r#*/;-]*\n", r"\n", r"\n|(?<=[.!?])\s")
-        passages = [bigrams(passage) for pattern in breaks for passage in re.split(pattern, text or "")]
-        closest = [
-            min((-2 * len(own & pairs) / (len(own) + len(pairs)), name) for name, pairs in known)
-            for own in passages
-            if own & all_known
-        ]
-        matches = sorted(match for match in closest if -match[0] >= threshold)
+        taken = []
+        for match in sorted(matches_by_hand(text or "", known, threshold)):
+            rivals = [other for other in taken if other.start <= match.end and match.start <= other.end]
+            if all(other.pairs < match.pairs for other in rivals):
+                taken = [other for other in taken if other not in rivals or other.name == match.name] + [match]
+        matches = sorted((match.score, match.name) for match in taken)
         best = (matches[0][1], -matches[0][0]) if matches else (None, None)
         expected[key, *best, *sorted({name for _, name in matches})] += 1
     return expected
@@ -40,6 +61,19 @@ def flattened(scanned):
     return Counter((*row[:3], *row[3]) for row in rows(scanned))
 
 
+def longest_template(license_id):
+    return " ".join(max((text for name, text in TEMPLATES if name == license_id), key=len).split())
+
+
+def in_clauses(text):
+    return "\n\n".join(textwrap.fill(clause, 72) for clause in re.split(r" (?=\d\. |THIS SOFTWARE IS)", text))
+
+
+def amid_prose(text):
+    before, after = (textwrap.fill(random_text(random.Random(seed), 400), 72) for seed in (1, 2))
+    return f"{before}\n{text}\n{after}"
+
+
 def test_scan_is_as_by_hand(spark, corpus):
     expected = scan_by_hand(read_rows(corpus, "documents", "doc_id", "text"))
     assert flattened(queries.document_licenses(spark, corpus)) == expected
@@ -72,3 +106,50 @@ def test_notices_headers_and_whole_files_are_told_apart(spark):
     docs = corpus_frame(spark, "documents", enumerate(expected))
     assert [row[3] for row in sorted(rows(scan_licenses(docs)))] == list(expected.values())
     assert not re.search("Python|InArrow|NestedLoop|Cartesian", plan_of(license_matches(docs)))
+
+
+def test_wrapped_licences_are_found_inside_long_documents(spark):
+    two, three, gpl = map(longest_template, ("BSD-2-Clause", "BSD-3-Clause", "GPL-3.0"))
+    prose = random_text(random.Random(3), 40)
+    expected = {
+        in_clauses(three): "BSD-3-Clause",
+        textwrap.indent(in_clauses(two), " * ", lambda line: True): "BSD-2-Clause",
+        textwrap.fill(gpl, 72): "GPL-3.0",
+        textwrap.fill(f"{prose}. {gpl} {prose}", 72): "GPL-3.0",
+        "\r\n".join(three.split()): "BSD-3-Clause",
+        "All rights\nreserved.\n" * 2000: ALL_RIGHTS_RESERVED,
+    }
+    docs = corpus_frame(spark, "documents", enumerate(map(amid_prose, expected)))
+    exact = [(key, name, 1.0, name) for key, name in enumerate(expected.values())]
+    assert sorted(flattened(scan_licenses(docs))) == exact
+
+
+def test_neighbouring_licences_all_count_but_their_parts_do_not(spark):
+    two, three = map(longest_template, ("BSD-2-Clause", "BSD-3-Clause"))
+    filled_in = in_clauses(three.replace("the copyright holder", HOLDER))
+    notices = (
+        "This software is licensed under the terms of the MIT License. "
+        "Released under the GNU Affero General Public License, version 3."
+    )
+    expected = {
+        f"Copyright {HOLDER}. All rights reserved.\n{filled_in}": ["BSD-3-Clause", ALL_RIGHTS_RESERVED],
+        f"{in_clauses(two)}\n{filled_in}": ["BSD-2-Clause", "BSD-3-Clause"],
+        textwrap.fill(notices, 30): ["AGPL-3.0", "MIT"],
+    }
+    docs = corpus_frame(spark, "documents", enumerate(map(amid_prose, expected)))
+    assert [row[3] for row in sorted(rows(scan_licenses(docs)))] == list(expected.values())
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.8, 1.0])
+def test_every_run_of_lines_and_sentences_is_scored(spark, threshold):
+    generator = random.Random(4)
+    texts = [random_text(generator, generator.randint(1, 12), 15) for _ in range(10)]
+    texts += [f"{text} {random_text(generator, 4, 15)}" for text in texts[:5]]
+    templates = [(f"terms-{number % 12}", text) for number, text in enumerate(texts)]
+    docs = []
+    for key in range(150):
+        parts = (f"{generator.choice(texts)} {random_text(generator, generator.randrange(20), 30)}" for _ in range(4))
+        words = [word for word in " ".join(parts).split() if generator.random() < 0.95]
+        docs.append((key, "".join(word + generator.choice([" ", " ", " ", "\n", ". ", "\n\n"]) for word in words)))
+    scanned = scan_licenses(corpus_frame(spark, "documents", docs), templates, threshold)
+    assert flattened(scanned) == scan_by_hand(docs, templates, threshold)
