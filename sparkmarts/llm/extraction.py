@@ -2,7 +2,8 @@
 
 Page furniture is set aside first. Each remaining paragraph earns points for its length and its commas, and passes
 them to its ancestors, less with every level. A container's points are discounted by the share of its text that is
-links. The best container is the article, together with those of its siblings that read like a part of it.
+links. The best container is the article, together with those of its siblings that read like a part of it. If it
+is or lies in an article element, that whole element is taken, and the siblings are those of the element.
 """
 
 import re
@@ -43,6 +44,9 @@ _ARTICLE_WEIGHT, _NAMED_WEIGHT = 4, 1.5
 # The share of the best score that a sibling needs if it is built like the best container, and if it is not.
 _ALIKE_SHARE, _UNLIKE_SHARE = 0.2, 0.75
 _MENU_LINK_DENSITY = 0.7
+# A block reads like prose if it is this long, or ends as a sentence does.
+_PROSE_LENGTH = 80
+_SENTENCE_END = re.compile(r"""[.!?…。！？؟।]["'”“’»«)」]*$""")
 
 
 def main_text(html: Column | str) -> Column:
@@ -79,6 +83,10 @@ class _Block:
     def points(self) -> float:
         return min(len(self.text) / 25, 1) + min(len(self.text) / 100, 3) + sum(map(self.text.count, ",，、،"))
 
+    @property
+    def is_prose(self) -> bool:
+        return len(self.text) >= _PROSE_LENGTH or bool(_SENTENCE_END.search(self.text))
+
 
 def _blocks(elements: list[Element], runs: list[Run]) -> list[_Block]:
     holder = [0]
@@ -136,17 +144,18 @@ def _furniture(elements: list[Element], runs: list[Run]) -> list[bool]:
 
 class _ScoredTree:
     def __init__(self, elements: list[Element], blocks: list[_Block]) -> None:
-        self._elements = elements
+        self._elements, self._blocks = elements, blocks
         self._length = _totals(elements, [(block.element, len(block.text)) for block in blocks])
         links = _totals(elements, [(block.element, block.link_length) for block in blocks])
         self._link_density = [linked / (length or 1) for linked, length in zip(links, self._length)]
         self._article, self._main = _enclosing(elements, "article"), _enclosing(elements, "main")
-        self._scores = {number: points * self._weight(number) for number, points in self._points(blocks).items()}
+        self._received = self._points(blocks)
+        self._scores = {number: self._score(number, bool(self._article[number])) for number in self._received}
 
     def article(self) -> list[bool]:
         """Whether each element belongs to the article. A page that marks its main part is believed."""
         best = max(self._scores, key=lambda number: (self._main[number] > 0, self._scores[number]))
-        chosen = {self._article[best]} if self._article[best] else self._with_siblings(best)
+        chosen = self._article_with_siblings(best) if self._article[best] else self._with_siblings(best)
         kept = [0 in chosen]
         for number, element in enumerate(self._elements[1:], 1):
             kept.append((number in chosen or kept[element.parent]) and not self._is_menu(number))
@@ -171,17 +180,56 @@ class _ScoredTree:
             number = self._elements[number].parent
         return number
 
-    def _weight(self, number: int) -> float:
+    def _score(self, number: int, as_article: bool = False) -> float:
         by_name = _NAMED_WEIGHT if _name_words(self._elements[number]) & _CONTENT_WORDS else 1
-        return (_ARTICLE_WEIGHT if self._article[number] else by_name) * (1 - self._link_density[number])
+        weight = (_ARTICLE_WEIGHT if as_article else by_name) * (1 - self._link_density[number])
+        return self._received[number] * weight
 
     def _with_siblings(self, best: int) -> set[int]:
         """The outermost wrapper of ``best``, and those of its siblings that go on with the article."""
-        outer = best
+        outer, cores = self._siblings(best)
+        return {outer} | {
+            number
+            for number, core in cores.items()
+            if self._continues(core, best, self._scores.get(core, 0), self._scores[best])
+        }
+
+    def _article_with_siblings(self, best: int) -> set[int]:
+        """The same for the article element around ``best``, whose tag gives it no advantage over its siblings.
+
+        The page has marked where the story lies, so a mere label at either edge, such as "Ad", is no part of it.
+        """
+        article = self._article[best]
+        outer, cores = self._siblings(article)
+        # An article element scores what its best container does, however deep that lies.
+        peaks = Counter()
+        for number in self._received:
+            peaks[self._article[number]] = max(peaks[self._article[number]], self._score(number))
+        prose = _totals(self._elements, [(block.element, block.is_prose) for block in self._blocks])
+        tags = [element.tag for element in self._elements]
+        titles = _totals(self._elements, [(block.element, tags[block.element] == "h1") for block in self._blocks])
+
+        def goes_on(number: int) -> bool:
+            core, own = cores[number], self._article[cores[number]]
+            if own >= number:
+                return self._continues(own, article, peaks[own], peaks[article])
+            # However short, a box with a title and a lead opens an article that has no title of its own.
+            if number < outer and titles[number] and prose[number] and not titles[outer]:
+                return self._link_density[number] < 0.5
+            return self._continues(core, article, self._score(core), peaks[article])
+
+        chosen = {outer} | {number for number in cores if self._length[number] and goes_on(number)}
+        body = {outer} | {number for number in chosen if prose[number] or tags[number] not in PARAGRAPHS}
+        first, last = min(body | {number for number in chosen if tags[number] in HEADINGS}), max(body)
+        return {number for number in chosen if first <= number <= last}
+
+    def _siblings(self, inner: int) -> tuple[int, dict[int, int]]:
+        """The outermost wrapper of ``inner``, and for each child of its parent the element that stands for it."""
+        outer = inner
         while outer and self._length[self._elements[outer].parent] == self._length[outer]:
             outer = self._elements[outer].parent
         if not outer:
-            return {0}
+            return 0, {}
         # The innermost container that has all of an element's text stands for it.
         core = list(range(len(self._elements)))
         for number, element in reversed(list(enumerate(self._elements))[1:]):
@@ -189,15 +237,15 @@ class _ScoredTree:
                 core[element.parent] = core[number]
         parent = self._elements[outer].parent
         siblings = (number for number, element in enumerate(self._elements) if number and element.parent == parent)
-        return {outer} | {number for number in siblings if self._continues(core[number], best)}
+        return outer, {number: core[number] for number in siblings}
 
-    def _continues(self, number: int, best: int) -> bool:
+    def _continues(self, number: int, best: int, score: float, best_score: float) -> bool:
         element, model = self._elements[number], self._elements[best]
         if element.tag in _PIECES:
             return self._link_density[number] < 0.5
         is_alike = element.tag == model.tag and element.attributes.get("class") == model.attributes.get("class")
-        needed = (_ALIKE_SHARE if is_alike else _UNLIKE_SHARE) * self._scores[best]
-        return self._scores.get(number, 0) >= needed or (is_alike and element.tag == "section")
+        needed = (_ALIKE_SHARE if is_alike else _UNLIKE_SHARE) * best_score
+        return score >= needed or (is_alike and element.tag == "section")
 
     def _is_menu(self, number: int) -> bool:
         is_box = self._elements[number].tag in ("div", "section", "table", "ul", "ol")

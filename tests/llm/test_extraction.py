@@ -49,6 +49,22 @@ def test_the_story_is_found_in_any_layout(layout):
     assert article_text(LAYOUTS[layout]) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<h1>Flood</h1><p>{FIRST}</p><article><p>{SECOND}</p></article>",
+        f"<p>Ad<h2>Flood</h2><p>{FIRST}<div><div role=article><section><p>{SECOND}</section></div></div><p>Ad{LINKS}",
+        f"<div class=top><h1>Flood</h1><p>{FIRST}</div><article><p>{SECOND}</article><div>© 2020 Made Up</div>",
+        f"<article><h1>Flood</h1><p>{FIRST}</article><article><p>{SECOND}</article><article>{LINKS}</article>",
+        f"<div><article><h1>Flood</h1><p>{FIRST}</article></div><div><article><div><p>{SECOND}</div></article></div>",
+        f"<article><h1>Flood</h1><p>{FIRST}</article><p>{SECOND}</p><h2>More</h2><div>{REMARK}</div>",
+    ],
+    ids=["title and lead", "wrapped", "boxed lead", "second article", "wrapped articles", "closing paragraph"],
+)
+def test_the_story_goes_on_beside_an_article_element(page):
+    assert article_text(page) == STORY_TEXT
+
+
 def test_nothing_of_the_article_is_dropped():
     blocks = "<p>Hi.<p>Hi.<ul><li>a<li>b</ul><pre> x\n  y </pre><p><a href=/>A link</a><table><tr><td>1<td>2</table>"
     marked_up = "<p>&lt;A&gt; &amp;amp; un<em>broken</em>&#33;&nbsp;&eacute;\t\n</p>"
